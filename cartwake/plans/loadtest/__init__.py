@@ -1,0 +1 @@
+"""Synthetic traffic for sizing a deployment without personal data."""

@@ -1,0 +1,21 @@
+"""Load-test traffic shaped after a capture."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartwake.functions.clock import format_instant
+from cartwake.plans.loadtest import traffic
+from cartwake.schemas import RAW_PAYLOAD
+from cartwake.sources import capture
+
+
+def synthetic_traffic(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """An invented event for every raw message, with the same position and arrival time."""
+    return traffic.events_at(capture.messages(spark, folder, capture.RAW), seed)
+
+
+def fault_injection(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """Stored events as raw events with known faults, for testing what consumes a raw feed."""
+    as_sent = {"ts": format_instant(F.col("event_ts")), "amount": F.col("amount").cast("double")}
+    events = capture.events(spark, folder).withColumns(as_sent)
+    return traffic.inject_faults(events.select(*RAW_PAYLOAD), seed)
