@@ -13,15 +13,6 @@ _WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-# The first character of a JSON value tells its type; any other begins a number.
-_TYPE_BY_OPENING = {
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-    "[": "array",
-    "{": "object",
-}
 
 
 def payload_fields(text: Column, fields: Columns) -> Column:
@@ -38,18 +29,19 @@ def payload_bytes(columns: Iterable[str]) -> Column:
     return F.to_json(F.struct(*columns), _WRITE_OPTIONS).cast("binary")
 
 
-def field_types(text: Column) -> Column:
-    """List a JSON object's top-level fields as (`field`, `json_type`); null for anything else."""
-
-    def json_type(value: Column) -> Column:
-        opening = F.substring(F.to_json(value), 1, 1)
-        types = F.create_map(*(F.lit(part) for pair in _TYPE_BY_OPENING.items() for part in pair))
-        return F.coalesce(F.try_element_at(types, opening), F.lit("number"))
+def payload_layout(text: Column) -> Column:
+    """List a JSON object's top-level fields with the first character of each one's value.
 
-    entries = F.map_entries(F.from_json(text, "map<string, variant>", _STRICT_JSON))
+    Entries are (`field`, `opening`); anything but an object gives null. Read as text, "12" and 12
+    would look alike. So a space is first put after every quote, where JSON either ignores it or
+    makes it the `opening` of a string. A null value has a null `opening`.
+    """
+    quote, spaced = F.lit('"'), F.lit('" ')
+    values = F.from_json(F.replace(text, quote, spaced), "map<string, string>", _STRICT_JSON)
     return F.transform(
-        entries,
+        F.map_entries(values),
         lambda entry: F.struct(
-            entry["key"].alias("field"), json_type(entry["value"]).alias("json_type")
+            F.replace(F.substr(entry["key"], F.lit(2)), spaced, quote).alias("field"),
+            F.substring(entry["value"], 1, 1).alias("opening"),
         ),
     )

@@ -19,7 +19,8 @@ _FUNNEL_PAYLOAD = schemas.FUNNEL_METRICS.with_columns(revenue=schemas.DOUBLE).co
 
 def parse_event_time(rows: DataFrame, column: str = "ts") -> DataFrame:
     """Set `event_ts` to the instant that a text column names; null if it is unreadable."""
-    return rows.withColumn("event_ts", parse_instant(F.col(column)))
+    # As a one-row generator, the parse is not repeated inside filters on its result.
+    return rows.withColumn("event_ts", F.explode(F.array(parse_instant(F.col(column)))))
 
 
 def decode_raw(messages: DataFrame, names: Iterable[str] = tuple(schemas.RAW_PAYLOAD)) -> DataFrame:

@@ -21,6 +21,7 @@ from cartwake.operators.skew import hot_groups
 _EVERYTHING = "_everything"
 _CUTS = "_cuts"
 _PIECE = "_piece"
+_POSITION = "_position"
 _SEED = "_seed"
 
 
@@ -179,9 +180,9 @@ class _Pieces:
     def _numbered(self, how: str) -> DataFrame:
         """Count the cuts at or before each row, by a binary search unrolled into projections."""
         rows = self._rows.join(F.broadcast(self._cuts), self._group, how)
-        rows = rows.withColumn(_PIECE, F.lit(0))
+        rows = rows.withColumns({_PIECE: F.lit(0), _POSITION: self.position})
         piece = F.col(_PIECE)
         for bit in reversed(range(self._most_cuts.bit_length())):
-            reached = F.get(_CUTS, piece + (2**bit - 1)) <= self.position
+            reached = F.get(_CUTS, piece + (2**bit - 1)) <= F.col(_POSITION)
             rows = rows.withColumn(_PIECE, piece + F.when(reached, 2**bit).otherwise(0))
-        return rows.drop(_CUTS)
+        return rows.drop(_CUTS, _POSITION)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.clock import utc_date
-from cartwake.functions.payloads import field_types
+from cartwake.functions.payloads import payload_layout
 from cartwake.operators import codec
 from cartwake.operators.cleaning import CHECKED_FIELDS, DEFAULT_RULES, Rules
 from cartwake.operators.ordered import greatest_so_far, scan_groups
@@ -15,6 +15,8 @@ from cartwake.schemas import EVENT, EVENT_DETAILS, RAW_PAYLOAD
 from cartwake.scratch import materialize
 
 _WORD_BITS = 64
+# JSON types by the `opening` of a value; any other opening is a number's.
+_TYPE_BY_OPENING = {" ": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def payload_profile(raw_messages: DataFrame) -> DataFrame:
@@ -23,20 +25,22 @@ def payload_profile(raw_messages: DataFrame) -> DataFrame:
     A field of the schema that an object lacks counts as `absent`. Payloads come in few layouts,
     so they are counted per layout before the layouts are split into fields.
     """
-    layouts = (
-        raw_messages.groupBy(field_types(F.col("msg_value").cast("string")).alias("layout"))
-        .agg(F.count("*").alias("messages"), *_seen("broker_ts", "broker_ts"))
+    layout = payload_layout(F.col("msg_value").cast("string")).alias("layout")
+    layouts = raw_messages.groupBy(layout).agg(
+        F.count("*").alias("messages"), *_seen("broker_ts", "broker_ts")
     )
     names = F.col("layout.field")
     last_of_its_name = F.filter(
         "layout",
         lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["field"]),
     )
+    present = F.transform(
+        last_of_its_name, lambda entry: _typed(entry["field"], _json_type(entry["opening"]))
+    )
     absent = F.transform(
-        F.array_except(F.lit(list(RAW_PAYLOAD)), names),
-        lambda name: F.struct(name.alias("field"), F.lit("absent").alias("json_type")),
+        F.array_except(F.lit(list(RAW_PAYLOAD)), names), lambda name: _typed(name, F.lit("absent"))
     )
-    fields = layouts.select("*", F.inline(F.concat(last_of_its_name, absent)))
+    fields = layouts.select("*", F.inline(F.concat(present, absent)))
     known = F.col("field").isin(*RAW_PAYLOAD).alias("known")
     return fields.groupBy("field", "json_type", known).agg(
         F.sum("messages").alias("messages"), *_seen("first_seen", "last_seen")
@@ -77,34 +81,44 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
         for topic, messages in topics.items()
     ]
     keys = ["topic", "msg_partition"]
-    runs = materialize(_offset_runs(reduce(DataFrame.union, parts), keys))
-    walked = scan_groups(runs, keys, ["low"], reached=greatest_so_far(F.col("high")))
-    gaps = walked.select(
+    ends = materialize(_run_ends(reduce(DataFrame.union, parts), keys))
+    walked = scan_groups(ends, keys, ["offset"], reached=greatest_so_far(F.col("offset")))
+    gaps = walked.where("starts_run").select(
         *keys,
         (F.col("reached") + 1).alias("first_missing"),
-        (F.col("low") - 1).alias("last_missing"),
-        (F.col("low") - F.col("reached") - 1).alias("missing"),
+        (F.col("offset") - 1).alias("last_missing"),
+        (F.col("offset") - F.col("reached") - 1).alias("missing"),
     )
     return gaps.where(F.col("missing") > 0)
 
 
-def _offset_runs(offsets: DataFrame, keys: list[str]) -> DataFrame:
-    """Cover the offsets with runs `low` to `high`, packed as bits so that little is shuffled."""
+def _run_ends(offsets: DataFrame, keys: list[str]) -> DataFrame:
+    """Pack offsets into 64-bit words before the shuffle; keep the ends of each word's runs."""
     packed = offsets.withColumn("bit", F.pmod("msg_offset", F.lit(_WORD_BITS)).cast("int"))
     words = packed.groupBy(*keys, (F.col("msg_offset") - F.col("bit")).alias("base")).agg(
         F.bit_or(F.expr("shiftleft(1L, bit)")).alias("word")
     )
 
-    def lacking(neighbours: Column) -> Column:
-        edges = F.col("word").bitwiseAND(F.bitwise_not(neighbours))
-        every_bit = F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))
-        bits = F.filter(every_bit, lambda bit: F.bit_get(edges, bit) == 1)
-        return F.transform(bits, lambda bit: F.col("base") + bit)
+    def lacks(neighbours: Column) -> Column:
+        return F.bit_get(F.col("word").bitwiseAND(F.bitwise_not(neighbours)), "bit") == 1
 
-    edges = words.withColumns(
-        {"low": lacking(F.shiftleft("word", 1)), "high": lacking(F.shiftrightunsigned("word", 1))}
+    starts, stops = lacks(F.shiftleft("word", 1)), lacks(F.shiftrightunsigned("word", 1))
+    return (
+        words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(starts | stops)
+        .select(*keys, (F.col("base") + F.col("bit")).alias("offset"), starts.alias("starts_run"))
     )
-    return edges.select(*keys, F.inline(F.arrays_zip("low", "high")))
+
+
+def _json_type(opening: Column) -> Column:
+    named = F.when(opening.isNull(), "null")
+    for character, json_type in _TYPE_BY_OPENING.items():
+        named = named.when(opening == character, json_type)
+    return named.otherwise("number")
+
+
+def _typed(field: Column, json_type: Column) -> Column:
+    return F.struct(field.alias("field"), json_type.alias("json_type"))
 
 
 def _seen(first: str, last: str) -> list[Column]:

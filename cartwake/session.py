@@ -63,12 +63,16 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
+    """Cache rows for the length of a block. Lineage is kept, so lost blocks are recomputed.
+
+    Rows are cached as one struct each. Encoding and compressing every column on its own would
+    cost more than parsing the messages again.
+    """
+    packed = rows.selectExpr("struct(*) AS row").persist()
     try:
-        yield rows
+        yield packed.select("row.*")
     finally:
-        rows.unpersist()
+        packed.unpersist()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:

@@ -94,9 +94,9 @@ class LogTable(_LakeTable):
         if not self.exists(spark):
             self.append(rows, batch)
         elif not self.holds(spark, batch):
-            with cached(rows):
-                known = narrowed_to(self.before(spark, batch).select(*key), rows, key)
-                self.append(rows.join(known, key, "left_anti"), batch)
+            with cached(rows) as offered:
+                known = narrowed_to(self.before(spark, batch).select(*key), offered, key)
+                self.append(offered.join(known, key, "left_anti"), batch)
 
 
 class KeyedTable(_LakeTable):

@@ -12,16 +12,8 @@ from cartwake.schemas import EVENT_DETAILS
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import CLEANED_FEED, FUNNEL_FEED, Warehouse
 from cartwake.streaming.ingest.clean import start_clean
-from cartwake.streaming.runner import (
-    RunOptions,
-    Sink,
-    in_order,
-    read_messages,
-    shaped,
-    side_by_side,
-    start_query,
-    wait_for,
-)
+from cartwake.streaming.runner import RunOptions, read_messages, start_query, wait_for
+from cartwake.streaming.sinks import Sink, fan_out, in_order, shaped, side_by_side
 
 _METRIC_DETAILS = ("device", "country", "latency_ms", "amount")
 
@@ -35,7 +27,7 @@ def start_landing(
         warehouse.events().insert_new(serving_events(unique_events(events)), batch)
 
     events = decode_cleaned(read_messages(spark, source, options), EVENT_DETAILS)
-    return start_query("landing", events, [land], options)
+    return start_query("landing", events, land, options)
 
 
 def metric_sinks(warehouse: Warehouse, metric: Metric) -> list[Sink]:
@@ -58,8 +50,8 @@ def start_metrics(
     """
     events = decode_cleaned(read_messages(spark, source, options), _METRIC_DETAILS)
     updates = combined_metrics(with_lateness(events, options.lateness), list(sinks))
-    routes = [shaped(metric.rows_in, in_order(outputs)) for metric, outputs in sinks.items()]
-    return start_query("metrics", updates, [side_by_side(routes)], options)
+    routes = [shaped(metric.rows_in, in_order(*outputs)) for metric, outputs in sinks.items()]
+    return start_query("metrics", updates, fan_out(side_by_side(*routes)), options)
 
 
 def start_curate(

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartwake.operators.metrics import Metric, current_snapshots
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, start_query
+from cartwake.streaming.sinks import fan_out
 
 
 def start_snapshot_upsert(
@@ -24,4 +25,4 @@ def start_snapshot_upsert(
         offered = current_snapshots(rows, metric).join(stored, key, "left")
         table.upsert(offered.where(F.isnull("stored") | (metric.standing() > F.col("stored"))), batch)
 
-    return start_query(f"upsert_{metric.serving.name}", snapshots, [upsert], options)
+    return start_query(f"upsert_{metric.serving.name}", snapshots, fan_out(upsert), options)

@@ -18,6 +18,7 @@ from cartwake.sources.feeds import Feed
 from cartwake.sources.tables import on_dates_of
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
+from cartwake.streaming.sinks import fan_out
 
 _CART = {
     "msg_partition": LONG,
@@ -71,7 +72,7 @@ def start(
             table.replace(old, cart_outcomes(carts, purchases, max(clock, last), patience), batch)
 
     events = decode_cleaned(read_messages(spark, source, options), [])
-    return start_query(TABLE.name, events.drop("msg_key", "broker_ts", "user_id"), [settle], options)
+    return start_query(TABLE.name, events.drop("msg_key", "broker_ts", "user_id"), fan_out(settle), options)
 
 
 def cart_outcomes(

@@ -17,6 +17,7 @@ from cartwake.schemas import DOUBLE, FLAG, INSTANT, LONG, TEXT, TableSpec
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
+from cartwake.streaming.sinks import fan_out
 
 _ADDITIVE = {"events": LONG, "purchases": LONG, "revenue": DOUBLE}
 _STRETCH = {"session_id": TEXT, "started_at": INSTANT, "last_event_at": INSTANT, **_ADDITIVE}
@@ -58,7 +59,7 @@ def start(
 
     events = decode_cleaned(read_messages(spark, source, options), ["amount"])
     activity = events.select("session_id", "event_ts", "event_type", "amount")
-    return start_query(TABLE.name, activity, [merge], options)
+    return start_query(TABLE.name, activity, fan_out(merge), options)
 
 
 def _slots(events: DataFrame, silence: timedelta) -> DataFrame:

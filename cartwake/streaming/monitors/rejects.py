@@ -11,6 +11,7 @@ from cartwake.schemas import DOUBLE, INSTANT, LONG, TableSpec
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
+from cartwake.streaming.sinks import fan_out
 
 TABLE = TableSpec(
     "reject_rate_1m",
@@ -45,4 +46,4 @@ def start(
         *(F.count_if(fails).alias(f"bad_{name}") for name, fails in rules.failures().items()),
     )
     rates = counts.withColumn("reject_rate", F.col("rejected") / F.col("messages"))
-    return start_query(TABLE.name, rates, [warehouse.gold(TABLE).upsert], options)
+    return start_query(TABLE.name, rates, fan_out(warehouse.gold(TABLE).upsert), options)

@@ -13,6 +13,7 @@ from cartwake.scratch import as_table
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
+from cartwake.streaming.sinks import fan_out
 
 TABLE = TableSpec(
     "user_segments_1m",
@@ -65,4 +66,4 @@ def start(
 
     events = decode_cleaned(read_messages(spark, source, options), ["amount"])
     activity = events.select("msg_offset", "user_id", "event_ts", "event_type", "amount")
-    return start_query(TABLE.name, activity, [count], options)
+    return start_query(TABLE.name, activity, fan_out(count), options)

@@ -13,6 +13,7 @@ from cartwake.schemas import DOUBLE, INSTANT, LONG, TEXT, WINDOW, TableSpec
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
+from cartwake.streaming.sinks import fan_out
 
 _ADDITIVE = {"events": LONG, "page_views": LONG, "purchases": LONG, "revenue": DOUBLE}
 TABLE = TableSpec(
@@ -55,7 +56,7 @@ def start(
         "revenue": E.revenue(),
     }
     totals = tumbling(with_lateness(events, options.lateness), ["session_id"], measures)
-    return start_query(TABLE.name, totals, [session_minutes.upsert, refresh], options)
+    return start_query(TABLE.name, totals, fan_out(session_minutes.upsert, refresh), options)
 
 
 def sliding_windows(session_minutes: DataFrame, minutes: int) -> DataFrame:

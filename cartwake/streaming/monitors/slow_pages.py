@@ -14,6 +14,7 @@ from cartwake.schemas import DOUBLE, INSTANT, LONG, TEXT, WINDOW, TableSpec
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
+from cartwake.streaming.sinks import fan_out
 
 SLOW_MS = 300
 
@@ -69,7 +70,7 @@ def start(
     views = events.where(E.is_type(E.PAGE_VIEW) & F.isnotnull("latency_ms"))
     measures = {"views": F.count("*"), "latency_ms": F.avg("latency_ms")}
     minutes = tumbling(with_lateness(views, options.lateness), ["page"], measures)
-    return start_query(TABLE.name, minutes, [latencies.upsert, refresh], options)
+    return start_query(TABLE.name, minutes, fan_out(latencies.upsert, refresh), options)
 
 
 def slow_runs(slow_minutes: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from cartwake.schemas import INSTANT, INT, LONG, TEXT, TableSpec
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
+from cartwake.streaming.sinks import fan_out
 
 TABLE = TableSpec(
     "trending_pages",
@@ -55,7 +56,7 @@ def start(
     counts = tumbling(
         with_lateness(events, options.lateness), ["page"], {"events": F.count("*")}, width
     )
-    return start_query(TABLE.name, counts, [page_counts.upsert, refresh], options)
+    return start_query(TABLE.name, counts, fan_out(page_counts.upsert, refresh), options)
 
 
 def leaderboard(page_counts: DataFrame, places: int, width: timedelta) -> DataFrame:

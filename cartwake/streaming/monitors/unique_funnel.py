@@ -14,6 +14,7 @@ from cartwake.sources.batches import BATCH_PARTITION
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
+from cartwake.streaming.sinks import fan_out
 
 TABLE = replace(FUNNEL.gold, name="unique_funnel_1m")
 _COUNTED = TableSpec(
@@ -40,4 +41,4 @@ def start(
         warehouse.gold(TABLE).add(funnel(new), batch)
 
     events = decode_cleaned(read_messages(spark, source, options), ["amount"])
-    return start_query(TABLE.name, events.select(*POSITION, *_COUNTED.columns), [count_new], options)
+    return start_query(TABLE.name, events.select(*POSITION, *_COUNTED.columns), fan_out(count_new), options)

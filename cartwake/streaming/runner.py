@@ -1,7 +1,7 @@
 """Starting resumable streaming queries and waiting for them."""
 
 import zlib
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
@@ -12,13 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.functions.clock import epoch_micros, micros
 from cartwake.operators.metrics import LATENESS
-from cartwake.session import cached, overriding, run_together, runs_on_one_machine, shuffle_width
+from cartwake.session import overriding, runs_on_one_machine, shuffle_width
 from cartwake.sources import files
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import Warehouse
-
-# A sink writes the rows of a named batch. After a crash it is called again with the same name.
-Sink = Callable[[DataFrame, str], None]
+from cartwake.streaming.sinks import Sink
 
 _QUERY_SETTINGS = {
     # By default Spark judges lateness by the watermark of one batch earlier, for the sake of
@@ -71,20 +69,18 @@ def read_messages(spark: SparkSession, source: Feed, options: RunOptions) -> Dat
     return source.stream(spark, epoch_micros(options.start))
 
 
-def start_query(
-    name: str, stream: DataFrame, sinks: Sequence[Sink], options: RunOptions
-) -> StreamingQuery:
-    """Send a stream's new and changed rows to `sinks`, in order, resuming where `name` stopped.
+def start_query(name: str, stream: DataFrame, sink: Sink, options: RunOptions) -> StreamingQuery:
+    """Send a stream's new and changed rows to `sink`, resuming where `name` stopped.
 
-    Each micro-batch is computed once for all sinks, and an empty one reaches none. If a sink
-    fails, so does the query; the next start offers the same batch to every sink again.
+    If the sink fails, so does the query, and the next start offers the same batch again. A
+    stream that aggregates needs a sink that reads every batch in full, as `fan_out` does.
     """
     spark, progress = stream.sparkSession, f"{options.progress}/{name}"
     writer = (
         stream.writeStream.queryName(f"{name}_{zlib.crc32(progress.encode()):08x}")
         .option("checkpointLocation", progress)
         .outputMode("update")
-        .foreachBatch(partial(_fan_out, sinks))
+        .foreachBatch(partial(_deliver, sink))
     )
     if options.interval is None:
         writer = writer.trigger(availableNow=True)
@@ -95,30 +91,6 @@ def start_query(
         return writer.start()
 
 
-def shaped(shape: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
-    """A sink that transforms each batch before passing it on."""
-    return lambda rows, batch: sink(shape(rows), batch)
-
-
-def in_order(sinks: Sequence[Sink]) -> Sink:
-    """A sink that writes to several, one after the other."""
-
-    def write(rows: DataFrame, batch: str) -> None:
-        for sink in sinks:
-            sink(rows, batch)
-
-    return write
-
-
-def side_by_side(sinks: Sequence[Sink]) -> Sink:
-    """A sink that writes to several at once, for outputs whose order does not matter."""
-
-    def write(rows: DataFrame, batch: str) -> None:
-        run_together(rows.sparkSession, [partial(sink, rows, batch) for sink in sinks])
-
-    return write
-
-
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
     """Block until all queries end. If one fails, stop the others and raise its error.
 
@@ -135,17 +107,10 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def _fan_out(sinks: Sequence[Sink], rows: DataFrame, number: int) -> None:
-    spark = rows.sparkSession
+def _deliver(sink: Sink, rows: DataFrame, number: int) -> None:
     # Batch numbers restart with a new progress folder; the query's id tells such runs apart.
-    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    with cached(rows):
-        # Unlike isEmpty(), counting visits every partition, as committing state requires.
-        if rows.count() == 0:
-            return
-        # Stateful queries turn adaptive execution off, but what sinks do is plain batch work.
-        with overriding(spark, {"spark.sql.adaptive.enabled": "true"}):
-            in_order(sinks)(rows, f"{query_id}-{number:09d}")
+    query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    sink(rows, f"{query_id}-{number:09d}")
 
 
 def _default_state_partitions(spark: SparkSession) -> int:
