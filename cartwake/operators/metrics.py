@@ -61,12 +61,18 @@ DEVICES = Metric(schemas.DEVICE_METRICS, money="revenue")
 METRICS = (PAGES, FUNNEL, DEVICES)
 
 
-def with_lateness(events: DataFrame, delay: timedelta = LATENESS) -> DataFrame:
+def with_lateness(
+    events: DataFrame, delay: timedelta = LATENESS, max_lead: timedelta | None = None
+) -> DataFrame:
     """Let the windows of a stream close once the newest event is `delay` past their end.
 
+    Events dated more than `max_lead` after their arrival are left out, and so close nothing.
+
     Spark's watermark starts at 1970 and would drop older events even from a first backlog, so
     it runs on a copy of the event time that is never earlier than that.
     """
+    if max_lead is not None:
+        events = events.where(F.col("event_ts") <= shift("broker_ts", max_lead))
     clocked = events.withColumn(_CLOCK, F.greatest("event_ts", instant(EPOCH)))
     return clocked.withWatermark(_CLOCK, f"{micros(delay)} microseconds")
 

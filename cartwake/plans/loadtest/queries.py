@@ -1,11 +1,11 @@
 """Load-test traffic shaped after a capture."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartwake.functions.clock import format_instant
+from cartwake.operators.cleaning import valid_events
+from cartwake.operators.codec import decode_raw
 from cartwake.plans.loadtest import traffic
-from cartwake.schemas import RAW_PAYLOAD
+from cartwake.schemas import POSITION, RAW_PAYLOAD
 from cartwake.sources import capture
 
 
@@ -15,7 +15,6 @@ def synthetic_traffic(spark: SparkSession, folder: str, seed: int = 0) -> DataFr
 
 
 def fault_injection(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """Stored events as raw events with known faults, for testing what consumes a raw feed."""
-    as_sent = {"ts": format_instant(F.col("event_ts")), "amount": F.col("amount").cast("double")}
-    events = capture.events(spark, folder).withColumns(as_sent)
-    return traffic.inject_faults(events.select(*RAW_PAYLOAD), seed)
+    """The valid raw events with known faults put in, for testing what consumes a raw feed."""
+    sound = valid_events(decode_raw(capture.messages(spark, folder, capture.RAW)))
+    return traffic.inject_faults(sound.select(*POSITION, *RAW_PAYLOAD), seed)

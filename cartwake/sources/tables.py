@@ -76,7 +76,7 @@ class LogTable(_LakeTable):
         return BatchFolder(self.path).holds(spark, batch)
 
     def newest_time(self, spark: SparkSession, batch: str, default: int) -> int:
-        """The greatest time `before` a batch, in epoch microseconds, reading as few dates as can be."""
+        """The greatest time `before` a batch, in epoch microseconds. Reads newest dates first."""
         for folder in sorted(files.names(spark, f"{self.path}/{DATE_PARTITION}=*"), reverse=True):
             since = F.col(DATE_PARTITION) >= folder.partition("=")[2]
             _, newest = time_span(self.before(spark, batch).where(since), self.spec.time_column)
@@ -88,14 +88,20 @@ class LogTable(_LakeTable):
         """Add a batch of rows."""
         BatchFolder(self.path, self.format).write(self._dated(rows), batch, [DATE_PARTITION])
 
-    def insert_new(self, rows: DataFrame, batch: str) -> None:
-        """Add those of `rows`, one per key, whose key the table lacks under any date."""
+    def insert_new(self, rows: DataFrame, batch: str, horizon: timedelta | None = None) -> None:
+        """Add those of `rows`, one per key, whose key the table lacks.
+
+        Keys are looked for under every date, or only under those within `horizon` of the rows.
+        """
         spark, key = rows.sparkSession, list(self.spec.key)
         if not self.exists(spark):
             self.append(rows, batch)
         elif not self.holds(spark, batch):
             with cached(rows) as offered:
-                known = narrowed_to(self.before(spark, batch).select(*key), offered, key)
+                stored = self.before(spark, batch)
+                if horizon is not None:
+                    stored = on_dates_of(stored, offered, self.spec.time_column, horizon)
+                known = narrowed_to(stored.select(*key), offered, key)
                 self.append(offered.join(known, key, "left_anti"), batch)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.operators.cleaning import serving_events, unique_events
 from cartwake.operators.codec import decode_cleaned, encode_funnel
-from cartwake.operators.metrics import FUNNEL, METRICS, Metric, combined_metrics, with_lateness
+from cartwake.operators.metrics import FUNNEL, METRICS, Metric, combined_metrics
 from cartwake.schemas import EVENT_DETAILS
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import CLEANED_FEED, FUNNEL_FEED, Warehouse
@@ -24,7 +24,8 @@ def start_landing(
     """Start storing each event id's first message in the event table, however late it is."""
 
     def land(events: DataFrame, batch: str) -> None:
-        warehouse.events().insert_new(serving_events(unique_events(events)), batch)
+        rows = serving_events(unique_events(events))
+        warehouse.events().insert_new(rows, batch, options.id_horizon)
 
     events = decode_cleaned(read_messages(spark, source, options), EVENT_DETAILS)
     return start_query("landing", events, land, options)
@@ -49,7 +50,7 @@ def start_metrics(
     Every message counts, repeats included, unless its minute is past the lateness limit.
     """
     events = decode_cleaned(read_messages(spark, source, options), _METRIC_DETAILS)
-    updates = combined_metrics(with_lateness(events, options.lateness), list(sinks))
+    updates = combined_metrics(options.watermarked(events), list(sinks))
     routes = [shaped(metric.rows_in, in_order(*outputs)) for metric, outputs in sinks.items()]
     return start_query("metrics", updates, fan_out(side_by_side(*routes)), options)
 

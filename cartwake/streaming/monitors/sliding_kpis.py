@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartwake.functions import events as E
 from cartwake.functions.clock import MINUTE, micros, micros_between, shift
 from cartwake.operators.codec import decode_cleaned
-from cartwake.operators.metrics import tumbling, with_lateness
+from cartwake.operators.metrics import tumbling
 from cartwake.operators.selection import time_range, time_span
 from cartwake.schemas import DOUBLE, INSTANT, LONG, TEXT, WINDOW, TableSpec
 from cartwake.sources.feeds import Feed
@@ -55,7 +55,7 @@ def start(
         "purchases": E.count_type(E.PURCHASE),
         "revenue": E.revenue(),
     }
-    totals = tumbling(with_lateness(events, options.lateness), ["session_id"], measures)
+    totals = tumbling(options.watermarked(events), ["session_id"], measures)
     return start_query(TABLE.name, totals, fan_out(session_minutes.upsert, refresh), options)
 
 

@@ -8,7 +8,7 @@ from cartwake.functions import events as E
 from cartwake.functions.clock import instant
 from cartwake.operators.codec import decode_cleaned
 from cartwake.operators.intervals import number_stretches
-from cartwake.operators.metrics import tumbling, with_lateness
+from cartwake.operators.metrics import tumbling
 from cartwake.operators.selection import time_range, time_span
 from cartwake.schemas import DOUBLE, INSTANT, LONG, TEXT, WINDOW, TableSpec
 from cartwake.sources.feeds import Feed
@@ -69,7 +69,7 @@ def start(
     events = decode_cleaned(read_messages(spark, source, options), ["latency_ms"])
     views = events.where(E.is_type(E.PAGE_VIEW) & F.isnotnull("latency_ms"))
     measures = {"views": F.count("*"), "latency_ms": F.avg("latency_ms")}
-    minutes = tumbling(with_lateness(views, options.lateness), ["page"], measures)
+    minutes = tumbling(options.watermarked(views), ["page"], measures)
     return start_query(TABLE.name, minutes, fan_out(latencies.upsert, refresh), options)
 
 

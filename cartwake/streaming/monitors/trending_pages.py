@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.functions.clock import micros, shift
 from cartwake.operators.codec import decode_cleaned
-from cartwake.operators.metrics import tumbling, with_lateness
+from cartwake.operators.metrics import tumbling
 from cartwake.operators.selection import time_range, time_span, top_per_group
 from cartwake.schemas import INSTANT, INT, LONG, TEXT, TableSpec
 from cartwake.sources.feeds import Feed
@@ -53,9 +53,7 @@ def start(
         warehouse.gold(TABLE).upsert(time_range(board, "window_start", first), batch)
 
     events = decode_cleaned(read_messages(spark, source, options), [])
-    counts = tumbling(
-        with_lateness(events, options.lateness), ["page"], {"events": F.count("*")}, width
-    )
+    counts = tumbling(options.watermarked(events), ["page"], {"events": F.count("*")}, width)
     return start_query(TABLE.name, counts, fan_out(page_counts.upsert, refresh), options)
 
 

@@ -14,7 +14,6 @@ from cartwake.sources.batches import BATCH_PARTITION
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
-from cartwake.streaming.sinks import fan_out
 
 TABLE = replace(FUNNEL.gold, name="unique_funnel_1m")
 _COUNTED = TableSpec(
@@ -36,9 +35,10 @@ def start(
     counted = warehouse.log("state", _COUNTED)
 
     def count_new(events: DataFrame, batch: str) -> None:
-        counted.insert_new(unique_events(events), batch)
+        counted.insert_new(unique_events(events), batch, options.id_horizon)
         new = counted.read(events.sparkSession).where(F.col(BATCH_PARTITION) == batch)
         warehouse.gold(TABLE).add(funnel(new), batch)
 
     events = decode_cleaned(read_messages(spark, source, options), ["amount"])
-    return start_query(TABLE.name, events.select(*POSITION, *_COUNTED.columns), fan_out(count_new), options)
+    arrivals = events.select(*POSITION, *_COUNTED.columns)
+    return start_query(TABLE.name, arrivals, count_new, options)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.functions.clock import epoch_micros, micros
-from cartwake.operators.metrics import LATENESS
+from cartwake.operators.metrics import LATENESS, with_lateness
 from cartwake.session import overriding, runs_on_one_machine, shuffle_width
 from cartwake.sources import files
 from cartwake.sources.feeds import Feed
@@ -39,6 +39,12 @@ class RunOptions:
         interval: Time between micro-batches. Without one, the job works off what has arrived
             as a single backlog and ends.
         lateness: How far behind the newest event a window may end and still be updated.
+        max_lead: How far ahead of its arrival an event may be dated and still count in windowed
+            metrics. Without a limit, one clock that is set years ahead closes every window until
+            then. The event table takes such events either way.
+        id_horizon: How far from an event's time to look for a stored one with its id. Without a
+            limit, every batch scans all stored ids. Any limit still catches redeliveries, however
+            late, since they carry the same time.
         state_partitions: Tasks that hold state, fixed at the first run. By default the
             session's shuffle width.
     """
@@ -47,8 +53,14 @@ class RunOptions:
     start: Literal["earliest", "latest"] | datetime = "earliest"
     interval: timedelta | None = None
     lateness: timedelta = LATENESS
+    max_lead: timedelta | None = None
+    id_horizon: timedelta | None = None
     state_partitions: int | None = None
 
+    def watermarked(self, events: DataFrame) -> DataFrame:
+        """Apply the limits on lateness and lead, ahead of a windowed aggregate."""
+        return with_lateness(events, self.lateness, self.max_lead)
+
 
 def scratch_run(spark: SparkSession) -> tuple[Warehouse, RunOptions]:
     """An empty warehouse and a new progress folder, for working off one backlog."""
