@@ -8,6 +8,9 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A point in time, either as a datetime or as microseconds since the epoch.
+Moment = datetime | int
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
@@ -34,14 +37,14 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def epoch_micros(moment: datetime) -> int:
+def epoch_micros(moment: Moment) -> int:
     """Return a moment as microseconds since the epoch."""
-    return micros(as_utc(moment) - EPOCH)
+    return moment if isinstance(moment, int) else micros(as_utc(moment) - EPOCH)
 
 
-def instant(moment: datetime | int) -> Column:
-    """Make a timestamp literal from a moment or from microseconds since the epoch."""
-    return F.timestamp_micros(F.lit(moment if isinstance(moment, int) else epoch_micros(moment)))
+def instant(moment: Moment) -> Column:
+    """Make a timestamp literal."""
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def processing_time(now: datetime | None = None) -> Column:
@@ -99,6 +102,11 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """Whole seconds from one time to another, rounded down."""
+    return F.unix_seconds(F.timestamp_micros(micros_between(earlier, later)))
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar date of a time."""
     days = F.floor(F.unix_seconds(time) / DAY.total_seconds())

@@ -1,22 +1,18 @@
 """Choosing rows: by time range, or the best few of each group."""
 
 from collections.abc import Sequence
-from datetime import datetime
 from operator import ge, le
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.clock import instant, utc_date
+from cartwake.functions.clock import Moment, instant, utc_date
 
 DATE_PARTITION = "event_date"
 
 
 def time_range(
-    rows: DataFrame,
-    column: str,
-    start: datetime | int | None = None,
-    end: datetime | int | None = None,
+    rows: DataFrame, column: str, start: Moment | None = None, end: Moment | None = None
 ) -> DataFrame:
     """Keep rows from `start` to `end`, both included; an end that is not given is open.
 

@@ -13,6 +13,7 @@ from cartwake.functions.clock import as_utc, instant
 from cartwake.operators.metrics import FUNNEL, METRICS
 from cartwake.operators.selection import time_range
 from cartwake.plans.dashboard import reports
+from cartwake.sources.periods import ALL_TIME, Period
 from cartwake.sources.warehouse import Warehouse
 
 DEFAULT_RANGE = timedelta(minutes=15)
@@ -27,10 +28,10 @@ class ServingTables(NamedTuple):
     devices: DataFrame
 
     @classmethod
-    def of(cls, spark: SparkSession, warehouse: Warehouse) -> Self:
-        """The tables as the curating job keeps them."""
-        metrics = (warehouse.serving(metric.serving).read(spark) for metric in METRICS)
-        return cls(warehouse.events().read(spark), *metrics)
+    def of(cls, spark: SparkSession, warehouse: Warehouse, period: Period = ALL_TIME) -> Self:
+        """A period of the tables that the curating job keeps."""
+        metrics = (warehouse.serving(metric.serving).read(spark, period) for metric in METRICS)
+        return cls(warehouse.events().read(spark, period), *metrics)
 
 
 def refresh(tables: ServingTables, now: datetime, length: timedelta = DEFAULT_RANGE) -> DataFrame:

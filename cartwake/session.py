@@ -7,8 +7,15 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-RECOMMENDED_SETTINGS = {
+# Settings that cannot be changed once Spark has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column was built slows down every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default, INT96, has no min/max statistics, so time filters could not skip files.
@@ -17,7 +24,6 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -26,8 +32,12 @@ def build_session(
 ) -> SparkSession:
     """Return a session with the recommended settings. They affect speed, never results."""
     builder = SparkSession.builder.appName(name)
-    builder = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, value in SQL_DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

@@ -7,6 +7,8 @@ staging table in parallel, and one transaction then moves its distinct rows into
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import timedelta
+from itertools import pairwise
 from typing import Self
 from uuid import uuid4
 
@@ -15,9 +17,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.operators.selection import time_range, time_span
+from cartwake.operators.selection import time_span
 from cartwake.schemas import DOUBLE, INSTANT, TEXT, TableSpec
 from cartwake.session import runs_in_one_process
+from cartwake.sources.periods import ALL_TIME, Period
 
 # Column types that the supported databases spell differently from Spark.
 _COLUMN_TYPES = {
@@ -31,7 +34,8 @@ _ALREADY_EXISTS = ("42P07", "X0Y32")
 # an index entry may be, and some databases ignore trailing spaces when they compare text.
 _ROW_KEY = "row_key"
 _ROW_DIGEST = "row_digest"
-_DIGEST_TYPE = "VARCHAR(64) NOT NULL"
+_DIGEST_LENGTH = 32
+_DIGEST_TYPE = f"VARCHAR({_DIGEST_LENGTH}) NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -123,17 +127,19 @@ class DatabaseTable:
             if error.java_exception.getSQLState() not in _ALREADY_EXISTS:
                 raise
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, read over several connections."""
-        return self.spec.conform(self._scan(spark))
+    def read(self, spark: SparkSession, period: Period = ALL_TIME) -> DataFrame:
+        """The rows of a period, read over several connections."""
+        return period.select(self.spec.conform(self._scan(spark)), self.spec.time_column)
 
     def near(self, rows: DataFrame, batch: str) -> DataFrame:
         """The stored rows that could share a key with `rows`."""
-        time = self.spec.time_column
-        return time_range(self.read(rows.sparkSession), time, *time_span(rows, time))
+        return self.read(rows.sparkSession, Period(*time_span(rows, self.spec.time_column)))
 
-    def insert_new(self, rows: DataFrame, batch: str) -> None:
-        """Add those of `rows`, one per key, whose key the table lacks."""
+    def insert_new(self, rows: DataFrame, batch: str, horizon: timedelta | None = None) -> None:
+        """Add those of `rows`, one per key, whose key the table lacks.
+
+        The primary key finds a stored key of any age, so no `horizon` is needed.
+        """
         self._merge(self._digested(rows), overwrite=False)
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
@@ -186,7 +192,7 @@ class DatabaseTable:
         edges = [f"{part * 0x10000 // count:04x}" for part in range(count)] + ["g"]
         ranges = [
             f"\"{_ROW_KEY}\" >= '{low}' AND \"{_ROW_KEY}\" < '{high}'"
-            for low, high in zip(edges, edges[1:])
+            for low, high in pairwise(edges)
         ]
         # Derby cannot compare its unbounded text type, so Spark must do the filtering there.
         pushdown = str(self.database.dialect != "derby")
@@ -201,7 +207,8 @@ class DatabaseTable:
                 F.unix_micros(name).alias(name) if self.spec.columns[name] == INSTANT else name
                 for name in names
             )
-            return F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "true"}), 256)
+            content = F.to_json(F.struct(*exact), {"ignoreNullFields": "true"})
+            return F.substring(F.sha2(content, 256), 1, _DIGEST_LENGTH)
 
         return self.spec.conform(rows).withColumns(
             {_ROW_KEY: digest(list(self.spec.key)), _ROW_DIGEST: digest(list(self.spec.columns))}

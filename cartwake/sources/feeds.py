@@ -1,7 +1,8 @@
 """Message feeds. Both kinds give the same five columns, so jobs need not know which they have."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,10 @@ from cartwake.schemas import MESSAGE, no_rows, struct_of
 from cartwake.sources import files
 from cartwake.sources.batches import BatchFolder
 
+# About as much of a feed as one task should read.
+_BYTES_PER_TASK = 128 * 2**20
+_MESSAGES_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class FileFeed:
@@ -27,6 +32,13 @@ class FileFeed:
         reader = spark.read.schema(struct_of(MESSAGE))
         return reader.parquet(self.path, recursiveFileLookup=True)
 
+    def paced(self, tasks: int) -> Self:
+        """The feed in micro-batches of about `tasks` tasks' work, unless it has a pace already."""
+        if "maxFilesPerTrigger" in self.options:
+            return self
+        pace = {"maxBytesPerTrigger": str(tasks * _BYTES_PER_TASK)}
+        return replace(self, options={**pace, **self.options})
+
     def stream(self, spark: SparkSession, since: int | None = None) -> DataFrame:
         """Messages as they arrive, from the oldest or from `since` (epoch microseconds)."""
         reader = spark.readStream.schema(struct_of(MESSAGE)).options(**self.options)
@@ -60,6 +72,11 @@ class KafkaFeed:
         """All messages that the brokers still hold."""
         return self._envelope(spark.read.format("kafka").load(**self._subscription(None)))
 
+    def paced(self, tasks: int) -> Self:
+        """The feed in micro-batches of about `tasks` tasks' work, unless it has a pace already."""
+        pace = {"maxOffsetsPerTrigger": str(tasks * _MESSAGES_PER_TASK)}
+        return replace(self, options={**pace, **self.options})
+
     def stream(self, spark: SparkSession, since: int | None = None) -> DataFrame:
         """Messages as they arrive, from the oldest or from `since` (epoch microseconds).
 
@@ -89,6 +106,8 @@ class KafkaFeed:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "failOnDataLoss": "false",
+            # Messages are keyed by session, so one busy session makes one huge partition.
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             **start,
             **self.options,
         }

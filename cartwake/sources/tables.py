@@ -1,22 +1,24 @@
 """Lake tables, partitioned by the UTC date of their time column.
 
-All writes are safe to repeat. Reads include the partition column, `event_date`, so that
-`time_range` can prune by it; a table that was never written reads as empty.
+All writes are safe to repeat. Reads take the period that is needed and include the partition
+column, `event_date`; a table that was never written reads as empty.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.clock import shift, utc_date
+from cartwake.functions.clock import utc_date
 from cartwake.operators.selection import DATE_PARTITION, time_span
 from cartwake.operators.skew import narrowed_to
 from cartwake.schemas import DATE, FLAG, INSTANT, TEXT, Columns, TableSpec, no_rows, struct_of
 from cartwake.session import cached
 from cartwake.sources import files
 from cartwake.sources.batches import BATCH_PARTITION, BatchFolder, replace_partitions
+from cartwake.sources.periods import ALL_TIME, Period
 
 
 @dataclass(frozen=True)
@@ -29,12 +31,25 @@ class _LakeTable:
         """Tell whether the table was ever written."""
         return files.exists(spark, self.path)
 
-    def _scan(self, spark: SparkSession, partitions: Columns) -> DataFrame:
+    def _scan(self, spark: SparkSession, partitions: Columns, period: Period) -> DataFrame:
         schema = struct_of({**self.spec.columns, **partitions})
-        if not self.exists(spark):
+        folders = [folder for day, folder in self._folders(spark).items() if period.touches(day)]
+        if not folders:
             return no_rows(spark, schema)
-        # Delta keeps the schema in its log and refuses one from the reader.
-        return spark.read.load(self.path, self.format, None if self.format == "delta" else schema)
+        if self.format == "delta":
+            # Delta finds the schema and the files in its own log.
+            rows = spark.read.load(self.path, self.format)
+        else:
+            rows = spark.read.load(folders, self.format, schema, basePath=self.path)
+        return period.select(rows, self.spec.time_column)
+
+    def _folders(self, spark: SparkSession) -> dict[int, str]:
+        """Each date's folder by its day since the epoch. A wrong clock can name any year."""
+        prefix = f"{DATE_PARTITION}="
+        return {
+            int(np.datetime64(name.removeprefix(prefix), "D").astype(int)): f"{self.path}/{name}"
+            for name in files.names(spark, f"{self.path}/{prefix}*")
+        }
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return self.spec.conform(rows).withColumn(DATE_PARTITION, utc_date(self.spec.time_column))
@@ -43,9 +58,9 @@ class _LakeTable:
 class DatedTable(_LakeTable):
     """A table that batch jobs rewrite a whole date at a time."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows."""
-        return self._scan(spark, {DATE_PARTITION: DATE})
+    def read(self, spark: SparkSession, period: Period = ALL_TIME) -> DataFrame:
+        """The rows of a period."""
+        return self._scan(spark, {DATE_PARTITION: DATE}, period)
 
     def replace_dates(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the dates that `rows` touch and keep all others.
@@ -63,13 +78,13 @@ class DatedTable(_LakeTable):
 class LogTable(_LakeTable):
     """An append-only table that takes each named batch exactly once."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, with the name of the `batch` that brought them."""
-        return self._scan(spark, {DATE_PARTITION: DATE, BATCH_PARTITION: TEXT})
+    def read(self, spark: SparkSession, period: Period = ALL_TIME) -> DataFrame:
+        """The rows of a period, with the name of the `batch` that brought them."""
+        return self._scan(spark, {DATE_PARTITION: DATE, BATCH_PARTITION: TEXT}, period)
 
-    def before(self, spark: SparkSession, batch: str) -> DataFrame:
+    def before(self, spark: SparkSession, batch: str, period: Period = ALL_TIME) -> DataFrame:
         """The rows that a batch starts from: all but those of its own interrupted attempts."""
-        return self.read(spark).where(F.col(BATCH_PARTITION) != batch)
+        return self.read(spark, period).where(F.col(BATCH_PARTITION) != batch)
 
     def holds(self, spark: SparkSession, batch: str) -> bool:
         """Tell whether the batch has been written in full."""
@@ -77,9 +92,9 @@ class LogTable(_LakeTable):
 
     def newest_time(self, spark: SparkSession, batch: str, default: int) -> int:
         """The greatest time `before` a batch, in epoch microseconds. Reads newest dates first."""
-        for folder in sorted(files.names(spark, f"{self.path}/{DATE_PARTITION}=*"), reverse=True):
-            since = F.col(DATE_PARTITION) >= folder.partition("=")[2]
-            _, newest = time_span(self.before(spark, batch).where(since), self.spec.time_column)
+        for day in sorted(self._folders(spark), reverse=True):
+            stored = self.before(spark, batch, Period(days=frozenset([day])))
+            _, newest = time_span(stored, self.spec.time_column)
             if newest is not None:
                 return newest
         return default
@@ -98,10 +113,10 @@ class LogTable(_LakeTable):
             self.append(rows, batch)
         elif not self.holds(spark, batch):
             with cached(rows) as offered:
-                stored = self.before(spark, batch)
+                period = ALL_TIME
                 if horizon is not None:
-                    stored = on_dates_of(stored, offered, self.spec.time_column, horizon)
-                known = narrowed_to(stored.select(*key), offered, key)
+                    period = Period.around(offered, self.spec.time_column, horizon)
+                known = narrowed_to(self.before(spark, batch, period).select(*key), offered, key)
                 self.append(offered.join(known, key, "left_anti"), batch)
 
 
@@ -118,20 +133,19 @@ class KeyedTable(_LakeTable):
         spec = self.spec.with_columns(written_at=INSTANT, removed=FLAG)
         return LogTable(self.path, spec, self.format)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows."""
-        return self._current(self.versions.read(spark))
+    def read(self, spark: SparkSession, period: Period = ALL_TIME) -> DataFrame:
+        """The current rows of a period."""
+        return self._current(self.versions.read(spark, period))
 
-    def before(self, spark: SparkSession, batch: str) -> DataFrame:
+    def before(self, spark: SparkSession, batch: str, period: Period = ALL_TIME) -> DataFrame:
         """The rows that a batch starts from, unaffected by its own interrupted attempts."""
-        return self._current(self.versions.before(spark, batch))
+        return self._current(self.versions.before(spark, batch, period))
 
     def near(self, rows: DataFrame, batch: str) -> DataFrame:
         """The part of `before` that could share a key with `rows`."""
-        stored = self.before(rows.sparkSession, batch)
-        if self.exists(rows.sparkSession):
-            stored = on_dates_of(stored, rows, self.spec.time_column)
-        return stored.drop(DATE_PARTITION)
+        spark = rows.sparkSession
+        period = Period.around(rows, self.spec.time_column) if self.exists(spark) else ALL_TIME
+        return self.before(spark, batch, period).drop(DATE_PARTITION)
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert `rows`, one per key, in place of any stored rows with the same keys."""
@@ -176,15 +190,3 @@ class KeyedTable(_LakeTable):
             *(F.max_by(name, "written_at").alias(name) for name in (*self.spec.values, "removed"))
         )
         return newest.where(~F.col("removed")).select(*self.spec.columns, DATE_PARTITION)
-
-
-def on_dates_of(
-    stored: DataFrame, rows: DataFrame, time_column: str, margin: timedelta = timedelta(0)
-) -> DataFrame:
-    """Prune a lake table to the dates within `margin` of a time in `rows`.
-
-    Only the distinct dates are collected, so the calendar bounds their number.
-    """
-    ends = (F.unix_date(utc_date(shift(time_column, side * margin))) for side in (-1, 1))
-    days = [row[0] for row in rows.select(F.explode(F.sequence(*ends))).distinct().collect()]
-    return stored.where(F.unix_date(DATE_PARTITION).isin(days))

@@ -47,7 +47,9 @@ class Warehouse:
 
     def events(self) -> LogTable | DatabaseTable:
         """The event table, with one row per event id."""
-        return DatabaseTable(self.database, EVENTS) if self.database else self.log("serving", EVENTS)
+        if self.database:
+            return DatabaseTable(self.database, EVENTS)
+        return self.log("serving", EVENTS)
 
     def serving(self, spec: TableSpec) -> KeyedTable | DatabaseTable:
         """A keyed table that dashboards read."""

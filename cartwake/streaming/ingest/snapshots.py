@@ -23,6 +23,7 @@ def start_snapshot_upsert(
     def upsert(rows: DataFrame, batch: str) -> None:
         stored = table.near(rows, batch).select(*key, metric.standing().alias("stored"))
         offered = current_snapshots(rows, metric).join(stored, key, "left")
-        table.upsert(offered.where(F.isnull("stored") | (metric.standing() > F.col("stored"))), batch)
+        newer = F.isnull("stored") | (metric.standing() > F.col("stored"))
+        table.upsert(offered.where(newer), batch)
 
     return start_query(f"upsert_{metric.serving.name}", snapshots, fan_out(upsert), options)

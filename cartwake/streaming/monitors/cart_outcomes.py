@@ -1,5 +1,6 @@
 """What becomes of each cart add: purchased, abandoned or still open."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,12 @@ from cartwake.functions import events as E
 from cartwake.functions.clock import instant, micros, shift
 from cartwake.operators.codec import decode_cleaned
 from cartwake.operators.ordered import least_so_far, scan_groups
-from cartwake.operators.selection import time_range, time_span
+from cartwake.operators.selection import time_span
 from cartwake.operators.skew import narrowed_to
 from cartwake.schemas import INSTANT, LONG, TEXT, TableSpec
 from cartwake.session import cached
 from cartwake.sources.feeds import Feed
-from cartwake.sources.tables import on_dates_of
+from cartwake.sources.periods import Period
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
 from cartwake.streaming.sinks import fan_out
@@ -61,18 +62,18 @@ def start(
         clock_log.append(session.range(1).select(instant(last).alias("event_ts")), batch)
         purchase_log.append(bought, batch)
 
-        stored, expired = table.before(session, batch), clock - micros(patience) - 1
-        settled = on_dates_of(time_range(stored, "cart_ts", end=expired), bought, "event_ts", patience)
-        old = time_range(stored, "cart_ts", expired + 1).unionByName(
-            narrowed_to(settled, bought, ["session_id"])
-        )
+        open_since = clock - micros(patience)
+        near_purchases = replace(Period.around(bought, "event_ts", patience), end=open_since - 1)
+        settled = narrowed_to(table.before(session, batch, near_purchases), bought, ["session_id"])
+        old = table.before(session, batch, Period(open_since)).unionByName(settled)
         added = events.where(E.is_type(E.ADD_TO_CART)).withColumnRenamed("event_ts", "cart_ts")
         with cached(added.select(*_CART).unionByName(old.select(*_CART))) as carts:
-            purchases = on_dates_of(purchase_log.read(session), carts, "cart_ts", patience)
+            purchases = purchase_log.read(session, Period.around(carts, "cart_ts", patience))
             table.replace(old, cart_outcomes(carts, purchases, max(clock, last), patience), batch)
 
     events = decode_cleaned(read_messages(spark, source, options), [])
-    return start_query(TABLE.name, events.drop("msg_key", "broker_ts", "user_id"), fan_out(settle), options)
+    activity = events.drop("msg_key", "broker_ts", "user_id")
+    return start_query(TABLE.name, activity, fan_out(settle), options)
 
 
 def cart_outcomes(

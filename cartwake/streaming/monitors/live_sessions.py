@@ -11,10 +11,11 @@ from cartwake.functions.clock import instant, micros
 from cartwake.operators.codec import decode_cleaned
 from cartwake.operators.intervals import number_stretches
 from cartwake.operators.metrics import tumbling
-from cartwake.operators.selection import time_range, time_span
+from cartwake.operators.selection import time_span
 from cartwake.operators.skew import narrowed_to
 from cartwake.schemas import DOUBLE, FLAG, INSTANT, LONG, TEXT, TableSpec
 from cartwake.sources.feeds import Feed
+from cartwake.sources.periods import Period
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
 from cartwake.streaming.sinks import fan_out
@@ -48,9 +49,8 @@ def start(
         session = events.sparkSession
         first, last = time_span(events, "event_ts")
         clock = table.versions.newest_time(session, batch, default=first)
-        stored = table.before(session, batch)
-        still_open = time_range(stored, "last_event_at", clock - gap)
-        closed = time_range(stored, "last_event_at", first - gap, clock - gap - 1)
+        still_open = table.before(session, batch, Period(clock - gap))
+        closed = table.before(session, batch, Period(first - gap, clock - gap - 1))
         old = still_open.unionByName(narrowed_to(closed, events, ["session_id"]))
 
         parts = _slots(events, silence).select(*_STRETCH).unionByName(old.select(*_STRETCH))

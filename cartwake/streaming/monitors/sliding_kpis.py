@@ -11,6 +11,7 @@ from cartwake.operators.metrics import tumbling
 from cartwake.operators.selection import time_range, time_span
 from cartwake.schemas import DOUBLE, INSTANT, LONG, TEXT, WINDOW, TableSpec
 from cartwake.sources.feeds import Feed
+from cartwake.sources.periods import Period
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
 from cartwake.streaming.sinks import fan_out
@@ -43,8 +44,7 @@ def start(
 
     def refresh(changed: DataFrame, batch: str) -> None:
         first, last = time_span(changed, "window_start")
-        stored = session_minutes.read(changed.sparkSession)
-        nearby = time_range(stored, "window_start", first - reach, last + reach)
+        nearby = session_minutes.read(changed.sparkSession, Period(first - reach, last + reach))
         windows = time_range(sliding_windows(nearby, minutes), "window_start", first - reach, last)
         warehouse.gold(TABLE).upsert(windows, batch)
 

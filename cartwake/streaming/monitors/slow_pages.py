@@ -9,15 +9,17 @@ from cartwake.functions.clock import instant
 from cartwake.operators.codec import decode_cleaned
 from cartwake.operators.intervals import number_stretches
 from cartwake.operators.metrics import tumbling
-from cartwake.operators.selection import time_range, time_span
+from cartwake.operators.selection import time_span
 from cartwake.schemas import DOUBLE, INSTANT, LONG, TEXT, WINDOW, TableSpec
 from cartwake.sources.feeds import Feed
+from cartwake.sources.periods import Period
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
 from cartwake.streaming.sinks import fan_out
 
 SLOW_MS = 300
 
+# Alerts are filed by their end, because that is where new minutes join them.
 TABLE = TableSpec(
     "slow_page_alerts",
     {
@@ -27,8 +29,8 @@ TABLE = TableSpec(
         "views": LONG,
         "worst_latency_ms": DOUBLE,
     },
-    time_column="started_at",
-    key=("page", "started_at"),
+    time_column="ended_at",
+    key=("page", "ended_at"),
 )
 _PAGE_LATENCY = TableSpec(
     "page_latency",
@@ -55,22 +57,21 @@ def start(
     def refresh(changed: DataFrame, batch: str) -> None:
         session = changed.sparkSession
         first, _ = time_span(changed, "window_start")
-        unsettled = F.col("ended_at") >= instant(first)
-        oldest, _ = time_span(alerts.versions.read(session).where(unsettled), "started_at")
+        old = alerts.before(session, batch, Period(first))
+        oldest, _ = time_span(old, "started_at")
         since = first if oldest is None else min(first, oldest)
 
-        old = time_range(alerts.before(session, batch), "started_at", since).where(unsettled)
         reopened = old.groupBy("page").agg(F.min("started_at").alias("reopened_at"))
-        slow = time_range(latencies.read(session), "window_start", since)
-        slow = slow.where(F.col("latency_ms") > slow_ms).join(reopened, "page", "left")
+        minutes = latencies.read(session, Period(since))
+        slow = minutes.where(F.col("latency_ms") > slow_ms).join(reopened, "page", "left")
         affected = slow.where(F.col("window_start") >= F.least("reopened_at", instant(first)))
         alerts.replace(old, slow_runs(affected), batch)
 
     events = decode_cleaned(read_messages(spark, source, options), ["latency_ms"])
     views = events.where(E.is_type(E.PAGE_VIEW) & F.isnotnull("latency_ms"))
     measures = {"views": F.count("*"), "latency_ms": F.avg("latency_ms")}
-    minutes = tumbling(options.watermarked(views), ["page"], measures)
-    return start_query(TABLE.name, minutes, fan_out(latencies.upsert, refresh), options)
+    means = tumbling(options.watermarked(views), ["page"], measures)
+    return start_query(TABLE.name, means, fan_out(latencies.upsert, refresh), options)
 
 
 def slow_runs(slow_minutes: DataFrame) -> DataFrame:

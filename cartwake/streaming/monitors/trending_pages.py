@@ -12,6 +12,7 @@ from cartwake.operators.metrics import tumbling
 from cartwake.operators.selection import time_range, time_span, top_per_group
 from cartwake.schemas import INSTANT, INT, LONG, TEXT, TableSpec
 from cartwake.sources.feeds import Feed
+from cartwake.sources.periods import Period
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
 from cartwake.streaming.sinks import fan_out
@@ -47,8 +48,7 @@ def start(
 
     def refresh(changed: DataFrame, batch: str) -> None:
         first, last = time_span(changed, "window_start")
-        stored = page_counts.read(changed.sparkSession)
-        nearby = time_range(stored, "window_start", first - step, last + step)
+        nearby = page_counts.read(changed.sparkSession, Period(first - step, last + step))
         board = leaderboard(nearby, places, width)
         warehouse.gold(TABLE).upsert(time_range(board, "window_start", first), batch)
 

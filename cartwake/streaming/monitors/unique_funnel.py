@@ -12,8 +12,10 @@ from cartwake.operators.metrics import FUNNEL, funnel
 from cartwake.schemas import EVENT, POSITION, TableSpec
 from cartwake.sources.batches import BATCH_PARTITION
 from cartwake.sources.feeds import Feed
+from cartwake.sources.periods import Period
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
+from cartwake.streaming.sinks import fan_out
 
 TABLE = replace(FUNNEL.gold, name="unique_funnel_1m")
 _COUNTED = TableSpec(
@@ -36,9 +38,9 @@ def start(
 
     def count_new(events: DataFrame, batch: str) -> None:
         counted.insert_new(unique_events(events), batch, options.id_horizon)
-        new = counted.read(events.sparkSession).where(F.col(BATCH_PARTITION) == batch)
-        warehouse.gold(TABLE).add(funnel(new), batch)
+        stored = counted.read(events.sparkSession, Period.around(events, "event_ts"))
+        warehouse.gold(TABLE).add(funnel(stored.where(F.col(BATCH_PARTITION) == batch)), batch)
 
     events = decode_cleaned(read_messages(spark, source, options), ["amount"])
     arrivals = events.select(*POSITION, *_COUNTED.columns)
-    return start_query(TABLE.name, arrivals, count_new, options)
+    return start_query(TABLE.name, arrivals, fan_out(count_new), options)
