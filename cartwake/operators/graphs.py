@@ -5,80 +5,69 @@ gathered into one row, and lineage is cut in the shared folder as the loops adva
 """
 
 import math
+from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.operators.skew import lookup
 from cartwake.scratch import as_table, materialize
 
+# A node with more outgoing links than this has them spread over several tasks.
+LINKS_PER_PART = 2_000
+
 _RANK_STEPS_PER_PLAN = 8
 _HOPS_PER_PLAN = 4
 
 
 def page_rank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
 ) -> DataFrame:
     """The long-run share of time, `score`, that a random walker spends on each node.
 
     With chance `damping` the walker follows a link in proportion to its `weight`; otherwise, and
-    from a dead end, it jumps to any node. Jumps pass through an extra hub, the null node, so a
-    step is one join and one aggregate. Steps continue until no score moves by more than
-    `tolerance` of itself.
+    from a dead end, it jumps to any node. The flow of jumps is measured only when lineage is cut,
+    so a step is just a join and an aggregate. Steps continue until no score moves by more than
+    `tolerance` of itself from one cut to the next.
     """
-    nodes, hub = materialize(nodes), F.lit(None).cast("string")
-    size = nodes.count()
-    if size == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    follow = lookup(links, totals, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("total")).alias("chance")
-    )
-    jump = nodes.join(totals, F.col("node") == F.col("source"), "left").select(
-        "node", hub, F.when(F.isnull("total"), 1.0).otherwise(1 - damping)
-    )
-    # Half of the walkers wait on the hub, or a graph of dead ends would swing for ever.
-    wait = nodes.sparkSession.range(1).select(hub, hub, F.lit(0.5))
-    land = nodes.select(hub, "node", F.lit(0.5 / size))
-    moves = as_table(follow.union(jump).union(wait).union(land))
-
-    # `before` trails `score` by one step, starting with all walkers on the hub.
-    state = moves.where(F.isnull("source")).select(
-        F.col("target").alias("node"),
-        F.col("chance").alias("score"),
-        F.isnull("target").cast("double").alias("before"),
-    )
-    flows = [F.sum(F.col(name) * F.col("chance")).alias(name) for name in ("score", "before")]
+    nodes, links = _in_parts(nodes, links)
+    state, score = nodes.withColumn("score", F.lit(1.0)), F.col("score")
+    jumps = F.avg(F.when(F.isnull("parts"), score).otherwise(score * (1 - damping)))
+    landing = state.agg(jumps).first()[0]
+    if landing is None:
+        return state.select("node", "score")
+    passed_on = (damping * score * F.col("share")).alias("score")
     change = math.inf
     while change > tolerance:
+        jumped = state.withColumns({"before": score, "score": F.lit(landing)})
         for _ in range(_RANK_STEPS_PER_PLAN):
-            moved = moves.join(state, F.col("source").eqNullSafe(F.col("node")))
-            state = moved.groupBy(F.col("target").alias("node")).agg(*flows)
+            state = _gather(_send(state, links, passed_on), jumped, "score", F.sum)
         state = materialize(state)
-        change, on_nodes = state.agg(
-            F.max(F.abs(1 - F.col("before") / F.col("score"))),
-            F.sum(F.when(F.isnotnull("node"), F.col("score"))),
-        ).first()
-    return state.dropna().select("node", (F.col("score") / on_nodes).alias("score"))
+        movement = F.max(F.abs(1 - F.col("before") / score))
+        change, landing, total = state.agg(movement, jumps, F.sum(score)).first()
+    return state.select("node", (score / total).alias("score"))
 
 
 def hop_counts(nodes: DataFrame, links: DataFrame, origin: str) -> DataFrame:
-    """The fewest links, `hops`, that lead from `origin` to each node; null if none do."""
-    stay = nodes.select("node", "node", F.lit(0))
-    moves = as_table(links.select("source", "target", F.lit(1).alias("cost")).union(stay))
-    reached = nodes.where(F.col("node") == origin).withColumn("hops", F.lit(0))
-    for searched in count(_HOPS_PER_PLAN, _HOPS_PER_PLAN):
+    """The fewest links, `hops`, that lead from `origin` to each node; null if none do.
+
+    Only nodes reached since lineage was last cut send anything. A free link to itself lets each
+    of them keep its count in the meantime.
+    """
+    moves = links.select("source", "target").union(nodes.select("node", "node"))
+    nodes, moves = _in_parts(nodes, moves.withColumn("weight", F.lit(1)))
+    state, hops = nodes.withColumn("hops", F.when(F.col("node") == origin, 0)), F.col("hops")
+    onward = (hops + (F.col("source") != F.col("target")).cast("int")).alias("hops")
+    for searched in count(0, _HOPS_PER_PLAN):
+        known = state
         for _ in range(_HOPS_PER_PLAN):
-            reached = (
-                moves.join(reached, F.col("source").eqNullSafe(F.col("node")))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.min(F.col("hops") + F.col("cost")).alias("hops"))
-            )
-        reached = materialize(reached)
-        if reached.where(F.col("hops") == searched).isEmpty():
+            sent = _send(state.where(hops >= searched), moves, onward)
+            state = _gather(sent, known, "hops", F.min)
+        state = materialize(state)
+        if state.where(hops == searched + _HOPS_PER_PLAN).isEmpty():
             break
-    return nodes.join(reached, "node", "left")
+    return state.select("node", "hops")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -116,6 +105,42 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _in_parts(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store nodes with their number of `parts`, null for a dead end, and links with their `part`.
+
+    A link's `share` is its part of the weight that leaves its source.
+    """
+    links = materialize(links)
+    outgoing = links.groupBy("source").agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / LINKS_PER_PART).alias("parts")
+    )
+    divided = lookup(links, outgoing, ["source"]).select(
+        "source",
+        F.pmod(F.xxhash64("target"), "parts").alias("part"),
+        "target",
+        (F.col("weight") / F.col("total")).alias("share"),
+    )
+    counted = nodes.join(outgoing, F.col("node") == F.col("source"), "left")
+    return as_table(counted.select("node", "parts")), as_table(divided)
+
+
+def _send(state: DataFrame, links: DataFrame, message: Column) -> DataFrame:
+    """Send a message along every link that leaves a node of `state`."""
+    copies = state.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    leaving = copies.withColumnRenamed("node", "source").join(links, ["source", "part"])
+    return leaving.select(F.col("target").alias("node"), message)
+
+
+def _gather(
+    messages: DataFrame, own: DataFrame, value: str, combine: Callable[[str], Column]
+) -> DataFrame:
+    """Combine each node's `own` value with those sent to it, keeping its other columns."""
+    kept = [F.max(name).alias(name) for name in own.columns if name not in ("node", value)]
+    arrived = own.unionByName(messages, allowMissingColumns=True)
+    return arrived.groupBy("node").agg(combine(value).alias(value), *kept)
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Both sides are shuffled for this join alone, so adaptive execution splits a hub's rows."""
     joined = rows.join(labels.toDF(column, "_label"), column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -2,11 +2,11 @@
 
 A plain window sorts a whole group in one task, and one kiosk session can hold a third of all
 events. Here hot groups are cut into pieces at sampled positions and the window runs per piece.
-Each piece starts with a seed row that sums up the pieces before it, so results are exactly
+Each piece starts with seed rows that sum up the pieces before it, so results are exactly
 those of the plain window. Seeds come from a map-side aggregate; the rows are shuffled once.
 
-The input is read four times, so it should be a scan or materialized. Rows that tie in `order`
-stay in one piece, so the order should identify a row.
+Without a hot group the plain window is used. The input is read up to four times, so it should be
+a scan or materialized. Rows that tie in `order` stay in one piece, so it should identify a row.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartwake.operators.selection import top_per_group
-from cartwake.operators.skew import hot_groups
+from cartwake.operators.skew import SAMPLED, hot_groups
 
 _EVERYTHING = "_everything"
 _CUTS = "_cuts"
 _PIECE = "_piece"
 _POSITION = "_position"
 _SEED = "_seed"
+_VALUE = "_value"
 
 
 @dataclass(frozen=True)
@@ -109,9 +110,12 @@ def scan_groups(
         summaries.append(measure.summarise(F.col(name), pieces.position).alias(name))
         seeds[name] = (measure.carry or measure.scan)(F.col(name), pieces.across)
         results[name] = measure.scan(F.col(name), pieces.within)
-    per_piece = pieces.hot_rows().withColumns(values).groupBy(*pieces.keys).agg(*summaries)
-    seeded = pieces.seeded(values, per_piece.withColumns(seeds))
-    return pieces.unseeded(seeded.withColumns(results))
+
+    def seed(hot_rows: DataFrame) -> DataFrame:
+        per_piece = hot_rows.groupBy(*pieces.keys).agg(*summaries)
+        return per_piece.withColumns({**seeds, _SEED: F.lit(1)})
+
+    return pieces.unseeded(pieces.seeded(values, seed).withColumns(results))
 
 
 def with_recent(
@@ -119,24 +123,22 @@ def with_recent(
 ) -> DataFrame:
     """Add `recent`: the last `count` non-null values on earlier rows of the group, oldest first."""
     pieces = _Pieces(rows, keys, order, backwards=False)
-    valued = pieces.hot_rows().withColumn("_value", value).dropna(subset=["_value"])
-    tails = top_per_group(valued, pieces.keys, [F.desc(name) for name in order], count)
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "_value")))
-    per_piece = tails.groupBy(*pieces.keys).agg(in_order["_value"].alias("_added"))
-    seeds = _look_back(per_piece, pieces.across, count).withColumnRenamed("recent", "_added")
-    seeded = pieces.seeded({"_added": F.when(value.isNotNull(), F.array(value))}, seeds)
-    return pieces.unseeded(_look_back(seeded, pieces.within, count))
-
-
-def _look_back(rows: DataFrame, window: WindowSpec, count: int) -> DataFrame:
-    """Chain the `_added` lists of earlier rows; each pass reaches one list further back."""
-    rows = rows.withColumn("recent", F.array())
-    joined = F.concat("recent", "_added")
-    tail = F.slice(joined, F.greatest(F.size(joined) - count + 1, F.lit(1)), count)
-    nearest = F.last(tail, ignorenulls=True).over(_passed(window))
-    for _ in range(count):
-        rows = rows.withColumn("recent", F.coalesce(nearest, F.array()))
-    return rows.drop("_added")
+
+    def recent(window: WindowSpec) -> Column:
+        lags = (F.expr(f"lag({_VALUE}, {back}) IGNORE NULLS") for back in range(count, 0, -1))
+        return F.array(*(lag.over(window) for lag in lags))
+
+    def seed(hot_rows: DataFrame) -> DataFrame:
+        # A piece without any value keeps rows here too, since it still needs its seeds.
+        last_values = [F.isnull(_VALUE), *map(F.desc, order)]
+        tails = top_per_group(hot_rows, pieces.keys, last_values, count)
+        looked_back = tails.withColumn("recent", recent(pieces.across.orderBy(*order)))
+        heads = top_per_group(looked_back, pieces.keys, order, 1)
+        seeds = heads.select(*pieces.keys, F.posexplode("recent").alias(_SEED, _VALUE))
+        return seeds.withColumn(_SEED, count - F.col(_SEED))
+
+    seeded = pieces.seeded({_VALUE: value}, seed).withColumn("recent", recent(pieces.within))
+    return pieces.unseeded(seeded).withColumn("recent", F.array_compact("recent")).drop(_VALUE)
 
 
 def _passed(window: WindowSpec) -> WindowSpec:
@@ -158,31 +160,36 @@ class _Pieces:
         self.position = F.struct(*order)
         cuts = F.sort_array(F.collect_set(self.position)).alias(_CUTS)
         self._cuts = hot_groups(rows, self._group, cuts)
-        self._most_cuts = max((row[0] for row in self._cuts.select(F.size(_CUTS)).collect()), default=0)
 
         direction = F.desc if backwards else F.asc
         self.across = Window.partitionBy(*self._group).orderBy(direction(_PIECE))
         self.within = Window.partitionBy(*self.keys).orderBy(F.desc(_SEED), *map(direction, order))
 
-    def hot_rows(self) -> DataFrame:
-        """The rows of the groups that were cut."""
-        return self._numbered("inner")
-
-    def seeded(self, values: dict[str, Column], seeds: DataFrame) -> DataFrame:
-        """All rows with their `values`, and the seed rows, which sort first in each piece."""
-        rows = self._numbered("left").withColumns({**values, _SEED: F.lit(False)})
-        return rows.unionByName(seeds.withColumn(_SEED, F.lit(True)), allowMissingColumns=True)
+    def seeded(
+        self, values: dict[str, Column], seed: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """All rows with their `values`, and the rows that `seed` makes from those of cut groups.
+
+        `seed` numbers its rows by how far before the start of their piece they belong.
+        """
+        values = {**values, _SEED: F.lit(0)}
+        if self._cuts is None:
+            return self._rows.withColumns({**values, _PIECE: F.lit(0)})
+        steps = max(row[0] for row in self._cuts.select(SAMPLED).collect()).bit_length()
+        seeds = seed(self._numbered("inner", steps).withColumns(values))
+        rows = self._numbered("left", steps).withColumns(values)
+        return rows.unionByName(seeds, allowMissingColumns=True)
 
     def unseeded(self, rows: DataFrame) -> DataFrame:
         """Drop the seed rows and the working columns."""
-        return rows.where(~F.col(_SEED)).drop(_SEED, _PIECE, _EVERYTHING)
+        return rows.where(F.col(_SEED) == 0).drop(_SEED, _PIECE, _EVERYTHING)
 
-    def _numbered(self, how: str) -> DataFrame:
+    def _numbered(self, how: str, steps: int) -> DataFrame:
         """Count the cuts at or before each row, by a binary search unrolled into projections."""
         rows = self._rows.join(F.broadcast(self._cuts), self._group, how)
         rows = rows.withColumns({_PIECE: F.lit(0), _POSITION: self.position})
         piece = F.col(_PIECE)
-        for bit in reversed(range(self._most_cuts.bit_length())):
+        for bit in reversed(range(steps)):
             reached = F.get(_CUTS, piece + (2**bit - 1)) <= F.col(_POSITION)
             rows = rows.withColumn(_PIECE, piece + F.when(reached, 2**bit).otherwise(0))
-        return rows.drop(_CUTS, _POSITION)
+        return rows.drop(_CUTS, _POSITION, SAMPLED)

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from cartwake.session import shuffle_width
 
+# Groups of up to this many rows are never split, since that would cost more than it saves.
+MIN_HOT_ROWS_SETTING = "spark.cartwake.skew.minRows"
+MIN_HOT_ROWS = 10_000
+
 SAMPLES_PER_TASK = 32
 MAX_SAMPLE = 65_536
 # A group sampled this often holds about a quarter of one task's fair share of the rows.
@@ -14,38 +18,48 @@ HOT_SAMPLES = SAMPLES_PER_TASK // 4
 # Key hashes take 8 bytes each, however long the keys are.
 MAX_BROADCAST_HASHES = 4_000_000
 
-_SALTS = "_salts"
+SAMPLED = "_sampled"
 _SALT = "_salt"
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame:
-    """List the hot groups, each with a `summary` aggregate over a random sample of its rows.
+def hot_groups(rows: DataFrame, keys: Sequence[str], *summaries: Column) -> DataFrame | None:
+    """List the hot groups of a random sample, or return None if no group is hot.
+
+    Each comes with its number of `SAMPLED` rows and with `summaries`, aggregates over those rows.
 
     The sample grows with the shuffle's width, never with the data, and has `MAX_SAMPLE` rows at
     most, so the list is safe to broadcast. It is fixed before it is returned: every branch of a
     plan and every retried task sees the same one. It only steers how work is divided.
     """
     spark = rows.sparkSession
+    total, least = rows.count(), int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    if total <= least:
+        return None
     wanted = min(SAMPLES_PER_TASK * shuffle_width(spark), MAX_SAMPLE // 2)
-    sample = rows.sample(wanted / max(rows.count(), wanted), seed=0).limit(MAX_SAMPLE)
-    groups = sample.groupBy(*keys).agg(F.count("*").alias("_sampled"), summary)
-    hot = groups.where(F.col("_sampled") >= HOT_SAMPLES).drop("_sampled")
-    return spark.createDataFrame(hot.toArrow(), hot.schema)
+    fraction = min(wanted / total, 1.0)
+    sample = rows.sample(fraction, seed=0).limit(MAX_SAMPLE)
+    groups = sample.groupBy(*keys).agg(F.count("*").alias(SAMPLED), *summaries)
+    hot = groups.where(F.col(SAMPLED) >= max(HOT_SAMPLES, least * fraction))
+    found = hot.toArrow()
+    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` with one row per key.
 
-    Rows of a hot key are salted over many tasks by a hash of their content, and only the table
-    rows of those keys are copied. `how` is inner, left, left_semi or left_anti. `rows` is read
-    three times, so it should be a scan or materialized.
+    Adaptive execution cannot split such a join when the table comes straight from an aggregate
+    on the key. So rows of a hot key are salted over many tasks by a hash of their content, and
+    only the table rows of those keys are copied. `how` is inner, left, left_semi or left_anti.
+    `rows` is read three times, so it should be a scan or materialized.
     """
-    hot = F.broadcast(hot_groups(rows, keys, F.count("*").alias(_SALTS)))
-    salts = F.coalesce(_SALTS, F.lit(1))
-    spread = rows.join(hot, list(keys), "left").select(
+    hot = hot_groups(rows, keys)
+    if hot is None:
+        return rows.join(table, list(keys), how)
+    salts = F.coalesce(SAMPLED, F.lit(1))
+    spread = rows.join(F.broadcast(hot), list(keys), "left").select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias(_SALT)
     )
-    copies = table.join(hot, list(keys), "left").select(
+    copies = table.join(F.broadcast(hot), list(keys), "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias(_SALT)
     )
     return spread.join(copies, [*keys, _SALT], how).drop(_SALT)
