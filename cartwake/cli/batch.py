@@ -1,13 +1,11 @@
 """Commands that rebuild and repair a warehouse, and one that makes traffic to try it with."""
 
 from argparse import ArgumentParser, Namespace
-from datetime import date, datetime, time
 
 from cartwake.cli import settings
 from cartwake.cli.settings import Command
 from cartwake.operators.codec import encode_raw
-from cartwake.operators.metrics import METRICS
-from cartwake.operators.selection import time_range
+from cartwake.operators.metrics import FUNNEL, METRICS, PAGES
 from cartwake.plans.loadtest import traffic
 from cartwake.plans.maintenance import backfills, export, merges
 from cartwake.plans.maintenance.replay import replay_dead_letters
@@ -29,12 +27,20 @@ def backfill_silver(arguments: Namespace) -> None:
 
 
 def backfill_metrics(arguments: Namespace) -> None:
-    """Rebuild whole days of minute metrics from the event table, late events included."""
-    warehouse = settings.warehouse_of(arguments)
-    start = datetime.combine(arguments.first_day, time.min)
-    end = datetime.combine(arguments.last_day, time.max)
-    events = time_range(warehouse.events().read(build_session()), "event_ts", start, end)
-    backfills.backfill_metrics(events, warehouse)
+    """Rebuild and serve past days of minute metrics from the event table, late events included."""
+    warehouse, dates = settings.warehouse_of(arguments), settings.dates_of(arguments)
+    backfills.restate_metrics(build_session(), warehouse, dates, arguments.batch)
+
+
+def compact(arguments: Namespace) -> None:
+    """Copy the current rows of the metric tables into few files, and roll pages up to hours."""
+    spark, warehouse = build_session(), settings.warehouse_of(arguments)
+    dates = settings.dates_of(arguments)
+    for metric in METRICS:
+        rows = warehouse.serving(metric.serving).read(spark, dates)
+        compacted = backfills.compact_snapshots(rows, metric, warehouse)
+        if metric is PAGES:
+            backfills.roll_up_page_hours(compacted.read(spark, dates), warehouse)
 
 
 def merge_events(arguments: Namespace) -> None:
@@ -43,6 +49,12 @@ def merge_events(arguments: Namespace) -> None:
     merges.merge_events(messages, settings.warehouse_of(arguments).events(), arguments.batch)
 
 
+def catch_up_funnel(arguments: Namespace) -> None:
+    """Add a feed of cleaned messages that were never counted to the gold funnel."""
+    funnel = settings.warehouse_of(arguments).gold(FUNNEL.gold)
+    merges.catch_up_funnel(arguments.source.read(build_session()), funnel, arguments.batch)
+
+
 def replay(arguments: Namespace) -> None:
     """Repair dead letters and publish the recovered events to the cleaned feed."""
     spark, warehouse = build_session(), settings.warehouse_of(arguments)
@@ -56,8 +68,9 @@ def load_database(arguments: Namespace) -> None:
     if database is None:
         raise SystemExit("load-database needs --database")
     spark, lake = build_session(), Warehouse(arguments.warehouse, arguments.format)
-    metrics = {metric: lake.serving(metric.serving).read(spark) for metric in METRICS}
-    export.load_database(database, lake.events().read(spark), metrics)
+    dates = settings.dates_of(arguments)
+    metrics = {metric: lake.serving(metric.serving).read(spark, dates) for metric in METRICS}
+    export.load_database(database, lake.events().read(spark, dates), metrics)
 
 
 def generate(arguments: Namespace) -> None:
@@ -69,11 +82,6 @@ def generate(arguments: Namespace) -> None:
     arguments.target.publish(messages, f"generated-{arguments.seed}")
 
 
-def _add_days(parser: ArgumentParser) -> None:
-    parser.add_argument("--first-day", required=True, type=date.fromisoformat, help="a UTC date")
-    parser.add_argument("--last-day", required=True, type=date.fromisoformat, help="included")
-
-
 def _add_batch(parser: ArgumentParser) -> None:
     parser.add_argument("--batch", required=True, help="names the work; each name is done once")
 
@@ -87,12 +95,15 @@ def _add_traffic(parser: ArgumentParser) -> None:
 
 
 _FROM_FEED = (settings.add_source, settings.add_warehouse)
+_BY_DATE = (settings.add_warehouse, settings.add_dates)
 COMMANDS = (
     Command(store_bronze, _FROM_FEED),
     Command(backfill_silver, _FROM_FEED),
-    Command(backfill_metrics, (settings.add_warehouse, _add_days)),
+    Command(backfill_metrics, (*_BY_DATE, _add_batch)),
+    Command(compact, _BY_DATE),
     Command(merge_events, (*_FROM_FEED, _add_batch)),
+    Command(catch_up_funnel, (*_FROM_FEED, _add_batch)),
     Command(replay, (*_FROM_FEED, _add_batch)),
-    Command(load_database, (settings.add_warehouse,)),
+    Command(load_database, _BY_DATE),
     Command(generate, (_add_traffic,)),
 )

@@ -6,17 +6,32 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from cartwake.catalog import QUERIES
+from cartwake.catalog import ANALYSES, MONITORS, QUERIES
 from cartwake.cli import settings
 from cartwake.cli.settings import Command
 from cartwake.plans.dashboard.refresh import DEFAULT_RANGE, ServingTables, refresh
 from cartwake.session import build_session
+from cartwake.sources.periods import Period
 
 
 def dashboard(arguments: Namespace) -> None:
     """Answer every dashboard panel from a warehouse."""
-    tables = ServingTables.of(build_session(), settings.warehouse_of(arguments))
-    _deliver(refresh(tables, arguments.now or datetime.now(UTC), arguments.range), arguments)
+    now, warehouse = arguments.now or datetime.now(UTC), settings.warehouse_of(arguments)
+    tables = ServingTables.of(build_session(), warehouse, Period(now - arguments.range, now))
+    _deliver(refresh(tables, now, arguments.range), arguments)
+
+
+def analyse(arguments: Namespace) -> None:
+    """Run an analysis over a warehouse's event table."""
+    table = settings.warehouse_of(arguments).events()
+    events = table.read(build_session(), settings.dates_of(arguments))
+    _deliver(ANALYSES[arguments.name](events), arguments)
+
+
+def read_monitor(arguments: Namespace) -> None:
+    """Read the current rows of the table that a monitor keeps."""
+    table = settings.warehouse_of(arguments).gold(MONITORS[arguments.name].TABLE)
+    _deliver(table.read(build_session(), settings.dates_of(arguments)), arguments)
 
 
 def query(arguments: Namespace) -> None:
@@ -48,13 +63,24 @@ def _add_range(parser: ArgumentParser) -> None:
     parser.add_argument("--range", default=DEFAULT_RANGE, type=settings.duration, help="(15m)")
 
 
+def _add_analysis(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=ANALYSES)
+
+
+def _add_monitor(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=MONITORS)
+
+
 def _add_query(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help="see list-queries")
     parser.add_argument("capture", help="folder with Parquet copies of the feeds and tables")
 
 
+_FROM_TABLE = (settings.add_warehouse, settings.add_dates, _add_output)
 COMMANDS = (
     Command(dashboard, (settings.add_warehouse, _add_range, _add_output)),
+    Command(analyse, (_add_analysis, *_FROM_TABLE)),
+    Command(read_monitor, (_add_monitor, *_FROM_TABLE)),
     Command(query, (_add_query, _add_output)),
     Command(list_queries),
 )

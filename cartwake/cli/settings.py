@@ -5,11 +5,12 @@ import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from cartwake.functions.clock import DAY, HOUR, MINUTE, SECOND, as_utc
 from cartwake.sources.database import Database
 from cartwake.sources.feeds import Feed, feed_at
+from cartwake.sources.periods import Period
 from cartwake.sources.warehouse import FEEDS, Warehouse
 from cartwake.streaming.runner import RunOptions
 
@@ -84,6 +85,17 @@ def warehouse_of(arguments: Namespace) -> Warehouse:
     return Warehouse(arguments.warehouse, arguments.format, database, dict(arguments.feed))
 
 
+def add_dates(parser: ArgumentParser) -> None:
+    """The dates of events to work on."""
+    parser.add_argument("--first-day", type=date.fromisoformat, help="UTC; by default the oldest")
+    parser.add_argument("--last-day", type=date.fromisoformat, help="UTC; by default the newest")
+
+
+def dates_of(arguments: Namespace) -> Period:
+    """The period that the settings of `add_dates` describe."""
+    return Period.of_dates(arguments.first_day, arguments.last_day)
+
+
 def add_run_options(parser: ArgumentParser) -> None:
     """How a stream runs."""
     parser.add_argument("--progress", required=True, help="shared folder to resume from")

@@ -4,6 +4,7 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
 
+from cartwake.catalog import MONITORS
 from cartwake.cli import settings
 from cartwake.cli.settings import Command
 from cartwake.session import build_session
@@ -11,29 +12,8 @@ from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.ingest.clean import run_clean
 from cartwake.streaming.ingest.curate import run_clean_and_curate, run_curate
-from cartwake.streaming.monitors import (
-    cart_outcomes,
-    live_sessions,
-    rejects,
-    returning_users,
-    sliding_kpis,
-    slow_pages,
-    trending_pages,
-    unique_funnel,
-)
 from cartwake.streaming.runner import RunOptions, wait_for
 
-MONITORS = {
-    "cart-outcomes": cart_outcomes,
-    "live-sessions": live_sessions,
-    "rejects": rejects,
-    "returning-users": returning_users,
-    "sliding-kpis": sliding_kpis,
-    "slow-pages": slow_pages,
-    "trending-pages": trending_pages,
-    "unique-funnel": unique_funnel,
-}
-
 
 def clean(arguments: Namespace) -> None:
     """Split a raw feed into the silver table, the cleaned feed and the dead letters."""

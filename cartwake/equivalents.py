@@ -6,7 +6,6 @@ and may use the relations defined in `operators/sql` by name.
 """
 
 import re
-import sys
 from collections.abc import Callable
 from importlib.resources import files
 
@@ -25,15 +24,20 @@ _SHARED_RELATIONS = (
 
 def equivalent_sql(query: Callable) -> str | None:
     """Return a self-contained statement for a query function, or None if it has none."""
-    statement = files(sys.modules[query.__module__].__package__) / "sql" / f"{query.__name__}.sql"
+    return packaged_sql(query.__module__.rpartition(".")[0], query.__name__)
+
+
+def packaged_sql(package: str, name: str) -> str | None:
+    """Return a package's statement with the shared relations it uses, or None if there is none."""
+    statement = files(package) / "sql" / f"{name}.sql"
     if not statement.is_file():
         return None
     sql = statement.read_text(encoding="utf-8")
     definitions = []
-    for name in reversed(_SHARED_RELATIONS):
-        if re.search(rf"\b{name}\b", " ".join([sql, *definitions])):
-            body = (files("cartwake.operators") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-            definitions.insert(0, f"{name} AS (\n{body})")
+    for relation in reversed(_SHARED_RELATIONS):
+        if re.search(rf"\b{relation}\b", " ".join([sql, *definitions])):
+            body = files("cartwake.operators") / "sql" / f"{relation}.sql"
+            definitions.insert(0, f"{relation} AS (\n{body.read_text(encoding='utf-8')})")
     if not definitions:
         return sql
     return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{sql})"

@@ -14,6 +14,8 @@ from cartwake.functions.money import window_cents
 
 LATENESS = timedelta(minutes=2)
 AUDIENCE_ERROR = 0.05
+# The distinct counts of the page metrics, and the column that each one counts.
+AUDIENCES = {"unique_users": "user_id", "unique_sessions": "session_id"}
 
 _CLOCK = "_clock"
 _GROUPING = "_grouping"
@@ -135,6 +137,14 @@ def page_metrics(
     return metric_rows(events, PAGES, width, audience_error)
 
 
+def page_audience(
+    events: DataFrame, width: timedelta = MINUTE, audience_error: float = AUDIENCE_ERROR
+) -> DataFrame:
+    """Only the distinct users and sessions of `page_metrics`."""
+    pages = page_metrics(events, width, audience_error)
+    return pages.select(*schemas.WINDOW, *PAGES.dimensions, *AUDIENCES)
+
+
 def funnel(events: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     """Independent counts of views, clicks, cart adds and purchases per window, with revenue."""
     return metric_rows(events, FUNNEL, width)
@@ -164,8 +174,7 @@ def _measures(audience_error: float) -> dict[str, Column]:
 
     return {
         "event_count": F.count("*"),
-        "unique_users": distinct("user_id"),
-        "unique_sessions": distinct("session_id"),
+        **{name: distinct(column) for name, column in AUDIENCES.items()},
         "avg_latency_ms": F.avg("latency_ms"),
         "total_amount": E.total("amount"),
         "page_views": E.count_type(E.PAGE_VIEW),

@@ -1,11 +1,20 @@
 """Audits of stored tables against the rules that reports rely on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.clock import utc_date
 from cartwake.functions.events import money_total
-from cartwake.operators.metrics import DEVICES, current_snapshots
+from cartwake.operators.metrics import (
+    AUDIENCE_ERROR,
+    AUDIENCES,
+    DEVICES,
+    FUNNEL,
+    PAGES,
+    current_snapshots,
+    funnel,
+    page_audience,
+)
 
 _FIXED_IN_SESSION = {
     "user_id": "users",
@@ -47,3 +56,48 @@ def session_conflicts(events: DataFrame) -> DataFrame:
         *(F.count_distinct(name).alias(plural) for name, plural in _FIXED_IN_SESSION.items()),
     )
     return sessions.where(F.greatest(*_FIXED_IN_SESSION.values()) > 1)
+
+
+def funnel_differences(events: DataFrame, funnel_log: DataFrame) -> DataFrame:
+    """List the minutes in which the funnel disagrees with the event table, and by how much.
+
+    A positive figure is missing from the funnel, as late events are. A negative one was counted
+    too often, as redelivered events are. Such minutes are the ones to rebuild.
+    """
+    counted = current_snapshots(funnel_log, FUNNEL)
+    ledger = funnel(events).unionByName(
+        counted.withColumns({name: -F.col(name) for name in FUNNEL.measures})
+    )
+    gaps = {
+        f"missing_{name}": money_total(name) if name == FUNNEL.money else F.sum(name)
+        for name in FUNNEL.measures
+    }
+    minutes = ledger.groupBy("window_start").agg(*(gap.alias(name) for name, gap in gaps.items()))
+    return minutes.where(F.greatest(*(F.col(name) != 0 for name in gaps)))
+
+
+def audience_errors(events: DataFrame, audience_error: float = AUDIENCE_ERROR) -> DataFrame:
+    """Measure the page metrics' estimated audiences against exact counts, to choose a precision.
+
+    Groups are banded by their true size: from 1, from 10, from 100 and so on. Errors are relative
+    to the true size, and `bias` is their mean with its sign.
+    """
+    exact = page_audience(events, audience_error=0).alias("exact")
+    estimated = page_audience(events, audience_error=audience_error).alias("estimated")
+
+    def compared(name: str) -> Column:
+        size = F.col(f"exact.{name}")
+        return F.struct(
+            F.lit(name).alias("measure"),
+            F.pow(10, F.length(size.cast("string")) - 1).cast("long").alias("size_from"),
+            (F.col(f"estimated.{name}") / size - 1).alias("error"),
+        )
+
+    both = exact.join(estimated, list(PAGES.serving.key))
+    errors = both.select(F.inline(F.array(*map(compared, AUDIENCES))))
+    return errors.groupBy("measure", "size_from").agg(
+        F.count("*").alias("groups"),
+        F.avg("error").alias("bias"),
+        F.avg(F.abs("error")).alias("mean_error"),
+        F.max(F.abs("error")).alias("worst_error"),
+    )

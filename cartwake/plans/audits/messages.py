@@ -1,9 +1,9 @@
-"""Audits of message feeds: drifting payloads, rejects, repeats and losses."""
+"""Audits of message feeds: drifting payloads, rejects, repeats, losses and imbalance."""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.clock import utc_date
@@ -76,12 +76,8 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
 
     The jobs skip lost messages silently; this shows how many there were.
     """
-    parts = [
-        messages.select(F.lit(topic).alias("topic"), "msg_partition", "msg_offset")
-        for topic, messages in topics.items()
-    ]
     keys = ["topic", "msg_partition"]
-    ends = materialize(_run_ends(reduce(DataFrame.union, parts), keys))
+    ends = materialize(_run_ends(_all_messages(topics), keys))
     walked = scan_groups(ends, keys, ["offset"], reached=greatest_so_far(F.col("offset")))
     gaps = walked.where("starts_run").select(
         *keys,
@@ -92,6 +88,36 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
     return gaps.where(F.col("missing") > 0)
 
 
+def partition_loads(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """Show how evenly each topic's messages are spread, and which key weighs most where.
+
+    `relative_load` is a partition's size over the mean of its topic. Messages without a key count
+    as one key, and ties go to the lower key.
+    """
+    keys = _all_messages(topics).groupBy("topic", "msg_partition", "msg_key").count()
+    partitions = keys.groupBy("topic", "msg_partition").agg(
+        F.sum("count").alias("messages"),
+        F.count("*").alias("keys"),
+        F.max("count").alias("busiest"),
+        F.min_by("msg_key", F.struct(-F.col("count"), "msg_key")).alias("busiest_key"),
+    )
+    typical = F.avg("messages").over(Window.partitionBy("topic"))
+    return partitions.select(
+        "topic",
+        "msg_partition",
+        "messages",
+        (F.col("messages") / typical).alias("relative_load"),
+        "keys",
+        F.col("busiest_key").cast("string"),
+        (F.col("busiest") / F.col("messages")).alias("busiest_key_share"),
+    )
+
+
+def _all_messages(topics: Mapping[str, DataFrame]) -> DataFrame:
+    named = (messages.withColumn("topic", F.lit(topic)) for topic, messages in topics.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def _run_ends(offsets: DataFrame, keys: list[str]) -> DataFrame:
     """Pack offsets into 64-bit words before the shuffle; keep the ends of each word's runs."""
     packed = offsets.withColumn("bit", F.pmod("msg_offset", F.lit(_WORD_BITS)).cast("int"))

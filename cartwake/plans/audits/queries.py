@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.operators.metrics import DEVICES
+from cartwake.operators.metrics import DEVICES, FUNNEL
 from cartwake.plans.audits import consistency, messages, timeliness
 from cartwake.sources import capture
 
@@ -24,8 +24,12 @@ def duplicate_event_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def offset_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Ranges of lost messages in the three captured feeds."""
-    topics = (capture.RAW, capture.CLEANED, capture.DEAD_LETTERS)
-    return messages.offset_gaps({name: capture.messages(spark, folder, name) for name in topics})
+    return messages.offset_gaps(_topics(spark, folder))
+
+
+def partition_balance_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The load and the busiest key of every partition of the three captured feeds."""
+    return messages.partition_loads(_topics(spark, folder))
 
 
 def ingest_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +42,11 @@ def lateness_limit_loss(spark: SparkSession, folder: str) -> DataFrame:
     return timeliness.lateness_losses(capture.messages(spark, folder, capture.CLEANED))
 
 
+def fast_clock_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose clocks are far enough ahead to close minutes early."""
+    return timeliness.fast_clocks(capture.messages(spark, folder, capture.CLEANED))
+
+
 def snapshot_overcount_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far adding up snapshots inflates the device and country report."""
     return consistency.snapshot_overcount(capture.snapshots(spark, folder, DEVICES))
@@ -46,3 +55,19 @@ def snapshot_overcount_audit(spark: SparkSession, folder: str) -> DataFrame:
 def session_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions whose user, device, country or source changes."""
     return consistency.session_conflicts(capture.events(spark, folder))
+
+
+def funnel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes in which the stored funnel and the event table disagree."""
+    log = capture.snapshots(spark, folder, FUNNEL)
+    return consistency.funnel_differences(capture.events(spark, folder), log)
+
+
+def audience_estimate_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the estimated users and sessions of the page metrics are from exact counts."""
+    return consistency.audience_errors(capture.events(spark, folder))
+
+
+def _topics(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    names = (capture.RAW, capture.CLEANED, capture.DEAD_LETTERS)
+    return {name: capture.messages(spark, folder, name) for name in names}

@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions import events as E
-from cartwake.functions.clock import HOUR, floor_time, micros, micros_between
+from cartwake.functions.clock import (
+    HOUR,
+    floor_time,
+    micros,
+    micros_between,
+    seconds_between,
+    shift,
+)
 from cartwake.operators.codec import decode_cleaned
 from cartwake.operators.metrics import LATENESS, tumbling
 from cartwake.operators.ordered import greatest_so_far, scan_groups
@@ -65,3 +72,19 @@ def lateness_losses(
 
     outcomes = marked.agg(F.array(*map(outcome, limits_seconds)).alias("outcomes"))
     return outcomes.select(F.inline("outcomes"))
+
+
+def fast_clocks(cleaned_messages: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """List the sessions whose clocks run so far ahead that they make punctual events late.
+
+    An event dated more than `lateness` after its arrival pushes the watermark past the present.
+    Unless the curating job limits the lead, minutes stay closed up to `closes_until`.
+    """
+    events = decode_cleaned(cleaned_messages, [])
+    early = events.where(F.col("event_ts") > shift("broker_ts", lateness))
+    return early.groupBy("session_id").agg(
+        F.count("*").alias("early_events"),
+        F.max(seconds_between("broker_ts", "event_ts")).alias("lead_seconds"),
+        F.min("broker_ts").alias("first_seen"),
+        shift(F.max("event_ts"), -lateness).alias("closes_until"),
+    )

@@ -1,10 +1,14 @@
 """The order in which sessions view pages."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions import events as E
+from cartwake.functions.clock import seconds_between, shift, utc_date
 from cartwake.operators.ordered import previous, scan_groups, with_recent
+from cartwake.operators.percentiles import percentile, ranked_values
 from cartwake.operators.skew import lookup
 from cartwake.schemas import EVENT_ORDER
 from cartwake.scratch import materialize
@@ -12,7 +16,7 @@ from cartwake.scratch import materialize
 
 def page_steps(events: DataFrame) -> DataFrame:
     """Each page view as `to_page`, with the session's view before it, if any, as `from_page`."""
-    views = events.where(E.is_type(E.PAGE_VIEW)).select("session_id", *EVENT_ORDER, "page")
+    views = _views(events)
     steps = scan_groups(views, ["session_id"], EVENT_ORDER, from_page=previous(F.col("page")))
     return steps.select("session_id", "from_page", F.col("page").alias("to_page"))
 
@@ -51,7 +55,7 @@ def paths_to_purchase(events: DataFrame, length: int = 3, count: int = 100) -> D
 
 def entries_and_exits(events: DataFrame) -> DataFrame:
     """Per page: how many sessions view it first, view it last, and view nothing else."""
-    views = events.where(E.is_type(E.PAGE_VIEW))
+    views = _views(events)
     sessions = views.groupBy("session_id").agg(
         F.min(E.position("page"))["page"].alias("entries"),
         F.max(E.position("page"))["page"].alias("exits"),
@@ -73,3 +77,47 @@ def entries_and_exits(events: DataFrame) -> DataFrame:
             "exit_rate": F.col("exits") / F.col("views"),
         }
     )
+
+
+def dwell_times(events: DataFrame, longest: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Exact percentiles of the whole seconds from viewing a page to the session's next view.
+
+    A view is not timed if it is the session's last, or if the next is over `longest` away.
+    """
+    before = previous(F.struct("page", "event_ts"))
+    steps = scan_groups(_views(events), ["session_id"], EVENT_ORDER, before=before)
+    stays = steps.where(F.col("event_ts") <= shift("before.event_ts", longest)).select(
+        "before.page", seconds_between("before.event_ts", "event_ts").alias("value")
+    )
+    return (
+        ranked_values(stays, ["page"])
+        .groupBy("page")
+        .agg(
+            F.sum("tally").alias("timed_views"),
+            percentile(50).alias("p50_seconds"),
+            percentile(90).alias("p90_seconds"),
+        )
+    )
+
+
+def after_searches(events: DataFrame) -> DataFrame:
+    """Per day and device: searches `followed` by other activity, `refined`, or ending a session."""
+    day = utc_date("event_ts").alias("day")
+    steps = events.select(
+        "session_id", *EVENT_ORDER, day, E.labelled("device"), E.is_type(E.SEARCH).alias("search")
+    )
+    before = previous(F.struct("day", "device", "search"))
+    sequels = (
+        scan_groups(steps, ["session_id"], EVENT_ORDER, before=before)
+        .where("before.search")
+        .groupBy("before.day", "before.device")
+        .agg(F.count_if(~F.col("search")).alias("followed"), F.count_if("search").alias("refined"))
+    )
+    searches = steps.where("search").groupBy("day", "device").agg(F.count("*").alias("searches"))
+    exits = F.col("searches") - F.col("followed") - F.col("refined")
+    outcomes = searches.join(sequels, ["day", "device"], "left").fillna(0)
+    return outcomes.withColumns({"exits": exits, "exit_rate": exits / F.col("searches")})
+
+
+def _views(events: DataFrame) -> DataFrame:
+    return events.where(E.is_type(E.PAGE_VIEW)).select("session_id", *EVENT_ORDER, "page")

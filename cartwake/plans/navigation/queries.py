@@ -21,6 +21,16 @@ def entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
     return paths.entries_and_exits(capture.events(spark, folder))
 
 
+def page_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long visitors stay on each page."""
+    return paths.dwell_times(capture.events(spark, folder))
+
+
+def search_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a search leads on, is tried again or ends the session."""
+    return paths.after_searches(capture.events(spark, folder))
+
+
 def co_viewed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages that are viewed in the same sessions, with their lift."""
     return site_graph.related_pages(capture.events(spark, folder))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.plans.sessions import bots, funnels, summaries
+from cartwake.plans.sessions import bots, funnels, pace, summaries
 from cartwake.sources import capture
 from cartwake.sources.warehouse import Warehouse
 
@@ -39,3 +39,13 @@ def product_page_conversion(spark: SparkSession, folder: str) -> DataFrame:
 def bot_sessions(spark: SparkSession, folder: str, threshold: int = bots.BURST_EVENTS) -> DataFrame:
     """Sessions that reach `threshold` events within a minute."""
     return bots.bursting_sessions(capture.events(spark, folder), threshold)
+
+
+def time_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """How long buying sessions take to reach their first purchase, by device and source."""
+    return pace.purchase_delays(capture.events(spark, folder))
+
+
+def load_time_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of sessions that buy, by the load time of their first page."""
+    return pace.conversion_by_speed(capture.events(spark, folder))

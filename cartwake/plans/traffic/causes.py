@@ -78,7 +78,9 @@ def conversion_causes(
         effects = _effects(_Counts.of(best), overall)
         causes.append({"segment": label, **fixed, **effects, "z_score": best["z_score"]})
         cells = cells.where(~reduce(and_, (F.col(name) == value for name, value in fixed.items())))
-    causes.append({"segment": REMAINDER, **_effects(_total(cells), overall)})
+    rest = _total(cells)
+    if rest.sessions_before or rest.sessions_after:
+        causes.append({"segment": REMAINDER, **_effects(rest, overall)})
     rows = [{"place": place, **cause} for place, cause in enumerate(causes, 1)]
     return events.sparkSession.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(_RESULT)))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.clock import MILLISECOND, floor_time
 from cartwake.operators.codec import decode_cleaned, decode_dead_letters
-from cartwake.operators.metrics import DEVICES, FUNNEL, PAGES, Metric
+from cartwake.operators.metrics import DEVICES, FUNNEL, LATENESS, PAGES, Metric
 from cartwake.schemas import EVENT
 from cartwake.sources import capture
 from cartwake.sources.warehouse import CLEANED_FEED, DEAD_LETTER_FEED
@@ -107,6 +107,14 @@ def funnel_update_log(spark: SparkSession, folder: str) -> DataFrame:
     return drills.trace_funnel_updates(messages, DELIVERY_CUTS)
 
 
+def guarded_funnel_update_log(
+    spark: SparkSession, folder: str, max_lead: timedelta = LATENESS
+) -> DataFrame:
+    """The funnel's update log when events dated ahead of their arrival cannot close minutes."""
+    messages = capture.messages(spark, folder, capture.CLEANED)
+    return drills.trace_funnel_updates(messages, DELIVERY_CUTS, max_lead)
+
+
 def sink_failure_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Crash the funnel between two sinks, restart it, and return what each sink ends up with."""
     return drills.rehearse_sink_failure(spark, capture.feed(folder, capture.CLEANED))
