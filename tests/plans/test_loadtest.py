@@ -1,0 +1,73 @@
+import pytest
+
+from cartwake.operators import cleaning, codec
+from cartwake.plans.loadtest import queries, traffic
+from cartwake.schemas import POSITION
+from cartwake.sources import capture
+from tests.support.rows import START, at, values
+
+ROWS = 50_000
+
+
+@pytest.fixture(scope="module")
+def generated(spark):
+    return traffic.generate_events(spark, ROWS, START)
+
+
+@pytest.fixture(scope="module")
+def events(generated):
+    return generated.toArrow().to_pandas()
+
+
+def test_events_have_distinct_ids_and_arrive_at_the_rate(events):
+    assert events["event_id"].nunique() == ROWS
+    assert events["event_id"].str.fullmatch(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}").all()
+    assert events["broker_ts"].max() == at(seconds=(ROWS - 1) / 25)
+
+
+def test_types_and_measures_follow_the_mix(events):
+    shares = events["event_type"].value_counts(normalize=True).to_dict()
+    assert shares == pytest.approx(traffic.TYPE_SHARES, abs=0.01)
+    assert events["latency_ms"].agg(["min", "mean", "std"]).tolist() == pytest.approx(
+        [10, 119.5, 40], abs=1
+    )
+
+
+def test_only_purchases_have_amounts_and_each_type_keeps_to_its_pages(events):
+    bought = events["event_type"] == "purchase"
+    assert events["amount"][bought].between(19, 499).all()
+    assert set(events["amount"][~bought]) == {0}
+    assert set(events["page"][bought]) == {"/checkout"}
+    assert set(events["page"][events["event_type"] == "add_to_cart"]) == set(traffic.PRODUCT_PAGES)
+
+
+def test_sessions_are_reused_and_keep_their_attributes(events):
+    sessions = events.groupby("session_id")[["user_id", "device", "country", "utm_source"]]
+    assert sessions.ngroups / ROWS == pytest.approx(0.3, abs=0.01)
+    assert (sessions.nunique() == 1).all(axis=None)
+
+
+def test_the_seed_alone_decides_the_rows(spark, odd_capture):
+    arrivals = capture.messages(spark, odd_capture, capture.RAW)
+    invented = queries.synthetic_traffic(spark, odd_capture)
+    assert values(invented, *POSITION) == values(arrivals, *POSITION)
+    assert values(invented) == values(traffic.events_at(arrivals.repartition(7)))
+    assert values(invented) != values(traffic.events_at(arrivals, seed=1))
+
+
+def test_cleaning_rejects_exactly_the_injected_faults(generated):
+    faulty = traffic.inject_faults(generated)
+    rejects = cleaning.rejected_events(codec.decode_raw(codec.encode_raw(faulty)))
+    faults = values(faulty.dropna(subset="fault"), "msg_offset", "fault")
+    assert values(rejects, "msg_offset", "violations") == faults
+    for name, share in traffic.FAULT_SHARES.items():
+        assert sum(fault == name for _, fault in faults) / ROWS == pytest.approx(share, abs=0.003)
+
+
+def test_events_without_a_fault_pass_through_unchanged(spark, odd_capture):
+    messages = capture.messages(spark, odd_capture, capture.RAW)
+    sound = cleaning.valid_events(codec.decode_raw(messages))
+    faulty = queries.fault_injection(spark, odd_capture)
+    untouched = faulty.where("fault IS NULL").drop("fault")
+    assert faulty.count() == sound.count() > untouched.count()
+    assert untouched.exceptAll(sound.select(*untouched.columns)).isEmpty()

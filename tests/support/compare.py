@@ -5,33 +5,23 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-TABLES = (
-    "raw_messages",
-    "cleaned_messages",
-    "dead_letters",
-    "stored_events",
-    "page_snapshots",
-    "funnel_snapshots",
-    "device_snapshots",
-)
+from tests.support.captures import COLUMNS
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over a capture's tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in COLUMNS:
             path = Path(folder, f"{table}.parquet")
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{source}'")
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(got: pa.Table, expected: pa.Table) -> None:
     """Require equal names, types and rows, in any order. Doubles may differ in the last digits."""
-    got = actual.toArrow()
     assert _columns(got) == _columns(expected)
     assert got.num_rows == expected.num_rows
     for got_row, expected_row in zip(_sorted_rows(got), _sorted_rows(expected), strict=True):
