@@ -5,69 +5,64 @@ gathered into one row, and lineage is cut in the shared folder as the loops adva
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.operators.skew import lookup
+from cartwake.operators.skew import Salting, lookup
 from cartwake.scratch import as_table, materialize
+from cartwake.session import overriding, shuffle_width
 
-# A node with more outgoing links than this has them spread over several tasks.
-LINKS_PER_PART = 2_000
-
-_RANK_STEPS_PER_PLAN = 8
-_HOPS_PER_PLAN = 4
+_LINKS_PER_TASK = 50_000
+_STEPS_PER_PLAN = 12
 
 
 def page_rank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
     """The long-run share of time, `score`, that a random walker spends on each node.
 
     With chance `damping` the walker follows a link in proportion to its `weight`; otherwise, and
-    from a dead end, it jumps to any node. The flow of jumps is measured only when lineage is cut,
-    so a step is just a join and an aggregate. Steps continue until no score moves by more than
-    `tolerance` of itself from one cut to the next.
+    from a dead end, it jumps to any node. Whenever lineage is cut, scores are scaled so that jumps
+    bring each node exactly 1, so the steps in between need no grand total. They continue until no
+    score moves by more than `tolerance` of itself.
     """
-    nodes, links = _in_parts(nodes, links)
-    state, score = nodes.withColumn("score", F.lit(1.0)), F.col("score")
-    jumps = F.avg(F.when(F.isnull("parts"), score).otherwise(score * (1 - damping)))
-    landing = state.agg(jumps).first()[0]
-    if landing is None:
-        return state.select("node", "score")
-    passed_on = (damping * score * F.col("share")).alias("score")
-    change = math.inf
-    while change > tolerance:
-        jumped = state.withColumns({"before": score, "score": F.lit(landing)})
-        for _ in range(_RANK_STEPS_PER_PLAN):
-            state = _gather(_send(state, links, passed_on), jumped, "score", F.sum)
-        state = materialize(state)
-        movement = F.max(F.abs(1 - F.col("before") / score))
-        change, landing, total = state.agg(movement, jumps, F.sum(score)).first()
-    return state.select("node", (score / total).alias("score"))
+    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    follow = lookup(links, totals, ["source"]).select(
+        "source", "target", (damping * F.col("weight") / F.col("total")).alias("chance")
+    )
+    jump_chance = F.when(F.isnull("total"), 1.0).otherwise(1 - damping)
+    stay = _self_links(nodes).join(totals, "source", "left").withColumn("jump_chance", jump_chance)
+
+    score = F.col("score")
+    step = {
+        "score": 1 + F.coalesce(F.sum(score * F.col("chance")), F.lit(0.0)),
+        "before": F.max(F.when(F.isnotnull("jump_chance"), score)),
+        "jumping": F.max("jump_chance"),
+    }
+    progress = [F.max(F.abs(1 - F.col("before") / score)), F.avg(score * F.col("jumping"))]
+    state, landing = nodes.withColumn("score", F.lit(1.0)), 1 - damping
+    with _walking(follow.unionByName(stay.drop("total"), allowMissingColumns=True)) as walk:
+        while True:
+            state = walk(state.select("node", (score / landing).alias("score")), step)
+            change, landing, total = state.agg(*progress, F.sum(score)).first()
+            if change is None or change <= tolerance:
+                return state.select("node", (score / total).alias("score"))
 
 
 def hop_counts(nodes: DataFrame, links: DataFrame, origin: str) -> DataFrame:
-    """The fewest links, `hops`, that lead from `origin` to each node; null if none do.
-
-    Only nodes reached since lineage was last cut send anything. A free link to itself lets each
-    of them keep its count in the meantime.
-    """
-    moves = links.select("source", "target").union(nodes.select("node", "node"))
-    nodes, moves = _in_parts(nodes, moves.withColumn("weight", F.lit(1)))
-    state, hops = nodes.withColumn("hops", F.when(F.col("node") == origin, 0)), F.col("hops")
-    onward = (hops + (F.col("source") != F.col("target")).cast("int")).alias("hops")
-    for searched in count(0, _HOPS_PER_PLAN):
-        known = state
-        for _ in range(_HOPS_PER_PLAN):
-            sent = _send(state.where(hops >= searched), moves, onward)
-            state = _gather(sent, known, "hops", F.min)
-        state = materialize(state)
-        if state.where(hops == searched + _HOPS_PER_PLAN).isEmpty():
-            break
-    return state.select("node", "hops")
+    """The fewest links, `hops`, that lead from `origin` to each node; null if none do."""
+    step = {"hops": F.min(F.col("hops") + (F.col("source") != F.col("target")).cast("int"))}
+    reached = nodes.where(F.col("node") == origin).withColumn("hops", F.lit(0))
+    with _walking(links.select("source", "target").union(_self_links(nodes))) as walk:
+        for searched in count(_STEPS_PER_PLAN, _STEPS_PER_PLAN):
+            reached = walk(reached, step)
+            if reached.where(F.col("hops") == searched).isEmpty():
+                break
+    return nodes.join(reached, "node", "left")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -77,27 +72,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     fresh hash per pass shrinks any graph, a long chain included, by a constant factor (randomised
     contraction: Bögeholz, Brand and Todor, 2020).
     """
-    both_ways = F.array(
-        F.struct("source", "target"),
-        F.struct(F.col("target").alias("source"), F.col("source").alias("target")),
-    )
     merges = []
     for attempt in count():
-        apart = links.where(F.col("source") != F.col("target"))
-        links = as_table(apart.select(F.inline(both_ways)).distinct())
+        links = as_table(_both_ways(links))
         if merges and links.isEmpty():
             break
-        ranked = (
-            F.struct(F.xxhash64(F.lit(attempt), end).alias("rank"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        )
-        merge = as_table(
-            links.groupBy(F.col("source").alias("node")).agg(
-                F.min(F.least(*ranked))["node"].alias("component")
-            )
-        )
-        merges.append(merge)
-        links = _relabel(_relabel(links, "source", merge), "target", merge)
+        merges.append(materialize(_least_neighbours(links, attempt)))
+        links = _relabel(_relabel(links, "source", merges[-1]), "target", merges[-1])
 
     labels = merges.pop()
     while merges:
@@ -105,39 +86,62 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _in_parts(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store nodes with their number of `parts`, null for a dead end, and links with their `part`.
+@contextmanager
+def _walking(moves: DataFrame) -> Iterator[Callable[[DataFrame, dict[str, Column]], DataFrame]]:
+    """Offer a function that takes the nodes' state several steps along `moves`.
 
-    A link's `share` is its part of the weight that leaves its source.
+    A step joins the state to the moves that leave each node and aggregates them per target. The
+    moves are partitioned and cached once, those of hubs salted, so only the state is shuffled.
     """
-    links = materialize(links)
-    outgoing = links.groupBy("source").agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / LINKS_PER_PART).alias("parts")
+    moves = as_table(moves)
+    salting = Salting(moves, ["source"])
+    with _fixed_plans(moves.sparkSession, moves.count()):
+        placed = salting.spread(moves).repartition(*salting.keys).persist()
+
+        def walk(state: DataFrame, step: dict[str, Column]) -> DataFrame:
+            aggregates = [value.alias(name) for name, value in step.items()]
+            state = state.withColumnRenamed("node", "source")
+            for _ in range(_STEPS_PER_PLAN):
+                leaving = salting.copied(state).hint("shuffle_hash").join(placed, salting.keys)
+                state = leaving.groupBy(F.col("target").alias("source")).agg(*aggregates)
+            return materialize(state.withColumnRenamed("source", "node"))
+
+        try:
+            yield walk
+        finally:
+            placed.unpersist()
+
+
+def _fixed_plans(spark: SparkSession, links: int) -> AbstractContextManager:
+    """Size shuffles once from the graph. Replanning each step would cost more than running it."""
+    width = min(max(math.ceil(links / _LINKS_PER_TASK), 1), shuffle_width(spark))
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(width),
+        # Lets all steps share one compiled class.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    return overriding(spark, settings)
+
+
+def _self_links(nodes: DataFrame) -> DataFrame:
+    """Links that keep a node in the state even if nothing else leads to it."""
+    return nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    apart = links.where(F.col("source") != F.col("target"))
+    return apart.select(F.inline(F.array(F.struct("source", "target"), back))).distinct()
+
+
+def _least_neighbours(links: DataFrame, attempt: int) -> DataFrame:
+    ranked = (
+        F.struct(F.xxhash64(F.lit(str(attempt)), end).alias("rank"), F.col(end).alias("node"))
+        for end in ("source", "target")
     )
-    divided = lookup(links, outgoing, ["source"]).select(
-        "source",
-        F.pmod(F.xxhash64("target"), "parts").alias("part"),
-        "target",
-        (F.col("weight") / F.col("total")).alias("share"),
-    )
-    counted = nodes.join(outgoing, F.col("node") == F.col("source"), "left")
-    return as_table(counted.select("node", "parts")), as_table(divided)
-
-
-def _send(state: DataFrame, links: DataFrame, message: Column) -> DataFrame:
-    """Send a message along every link that leaves a node of `state`."""
-    copies = state.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    leaving = copies.withColumnRenamed("node", "source").join(links, ["source", "part"])
-    return leaving.select(F.col("target").alias("node"), message)
-
-
-def _gather(
-    messages: DataFrame, own: DataFrame, value: str, combine: Callable[[str], Column]
-) -> DataFrame:
-    """Combine each node's `own` value with those sent to it, keeping its other columns."""
-    kept = [F.max(name).alias(name) for name in own.columns if name not in ("node", value)]
-    arrived = own.unionByName(messages, allowMissingColumns=True)
-    return arrived.groupBy("node").agg(combine(value).alias(value), *kept)
+    least = F.min(F.least(*ranked))["node"]
+    return links.groupBy(F.col("source").alias("node")).agg(least.alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ that in hand without dropping a basket or capping its items:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.operators.skew import lookup
-from cartwake.scratch import materialize
+from cartwake.operators.skew import Salting, lookup
+from cartwake.scratch import as_table, materialize
 from cartwake.session import shuffle_width
 
 MASK_BITS = 62
@@ -25,11 +25,11 @@ def frequent_pairs(contents: DataFrame, threshold: int) -> DataFrame:
 
     Returns `item_a` < `item_b`, `baskets`, `baskets_a`, `baskets_b` and `lift`.
     """
-    contents = materialize(contents.distinct())
-    sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
+    contents = as_table(contents.distinct())
+    sizes = as_table(contents.groupBy("basket").agg(F.count("*").alias("size")))
     # At most MASK_BITS rows, so it can be broadcast.
     bits = F.broadcast(_widest_baskets(sizes))
-    items = materialize(
+    items = as_table(
         contents.join(bits, "basket", "left")
         .groupBy("item")
         .agg(F.count("*").alias("baskets"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
@@ -37,7 +37,10 @@ def frequent_pairs(contents: DataFrame, threshold: int) -> DataFrame:
         .withColumn("id", F.monotonically_increasing_id())
     )
 
+    blocks = F.ceil(F.col("size") / BLOCK_ITEMS).alias("blocks")
+    wide = sizes.where(F.col("size") > BLOCK_ITEMS).select("basket", blocks)
     members = lookup(contents, items.select("item", "id", "mask"), ["item"])
+    members = Salting(contents, ["basket"]).join(members.drop("item"), wide, "left")
     members = members.join(bits, "basket", "left")
     wider_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
     pairable = members.where(F.isnull("bit") | (wider_baskets >= threshold - 1))
@@ -45,13 +48,13 @@ def frequent_pairs(contents: DataFrame, threshold: int) -> DataFrame:
     shared = F.col("a.mask").bitwiseAND(F.col("b.mask"))
     proposes = F.bit_count(shared.bitwiseAND(F.col("bit") - 1)) == threshold - 1
     counted = (
-        _pairs_within_baskets(materialize(pairable.drop("item")))
+        _tiled_pairs(pairable)
         .where(F.isnull("bit") | proposes)
         .groupBy(F.least("a.id", "b.id").alias("one"), F.greatest("a.id", "b.id").alias("other"))
         .agg((F.count_if(F.isnull("bit")) + F.max(F.bit_count(shared))).alias("baskets"))
         .where(F.col("baskets") >= threshold)
     )
-    return _described(materialize(counted), items, sizes.count())
+    return _described(as_table(counted), items, sizes.count())
 
 
 def _widest_baskets(sizes: DataFrame) -> DataFrame:
@@ -62,22 +65,24 @@ def _widest_baskets(sizes: DataFrame) -> DataFrame:
     return materialize(places.selectExpr("col AS basket", "shiftleft(1L, pos) AS bit"))
 
 
-def _pairs_within_baskets(members: DataFrame) -> DataFrame:
-    """Pair the members of each basket as `a` and `b`, a bounded tile of pairs at a time."""
-    shapes = members.groupBy("basket").agg(F.ceil(F.count("*") / BLOCK_ITEMS).alias("blocks"))
-    blocks = (
-        lookup(members, shapes, ["basket"])
-        .groupBy("basket", "bit", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("id", "mask")).alias("members"))
-    )
-    partners = blocks.select("basket", "block", "members").toDF("basket", "partner", "others")
+def _tiled_pairs(members: DataFrame) -> DataFrame:
+    """Pair a basket's remaining members as `a` and `b`, in tiles of two of its `blocks` each."""
+    block, member = F.col("block"), F.struct("id", "mask")
+    blocks = F.coalesce("blocks", F.lit(1))
     tiles = (
-        blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), "block")))
-        .join(partners, ["basket", "partner"])
-        .repartition(shuffle_width(members.sparkSession), "basket", "block", "partner")
+        members.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
+        # A fixed width, because adaptive execution sees only bytes and not the pairs to come.
+        .repartition(shuffle_width(members.sparkSession), "basket", "low", "high")
+        .groupBy("basket", "low", "high", "bit")
+        .agg(
+            F.collect_list(F.when(block == F.col("low"), member)).alias("ones"),
+            F.collect_list(F.when(block == F.col("high"), member)).alias("others"),
+        )
     )
-    pairs = tiles.withColumn("a", F.explode("members")).withColumn("b", F.explode("others"))
-    return pairs.where((F.col("block") != F.col("partner")) | (F.col("a.id") < F.col("b.id")))
+    pairs = tiles.withColumn("a", F.explode("ones")).withColumn("b", F.explode("others"))
+    return pairs.where((F.col("low") != F.col("high")) | (F.col("a.id") < F.col("b.id")))
 
 
 def _described(counted: DataFrame, items: DataFrame, baskets: int) -> DataFrame:

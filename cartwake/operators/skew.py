@@ -1,6 +1,6 @@
 """Finding the groups that are too large for one task, and joining in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,25 +44,43 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], *summaries: Column) -> Data
     return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a `table` with one row per key.
+class Salting:
+    """A way to join rows, in which a key may be hot, to a table with one row per key.
 
     Adaptive execution cannot split such a join when the table comes straight from an aggregate
     on the key. So rows of a hot key are salted over many tasks by a hash of their content, and
-    only the table rows of those keys are copied. `how` is inner, left, left_semi or left_anti.
-    `rows` is read three times, so it should be a scan or materialized.
+    only the table rows of those keys are copied. Without a hot key it is a plain join.
+
+    Finding the hot keys reads `rows` twice, so they should be a scan or materialized.
     """
-    hot = hot_groups(rows, keys)
-    if hot is None:
-        return rows.join(table, list(keys), how)
-    salts = F.coalesce(SAMPLED, F.lit(1))
-    spread = rows.join(F.broadcast(hot), list(keys), "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias(_SALT)
-    )
-    copies = table.join(F.broadcast(hot), list(keys), "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias(_SALT)
-    )
-    return spread.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._hot = hot_groups(rows, keys)
+        self._unsalted = list(keys)
+        self.keys = self._unsalted if self._hot is None else [*keys, _SALT]
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Give each row of a hot key one of that key's salts."""
+        return self._salted(rows, lambda salts: F.pmod(F.xxhash64(*rows.columns), salts))
+
+    def copied(self, table: DataFrame) -> DataFrame:
+        """Repeat the table's row of each hot key for all of that key's salts."""
+        return self._salted(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the two. `how` is inner, left, left_semi or left_anti."""
+        return self.spread(rows).join(self.copied(table), self.keys, how).drop(_SALT)
+
+    def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if self._hot is None:
+            return rows
+        marked = rows.join(F.broadcast(self._hot), self._unsalted, "left")
+        return marked.select(*rows.columns, salt(F.coalesce(SAMPLED, F.lit(1))).alias(_SALT))
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a `table` with one row per key, with `Salting` for the keys that are hot."""
+    return Salting(rows, keys).join(rows, table, how)
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

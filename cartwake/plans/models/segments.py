@@ -53,4 +53,6 @@ def _standardised(users: DataFrame) -> Column:
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    return KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=5e-3).fit(points)
+    # Unlike the default solver, this one copes with fewer distinct points than segments.
+    learner = KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=5e-3, solver="row")
+    return learner.fit(points)

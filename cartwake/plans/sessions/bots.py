@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.clock import MINUTE, shift
+from cartwake.functions.clock import MINUTE, micros
 from cartwake.operators.ordered import scan_groups, sum_so_far
-from cartwake.operators.skew import lookup
-from cartwake.scratch import materialize
+from cartwake.operators.skew import narrowed_to
+from cartwake.scratch import as_table
 
 BURST_EVENTS = 20
 
@@ -23,23 +23,28 @@ def bursting_sessions(
     for each of its events.
     """
     sizes = events.groupBy("session_id").agg(F.count("*").alias("events"))
-    suspects = sizes.where(F.col("events") >= threshold).select("session_id")
-    activity = events.select("session_id", "event_id", "event_ts", "page")
-    busy = materialize(lookup(activity, suspects, ["session_id"]).drop("event_id"))
+    suspects = as_table(sizes.where(F.col("events") >= threshold))
+    busy = narrowed_to(events, suspects, ["session_id"])
 
-    rise = F.struct(F.col("event_ts").alias("at"), F.lit(1).alias("step"))
-    fall = F.struct(shift("event_ts", span).alias("at"), F.lit(-1).alias("step"))
-    steps = materialize(
+    happened = F.unix_micros("event_ts")
+    rise = F.struct(happened.alias("at"), F.lit(1).alias("step"))
+    fall = F.struct((happened + micros(span)).alias("at"), F.lit(-1).alias("step"))
+    steps = as_table(
         busy.select("session_id", F.inline(F.array(rise, fall)))
         .groupBy("session_id", "at")
         .agg(F.sum("step").alias("step"))
     )
-    levels = scan_groups(steps, ["session_id"], ["at"], level=sum_so_far(F.col("step")))
-    level = F.col("level") + F.col("step")
-    peaks = levels.groupBy("session_id").agg(
-        F.max(level).alias("peak_events"), F.min_by("at", F.struct(-level, "at")).alias("peak_at")
+    level = F.col("before") + F.col("step")
+    peaks = (
+        scan_groups(steps, ["session_id"], ["at"], before=sum_so_far(F.col("step")))
+        .where(level >= threshold)
+        .groupBy("session_id")
+        .agg(
+            F.max(level).alias("peak_events"),
+            F.timestamp_micros(F.min_by("at", F.struct(-level, "at"))).alias("peak_at"),
+        )
     )
     totals = busy.groupBy("session_id").agg(
         F.count("*").alias("events"), F.count_distinct("page").alias("pages")
     )
-    return peaks.where(F.col("peak_events") >= threshold).join(totals, "session_id")
+    return peaks.join(totals, "session_id")

@@ -183,7 +183,9 @@ class KeyedTable(_LakeTable):
             )
 
     def _record(self, changes: DataFrame, batch: str) -> None:
-        self.versions.append(changes.withColumn("written_at", F.current_timestamp()), batch)
+        # Otherwise every state partition would leave a small file of its own in every batch.
+        gathered = changes.hint("rebalance", *self.spec.key)
+        self.versions.append(gathered.withColumn("written_at", F.current_timestamp()), batch)
 
     def _current(self, versions: DataFrame) -> DataFrame:
         newest = versions.groupBy(DATE_PARTITION, *self.spec.key).agg(

@@ -24,6 +24,8 @@ _QUERY_SETTINGS = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     # In update mode a batch without input has no output either.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A batch touches few dates. Keeping a file open for each saves sorting all its rows by date.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 _POLL_SECONDS = 0.5
 

@@ -15,11 +15,6 @@ def nodes_frame(spark, nodes):
     return frame(spark, [(node,) for node in nodes], {"node": TEXT})
 
 
-@pytest.fixture(autouse=True)
-def small_parts(monkeypatch):
-    monkeypatch.setattr(graphs, "LINKS_PER_PART", 2)
-
-
 @pytest.mark.parametrize(
     "weights",
     [
@@ -37,8 +32,18 @@ def test_page_rank_matches_the_exact_solution(spark, weights):
     assert scores == pytest.approx(stationary_scores(nodes, weights), rel=1e-7)
 
 
+def test_the_links_of_a_hub_can_be_split_without_changing_a_result(spark, split_small_groups):
+    spokes = [f"p{number}" for number in range(60)]
+    weights = {("hub", spoke): len(spoke) for spoke in spokes} | {("p0", "hub"): 1}
+    nodes = nodes_frame(spark, ["hub", *spokes])
+    links = frame(spark, [(*link, weight) for link, weight in weights.items()], LINKS)
+    scores = dict(values(graphs.page_rank(nodes, links)))
+    assert scores == pytest.approx(stationary_scores(["hub", *spokes], weights), rel=1e-7)
+    assert values(graphs.hop_counts(nodes, links, "p0"), "hops") == [0, 1, *[2] * 59]
+
+
 def test_hops_follow_links_forwards_by_the_shortest_way(spark):
-    chain = [f"p{depth}" for depth in range(10)]
+    chain = [f"p{depth}" for depth in range(30)]
     links = [*pairwise(chain), ("p0", "side"), ("p7", "side"), ("p9", "p0"), ("upstream", "p0")]
     nodes = nodes_frame(spark, [*chain, "side", "upstream"])
     hops = graphs.hop_counts(nodes, frame(spark, [(*link, 1) for link in links], LINKS), "p0")
