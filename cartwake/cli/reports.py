@@ -21,6 +21,13 @@ def dashboard(arguments: Namespace) -> None:
     _deliver(refresh(tables, now, arguments.range), arguments)
 
 
+def sql(arguments: Namespace) -> None:
+    """Run Spark SQL over a warehouse's serving tables."""
+    spark, warehouse = build_session(), settings.warehouse_of(arguments)
+    ServingTables.of(spark, warehouse, settings.dates_of(arguments)).register_views()
+    _deliver(spark.sql(arguments.statement), arguments)
+
+
 def analyse(arguments: Namespace) -> None:
     """Run an analysis over a warehouse's event table."""
     table = settings.warehouse_of(arguments).events()
@@ -63,6 +70,10 @@ def _add_range(parser: ArgumentParser) -> None:
     parser.add_argument("--range", default=DEFAULT_RANGE, type=settings.duration, help="(15m)")
 
 
+def _add_statement(parser: ArgumentParser) -> None:
+    parser.add_argument("statement", help="for example: SELECT * FROM events_per_minute")
+
+
 def _add_analysis(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=ANALYSES)
 
@@ -79,6 +90,7 @@ def _add_query(parser: ArgumentParser) -> None:
 _FROM_TABLE = (settings.add_warehouse, settings.add_dates, _add_output)
 COMMANDS = (
     Command(dashboard, (settings.add_warehouse, _add_range, _add_output)),
+    Command(sql, (_add_statement, *_FROM_TABLE)),
     Command(analyse, (_add_analysis, *_FROM_TABLE)),
     Command(read_monitor, (_add_monitor, *_FROM_TABLE)),
     Command(query, (_add_query, _add_output)),

@@ -13,6 +13,7 @@ from cartwake.functions.clock import as_utc, instant
 from cartwake.operators.metrics import FUNNEL, METRICS
 from cartwake.operators.selection import time_range
 from cartwake.plans.dashboard import reports
+from cartwake.schemas import EVENTS
 from cartwake.sources.periods import ALL_TIME, Period
 from cartwake.sources.warehouse import Warehouse
 
@@ -33,6 +34,12 @@ class ServingTables(NamedTuple):
         metrics = (warehouse.serving(metric.serving).read(spark, period) for metric in METRICS)
         return cls(warehouse.events().read(spark, period), *metrics)
 
+    def register_views(self) -> None:
+        """Offer the tables to SQL under their database names, along with `events_per_minute`."""
+        for spec, rows in zip((EVENTS, *(metric.serving for metric in METRICS)), self, strict=True):
+            rows.createOrReplaceTempView(spec.name)
+        reports.events_per_minute(self.events)
+
 
 def refresh(tables: ServingTables, now: datetime, length: timedelta = DEFAULT_RANGE) -> DataFrame:
     """Answer every panel for the `length` up to `now`, with one row per figure.

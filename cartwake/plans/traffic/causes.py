@@ -1,67 +1,54 @@
 """Explaining why conversion changed between two periods."""
 
-from dataclasses import asdict, dataclass, fields
 from datetime import datetime
 from functools import reduce
 from itertools import combinations
 from operator import and_
-from typing import Self
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartwake.functions import events as E
 from cartwake.functions.clock import instant
 from cartwake.operators.selection import time_range
-from cartwake.schemas import DOUBLE, INT, LONG, TEXT, struct_of
 from cartwake.scratch import materialize
 
 DIMENSIONS = ("device", "country", "utm_source", "entry_page")
 REMAINDER = "all other traffic"
 
+# The dimensions that a segment fixes, with their values.
+Segment = dict[str, str]
 
-@dataclass(frozen=True)
-class _Counts:
+
+class _Totals(NamedTuple):
     sessions_before: int
     buying_before: int
     sessions_after: int
     buying_after: int
 
-    @classmethod
-    def of(cls, row: Row) -> Self:
-        return cls(*(row[field.name] for field in fields(cls)))
-
     @property
     def cvr_before(self) -> float:
         return self.buying_before / max(self.sessions_before, 1)
 
     @property
-    def cvr_after(self) -> float:
-        return self.buying_after / max(self.sessions_after, 1)
-
-
-_COUNTS = [field.name for field in fields(_Counts)]
-_RESULT = struct_of(
-    {
-        "place": INT,
-        "segment": TEXT,
-        **dict.fromkeys(DIMENSIONS, TEXT),
-        **dict.fromkeys(_COUNTS, LONG),
-        **dict.fromkeys(("cvr_before", "cvr_after", "rate_effect", "mix_effect"), DOUBLE),
-        **dict.fromkeys(("contribution", "total_change", "z_score"), DOUBLE),
-    }
-)
+    def change(self) -> float:
+        return self.buying_after / max(self.sessions_after, 1) - self.cvr_before
 
 
 def conversion_causes(
-    events: DataFrame, start: datetime, split: datetime, end: datetime, count: int = 5
+    events: DataFrame,
+    start: datetime,
+    split: datetime,
+    end: datetime,
+    count: int = 5,
+    min_share: float = 0.01,
 ) -> DataFrame:
     """Name up to `count` segments behind the change in conversion from before `split` to after.
 
     Conversion is the share of sessions that buy; a session belongs to the period and segment of
-    its first event. A segment fixes one or two of device, country, source and entry page.
+    its first event. A segment fixes one or two of device, country, source and entry page, and
+    holds at least `min_share` of the sessions.
 
     Segments are chosen one at a time by how clearly they push in the direction of the change,
     and each takes its sessions out of the running. So they never overlap, and with a last row
@@ -70,19 +57,19 @@ def conversion_causes(
     traffic. Many segments are tried, so a `z_score` within about 4 of 0 may well be chance.
     """
     cells = materialize(_cells(time_range(events, "event_ts", start, end), split))
-    overall = _total(cells)
-    causes = []
-    while len(causes) < count and (best := _strongest_segment(cells, overall)):
-        fixed = {name: best[name] for name in DIMENSIONS if best[name] is not None}
-        label = ", ".join(f"{name}={value}" for name, value in fixed.items())
-        effects = _effects(_Counts.of(best), overall)
-        causes.append({"segment": label, **fixed, **effects, "z_score": best["z_score"]})
-        cells = cells.where(~reduce(and_, (F.col(name) == value for name, value in fixed.items())))
-    rest = _total(cells)
-    if rest.sessions_before or rest.sessions_after:
-        causes.append({"segment": REMAINDER, **_effects(rest, overall)})
-    rows = [{"place": place, **cause} for place, cause in enumerate(causes, 1)]
-    return events.sparkSession.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(_RESULT)))
+    overall = _Totals(*cells.agg(*_sums()).first())
+    chosen, unclaimed = [], cells
+    while len(chosen) < count and (segment := _strongest(unclaimed, overall, min_share)):
+        chosen.append(segment)
+        unclaimed = unclaimed.where(~_lies_in(segment))
+
+    claims = (
+        F.when(_lies_in(segment), _description(place, segment))
+        for place, segment in enumerate([*chosen, {}], 1)
+    )
+    causes = cells.groupBy(F.coalesce(*claims).alias("cause")).agg(*_sums())
+    counts = causes.select("cause.*", *_Totals._fields)
+    return counts.withColumns(_effects(overall)).orderBy("place")
 
 
 def _cells(events: DataFrame, split: datetime) -> DataFrame:
@@ -91,52 +78,61 @@ def _cells(events: DataFrame, split: datetime) -> DataFrame:
         F.min(E.position(*labels)).alias("first"), F.bool_or(E.is_type(E.PURCHASE)).alias("bought")
     )
     after, bought = F.col("event_ts") >= instant(split), F.col("bought")
-    tests = (~after, ~after & bought, after, after & bought)
-    counts = (F.count_if(test).alias(name) for name, test in zip(_COUNTS, tests, strict=True))
+    tests = zip(_Totals._fields, (~after, ~after & bought, after, after & bought), strict=True)
+    counts = (F.count_if(test).alias(name) for name, test in tests)
     return sessions.select("first.*", "bought").groupBy(*DIMENSIONS).agg(*counts)
 
 
 def _sums() -> list[Column]:
-    return [E.total(name).alias(name) for name in _COUNTS]
+    return [E.total(name).alias(name) for name in _Totals._fields]
 
 
-def _total(cells: DataFrame) -> _Counts:
-    return _Counts.of(cells.agg(*_sums()).first())
+def _lies_in(segment: Segment) -> Column:
+    return reduce(and_, (F.col(name) == value for name, value in segment.items()), F.lit(True))
 
 
-def _strongest_segment(cells: DataFrame, overall: _Counts) -> Row | None:
-    """The segment whose contribution is the most standard errors in the change's direction."""
-    change = overall.cvr_after - overall.cvr_before
-    if not (overall.sessions_before and overall.sessions_after and change):
-        return None
-    sizes = {"before": float(overall.sessions_before), "after": float(overall.sessions_after)}
-    pooled = (overall.buying_before + overall.buying_after) / sum(sizes.values())
+def _description(place: int, segment: Segment) -> Column:
+    label = ", ".join(f"{name}={value}" for name, value in segment.items()) or REMAINDER
+    fixed = (F.lit(segment.get(name)).cast("string").alias(name) for name in DIMENSIONS)
+    return F.struct(F.lit(place).alias("place"), F.lit(label).alias("segment"), *fixed)
 
-    def surplus(period: str) -> Column:
-        expected = overall.cvr_before * F.col(f"sessions_{period}")
-        return (F.col(f"buying_{period}") - expected) / sizes[period]
 
-    exposure = sum(F.col(f"sessions_{period}") / size**2 for period, size in sizes.items())
-    z_score = (surplus("after") - surplus("before")) / F.sqrt(pooled * (1 - pooled) * exposure)
+def _strongest(cells: DataFrame, overall: _Totals, min_share: float) -> Segment | None:
+    """The segment that pushes with the change by the most standard errors, if by more than one."""
+    if not (overall.sessions_before and overall.sessions_after and overall.change):
+        return None
     shapes = [list(shape) for size in (1, 2) for shape in combinations(DIMENSIONS, size)]
-    segments = cells.groupingSets(shapes, *DIMENSIONS).agg(*_sums()).withColumn("z_score", z_score)
-    push = F.col("z_score") * change
-    return segments.where(push > 0).orderBy(push.desc(), *DIMENSIONS).first()
+    sessions = F.col("sessions_before") + F.col("sessions_after")
+    push = _effects(overall)["z_score"] * (1 if overall.change > 0 else -1)
+    best = (
+        cells.groupingSets(shapes, *DIMENSIONS)
+        .agg(*_sums())
+        .where(sessions >= min_share * (overall.sessions_before + overall.sessions_after))
+        .where(push > 1)
+        .orderBy(push.desc(), *DIMENSIONS)
+        .first()
+    )
+    return best and {name: best[name] for name in DIMENSIONS if best[name] is not None}
 
 
-def _effects(segment: _Counts, overall: _Counts) -> dict[str, float]:
-    share_before = segment.sessions_before / max(overall.sessions_before, 1)
-    share_after = segment.sessions_after / max(overall.sessions_after, 1)
+def _effects(overall: _Totals) -> dict[str, Column]:
+    all_before, all_after = max(overall.sessions_before, 1), max(overall.sessions_after, 1)
+    share_before = F.col("sessions_before") / all_before
+    share_after = F.col("sessions_after") / all_after
+    cvr_before = E.ratio_or_zero("buying_before", "sessions_before")
+    cvr_after = E.ratio_or_zero("buying_after", "sessions_after")
     # A segment that is new has no earlier rate; all it contributes comes from its arrival.
-    earlier_rate = segment.cvr_before if segment.sessions_before else segment.cvr_after
-    rate_effect = share_after * (segment.cvr_after - earlier_rate)
+    earlier_rate = F.when(share_before > 0, cvr_before).otherwise(cvr_after)
+    rate_effect = share_after * (cvr_after - earlier_rate)
     mix_effect = (share_after - share_before) * (earlier_rate - overall.cvr_before)
+    pooled = (overall.buying_before + overall.buying_after) / (all_before + all_after)
+    variance = pooled * (1 - pooled) * (share_before / all_before + share_after / all_after)
     return {
-        **asdict(segment),
-        "cvr_before": segment.cvr_before,
-        "cvr_after": segment.cvr_after,
+        "cvr_before": cvr_before,
+        "cvr_after": cvr_after,
         "rate_effect": rate_effect,
         "mix_effect": mix_effect,
         "contribution": rate_effect + mix_effect,
-        "total_change": overall.cvr_after - overall.cvr_before,
+        "total_change": F.lit(overall.change),
+        "z_score": F.try_divide(rate_effect + mix_effect, F.sqrt(variance)),
     }

@@ -157,14 +157,13 @@ class DatabaseTable:
         columns = ", ".join(f'"{column}"' for column in rows.columns)
         self.create(spark)
         with self._staged(rows) as stage:
-            make_room = f"DELETE FROM {name} WHERE {key} IN (SELECT {key} FROM {stage})"
-            insert = (
-                f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {stage} s"
-                f" WHERE NOT EXISTS (SELECT 1 FROM {name} t WHERE t.{key} = s.{key})"
-                f" AND NOT EXISTS (SELECT 1 FROM {stage} o"
-                f" WHERE o.{key} = s.{key} AND o.arrival < s.arrival)"
+            loser, winner = (name, stage) if overwrite else (stage, name)
+            self.database.execute(
+                spark,
+                f"DELETE FROM {loser} WHERE {key} IN (SELECT {key} FROM {winner})",
+                f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {stage} s WHERE NOT EXISTS"
+                f" (SELECT 1 FROM {stage} o WHERE o.{key} = s.{key} AND o.arrival < s.arrival)",
             )
-            self.database.execute(spark, *([make_room] if overwrite else []), insert)
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:

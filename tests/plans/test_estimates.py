@@ -128,6 +128,15 @@ def test_the_audience_audit_shows_what_a_coarse_estimate_costs(spark):
     assert 0 < fine["mean_error"] < 0.06 < coarse["mean_error"]
 
 
+def test_the_audience_audit_covers_every_group(spark, odd_capture):
+    groups = {
+        (row["event_ts"].replace(second=0, microsecond=0), row["page"], row["event_type"])
+        for row in read_table(odd_capture)
+    }
+    bands = QUERIES["audience_estimate_audit"](spark, odd_capture)
+    assert values(bands.groupBy("measure").sum("groups"), "sum(groups)") == [len(groups)] * 2
+
+
 def test_a_sample_holds_whole_sessions_at_about_the_rate(spark, folder):
     events = read_table(folder)
     sample = values(QUERIES["session_sample"](spark, folder), "event_id", "session_id")

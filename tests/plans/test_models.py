@@ -87,6 +87,19 @@ def test_segments_are_tight_and_users_lie_nearest_their_own(spark, large_capture
     assert squares[np.arange(len(own)), own].sum() <= 0.33 * (points**2).sum()
 
 
+def test_users_with_the_same_habits_share_a_segment(spark, odd_capture):
+    by_user = defaultdict(list)
+    for row in read_table(odd_capture):
+        by_user[row["user_id"]].append(row)
+    found, segment_of = values(queries.user_segments(spark, odd_capture)), {}
+    assert [row[0] for row in found] == sorted(by_user)
+    for user, sessions, *counts, segment in found:
+        types = Counter(row["event_type"] for row in by_user[user])
+        assert sessions == len({row["session_id"] for row in by_user[user]})
+        assert counts == [types["page_view"], types["add_to_cart"], types["purchase"]]
+        assert segment == segment_of.setdefault((sessions, *counts), segment)
+
+
 def test_fewer_kinds_of_user_than_segments_are_numbered_by_activity(spark):
     habits = {"": ["click"], "idle": ["search"], "keen": ["page_view", "page_view", "purchase"]}
     events = [row for name, types in habits.items() for row in session(name, types, at(0))]

@@ -36,6 +36,13 @@ def test_more_traffic_of_a_poor_kind_is_a_mix_effect(spark):
     assert cause["mix_effect"] < 0
 
 
+def test_a_handful_of_sessions_is_never_a_cause(spark):
+    def traffic(day, device, country):
+        return (2, 2 * day) if (device, country) == ("mobile", "DE") else (100, 10)
+
+    assert [row["segment"] for row in explain(spark, traffic)] == [REMAINDER]
+
+
 def test_no_change_has_no_cause(spark):
     assert [row["segment"] for row in explain(spark, lambda *cell: (10, 3))] == [REMAINDER]
 

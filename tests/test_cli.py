@@ -46,6 +46,17 @@ def test_the_dashboard_an_analysis_and_a_monitor_agree(spark, root, tmp_path):
     assert total(panels.where("panel = 'volume'"), "value") == total(sources, "events") == valid
 
 
+def test_the_serving_tables_can_be_queried_in_sql(spark, root, tmp_path):
+    statement = """
+        SELECT
+            (SELECT sum(purchases) FROM funnel_1m) AS counted,
+            (SELECT sum(events) FROM events_per_minute WHERE event_type = 'purchase') AS stored
+    """
+    main(["sql", statement, "--warehouse", f"{root}/lake", "--output", f"{tmp_path}/answer"])
+    [(counted, stored)] = values(spark.read.parquet(f"{tmp_path}/answer"))
+    assert counted == stored > 0
+
+
 def test_nightly_jobs_rebuild_compact_and_export_what_was_streamed(spark, root):
     lake, database = Warehouse(f"{root}/lake"), Database.embedded(spark)
     run(root, f"store-bronze --source {root}/raw")
