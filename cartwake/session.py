@@ -13,6 +13,10 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording where each column was built slows down every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch with several outputs needs more than the 100 compiled classes kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader of its own, every stream would compile and warm up the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # Settings that apply unless the cluster or the caller has chosen otherwise.
 SQL_DEFAULTS = {

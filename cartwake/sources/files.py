@@ -9,6 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path is on an ordinary mounted file system."""
+    system, _ = _resolve(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def touch(spark: SparkSession, path: str) -> int:
     """Create an empty file unless it exists; return when it was made, in epoch microseconds."""
     system, location = _resolve(spark, path)

@@ -27,6 +27,15 @@ _QUERY_SETTINGS = {
     # A batch touches few dates. Keeping a file open for each saves sorting all its rows by date.
     "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
+# A mounted file system renames atomically, and Hadoop keeps checksums there already. The default
+# way of saving progress would start a dozen processes for every file.
+_LOCAL_PROGRESS_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 _POLL_SECONDS = 0.5
 
 
@@ -101,7 +110,10 @@ def start_query(name: str, stream: DataFrame, sink: Sink, options: RunOptions) -
     else:
         writer = writer.trigger(processingTime=f"{micros(options.interval)} microseconds")
     width = options.state_partitions or _default_state_partitions(spark)
-    with overriding(spark, {**_QUERY_SETTINGS, "spark.sql.shuffle.partitions": str(width)}):
+    settings = {**_QUERY_SETTINGS, "spark.sql.shuffle.partitions": str(width)}
+    if files.is_local(spark, progress):
+        settings |= _LOCAL_PROGRESS_SETTINGS
+    with overriding(spark, settings):
         return writer.start()
 
 

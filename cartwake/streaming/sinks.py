@@ -4,6 +4,7 @@ A sink writes the rows of a named batch, and after a crash is called again with
 The write methods of all tables and feeds are sinks.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -13,6 +14,8 @@ from cartwake.session import cached, overriding, run_together
 
 Sink = Callable[[DataFrame, str], None]
 
+_MIN_ROWS_PER_TASK = 10_000
+
 
 def shaped(shape: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
     """Transform each batch before passing it on."""
@@ -39,15 +42,19 @@ def side_by_side(*sinks: Sink) -> Sink:
 
 
 def fan_out(*sinks: Sink) -> Sink:
-    """Compute each batch once and, unless it is empty, write it to the sinks in order."""
+    """Compute each batch once and, unless it is empty, write it to the sinks in order.
+
+    A small batch is gathered into few tasks, or every state partition would leave a tiny file.
+    """
 
     def write(rows: DataFrame, batch: str) -> None:
         with cached(rows) as computed:
             # Unlike isEmpty(), counting visits every partition, as committing state requires.
-            if computed.count() == 0:
+            tasks = math.ceil(computed.count() / _MIN_ROWS_PER_TASK)
+            if tasks == 0:
                 return
             # Stateful queries turn adaptive execution off, but sinks do plain batch work.
             with overriding(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                in_order(*sinks)(computed, batch)
+                in_order(*sinks)(computed.coalesce(tasks), batch)
 
     return write
