@@ -69,15 +69,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked `node` a `component` label, which is one of its component's nodes.
 
     Each pass merges every node into its neighbour of least hash, and relinks what remains. A
-    fresh hash per pass shrinks any graph, a long chain included, by a constant factor (randomised
-    contraction: Bögeholz, Brand and Todor, 2020).
+    fresh hash shrinks any graph, a long chain included, by a constant factor (randomised
+    contraction: Bögeholz, Brand and Todor, 2020). Using each hash twice collapses any star.
     """
     merges = []
     for attempt in count():
         links = as_table(_both_ways(links))
         if merges and links.isEmpty():
             break
-        merges.append(materialize(_least_neighbours(links, attempt)))
+        merges.append(materialize(_least_neighbours(links, seed=attempt // 2)))
         links = _relabel(_relabel(links, "source", merges[-1]), "target", merges[-1])
 
     labels = merges.pop()
@@ -135,9 +135,9 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return apart.select(F.inline(F.array(F.struct("source", "target"), back))).distinct()
 
 
-def _least_neighbours(links: DataFrame, attempt: int) -> DataFrame:
+def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
     ranked = (
-        F.struct(F.xxhash64(F.lit(str(attempt)), end).alias("rank"), F.col(end).alias("node"))
+        F.struct(F.xxhash64(F.lit(str(seed)), end).alias("rank"), F.col(end).alias("node"))
         for end in ("source", "target")
     )
     least = F.min(F.least(*ranked))["node"]

@@ -16,6 +16,8 @@ from cartwake.sources.batches import BatchFolder
 # About as much of a feed as one task should read.
 _BYTES_PER_TASK = 128 * 2**20
 _MESSAGES_PER_TASK = 2_000_000
+# A lone file of up to this size is shuffled into parts of no less than this size.
+_SMALL_FILE_BYTES, _MIN_PART_BYTES = 16 * 2**20, 256 * 2**10
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class FileFeed:
         if not files.exists(spark, self.path):
             return no_rows(spark, struct_of(MESSAGE))
         reader = spark.read.schema(struct_of(MESSAGE))
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return self._spread(reader.parquet(self.path, recursiveFileLookup=True))
 
     def paced(self, tasks: int) -> Self:
         """The feed in micro-batches of about `tasks` tasks' work, unless it has a pace already."""
@@ -43,7 +45,7 @@ class FileFeed:
         """Messages as they arrive, from the oldest or from `since` (epoch microseconds)."""
         reader = spark.readStream.schema(struct_of(MESSAGE)).options(**self.options)
         messages = reader.parquet(files.as_pattern(self.path), recursiveFileLookup=True)
-        return time_range(messages, "broker_ts", since)
+        return self._spread(time_range(messages, "broker_ts", since))
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Append a batch of messages exactly once.
@@ -59,6 +61,15 @@ class FileFeed:
         missing = {name: value for name, value in assigned.items() if name not in messages.columns}
         BatchFolder(self.path).write(messages.withColumns(missing).select(*MESSAGE), batch)
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Spark gives a small file a single task, however much JSON is compressed inside it."""
+        spark = messages.sparkSession
+        size = files.size(spark, self.path)
+        parts = min(size // _MIN_PART_BYTES, spark.sparkContext.defaultParallelism)
+        if parts < 2 or size > _SMALL_FILE_BYTES:
+            return messages
+        return messages.repartition(parts, "msg_partition", "msg_offset")
+
 
 @dataclass(frozen=True)
 class KafkaFeed:

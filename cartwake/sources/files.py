@@ -9,6 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Return the bytes of a file; 0 for a folder or a path that does not exist."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else 0
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     """Tell whether a path is on an ordinary mounted file system."""
     system, _ = _resolve(spark, path)

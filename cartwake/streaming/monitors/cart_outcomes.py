@@ -72,7 +72,7 @@ def start(
             table.replace(old, cart_outcomes(carts, purchases, max(clock, last), patience), batch)
 
     events = decode_cleaned(read_messages(spark, source, options), [])
-    activity = events.drop("msg_key", "broker_ts", "user_id")
+    activity = options.plausible(events).drop("msg_key", "broker_ts", "user_id")
     return start_query(TABLE.name, activity, fan_out(settle), options)
 
 

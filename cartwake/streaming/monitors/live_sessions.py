@@ -58,7 +58,7 @@ def start(
         table.replace(old, _stretches(parts, silence).withColumn("is_open", is_open), batch)
 
     events = decode_cleaned(read_messages(spark, source, options), ["amount"])
-    activity = events.select("session_id", "event_ts", "event_type", "amount")
+    activity = options.plausible(events).select("session_id", "event_ts", "event_type", "amount")
     return start_query(TABLE.name, activity, fan_out(merge), options)
 
 

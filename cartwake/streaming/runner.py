@@ -8,9 +8,10 @@ from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwake.functions.clock import epoch_micros, micros
+from cartwake.functions.clock import epoch_micros, micros, shift
 from cartwake.operators.metrics import LATENESS, with_lateness
 from cartwake.session import overriding, runs_on_one_machine, shuffle_width
 from cartwake.sources import files
@@ -50,9 +51,9 @@ class RunOptions:
         interval: Time between micro-batches. Without one, the job works off what has arrived
             as a single backlog and ends.
         lateness: How far behind the newest event a window may end and still be updated.
-        max_lead: How far ahead of its arrival an event may be dated and still count in windowed
-            metrics. Without a limit, one clock that is set years ahead closes every window until
-            then. The event table takes such events either way.
+        max_lead: How far ahead of its arrival an event may be dated and still count in windows,
+            live sessions and carts. Without a limit, one clock that is set years ahead closes all
+            of them until then. The event table takes such events either way.
         id_horizon: How far from an event's time to look for a stored one with its id. Without a
             limit, every batch scans all stored ids. Any limit still catches redeliveries, however
             late, since they carry the same time.
@@ -68,9 +69,15 @@ class RunOptions:
     id_horizon: timedelta | None = None
     state_partitions: int | None = None
 
+    def plausible(self, events: DataFrame) -> DataFrame:
+        """Apply the limit on lead, for a job that tells the time by its newest event."""
+        if self.max_lead is None:
+            return events
+        return events.where(F.col("event_ts") <= shift("broker_ts", self.max_lead))
+
     def watermarked(self, events: DataFrame) -> DataFrame:
         """Apply the limits on lateness and lead, ahead of a windowed aggregate."""
-        return with_lateness(events, self.lateness, self.max_lead)
+        return with_lateness(self.plausible(events), self.lateness)
 
 
 def scratch_run(spark: SparkSession) -> tuple[Warehouse, RunOptions]:
