@@ -47,9 +47,9 @@ def instant(moment: Moment) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
-def processing_time(now: datetime | None = None) -> Column:
+def processing_time(now: Column | None = None) -> Column:
     """The time to stamp on rows: `now` if given, else the time of the query or micro-batch."""
-    return instant(now) if now else F.current_timestamp()
+    return F.current_timestamp() if now is None else now
 
 
 def parse_instant(text: Column) -> Column:

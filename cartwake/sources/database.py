@@ -4,7 +4,7 @@ Spark's JDBC writer can only insert, and a retried task inserts twice. So execut
 staging table in parallel, and one transaction then moves its distinct rows into the real table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -16,16 +16,31 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from cartwake.operators.selection import time_span
 from cartwake.schemas import DOUBLE, INSTANT, TEXT, TableSpec
 from cartwake.session import runs_in_one_process
 from cartwake.sources.periods import ALL_TIME, Period
 
-# Column types that the supported databases spell differently from Spark.
-_COLUMN_TYPES = {
-    "postgresql": {TEXT: "TEXT", INSTANT: "TIMESTAMPTZ", DOUBLE: "DOUBLE PRECISION"},
-    "derby": {TEXT: "CLOB"},
+
+@dataclass(frozen=True)
+class Dialect:
+    """What sets a kind of database apart. `types` are those it spells differently from Spark."""
+
+    jdbc_class: str
+    types: Mapping[DataType, str]
+    compares_text: bool = True
+    stores_nul: bool = True
+
+
+_DIALECTS = {
+    "postgresql": Dialect(
+        "org.postgresql.Driver",
+        {TEXT: "TEXT", INSTANT: "TIMESTAMPTZ", DOUBLE: "DOUBLE PRECISION"},
+        stores_nul=False,
+    ),
+    "derby": Dialect("org.apache.derby.jdbc.EmbeddedDriver", {TEXT: "CLOB"}, compares_text=False),
 }
 # SQL states for "that object exists already", in PostgreSQL and in Derby.
 _ALREADY_EXISTS = ("42P07", "X0Y32")
@@ -48,8 +63,8 @@ class Database:
     connections: int = 8
 
     def __post_init__(self) -> None:
-        if self.dialect not in _COLUMN_TYPES:
-            raise ValueError(f"expected a JDBC address for one of: {', '.join(_COLUMN_TYPES)}")
+        if not self.url.startswith(tuple(f"jdbc:{name}:" for name in _DIALECTS)):
+            raise ValueError(f"expected a JDBC address for one of: {', '.join(_DIALECTS)}")
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Self:
@@ -75,14 +90,14 @@ class Database:
         return cls(f"jdbc:derby:memory:serving_{uuid4().hex};create=true")
 
     @property
-    def dialect(self) -> str:
+    def dialect(self) -> Dialect:
         """The kind of database that the address names."""
-        return self.url.removeprefix("jdbc:").partition(":")[0]
+        return _DIALECTS[self.url.split(":")[1]]
 
     @property
-    def credentials(self) -> dict[str, str]:
-        """The connection properties for Spark's JDBC reader and writer."""
-        given = {"user": self.user, "password": self.password}
+    def properties(self) -> dict[str, str]:
+        """What a connection needs. Java cannot find a class from `--packages` by address alone."""
+        given = {"driver": self.dialect.jdbc_class, "user": self.user, "password": self.password}
         return {name: value for name, value in given.items() if value is not None}
 
     def execute(self, spark: SparkSession, *statements: str) -> None:
@@ -93,8 +108,10 @@ class Database:
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
-        manager = spark._jvm.java.sql.DriverManager
-        with closing(manager.getConnection(self.url, self.user, self.password)) as connection:
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(self.properties)
+        connector = getattr(spark._jvm, self.dialect.jdbc_class)()
+        with closing(connector.connect(self.url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection
@@ -177,13 +194,20 @@ class DatabaseTable:
         )
         try:
             # Without a shuffle here, the few writing tasks would also do all the work upstream.
-            writer = rows.repartition(database.connections, _ROW_KEY).write
-            writer.jdbc(database.url, stage, "append", database.credentials)
+            writer = self._storable(rows).repartition(database.connections, _ROW_KEY).write
+            writer.jdbc(database.url, stage, "append", database.properties)
             database.execute(spark, f'CREATE INDEX {stage}_key ON {stage} ("{_ROW_KEY}", arrival)')
             yield stage
         finally:
             database.execute(spark, f"DROP TABLE {stage}")
 
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        """Replace the NUL character where it is refused, or one event would stop a job for good."""
+        if self.database.dialect.stores_nul:
+            return rows
+        texts = (name for name, kind in self.spec.columns.items() if kind == TEXT)
+        return rows.withColumns({name: F.translate(name, "\0", "\ufffd") for name in texts})
+
     def _scan(self, spark: SparkSession) -> DataFrame:
         """Read the table in ranges of the key digest, which are even whatever the data."""
         self.create(spark)
@@ -193,9 +217,8 @@ class DatabaseTable:
             f"\"{_ROW_KEY}\" >= '{low}' AND \"{_ROW_KEY}\" < '{high}'"
             for low, high in pairwise(edges)
         ]
-        # Derby cannot compare its unbounded text type, so Spark must do the filtering there.
-        pushdown = str(self.database.dialect != "derby")
-        options = {**self.database.credentials, "fetchsize": "10000", "pushDownPredicate": pushdown}
+        pushdown = str(self.database.dialect.compares_text)
+        options = {**self.database.properties, "fetchsize": "10000", "pushDownPredicate": pushdown}
         return spark.read.jdbc(
             self.database.url, self.spec.name, predicates=ranges, properties=options
         )
@@ -214,7 +237,7 @@ class DatabaseTable:
         )
 
     def _definitions(self) -> str:
-        spelling = _COLUMN_TYPES[self.database.dialect]
+        spelling = self.database.dialect.types
         definitions = [f'"{_ROW_KEY}" {_DIGEST_TYPE}', f'"{_ROW_DIGEST}" {_DIGEST_TYPE}']
         for name, kind in self.spec.columns.items():
             constraint = "" if name in self.spec.optional else " NOT NULL"

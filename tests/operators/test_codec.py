@@ -1,6 +1,7 @@
 import json
 
 from cartwake import schemas
+from cartwake.functions.clock import instant
 from cartwake.operators import cleaning, codec, metrics
 from cartwake.sources import capture
 from tests.support.rows import as_sent, at, event, frame, messages_frame, records, values
@@ -18,7 +19,7 @@ def test_cleaned_events_survive_the_feed_unchanged(spark, odd_capture):
 
 def test_cleaned_messages_keep_microseconds_and_leave_out_nulls(spark):
     sent = as_sent(event("e1", time=at(microseconds=123_456), page='/"é"', referrer=None))
-    silver = cleaning.clean_events(messages_frame(spark, [sent]), now=at(1))
+    silver = cleaning.clean_events(messages_frame(spark, [sent]), now=instant(at(1)))
     [(key, body)] = published(codec.encode_cleaned(silver))
     assert key == b"s1"
     assert list(body) == [name for name in schemas.CLEANED_PAYLOAD if name != "referrer"]

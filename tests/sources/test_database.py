@@ -1,5 +1,6 @@
 """The database tables, on a Derby database inside the test process."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -37,6 +38,12 @@ def test_awkward_values_are_stored_unchanged(spark, events):
     assert values(events.read(spark)) == values(rows)
 
 
+def test_nul_characters_are_replaced_for_a_database_that_refuses_them(spark, events, monkeypatch):
+    monkeypatch.setattr(Database, "dialect", replace(events.database.dialect, stores_nul=False))
+    events.load(events_frame(spark, [event("e1", page="/a\0b", referrer=None)]))
+    assert values(events.read(spark), "page", "referrer") == [("/a\ufffdb", None)]
+
+
 def test_inserting_never_changes_a_stored_row(spark, events):
     events.insert_new(events_frame(spark, [event("e1", page="/first")]), "first")
     events.insert_new(events_frame(spark, [event("e1", page="/other"), event("e2")]), "second")

@@ -3,9 +3,12 @@ from datetime import timedelta
 from decimal import Decimal
 from functools import partial
 
+import pytest
+
 from cartwake.operators.codec import decode_funnel
 from cartwake.operators.metrics import DEVICES, FUNNEL, METRICS, PAGES, metric_rows
 from cartwake.schemas import struct_of
+from cartwake.session import overriding
 from cartwake.sources.database import Database
 from cartwake.sources.warehouse import CLEANED_FEED, FUNNEL_FEED
 from cartwake.streaming.ingest import curate
@@ -69,6 +72,23 @@ def test_after_crashes_late_events_are_stored_and_repeats_are_counted(
     assert values(decode_funnel(warehouse.feed(FUNNEL_FEED).read(spark)), "purchases") == [1, 2]
 
 
+@pytest.mark.parametrize("store", ["HDFSBacked", "RocksDB"])
+def test_losing_the_cached_batch_between_sinks_counts_nothing_twice(
+    spark, inbox, warehouse, options, store
+):
+    def lose_cache(rows, batch):
+        spark.catalog.clearCache()
+
+    provider = f"org.apache.spark.sql.execution.streaming.state.{store}StateStoreProvider"
+    gold = warehouse.gold(FUNNEL.gold)
+    sinks = {FUNNEL: [lose_cache, gold.upsert]}
+    with overriding(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        for _ in range(3):
+            inbox.deliver(event("e", time=at(minute)) for minute in range(3))
+            wait_for([curate.start_metrics(spark, inbox.feed, sinks, options)])
+    assert values(gold.read(spark), "page_views") == [3, 3, 3]
+
+
 def test_a_database_can_hold_the_serving_tables(spark, inbox, warehouse, options):
     warehouse = replace(warehouse, database=Database.embedded(spark))
     for delivery in (shop.EVENTS[:1], shop.EVENTS[1:]):
