@@ -5,11 +5,15 @@ Spark's own exact percentile gathers all distinct values of a group in one task'
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.operators.ordered import group_total, scan_groups, sum_so_far
-from cartwake.scratch import materialize
+from cartwake.operators.skew import narrowed_to
+from cartwake.scratch import as_table, materialize
+
+# Each bucket is 2% wider than the one before, so fewer than 4,500 hold all 64-bit values.
+_BUCKET_GROWTH = 0.02
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,12 +22,47 @@ def ranked_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     `tally` counts the value's rows, `below` the group's rows with a smaller value, and `total`
     all the group's rows.
     """
-    tallies = materialize(rows.groupBy(*keys, "value").agg(F.count("*").alias("tally")))
-    tally = F.col("tally")
-    return scan_groups(tallies, keys, ["value"], below=sum_so_far(tally), total=group_total(tally))
+    return _ranked(rows.groupBy(*keys, "value").agg(F.count("*").alias("tally")), keys)
+
+
+def ranked_near(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Like `ranked_values`, for values so varied that nearly every row would be shuffled.
+
+    A histogram finds the buckets in which `percents` lie, and only their values are told apart.
+    Any other bucket stays one row, under its greatest value. `rows` is read twice, and its keys
+    must not be null.
+    """
+    value, tally = F.col("value").cast("double"), F.count("*").alias("tally")
+    bucket = F.signum(value).cast("int") * F.ceil(F.log1p(F.abs(value)) / _BUCKET_GROWTH)
+    bucketed, cell = rows.withColumn("bucket", bucket), [*keys, "bucket"]
+    group = Window.partitionBy(*keys)
+    places = {
+        "below": F.sum("tally").over(group.orderBy("bucket")) - F.col("tally"),
+        "total": F.sum("tally").over(group),
+    }
+    counts = bucketed.groupBy(*cell).agg(tally, F.max("value").alias("value"))
+    histogram = as_table(counts.withColumns(places))
+    wanted = F.array_max(F.array(*map(_holds, percents)))
+    fine = (
+        narrowed_to(bucketed, histogram.where(wanted), cell)
+        .groupBy(*cell, "value")
+        .agg(tally)
+        .join(histogram.where(wanted), cell, "left_semi")
+    )
+    coarse = histogram.where(~wanted).drop(*places)
+    return _ranked(fine.unionByName(coarse).drop("bucket"), keys)
 
 
 def percentile(percent: int) -> Column:
-    """Aggregate over `ranked_values`: the least value with `percent` of the rows at or below it."""
-    reached = (F.col("below") + F.col("tally")) * 100 >= F.col("total") * percent
-    return F.min(F.when(reached, F.col("value")))
+    """Aggregate over ranked values: the least value with `percent` of the rows at or below it."""
+    return F.min(F.when(_holds(percent), F.col("value")))
+
+
+def _holds(percent: int) -> Column:
+    rank = F.col("total") * percent
+    return rank.between(F.col("below") * 100, (F.col("below") + F.col("tally")) * 100)
+
+
+def _ranked(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    running = {"below": sum_so_far(F.col("tally")), "total": group_total(F.col("tally"))}
+    return scan_groups(materialize(tallies), keys, ["value"], **running)

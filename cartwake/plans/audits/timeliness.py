@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartwake.functions import events as E
 from cartwake.functions.clock import (
     HOUR,
+    MINUTE,
     floor_time,
     micros,
     micros_between,
@@ -16,12 +17,13 @@ from cartwake.functions.clock import (
     shift,
 )
 from cartwake.operators.codec import decode_cleaned
-from cartwake.operators.metrics import LATENESS, tumbling
+from cartwake.operators.metrics import LATENESS
 from cartwake.operators.ordered import greatest_so_far, scan_groups
-from cartwake.operators.percentiles import percentile, ranked_values
-from cartwake.scratch import materialize
+from cartwake.operators.percentiles import percentile, ranked_near
+from cartwake.scratch import as_table
 
 LIMITS_SECONDS = (0, 60, 120, 300, 900, 3600)
+_PERCENTS = (50, 95, 99)
 
 
 def ingest_delays(events: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
@@ -30,18 +32,20 @@ def ingest_delays(events: DataFrame, lateness: timedelta = LATENESS) -> DataFram
         floor_time("ingested_at", HOUR).alias("hour_start"),
         micros_between("event_ts", "ingested_at").alias("value"),
     )
-    delay, tally = F.col("value"), F.col("tally")
-    return (
-        ranked_values(delays, ["hour_start"])
+    spread = (
+        ranked_near(delays, ["hour_start"], _PERCENTS)
         .groupBy("hour_start")
         .agg(
-            F.sum(tally).alias("events"),
-            *(percentile(percent).alias(f"p{percent}_us") for percent in (50, 95, 99)),
-            F.max(delay).alias("max_us"),
-            E.total(F.when(delay > micros(lateness), tally)).alias("late_events"),
-            E.total(F.when(delay < 0, tally)).alias("future_events"),
+            F.sum("tally").alias("events"),
+            *(percentile(percent).alias(f"p{percent}_us") for percent in _PERCENTS),
+            F.max("value").alias("max_us"),
         )
     )
+    untimely = delays.groupBy("hour_start").agg(
+        F.count_if(F.col("value") > micros(lateness)).alias("late_events"),
+        F.count_if(F.col("value") < 0).alias("future_events"),
+    )
+    return spread.join(untimely, "hour_start")
 
 
 def lateness_losses(
@@ -51,27 +55,24 @@ def lateness_losses(
 
     This is the worst case, in which the watermark moves with every arrival.
     """
-    measures = {"events": F.count("*"), "revenue": E.revenue(), "newest": F.max("event_ts")}
-    arrivals = tumbling(decode_cleaned(cleaned_messages, ["amount"]), ["broker_ts"], measures)
-    # Rows that arrive together are passed oldest minute first, so they never make each other late.
-    marked = scan_groups(
-        materialize(arrivals.drop("window_start")),
-        [],
-        ["broker_ts", "window_end"],
-        high_mark=greatest_so_far(F.col("newest")),
-    )
+    # Events that arrive together are passed oldest first, so they never make each other late.
+    order = ["broker_ts", "event_ts", "msg_offset"]
+    paid = F.when(E.is_type(E.PURCHASE), F.col("amount")).alias("paid")
+    arrivals = as_table(decode_cleaned(cleaned_messages, ["amount"]).select(*order, paid))
+    marked = scan_groups(arrivals, [], order, high_mark=greatest_so_far(F.col("event_ts")))
+    overdue = micros_between(shift(floor_time("event_ts", MINUTE), MINUTE), "high_mark")
 
     def outcome(limit: int) -> Column:
-        lost = micros_between("window_end", "high_mark") >= micros(timedelta(seconds=limit))
+        lost = F.col("overdue") >= micros(timedelta(seconds=limit))
         return F.struct(
             F.lit(limit).alias("limit_seconds"),
-            E.total("events").alias("events"),
-            E.total(F.when(lost, F.col("events"))).alias("lost_events"),
-            E.total(F.when(lost, F.col("revenue"))).alias("lost_revenue"),
+            F.count("*").alias("events"),
+            F.count_if(lost).alias("lost_events"),
+            E.total(F.when(lost, F.col("paid"))).alias("lost_revenue"),
         )
 
-    outcomes = marked.agg(F.array(*map(outcome, limits_seconds)).alias("outcomes"))
-    return outcomes.select(F.inline("outcomes"))
+    outcomes = F.array(*map(outcome, limits_seconds)).alias("outcomes")
+    return marked.withColumn("overdue", overdue).agg(outcomes).select(F.inline("outcomes"))
 
 
 def fast_clocks(cleaned_messages: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.clock import MINUTE, micros
+from cartwake.functions.clock import MINUTE, floor_time, micros, shift
 from cartwake.operators.ordered import scan_groups, sum_so_far
 from cartwake.operators.skew import narrowed_to
 from cartwake.scratch import as_table
@@ -22,15 +22,15 @@ def bursting_sessions(
     of those steps takes linear time, where a sliding frame would recount a crawler's whole burst
     for each of its events.
     """
-    sizes = events.groupBy("session_id").agg(F.count("*").alias("events"))
-    suspects = as_table(sizes.where(F.col("events") >= threshold))
-    busy = narrowed_to(events, suspects, ["session_id"])
+    slotted = events.withColumn("slot", floor_time("event_ts", span))
+    suspects = as_table(_slots_near_peaks(slotted, threshold, span))
 
     happened = F.unix_micros("event_ts")
     rise = F.struct(happened.alias("at"), F.lit(1).alias("step"))
     fall = F.struct((happened + micros(span)).alias("at"), F.lit(-1).alias("step"))
     steps = as_table(
-        busy.select("session_id", F.inline(F.array(rise, fall)))
+        narrowed_to(slotted, suspects, ["session_id", "slot"])
+        .select("session_id", F.inline(F.array(rise, fall)))
         .groupBy("session_id", "at")
         .agg(F.sum("step").alias("step"))
     )
@@ -44,7 +44,27 @@ def bursting_sessions(
             F.timestamp_micros(F.min_by("at", F.struct(-level, "at"))).alias("peak_at"),
         )
     )
-    totals = busy.groupBy("session_id").agg(
-        F.count("*").alias("events"), F.count_distinct("page").alias("pages")
+    totals = (
+        narrowed_to(events, suspects, ["session_id"])
+        .groupBy("session_id")
+        .agg(F.count("*").alias("events"), F.count_distinct("page").alias("pages"))
     )
     return peaks.join(totals, "session_id")
+
+
+def _slots_near_peaks(slotted: DataFrame, threshold: int, span: timedelta) -> DataFrame:
+    """The only slots of each session that can hold events of its peak.
+
+    A peak lies within two neighbouring slots, so one of them holds at least half of it. And it is
+    no smaller than the session's fullest slot.
+    """
+    doubled = 2 * F.col("count")
+    neighbours = F.array(*(shift("slot", side * span) for side in (-1, 0, 1)))
+    return (
+        slotted.groupBy("session_id", "slot")
+        .count()
+        .where(doubled >= threshold)
+        .withColumn("fullest", F.max("count").over(Window.partitionBy("session_id")))
+        .where(doubled >= F.col("fullest"))
+        .select("session_id", F.explode(neighbours).alias("slot"))
+    )

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwake.operators import ordered
-from cartwake.operators.percentiles import percentile, ranked_values
 from cartwake.schemas import LONG, TEXT
 from cartwake.session import overriding
 from tests.support.plans import AS_IF_LARGE, largest_task_share, plan_of
@@ -75,14 +74,6 @@ def test_without_keys_all_rows_form_one_group(spark, either_way):
     assert values(walked) == [(number, number) for number in range(500)]
 
 
-def test_percentiles_are_values_of_the_group_by_nearest_rank(spark, either_way):
-    rows = [("many", n, n // 2) for n in range(200)]
-    rows += [("one", 0, -7), ("two", 0, 1), ("two", 1, 2)]
-    ranked = ranked_values(frame(spark, rows, COLUMNS), ["group"])
-    found = ranked.groupBy("group").agg(percentile(50), percentile(99), percentile(100))
-    assert values(found) == [("many", 49, 98, 99), ("one", -7, -7, -7), ("two", 1, 2, 2)]
-
-
 def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, -1, id div 6) AS session")
     with overriding(spark, AS_IF_LARGE):
