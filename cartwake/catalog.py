@@ -1,4 +1,4 @@
-"""Everything that can be run by name: ready-made queries, analyses and monitors."""
+"""Everything that can be run by name: queries, analyses, models, audits and monitors."""
 
 import inspect
 from collections.abc import Callable
@@ -7,21 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.plans.audience import activity, buyers, identity
 from cartwake.plans.audience import queries as audience
-from cartwake.plans.audits import consistency, timeliness
+from cartwake.plans.audits import consistency, messages, timeliness
 from cartwake.plans.audits import queries as audits
 from cartwake.plans.dashboard import queries as dashboard
 from cartwake.plans.loadtest import queries as loadtest
 from cartwake.plans.maintenance import queries as maintenance
 from cartwake.plans.marketing import acquisition, attribution
 from cartwake.plans.marketing import queries as marketing
-from cartwake.plans.models import outliers, segments
+from cartwake.plans.models import forecast, outliers, propensity, recommendations, segments
 from cartwake.plans.models import queries as models
 from cartwake.plans.navigation import paths, site_graph
 from cartwake.plans.navigation import queries as navigation
 from cartwake.plans.sessions import bots, funnels, pace, summaries
 from cartwake.plans.sessions import queries as sessions
+from cartwake.plans.traffic import anomalies, causes, sketches, totals
 from cartwake.plans.traffic import queries as traffic
-from cartwake.plans.traffic import sketches, totals
 from cartwake.streaming.ingest import queries as ingest
 from cartwake.streaming.monitors import (
     cart_outcomes,
@@ -96,6 +96,27 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "audience-errors": consistency.audience_errors,
 }
 
+# Each takes an event table and the start and end of a time range.
+CHANGE_REPORTS = {"traffic": anomalies.spikes_and_drops, "conversion": causes.conversion_causes}
+
+# Each takes an event table and learns from before a cutoff.
+PREDICTIONS = {
+    "purchases": propensity.purchase_chances,
+    "products": recommendations.recommend_products,
+    "traffic": forecast.hourly_forecast,
+}
+
+# Each takes the messages of one feed.
+FEED_AUDITS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "payloads": messages.payload_profile,
+    "dead-letters": messages.dead_letter_causes,
+    "repeats": messages.repeated_events,
+    "gaps": lambda feed: messages.offset_gaps({"source": feed}),
+    "partitions": lambda feed: messages.partition_loads({"source": feed}),
+    "lateness": timeliness.lateness_losses,
+    "clocks": timeliness.fast_clocks,
+}
+
 # Each is a module with `start` and the `TABLE` that it keeps.
 MONITORS = {
     "cart-outcomes": cart_outcomes,

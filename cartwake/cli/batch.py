@@ -6,9 +6,11 @@ from cartwake.cli import settings
 from cartwake.cli.settings import Command
 from cartwake.operators.codec import encode_raw
 from cartwake.operators.metrics import FUNNEL, METRICS, PAGES
+from cartwake.plans.audience.rollups import store_audience_hours
 from cartwake.plans.loadtest import traffic
 from cartwake.plans.maintenance import backfills, export, merges
 from cartwake.plans.maintenance.replay import replay_dead_letters
+from cartwake.plans.sessions.summaries import store_sessions
 from cartwake.session import build_session
 from cartwake.sources.feeds import feed_at
 from cartwake.sources.warehouse import Warehouse
@@ -43,6 +45,18 @@ def compact(arguments: Namespace) -> None:
             backfills.roll_up_page_hours(compacted.read(spark, dates), warehouse)
 
 
+def rebuild_sessions(arguments: Namespace) -> None:
+    """Rebuild the session table. It takes all events, since a session can span any dates."""
+    warehouse = settings.warehouse_of(arguments)
+    store_sessions(warehouse.events().read(build_session()), warehouse)
+
+
+def rebuild_audiences(arguments: Namespace) -> None:
+    """Rebuild days of hourly audience sketches, from which any longer period can be estimated."""
+    warehouse, dates = settings.warehouse_of(arguments), settings.dates_of(arguments)
+    store_audience_hours(warehouse.events().read(build_session(), dates), warehouse)
+
+
 def merge_events(arguments: Namespace) -> None:
     """Add the events of a cleaned feed that the event table lacks."""
     messages = arguments.source.read(build_session())
@@ -101,6 +115,8 @@ COMMANDS = (
     Command(backfill_silver, _FROM_FEED),
     Command(backfill_metrics, (*_BY_DATE, _add_batch)),
     Command(compact, _BY_DATE),
+    Command(rebuild_sessions, (settings.add_warehouse,)),
+    Command(rebuild_audiences, _BY_DATE),
     Command(merge_events, (*_FROM_FEED, _add_batch)),
     Command(catch_up_funnel, (*_FROM_FEED, _add_batch)),
     Command(replay, (*_FROM_FEED, _add_batch)),

@@ -6,9 +6,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from cartwake.catalog import ANALYSES, MONITORS, QUERIES
+from cartwake.catalog import ANALYSES, CHANGE_REPORTS, FEED_AUDITS, MONITORS, PREDICTIONS, QUERIES
 from cartwake.cli import settings
-from cartwake.cli.settings import Command
+from cartwake.cli.settings import Command, one_of
 from cartwake.plans.dashboard.refresh import DEFAULT_RANGE, ServingTables, refresh
 from cartwake.session import build_session
 from cartwake.sources.periods import Period
@@ -30,11 +30,28 @@ def sql(arguments: Namespace) -> None:
 
 def analyse(arguments: Namespace) -> None:
     """Run an analysis over a warehouse's event table."""
-    table = settings.warehouse_of(arguments).events()
-    events = table.read(build_session(), settings.dates_of(arguments))
+    events = _events(arguments, settings.dates_of(arguments))
     _deliver(ANALYSES[arguments.name](events), arguments)
 
 
+def changes(arguments: Namespace) -> None:
+    """Find the spikes and drops of traffic, or the segments that moved conversion."""
+    bounds = arguments.since, arguments.until
+    events = _events(arguments, Period(*bounds))
+    _deliver(CHANGE_REPORTS[arguments.name](events, *bounds), arguments)
+
+
+def predict(arguments: Namespace) -> None:
+    """Predict purchases, products of interest or hourly traffic from a warehouse's events."""
+    events = _events(arguments, settings.dates_of(arguments))
+    _deliver(PREDICTIONS[arguments.name](events, arguments.cutoff), arguments)
+
+
+def audit(arguments: Namespace) -> None:
+    """Check a feed: payloads of a raw one; repeats, lateness and clocks of a cleaned one."""
+    _deliver(FEED_AUDITS[arguments.name](arguments.source.read(build_session())), arguments)
+
+
 def read_monitor(arguments: Namespace) -> None:
     """Read the current rows of the table that a monitor keeps."""
     table = settings.warehouse_of(arguments).gold(MONITORS[arguments.name].TABLE)
@@ -53,6 +70,10 @@ def list_queries(arguments: Namespace) -> None:
         print(f"{name:{width}}  {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _events(arguments: Namespace, period: Period) -> DataFrame:
+    return settings.warehouse_of(arguments).events().read(build_session(), period)
+
+
 def _deliver(result: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -74,12 +95,13 @@ def _add_statement(parser: ArgumentParser) -> None:
     parser.add_argument("statement", help="for example: SELECT * FROM events_per_minute")
 
 
-def _add_analysis(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=ANALYSES)
+def _add_bounds(parser: ArgumentParser) -> None:
+    parser.add_argument("--since", required=True, type=settings.moment)
+    parser.add_argument("--until", required=True, type=settings.moment)
 
 
-def _add_monitor(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=MONITORS)
+def _add_cutoff(parser: ArgumentParser) -> None:
+    parser.add_argument("--cutoff", required=True, type=settings.moment, help="learn before this")
 
 
 def _add_query(parser: ArgumentParser) -> None:
@@ -91,8 +113,11 @@ _FROM_TABLE = (settings.add_warehouse, settings.add_dates, _add_output)
 COMMANDS = (
     Command(dashboard, (settings.add_warehouse, _add_range, _add_output)),
     Command(sql, (_add_statement, *_FROM_TABLE)),
-    Command(analyse, (_add_analysis, *_FROM_TABLE)),
-    Command(read_monitor, (_add_monitor, *_FROM_TABLE)),
+    Command(analyse, (one_of(ANALYSES), *_FROM_TABLE)),
+    Command(changes, (one_of(CHANGE_REPORTS), settings.add_warehouse, _add_bounds, _add_output)),
+    Command(predict, (one_of(PREDICTIONS), _add_cutoff, *_FROM_TABLE)),
+    Command(audit, (one_of(FEED_AUDITS), settings.add_source, _add_output)),
+    Command(read_monitor, (one_of(MONITORS), *_FROM_TABLE)),
     Command(query, (_add_query, _add_output)),
     Command(list_queries),
 )

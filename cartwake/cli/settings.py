@@ -3,7 +3,7 @@
 import os
 import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, fields
 from datetime import date, datetime, timedelta
 
@@ -52,6 +52,11 @@ def moment(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def one_of(names: Iterable[str]) -> Callable[[ArgumentParser], None]:
+    """Make the setting that chooses which of several jobs a command runs."""
+    return lambda parser: parser.add_argument("name", choices=names)
+
+
 def add_source(parser: ArgumentParser) -> None:
     """The feed to read."""
     parser.add_argument(

@@ -6,7 +6,7 @@ Each piece starts with seed rows that sum up the pieces before it, so results ar
 those of the plain window. Seeds come from a map-side aggregate; the rows are shuffled once.
 
 Without a hot group the plain window is used. The input is read up to four times, so it should be
-a scan or materialized. Rows that tie in `order` stay in one piece, so it should identify a row.
+a scan or materialized. `order` should identify a row, since rows that tie stay in one piece.
 """
 
 from collections.abc import Callable, Sequence

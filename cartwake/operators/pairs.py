@@ -9,7 +9,7 @@ that in hand without dropping a basket or capping its items:
 - What remains of a basket is cut into blocks, and pairs of blocks are spread over the cluster.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.operators.skew import Salting, lookup
@@ -29,32 +29,15 @@ def frequent_pairs(contents: DataFrame, threshold: int) -> DataFrame:
     sizes = as_table(contents.groupBy("basket").agg(F.count("*").alias("size")))
     # At most MASK_BITS rows, so it can be broadcast.
     bits = F.broadcast(_widest_baskets(sizes))
-    items = as_table(
-        contents.join(bits, "basket", "left")
-        .groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
-        .where(F.col("baskets") >= threshold)
-        .withColumn("id", F.monotonically_increasing_id())
-    )
+    items = as_table(_frequent_items(contents, bits, threshold))
 
-    blocks = F.ceil(F.col("size") / BLOCK_ITEMS).alias("blocks")
-    wide = sizes.where(F.col("size") > BLOCK_ITEMS).select("basket", blocks)
-    members = lookup(contents, items.select("item", "id", "mask"), ["item"])
-    members = Salting(contents, ["basket"]).join(members.drop("item"), wide, "left")
-    members = members.join(bits, "basket", "left")
-    wider_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    pairable = members.where(F.isnull("bit") | (wider_baskets >= threshold - 1))
-
-    shared = F.col("a.mask").bitwiseAND(F.col("b.mask"))
-    proposes = F.bit_count(shared.bitwiseAND(F.col("bit") - 1)) == threshold - 1
-    counted = (
-        _tiled_pairs(pairable)
-        .where(F.isnull("bit") | proposes)
-        .groupBy(F.least("a.id", "b.id").alias("one"), F.greatest("a.id", "b.id").alias("other"))
-        .agg((F.count_if(F.isnull("bit")) + F.max(F.bit_count(shared))).alias("baskets"))
-        .where(F.col("baskets") >= threshold)
+    members = lookup(contents, items.drop("baskets"), ["item"]).drop("item")
+    members = Salting(contents, ["basket"]).join(members, _block_counts(sizes), "left")
+    pairable = members.join(bits, "basket", "left").where(
+        F.isnull("bit") | (_wider_baskets(F.col("mask")) >= threshold - 1)
     )
-    return _described(as_table(counted), items, sizes.count())
+    counted = as_table(_counted(_tiled_pairs(pairable), threshold))
+    return _described(counted, items, sizes.count())
 
 
 def _widest_baskets(sizes: DataFrame) -> DataFrame:
@@ -65,6 +48,28 @@ def _widest_baskets(sizes: DataFrame) -> DataFrame:
     return materialize(places.selectExpr("col AS basket", "shiftleft(1L, pos) AS bit"))
 
 
+def _wider_baskets(mask: Column) -> Column:
+    """How many baskets of a mask are wider than the one whose `bit` the row has."""
+    return F.bit_count(mask.bitwiseAND(F.col("bit") - 1))
+
+
+def _frequent_items(contents: DataFrame, bits: DataFrame, threshold: int) -> DataFrame:
+    """Items in enough `baskets`, each with a short `id` and the `mask` of its widest baskets."""
+    return (
+        contents.join(bits, "basket", "left")
+        .groupBy("item")
+        .agg(F.count("*").alias("baskets"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
+        .where(F.col("baskets") >= threshold)
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+
+
+def _block_counts(sizes: DataFrame) -> DataFrame:
+    """The number of `blocks` of each basket that needs more than one."""
+    blocks = F.ceil(F.col("size") / BLOCK_ITEMS)
+    return sizes.where(blocks > 1).select("basket", blocks.alias("blocks"))
+
+
 def _tiled_pairs(members: DataFrame) -> DataFrame:
     """Pair a basket's remaining members as `a` and `b`, in tiles of two of its `blocks` each."""
     block, member = F.col("block"), F.struct("id", "mask")
@@ -85,6 +90,20 @@ def _tiled_pairs(members: DataFrame) -> DataFrame:
     return pairs.where((F.col("low") != F.col("high")) | (F.col("a.id") < F.col("b.id")))
 
 
+def _counted(pairs: DataFrame, threshold: int) -> DataFrame:
+    """Count ordinary baskets row by row, and the widest by the bits that two masks share.
+
+    Of the widest baskets, only the one that brings a pair to the threshold has to propose it.
+    """
+    shared = F.col("a.mask").bitwiseAND(F.col("b.mask"))
+    return (
+        pairs.where(F.isnull("bit") | (_wider_baskets(shared) == threshold - 1))
+        .groupBy(F.least("a.id", "b.id").alias("one"), F.greatest("a.id", "b.id").alias("other"))
+        .agg((F.count_if(F.isnull("bit")) + F.max(F.bit_count(shared))).alias("baskets"))
+        .where(F.col("baskets") >= threshold)
+    )
+
+
 def _described(counted: DataFrame, items: DataFrame, baskets: int) -> DataFrame:
     """Swap ids for items, put the lower item first, and add the lift."""
     for end in ("one", "other"):

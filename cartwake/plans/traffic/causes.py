@@ -39,8 +39,8 @@ class _Totals(NamedTuple):
 def conversion_causes(
     events: DataFrame,
     start: datetime,
-    split: datetime,
     end: datetime,
+    split: datetime | None = None,
     count: int = 5,
     min_share: float = 0.01,
 ) -> DataFrame:
@@ -48,7 +48,7 @@ def conversion_causes(
 
     Conversion is the share of sessions that buy; a session belongs to the period and segment of
     its first event. A segment fixes one or two of device, country, source and entry page, and
-    holds at least `min_share` of the sessions.
+    holds at least `min_share` of the sessions. By default the range is split in the middle.
 
     Segments are chosen one at a time by how clearly they push in the direction of the change,
     and each takes its sessions out of the running. So they never overlap, and with a last row
@@ -56,6 +56,7 @@ def conversion_causes(
     `rate_effect`, from converting differently, plus a `mix_effect`, from a changed share of
     traffic. Many segments are tried, so a `z_score` within about 4 of 0 may well be chance.
     """
+    split = split or start + (end - start) / 2
     cells = materialize(_cells(time_range(events, "event_ts", start, end), split))
     overall = _Totals(*cells.agg(*_sums()).first())
     chosen, unclaimed = [], cells

@@ -25,8 +25,7 @@ def conversion_change_causes(
     spark: SparkSession, folder: str, start: datetime = PERIOD_START, end: datetime = PERIOD_END
 ) -> DataFrame:
     """The segments behind the change in conversion between the two halves of a period."""
-    halfway = start + (end - start) / 2
-    return causes.conversion_causes(capture.events(spark, folder), start, halfway, end)
+    return causes.conversion_causes(capture.events(spark, folder), start, end)
 
 
 def page_latency_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:

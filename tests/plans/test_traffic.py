@@ -17,7 +17,7 @@ def explain(spark, sessions_and_buyers):
             name, kind = str(len(events)), "purchase" if number < buyers else "page_view"
             details = {"session_id": name, "device": device, "country": country}
             events.append(event(name, kind, at(days=day), **details))
-    return records(conversion_causes(events_frame(spark, events), at(0), at(days=1), at(days=2)))
+    return records(conversion_causes(events_frame(spark, events), at(0), at(days=2)))
 
 
 def test_a_checkout_that_breaks_for_one_segment_is_named_as_the_only_cause(spark):

@@ -117,7 +117,10 @@ def test_running_jobs_pick_up_messages_as_they_arrive(spark, inbox, warehouse, o
     assert values(warehouse.gold(FUNNEL.gold).read(spark), "revenue") == [0.0, 19.99, 100.01]
 
 
-def test_a_stale_snapshot_never_replaces_a_newer_one(spark, warehouse, options, tmp_path):
+@pytest.mark.parametrize("place", ["lake", "database"])
+def test_a_stale_snapshot_never_replaces_a_newer_one(spark, warehouse, options, tmp_path, place):
+    if place == "database":
+        warehouse = replace(warehouse, database=Database.embedded(spark))
     columns, folder = DEVICES.serving.columns, str(tmp_path / "snapshots")
 
     def deliver(**counts):

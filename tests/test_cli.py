@@ -57,18 +57,40 @@ def test_the_serving_tables_can_be_queried_in_sql(spark, root, tmp_path):
     assert counted == stored > 0
 
 
+@pytest.mark.parametrize(
+    ("command", "column", "expected"),
+    [
+        ("changes traffic --since 2023-12-31T23:00 --until 2024-01-01T00:01", "direction", "spike"),
+        ("predict traffic --cutoff 2024-01-02", "actual", 0),
+    ],
+)
+def test_reports_take_their_times_as_settings(spark, root, tmp_path, command, column, expected):
+    run(root, f"{command} --output {tmp_path}/answer")
+    assert set(values(spark.read.parquet(f"{tmp_path}/answer"), column)) == {expected}
+
+
+def test_a_feed_can_be_audited_where_it_lies(spark, root, tmp_path):
+    letters = f"{root}/lake/feeds/dead_letters"
+    main(f"audit dead-letters --source {letters} --output {tmp_path}/answer".split())
+    violations = values(spark.read.parquet(f"{tmp_path}/answer"), "violations")
+    assert violations == ["event_type", "ts", "user_id"]
+
+
 def test_nightly_jobs_rebuild_compact_and_export_what_was_streamed(spark, root):
     lake, database = Warehouse(f"{root}/lake"), Database.embedded(spark)
     run(root, f"store-bronze --source {root}/raw")
     run(root, f"backfill-silver --source {root}/raw")
     run(root, "backfill-metrics --first-day 2024-01-01 --batch nightly")
-    run(root, "compact")
+    for command in ("compact", "rebuild-sessions", "rebuild-audiences"):
+        run(root, command)
     run(root, f"load-database --database {database.url}")
     stored = lake.events().read(spark).count()
     hours = lake.dated(backfills.HISTORY, backfills.PAGE_HOURS)
     assert spark.read.parquet(f"{root}/lake/bronze/messages").count() == MESSAGES
     assert lake.dated(backfills.HISTORY, backfills.SILVER_HISTORY).read(spark).count() == stored
     assert total(hours.read(spark), "event_count") == stored
+    for mart in ("sessions", "audience_1h"):
+        assert total(spark.read.parquet(f"{root}/lake/marts/{mart}"), "events") == stored
     assert Warehouse(lake.root, database=database).events().read(spark).count() == stored
 
 
