@@ -57,8 +57,8 @@ class RunOptions:
         id_horizon: How far from an event's time to look for a stored one with its id. Without a
             limit, every batch scans all stored ids. Any limit still catches redeliveries, however
             late, since they carry the same time.
-        state_partitions: Tasks that hold state, fixed at the first run. By default the
-            session's shuffle width.
+        state_partitions: Tasks that hold state and that a batch is shuffled over, fixed at the
+            first run. By default the session's shuffle width.
     """
 
     progress: str
