@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return the full URI that Spark means by a path."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def touch(spark: SparkSession, path: str) -> int:
     """Create an empty file unless it exists; return when it was made, in epoch microseconds."""
     system, location = _resolve(spark, path)
@@ -28,6 +36,13 @@ def touch(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime() * 1000
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def names(spark: SparkSession, pattern: str) -> list[str]:
     """List the names of the files and folders that match a glob pattern."""
     system, location = _resolve(spark, pattern)
