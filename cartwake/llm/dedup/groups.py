@@ -16,6 +16,8 @@ from cartwake.llm.workers import slice_function
 from cartwake.operators.skew import narrowed_to
 from cartwake.scratch import as_table
 
+_SKETCH = "size long, fingerprint binary, bands array<long>"
+
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Give each row of `doc_id` and `text` its `n_shingles`, `component_id` and `kept`.
@@ -55,8 +57,8 @@ def _key() -> Column:
 def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Each row's `key` and `size`, and the key of the `keeper` of its group."""
     spark = docs.sparkSession
-    sketch = slice_function(spark, minhash.sketch, "size long, fingerprint binary, bands array<long>")
-    sketches = as_table(docs.select(_key(), sketch("text").alias("sketch")).select("key", "sketch.*"))
+    sketch = slice_function(spark, minhash.sketch, _SKETCH)("text").alias("sketch")
+    sketches = as_table(docs.select(_key(), sketch).select("key", "sketch.*"))
     nodes = as_table(
         sketches.where(F.col("size") > 0)
         .groupBy("fingerprint")

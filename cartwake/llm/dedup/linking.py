@@ -11,12 +11,18 @@ The joins here are between stored tables, so adaptive execution splits their hot
 
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwake.llm.workers import as_lists, slice_function
 from cartwake.operators.graphs import connected_components
 from cartwake.scratch import as_table
 
+_PARITY_BITS = 2048
+
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
     """From rows of `node` and `bands`, the `band` and `node` of every bucket of two or more.
@@ -41,8 +47,11 @@ def link_components(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
     placed = spokes.join(labels, "node")
     mixed = as_table(placed.groupBy("band").agg(_spans_components()).where("spans"))
     unsettled = labels.join(spokes.join(mixed, "band", "left_semi"), "node", "left_semi")
-    pairs = _pairs_in_reach(_prefixes(sets.join(unsettled, "node"), threshold))
-    return _merged(labels, _verified(pairs, sets, threshold), "component", "other_component")
+    parity = slice_function(sets.sparkSession, _parities, "array<long>")("shingles")
+    rest = as_table(sets.join(unsettled, "node").withColumn("parity", parity))
+    pairs = _close_in_parity(_pairs_in_reach(_prefixes(rest, threshold)), rest, threshold)
+    links = _verified(pairs, rest.select("node", "shingles"), threshold)
+    return _merged(labels, links, "component", "other_component")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -71,14 +80,13 @@ def _prefixes(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     size to `reach` (Xiao, Wang, Lin and Yu, 2008). Shingles of a single component don't count. A
     text that only has a common passage in common with others thus keeps no shingle at all.
     """
-    entries = nodes.select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    sized = nodes.withColumn("size", F.size("shingles").cast("long"))
+    entries = sized.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     counted = entries.groupBy("shingle").agg(F.count("*").alias("count"), _spans_components())
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     reach = _reach(F.row_number().over(commonest_first), F.col("size"), threshold)
     ranked = entries.join(as_table(counted.where("spans")), "shingle").withColumn("reach", reach)
-    useful = F.col("reach") * threshold.denominator >= F.col("size").cast("long") * threshold.numerator
+    useful = F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator
     return as_table(ranked.where(useful).drop("count", "spans"))
 
 
@@ -109,6 +117,26 @@ def _pairs_in_reach(prefixes: DataFrame) -> DataFrame:
     return pairs.select("node", "other", "component", "other_component")
 
 
+def _parities(sets: pa.Array) -> pa.Array:
+    """For each set, which of `_PARITY_BITS` bins hold an odd number of its shingles."""
+    rows, bins = pc.list_parent_indices(sets).to_numpy(), sets.flatten().to_numpy() % _PARITY_BITS
+    odd = np.bincount(rows * _PARITY_BITS + bins, minlength=len(sets) * _PARITY_BITS) % 2 == 1
+    return as_lists(np.packbits(odd).view(np.int64), np.full(len(sets), _PARITY_BITS // 64))
+
+
+def _close_in_parity(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Rule pairs out before their sets are moved: each differing bin proves a shingle unshared."""
+    columns, summary = pairs.columns, F.struct(F.size("shingles").alias("size"), "parity")
+    pairs = pairs.distinct()
+    for end, name in (("node", "one"), ("other", "two")):
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), summary.alias(name)), end)
+    words = F.zip_with("one.parity", "two.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    unshared = F.aggregate(words, F.lit(0), lambda total, bits: total + bits)
+    shared = F.floor((F.col("one.size") + F.col("two.size") - unshared) / 2)
+    in_reach = _reach(shared, F.col("one.size"), threshold) >= F.col("two.size")
+    return pairs.where(in_reach).select(*columns)
+
+
 def _reach(shared: Column, size: Column, threshold: Fraction) -> Column:
     """The size of the largest set that is similar enough to one of `size`, given their overlap."""
     scaled = shared.cast("long") * (threshold.numerator + threshold.denominator)
