@@ -4,6 +4,7 @@ from argparse import ArgumentParser
 from collections.abc import Sequence
 
 from cartwake.cli import batch, reports, streams
+from cartwake.scratch import temporary_steps
 
 
 def build_parser() -> ArgumentParser:
@@ -24,4 +25,5 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A job that fails raises its error, so the process ends unsuccessfully."""
     arguments = build_parser().parse_args(argv)
-    arguments.run(arguments)
+    with temporary_steps():
+        arguments.run(arguments)

@@ -6,7 +6,7 @@ gathered into one row, and lineage is cut in the shared folder as the loops adva
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwake.operators.skew import Salting, lookup
 from cartwake.scratch import as_table, materialize
-from cartwake.session import overriding, shuffle_width
+from cartwake.session import moved_to, shuffle_width, side_session
 
 _LINKS_PER_TASK = 50_000
 _STEPS_PER_PLAN = 12
@@ -94,25 +94,26 @@ def _walking(moves: DataFrame) -> Iterator[Callable[[DataFrame, dict[str, Column
     moves are partitioned and cached once, those of hubs salted, so only the state is shuffled.
     """
     moves = as_table(moves)
+    caller, own = moves.sparkSession, _with_fixed_plans(moves.sparkSession, moves.count())
+    moves = moved_to(own, moves)
     salting = Salting(moves, ["source"])
-    with _fixed_plans(moves.sparkSession, moves.count()):
-        placed = salting.spread(moves).repartition(*salting.keys).persist()
+    placed = salting.spread(moves).repartition(*salting.keys).persist()
 
-        def walk(state: DataFrame, step: dict[str, Column]) -> DataFrame:
-            aggregates = [value.alias(name) for name, value in step.items()]
-            state = state.withColumnRenamed("node", "source")
-            for _ in range(_STEPS_PER_PLAN):
-                leaving = salting.copied(state).hint("shuffle_hash").join(placed, salting.keys)
-                state = leaving.groupBy(F.col("target").alias("source")).agg(*aggregates)
-            return materialize(state.withColumnRenamed("source", "node"))
+    def walk(state: DataFrame, step: dict[str, Column]) -> DataFrame:
+        aggregates = [value.alias(name) for name, value in step.items()]
+        state = moved_to(own, state).withColumnRenamed("node", "source")
+        for _ in range(_STEPS_PER_PLAN):
+            leaving = salting.copied(state).hint("shuffle_hash").join(placed, salting.keys)
+            state = leaving.groupBy(F.col("target").alias("source")).agg(*aggregates)
+        return moved_to(caller, materialize(state.withColumnRenamed("source", "node")))
 
-        try:
-            yield walk
-        finally:
-            placed.unpersist()
+    try:
+        yield walk
+    finally:
+        placed.unpersist()
 
 
-def _fixed_plans(spark: SparkSession, links: int) -> AbstractContextManager:
+def _with_fixed_plans(spark: SparkSession, links: int) -> SparkSession:
     """Size shuffles once from the graph. Replanning each step would cost more than running it."""
     width = min(max(math.ceil(links / _LINKS_PER_TASK), 1), shuffle_width(spark))
     settings = {
@@ -121,7 +122,7 @@ def _fixed_plans(spark: SparkSession, links: int) -> AbstractContextManager:
         # Lets all steps share one compiled class.
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    return overriding(spark, settings)
+    return side_session(spark, settings)
 
 
 def _self_links(nodes: DataFrame) -> DataFrame:

@@ -1,11 +1,19 @@
 """Working space in the cluster's shared folder, where losing an executor loses nothing."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.session import runs_on_one_machine
+from cartwake.sources import files
+
+# What the innermost `temporary_steps` block has to delete.
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_shared_mounts: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +27,22 @@ def shared_folder(spark: SparkSession) -> str:
         if not named and not runs_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="cartwake-"))
-    return named or context.getCheckpointDir()
+    folder = named or context.getCheckpointDir()
+    require_shared(spark, folder)
+    return folder
+
+
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Refuse a `file:` folder on a cluster, unless tasks can read what is put there from here."""
+    if runs_on_one_machine(spark) or folder in _shared_mounts or not files.is_local(spark, folder):
+        return
+    probe, tasks = f"{folder}/probe-{uuid4().hex}", spark.sparkContext.defaultParallelism
+    files.write_bytes(spark, probe, b"shared")
+    seen = spark.read.option("ignoreMissingFiles", True).text([probe] * tasks).count()
+    files.remove(spark, probe)
+    if seen < tasks:
+        raise RuntimeError(f"{folder} is on this machine's own disk, which executors cannot reach")
+    _shared_mounts.add(folder)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,4 +62,14 @@ def as_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(files.remove, spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """At the end of a block, delete the tables that its own calls of `as_table` wrote."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -11,12 +11,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """Return the bytes of a file; 0 for a folder or a path that does not exist."""
-    system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getLen() if system.isFile(location) else 0
-
-
 def is_local(spark: SparkSession, path: str) -> bool:
     """Tell whether a path is on an ordinary mounted file system."""
     system, _ = _resolve(spark, path)
@@ -29,6 +23,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; tell whether it is new."""
+    system, location = _resolve(spark, path)
+    return system.createNewFile(location)
+
+
 def touch(spark: SparkSession, path: str) -> int:
     """Create an empty file unless it exists; return when it was made, in epoch microseconds."""
     system, location = _resolve(spark, path)
@@ -43,10 +43,29 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def names(spark: SparkSession, pattern: str) -> list[str]:
-    """List the names of the files and folders that match a glob pattern."""
-    system, location = _resolve(spark, pattern)
-    return [match.getPath().getName() for match in system.globStatus(location) or ()]
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for those that the caller has just made itself."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
+def names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """List what follows `prefix` in the names of a folder's entries; nothing if it is absent."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location) or not (entries := system.listStatus(location)):
+        return []
+    # Joined in the JVM, as "{path,path}", the names take one call instead of several each.
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java(spark, "commons.lang3.ArrayUtils").toString(paths)
+    _, *found = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")
+    return [name.removeprefix(prefix) for name in found if name.startswith(prefix)]
 
 
 def as_pattern(path: str) -> str:
@@ -59,6 +78,10 @@ def as_pattern(path: str) -> str:
     return f"{parent}{slash}{{{name}}}"
 
 
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.{name}")
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

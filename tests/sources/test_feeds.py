@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from cartwake import schemas
 from cartwake.schemas import BYTES, INSTANT, INT, LONG, TEXT
-from cartwake.sources import capture, feeds
+from cartwake.sources import capture
 from cartwake.sources.feeds import FileFeed, KafkaFeed, feed_at
 from tests.support.plans import plan_of
 from tests.support.rows import at, frame, messages_frame, records, values
@@ -49,11 +49,8 @@ def test_messages_without_a_position_are_given_one(spark, tmp_path):
     assert len(set(values(feed.read(spark).dropna(), "msg_partition", "msg_offset"))) == 20
 
 
-def test_only_a_small_lone_file_is_shuffled_to_use_more_cores(spark, large_capture, monkeypatch):
-    feed = capture.feed(large_capture, capture.RAW)
-    assert "Exchange" in plan_of(feed.read(spark))
-    monkeypatch.setattr(feeds, "_SMALL_FILE_BYTES", 2**20)
-    assert "Exchange" not in plan_of(feed.read(spark))
+def test_reading_a_feed_never_shuffles(spark, large_capture):
+    assert "Exchange" not in plan_of(capture.messages(spark, large_capture, capture.RAW))
 
 
 def test_pacing_grows_with_the_cluster_and_yields_to_the_user():

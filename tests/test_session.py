@@ -1,9 +1,11 @@
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from cartwake import scratch
-from cartwake.session import build_session, overriding, run_together
+from cartwake.session import build_session, moved_to, overriding, run_together, side_session
+from cartwake.sources import files
 from tests.support.rows import values
 
 WIDTH = "spark.sql.shuffle.partitions"
@@ -41,3 +43,26 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+def test_a_cluster_refuses_a_folder_that_its_tasks_cannot_see(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "runs_on_one_machine", lambda session: False)
+    scratch.require_shared(spark, str(tmp_path / "mounted"))
+    monkeypatch.setattr(DataFrameReader, "text", lambda reader, paths: spark.range(1))
+    with pytest.raises(RuntimeError, match="own disk"):
+        scratch.require_shared(spark, str(tmp_path / "private"))
+
+
+def test_only_the_steps_of_a_block_are_deleted_at_its_end(spark):
+    kept = scratch.as_table(spark.range(3))
+    with scratch.temporary_steps():
+        paths = scratch.as_table(kept).inputFiles()
+    assert kept.count() == 3 and not any(files.exists(spark, path) for path in paths)
+
+
+def test_a_side_session_inherits_settings_and_changes_none_of_the_callers(spark):
+    side = side_session(spark, {WIDTH: "3"})
+    zone = "spark.sql.session.timeZone"
+    assert (side.conf.get(WIDTH), side.conf.get(zone)) == ("3", spark.conf.get(zone))
+    assert spark.conf.get(WIDTH) == "8"
+    assert moved_to(side, spark.range(2)).sparkSession is side
