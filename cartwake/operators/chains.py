@@ -4,94 +4,118 @@ A chain is given as rows of `source`, `target` and `moves`. A null source is the
 target is success; a visit that no move follows ends in failure.
 
 With N the expected visits between states, a walk from the start reaches state s with chance
-N[start, s] / N[s, s], and succeeds from there with chance N[s, success]. So one matrix, the sum
-of all powers of the step matrix, answers the question for every state at once.
+N[start, s] / N[s, s], and succeeds from there with chance N[s, success]. So one matrix, the inverse
+of one minus the step matrix, answers the question for every state at once. It is inverted exactly,
+by Gauss-Jordan elimination over square tiles, so no task holds more than four tiles at a time and
+the number of passes does not depend on how long walks are.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.operators.ordered import scan_groups, sum_so_far
 from cartwake.scratch import as_table, materialize
+from cartwake.shipping import ship_library
 
-# Up to this many states the step matrix takes at most 8 MB and is inverted directly.
-MAX_DENSE_STATES = 1_000
+TILE = 256
 
-_START, _SUCCESS, _STATE = "start", "success", "state:"
-_NEGLIGIBLE = 1e-14
+_START, _SUCCESS, _FIRST_STATE = range(3)
+_TILES = "row long, column long, values array<double>"
 
 
-def passage_shares(chain: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def passage_shares(chain: DataFrame, tile: int = TILE) -> DataFrame:
     """For each `state`, the `share` of successful walks that visit it; 0 if none succeed."""
-    steps = materialize(_step_chances(materialize(chain)))
-    states = steps.select("target").distinct()
-    solve = _invert if states.count() <= max_dense_states else _sum_powers
-    visits = solve(steps)
-
-    def entries(where: str, key: str, name: str) -> DataFrame:
-        return visits.where(where).select(F.col(key).alias("state"), F.col("value").alias(name))
-
-    arrivals = entries(f"source = '{_START}'", "target", "arrivals")
-    overall = arrivals.where(F.col("state") == _SUCCESS).agg(F.sum("arrivals")).first()[0]
-    share = F.col("arrivals") / F.col("returns") * F.col("onward") / F.lit(overall)
-    return (
-        arrivals.where(F.col("state").startswith(_STATE))
-        .join(entries("source = target", "source", "returns"), "state")
-        .join(entries(f"target = '{_SUCCESS}'", "source", "onward"), "state", "left")
-        .select(
-            F.substr("state", F.lit(len(_STATE) + 1)).alias("state"),
-            F.least(F.coalesce(share, F.lit(0.0)), F.lit(1.0)).alias("share"),
-        )
-    )
-
-
-def _step_chances(chain: DataFrame) -> DataFrame:
-    """The step matrix as `source`, `target` and `value`, with names that cannot clash."""
-    moves = chain.select(
-        F.coalesce(F.concat(F.lit(_STATE), "source"), F.lit(_START)).alias("source"),
-        F.coalesce(F.concat(F.lit(_STATE), "target"), F.lit(_SUCCESS)).alias("target"),
-        "moves",
-    )
+    chain = as_table(chain)
+    names = as_table(chain.select(F.col("target").alias("state")).dropna().distinct())
+    counted = scan_groups(names, [], ["state"], number=sum_so_far(F.lit(1)))
+    states = as_table(counted.withColumn("number", F.col("number") + _FIRST_STATE))
+    count = math.ceil((states.count() + _FIRST_STATE) / tile)
+    visits = _inverse(_one_minus_steps(chain, states, count * tile), count, tile)
+
+    def entries(tiles: Column, cells: Column, key: str, name: str) -> DataFrame:
+        wanted = _cells(visits.where(tiles), tile).where(cells)
+        return wanted.select(key, "value").toDF("number", name)
+
+    row, column, source, target = map(F.col, ("row", "column", "source", "target"))
+    arrivals = entries(row == _START // tile, source == _START, "target", "arrivals")
+    returns = entries(row == column, source == target, "source", "returns")
+    onward = entries(column == _SUCCESS // tile, target == _SUCCESS, "source", "onward")
+    overall = arrivals.where(F.col("number") == _SUCCESS).agg(F.sum("arrivals")).first()[0]
+    share = F.try_divide(F.col("arrivals") / F.col("returns") * F.col("onward"), F.lit(overall))
+    for part in (arrivals, returns, onward):
+        states = states.join(part, "number", "left")
+    return states.select("state", F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)).alias("share"))
+
+
+def _one_minus_steps(chain: DataFrame, states: DataFrame, size: int) -> DataFrame:
+    """The matrix to invert, as `source`, `target` and `value`; rows for one cell add up."""
+    for end, stand_in in (("source", _START), ("target", _SUCCESS)):
+        numbered = chain.join(states.toDF(end, "number"), end, "left")
+        chain = numbered.withColumn(end, F.coalesce("number", F.lit(stand_in))).drop("number")
+    moves = as_table(chain)
     begun = moves.where(F.col("source") == _START).select("source", "moves")
     visits = begun.union(moves.select("target", "moves")).groupBy("source").agg(F.sum("moves"))
-    return moves.join(visits.toDF("source", "visits"), "source").select(
-        "source", "target", (F.col("moves") / F.col("visits")).alias("value")
+    steps = moves.join(visits.toDF("source", "visits"), "source").select(
+        "source", "target", (-F.col("moves") / F.col("visits")).alias("value")
     )
+    return steps.union(chain.sparkSession.range(size).select("id", "id", F.lit(1.0)))
 
 
-def _invert(steps: DataFrame) -> DataFrame:
-    """The visit matrix of a chain whose size has been checked."""
-    cells = steps.collect()
-    names = sorted({name for cell in cells for name in cell[:2]})
-    index = {name: place for place, name in enumerate(names)}
-    matrix = np.identity(len(names))
-    for source, target, chance in cells:
-        matrix[index[source], index[target]] -= chance
-    visits = pa.table(
-        {
-            "source": pa.array([name for name in names for _ in names], pa.string()),
-            "target": pa.array(names * len(names), pa.string()),
-            "value": np.linalg.inv(matrix).clip(min=0).ravel(),
-        }
+def _inverse(cells: DataFrame, count: int, tile: int) -> DataFrame:
+    """The inverse as `count` by `count` tiles of `row`, `column` and `values`, but for zeros."""
+    ship_library(cells.sparkSession)
+    placed = cells.select(
+        F.floor(F.col("source") / tile).alias("row"),
+        F.floor(F.col("target") / tile).alias("column"),
+        (F.col("source") % tile * tile + F.col("target") % tile).alias("place"),
+        "value",
+    )
+    tiles = placed.groupBy("row", "column").applyInArrow(lambda group: _fill(tile, group), _TILES)
+    for pivot in range(count):
+        tiles = materialize(_pivoted(tiles, pivot, count, tile))
+    return tiles
+
+
+def _pivoted(tiles: DataFrame, pivot: int, count: int, tile: int) -> DataFrame:
+    """A tile in the pivot's row serves its whole column, and the other way about."""
+    for side in ("row", "column"):
+        served = F.when(F.col(side) == pivot, F.sequence(F.lit(0), F.lit(count - 1)))
+        tiles = tiles.withColumn(f"to_{side}", F.explode(served.otherwise(F.array(side))))
+    groups = tiles.groupBy("to_row", "to_column")
+    return groups.applyInArrow(lambda group: _eliminate(tile, pivot, group), _TILES)
+
+
+def _fill(tile: int, cells: pa.Table) -> pa.Table:
+    values = np.bincount(cells["place"].to_numpy(), cells["value"].to_numpy(), tile * tile)
+    return pa.table({"row": cells["row"][:1], "column": cells["column"][:1], "values": [values]})
+
+
+def _eliminate(tile: int, pivot: int, group: pa.Table) -> pa.Table:
+    """One tile after a pivot step, from itself, the pivot's tile and those in line with both."""
+    places = zip(group["row"].to_pylist(), group["column"].to_pylist(), strict=True)
+    matrices = (values.values.to_numpy().reshape(tile, tile) for values in group["values"])
+    given = dict(zip(places, matrices, strict=True))
+    row, column = group["to_row"][0].as_py(), group["to_column"][0].as_py()
+    result = given.get((row, column))
+    if (row, pivot) in given and (pivot, column) in given:
+        change = np.linalg.inv(given[pivot, pivot])
+        if row != pivot:
+            change = -given[row, pivot] @ change
+        if column != pivot:
+            change = change @ given[pivot, column]
+        result = change if result is None or pivot in (row, column) else result + change
+    if result is None:
+        return pa.table({})
+    return pa.table({"row": [row], "column": [column], "values": [result.ravel()]})
+
+
+def _cells(tiles: DataFrame, tile: int) -> DataFrame:
+    return tiles.select("row", "column", F.posexplode("values").alias("place", "value")).select(
+        (F.col("row") * tile + F.floor(F.col("place") / tile)).alias("source"),
+        (F.col("column") * tile + F.col("place") % tile).alias("target"),
+        "value",
     )
-    return steps.sparkSession.createDataFrame(visits)
-
-
-def _sum_powers(steps: DataFrame) -> DataFrame:
-    """The visit matrix of a chain of any size. Each pass doubles the length of walks covered."""
-    names = steps.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    visits = names.withColumns({"target": F.col("source"), "value": F.lit(1.0)})
-    while not steps.where(F.col("value") > _NEGLIGIBLE).isEmpty():
-        visits = _added_up(visits.unionByName(_products(visits, steps)))
-        steps = _added_up(_products(steps, steps))
-    return visits
-
-
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    joined = left.toDF("source", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return joined.select("source", "target", (F.col("first") * F.col("second")).alias("value"))
-
-
-def _added_up(cells: DataFrame) -> DataFrame:
-    return as_table(cells.groupBy("source", "target").agg(F.sum("value").alias("value")))

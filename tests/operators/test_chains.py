@@ -1,3 +1,7 @@
+from collections import Counter
+from itertools import pairwise
+from random import Random
+
 import pytest
 
 from cartwake.operators.chains import passage_shares
@@ -9,8 +13,17 @@ COLUMNS = {"source": TEXT, "target": TEXT, "moves": LONG}
 BEGIN, WON, LOST = range(3)
 
 
-@pytest.mark.parametrize("max_dense_states", [1_000, 0], ids=["inverted", "distributed"])
-def test_shares_match_removing_each_state_in_turn(spark, max_dense_states):
+def chain_of(spark, moves):
+    rows = [
+        (None if source == BEGIN else source, None if target == WON else target, count)
+        for (source, target), count in moves.items()
+        if target != LOST
+    ]
+    return frame(spark, rows, COLUMNS)
+
+
+@pytest.mark.parametrize("tile", [1, 2, 256])
+def test_shares_match_removing_each_state_in_turn(spark, tile):
     moves = {
         (BEGIN, "start"): 6,
         (BEGIN, ""): 4,
@@ -23,19 +36,25 @@ def test_shares_match_removing_each_state_in_turn(spark, max_dense_states):
         ("", WON): 4,
         ("success", LOST): 2,
     }
-    rows = [
-        (None if source == BEGIN else source, None if target == WON else target, count)
-        for (source, target), count in moves.items()
-        if target != LOST
-    ]
     expected = {
         state: 1 - reach_chance(moves, BEGIN, WON, state) / reach_chance(moves, BEGIN, WON)
         for state in ("start", "", "success")
     }
-    shares = passage_shares(frame(spark, rows, COLUMNS), max_dense_states)
+    shares = passage_shares(chain_of(spark, moves), tile)
     assert dict(values(shares)) == pytest.approx(expected, abs=1e-12)
 
 
 def test_no_state_matters_if_no_walk_succeeds(spark):
     chain = frame(spark, [(None, "a", 2), ("a", "b", 1)], COLUMNS)
     assert values(passage_shares(chain)) == [("a", 0.0), ("b", 0.0)]
+
+
+def test_a_sparse_chain_of_two_thousand_states(spark):
+    rng, states = Random(3), [str(number) for number in range(2_000)]
+    journeys = [[BEGIN, s, *rng.choices(states, k=3), rng.choice([WON, LOST])] for s in states]
+    moves = Counter(move for journey in journeys for move in pairwise(journey))
+    shares = dict(values(passage_shares(chain_of(spark, moves))))
+    overall = reach_chance(moves, BEGIN, WON)
+    assert len(shares) == len(states)
+    for state in states[::500]:
+        assert shares[state] == pytest.approx(1 - reach_chance(moves, BEGIN, WON, state) / overall)
