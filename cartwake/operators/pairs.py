@@ -1,23 +1,30 @@
 """Exact counts of the item pairs that several baskets share.
 
-A basket of n items holds n² pairs, and crawlers fill baskets with a whole site. Three things keep
+A basket of n items holds n² pairs, and crawlers fill baskets with a whole site. Four things keep
 that in hand without dropping a basket or capping its items:
 
-- Items too rare to reach the threshold are removed first.
-- The widest baskets become one bit each in a mask per item, and are counted by AND-ing masks.
-  They propose a pair only where enough still wider baskets hold both items.
+- Baskets with the same items become one basket with a weight.
+- Items too rare to reach the threshold are removed.
+- Wide baskets become one bit each in a mask per item, and are counted by AND-ing masks. They
+  propose a pair only where enough still wider baskets hold both items.
 - What remains of a basket is cut into blocks, and pairs of blocks are spread over the cluster.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.operators.skew import Salting, lookup
-from cartwake.scratch import as_table, materialize
+from cartwake.scratch import as_table
 from cartwake.session import shuffle_width
 
-MASK_BITS = 62
 BLOCK_ITEMS = 128
+# A bit slows down the counting of every pair, so it pays for baskets with this share of all pairs.
+WIDE_SHARE = 1 / 4096
+
+_WORD_BITS = 64
 
 
 def frequent_pairs(contents: DataFrame, threshold: int) -> DataFrame:
@@ -26,61 +33,79 @@ def frequent_pairs(contents: DataFrame, threshold: int) -> DataFrame:
     Returns `item_a` < `item_b`, `baskets`, `baskets_a`, `baskets_b` and `lift`.
     """
     contents = as_table(contents.distinct())
-    sizes = as_table(contents.groupBy("basket").agg(F.count("*").alias("size")))
-    # At most MASK_BITS rows, so it can be broadcast.
-    bits = F.broadcast(_widest_baskets(sizes))
-    items = as_table(_frequent_items(contents, bits, threshold))
-
+    baskets = as_table(_distinct_baskets(contents))
+    total, all_pairs = baskets.agg(F.sum("weight"), F.sum(F.col("size") ** 2)).first()
+    # No more than 1 / WIDE_SHARE baskets can be wide, so their bits can be broadcast.
+    bits = F.broadcast(as_table(_bits(baskets, all_pairs or 0, threshold)))
+    words = math.ceil(bits.count() / _WORD_BITS)
+
+    contents = as_table(Salting(contents, ["basket"]).join(contents, baskets))
+    items = as_table(_frequent_items(contents, bits, words, threshold))
     members = lookup(contents, items.drop("baskets"), ["item"]).drop("item")
-    members = Salting(contents, ["basket"]).join(members, _block_counts(sizes), "left")
     pairable = members.join(bits, "basket", "left").where(
-        F.isnull("bit") | (_wider_baskets(F.col("mask")) >= threshold - 1)
+        F.isnull("bit") | (_common_bits(words, "mask", "wider") >= threshold - 1)
     )
-    counted = as_table(_counted(_tiled_pairs(pairable), threshold))
-    return _described(counted, items, sizes.count())
+    counted = as_table(_counted(_tiled_pairs(pairable), words, threshold))
+    return _described(counted, items, total or 0)
+
 
+def _distinct_baskets(contents: DataFrame) -> DataFrame:
+    """One `basket` for each set of items, told by 128 bits of hash, with `size` and `weight`."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in ("first", "second"))
+    sets = contents.groupBy("basket").agg(F.count("*").alias("size"), F.array(*halves).alias("set"))
+    alike = sets.groupBy("size", "set")
+    return alike.agg(F.min("basket").alias("basket"), F.count("*").alias("weight")).drop("set")
 
-def _widest_baskets(sizes: DataFrame) -> DataFrame:
-    """Give the widest baskets a `bit` each, the widest getting the lowest."""
-    widest = sizes.orderBy(F.desc("size"), "basket").limit(MASK_BITS)
-    in_order = F.sort_array(F.collect_list(F.struct(-F.col("size"), "basket")))["basket"]
-    places = widest.agg(in_order.alias("baskets")).select(F.posexplode("baskets"))
-    return materialize(places.selectExpr("col AS basket", "shiftleft(1L, pos) AS bit"))
+
+def _bits(baskets: DataFrame, all_pairs: float, threshold: int) -> DataFrame:
+    """A `bit` for each unit of weight of a wide basket, widest first, and the `wider` ones' mask.
+
+    A basket that reaches the threshold by itself needs none: all its pairs are in the result.
+    """
+    size, weight, bit = F.col("size"), F.col("weight"), F.col("bit")
+    wide = baskets.where((size > BLOCK_ITEMS) & (size**2 >= WIDE_SHARE * all_pairs))
+    units = wide.where(weight < threshold).select("*", F.explode(F.sequence(F.lit(1), weight)))
+    place = F.row_number().over(Window.orderBy(size.desc(), "basket")) - 1
+    full_words = F.array_repeat(F.lit(-1).cast("long"), (bit / _WORD_BITS).cast("int"))
+    wider = F.array_append(full_words, F.expr("~shiftleft(-1L, bit)"))
+    return units.withColumn("bit", place).select("basket", "bit", wider.alias("wider"))
 
 
-def _wider_baskets(mask: Column) -> Column:
-    """How many baskets of a mask are wider than the one whose `bit` the row has."""
-    return F.bit_count(mask.bitwiseAND(F.col("bit") - 1))
+def _common_bits(words: int, *masks: str) -> Column:
+    """The number of bits that all masks have. Words beyond the end of a mask are 0."""
+    common = (reduce(_both, (F.get(mask, word) for mask in masks)) for word in range(words))
+    return sum((F.coalesce(F.bit_count(word), F.lit(0)) for word in common), F.lit(0))
 
 
-def _frequent_items(contents: DataFrame, bits: DataFrame, threshold: int) -> DataFrame:
-    """Items in enough `baskets`, each with a short `id` and the `mask` of its widest baskets."""
+def _both(one: Column, other: Column) -> Column:
+    return one.bitwiseAND(other)
+
+
+def _frequent_items(contents: DataFrame, bits: DataFrame, words: int, threshold: int) -> DataFrame:
+    """Items in enough `baskets`, each with a short `id` and the `mask` of its wide baskets."""
+    in_word, flag = F.floor(F.col("bit") / _WORD_BITS), F.expr("shiftleft(1L, bit)")
+    mask = (F.bit_or(F.when(in_word == word, flag).otherwise(0)) for word in range(words))
+    baskets = F.sum(F.when(F.isnull("bit"), F.col("weight")).otherwise(1))
     return (
         contents.join(bits, "basket", "left")
         .groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
+        .agg(baskets.alias("baskets"), F.array(*mask).cast("array<long>").alias("mask"))
         .where(F.col("baskets") >= threshold)
         .withColumn("id", F.monotonically_increasing_id())
     )
 
 
-def _block_counts(sizes: DataFrame) -> DataFrame:
-    """The number of `blocks` of each basket that needs more than one."""
-    blocks = F.ceil(F.col("size") / BLOCK_ITEMS)
-    return sizes.where(blocks > 1).select("basket", blocks.alias("blocks"))
-
-
 def _tiled_pairs(members: DataFrame) -> DataFrame:
-    """Pair a basket's remaining members as `a` and `b`, in tiles of two of its `blocks` each."""
+    """Pair a basket's remaining members as `a` and `b`, in tiles of two of its blocks each."""
     block, member = F.col("block"), F.struct("id", "mask")
-    blocks = F.coalesce("blocks", F.lit(1))
+    blocks = F.ceil(F.col("size") / BLOCK_ITEMS)
     tiles = (
         members.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
         # A fixed width, because adaptive execution sees only bytes and not the pairs to come.
         .repartition(shuffle_width(members.sparkSession), "basket", "low", "high")
-        .groupBy("basket", "low", "high", "bit")
+        .groupBy("basket", "low", "high", "weight", "bit", "wider")
         .agg(
             F.collect_list(F.when(block == F.col("low"), member)).alias("ones"),
             F.collect_list(F.when(block == F.col("high"), member)).alias("others"),
@@ -90,16 +115,17 @@ def _tiled_pairs(members: DataFrame) -> DataFrame:
     return pairs.where((F.col("low") != F.col("high")) | (F.col("a.id") < F.col("b.id")))
 
 
-def _counted(pairs: DataFrame, threshold: int) -> DataFrame:
-    """Count ordinary baskets row by row, and the widest by the bits that two masks share.
+def _counted(pairs: DataFrame, words: int, threshold: int) -> DataFrame:
+    """Count ordinary baskets by their weights, and wide ones by the bits that two masks share.
 
-    Of the widest baskets, only the one that brings a pair to the threshold has to propose it.
+    Of the wide baskets, only the one that brings a pair to the threshold has to propose it.
     """
-    shared = F.col("a.mask").bitwiseAND(F.col("b.mask"))
+    ordinary = F.sum(F.when(F.isnull("bit"), F.col("weight")).otherwise(0))
+    decisive = _common_bits(words, "a.mask", "b.mask", "wider") == threshold - 1
     return (
-        pairs.where(F.isnull("bit") | (_wider_baskets(shared) == threshold - 1))
+        pairs.where(F.isnull("bit") | decisive)
         .groupBy(F.least("a.id", "b.id").alias("one"), F.greatest("a.id", "b.id").alias("other"))
-        .agg((F.count_if(F.isnull("bit")) + F.max(F.bit_count(shared))).alias("baskets"))
+        .agg((ordinary + F.max(_common_bits(words, "a.mask", "b.mask"))).alias("baskets"))
         .where(F.col("baskets") >= threshold)
     )
 

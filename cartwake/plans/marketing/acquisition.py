@@ -1,16 +1,19 @@
 """Traffic sources and referrers."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions import events as E
 from cartwake.functions.clock import utc_date
 from cartwake.scratch import materialize
+from cartwake.session import shuffle_width
 
 _URL_HOST = r"(?i)^https?://([^/?#:]*)"
 # 2^14 hashes per sketch: exact up to that many users, then within about 0.8%.
 _SKETCH_BITS = 14
-_SOURCE_BLOCKS = 16
+BLOCK_SOURCES = 32
 
 
 def source_results(events: DataFrame) -> DataFrame:
@@ -54,19 +57,26 @@ def source_overlap(events: DataFrame) -> DataFrame:
     """Estimate the joint reach and the shared users of every two sources.
 
     Users are never paired with anything: each source is reduced to one theta sketch of bounded
-    size. The report has a row per pair of sources, and sketches meet block by block to fill it.
+    size. The report has a row per pair of sources, and is filled in tiles of about
+    `BLOCK_SOURCES` by `BLOCK_SOURCES`, whose number grows with the sources.
     """
     # Sketches ignore empty text, so they are given the ids' hashes.
     sketch = F.theta_sketch_agg(F.xxhash64("user_id"), _SKETCH_BITS)
     sources = events.where(F.isnotnull("utm_source")).groupBy("utm_source").agg(sketch)
-    audiences = materialize(sources.toDF("source_a", "users_a"))
-    one_block = F.pmod(F.hash("source_b"), F.lit(_SOURCE_BLOCKS))
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(_SOURCE_BLOCKS - 1)))
-    pairs = (
-        audiences.withColumn("block", every_block)
-        .join(audiences.toDF("source_b", "users_b").withColumn("block", one_block), "block")
-        .where(F.col("source_a") < F.col("source_b"))
-    )
+    audiences = materialize(sources.toDF("source", "users"))
+    blocks = max(math.ceil(audiences.count() / BLOCK_SOURCES), 1)
+
+    def side(end: str, own: str, other: str) -> DataFrame:
+        tiled = audiences.select(
+            F.pmod(F.xxhash64("source"), F.lit(blocks)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(other),
+            *(F.col(name).alias(f"{name}_{end}") for name in audiences.columns),
+        )
+        # A fixed width, because adaptive execution sees only bytes and not the pairs to come.
+        return tiled.repartition(shuffle_width(events.sparkSession), "row", "column")
+
+    tiles = side("a", "row", "column").join(side("b", "column", "row"), ["row", "column"])
+    pairs = tiles.where(F.col("source_a") < F.col("source_b"))
     reach = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", _SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
     return pairs.select(

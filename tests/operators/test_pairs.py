@@ -27,13 +27,14 @@ def contents(spark, baskets):
 
 
 @pytest.mark.parametrize("threshold", [1, 3])
-def test_pairs_match_a_brute_force_count_with_more_wide_baskets_than_bits(
+def test_pairs_match_a_brute_force_count_with_repeated_baskets_and_masks_of_several_words(
     spark, monkeypatch, threshold
 ):
     monkeypatch.setattr(pairs, "BLOCK_ITEMS", 8)
     rng, items = Random(2), ["", "é", "😀", "ｚ", *map(str, range(200))]
-    sizes = [150, 120, *[20] * 70, *[1, 2, 3] * 30]
+    sizes = [150, 120, *[20] * 150, *[1, 2, 3] * 30]
     baskets = [rng.choices(items, k=size) for size in sizes]
+    baskets += baskets[::7] + baskets[::21] * 3
     found = pairs.frequent_pairs(contents(spark, baskets), threshold)
     assert values(found) == brute_force(baskets, threshold)
 
@@ -44,3 +45,17 @@ def test_baskets_that_hold_everything_are_counted_without_listing_their_pairs(sp
     baskets = [items, items, *zip(items[::2], items[1::2], strict=True)]
     found = pairs.frequent_pairs(contents(spark, baskets), 3)
     assert values(found, "item_a", "item_b", "baskets") == [(*pair, 3) for pair in baskets[2:]]
+
+
+def test_hundreds_of_crawlers_are_all_counted_by_masks(spark, monkeypatch):
+    proposals, count = [], pairs._counted
+
+    def counting(tiled, *others):
+        proposals.append(tiled.where("bit IS NULL").count())
+        return count(tiled, *others)
+
+    monkeypatch.setattr(pairs, "_counted", counting)
+    rng, items = Random(4), [str(number) for number in range(160)]
+    baskets = [rng.sample(items, 140) for _ in range(200)]
+    assert values(pairs.frequent_pairs(contents(spark, baskets), 3)) == brute_force(baskets, 3)
+    assert proposals == [0]

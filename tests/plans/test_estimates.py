@@ -14,9 +14,11 @@ from cartwake.plans.audits.consistency import audience_errors
 from cartwake.plans.marketing.acquisition import source_overlap
 from cartwake.plans.sessions.summaries import sample_sessions
 from cartwake.plans.traffic import sketches
+from cartwake.session import overriding
 from cartwake.sources import capture
 from tests.support.captures import read_table
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.plans import AS_IF_LARGE, largest_task_share
 from tests.support.rows import records, values
 
 
@@ -103,6 +105,14 @@ def test_overlaps_cover_every_pair_of_sources(spark, folder):
         assert (reach, shared) == pytest.approx((either, both), abs=max(0.05 * either, 2))
 
 
+def test_the_pairs_of_many_sources_are_spread_over_many_tasks(spark):
+    visits = spark.range(400).selectExpr("string(id) AS utm_source", "string(id % 2) AS user_id")
+    with overriding(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "64"}):
+        overlaps = source_overlap(visits)
+        assert largest_task_share(overlaps) < 1 / 16
+    assert dict(values(overlaps.groupBy("shared_users").count())) == {0: 200 * 200, 1: 200 * 199}
+
+
 def test_overlaps_hold_for_audiences_larger_than_a_sketch(spark):
     mail = spark.range(200_000).selectExpr("'mail' AS utm_source", "string(id) AS user_id")
     ads = spark.range(150_000, 300_000).selectExpr("'ads'", "string(id)")
