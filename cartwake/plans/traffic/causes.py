@@ -1,5 +1,6 @@
 """Explaining why conversion changed between two periods."""
 
+import math
 from datetime import datetime
 from functools import reduce
 from itertools import combinations
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from cartwake.functions import events as E
 from cartwake.functions.clock import instant
 from cartwake.operators.selection import time_range
-from cartwake.scratch import materialize
+from cartwake.operators.skew import lookup
+from cartwake.scratch import as_table
 
-DIMENSIONS = ("device", "country", "utm_source", "entry_page")
+DIMENSIONS = ("device", "country", "utm_source", "entry_page", "viewed_page")
 REMAINDER = "all other traffic"
 
 # The dimensions that a segment fixes, with their values.
@@ -42,46 +44,52 @@ def conversion_causes(
     end: datetime,
     split: datetime | None = None,
     count: int = 5,
-    min_share: float = 0.01,
+    false_alarms: float = 0.05,
 ) -> DataFrame:
     """Name up to `count` segments behind the change in conversion from before `split` to after.
 
     Conversion is the share of sessions that buy; a session belongs to the period and segment of
-    its first event. A segment fixes one or two of device, country, source and entry page, and
-    holds at least `min_share` of the sessions. By default the range is split in the middle.
+    its first event. A segment fixes one or two of device, country, source, entry page and a page
+    that was viewed at any point. By default the range is split in the middle.
 
     Segments are chosen one at a time by how clearly they push in the direction of the change,
     and each takes its sessions out of the running. So they never overlap, and with a last row
     for the remainder their `contribution`s add up to `total_change`. A contribution is a
     `rate_effect`, from converting differently, plus a `mix_effect`, from a changed share of
-    traffic. Many segments are tried, so a `z_score` within about 4 of 0 may well be chance.
+    traffic. A segment of any size counts if it stands out from all those tried: where the periods
+    differ only by chance, a cause is named in less than the share `false_alarms` of runs.
     """
     split = split or start + (end - start) / 2
-    cells = materialize(_cells(time_range(events, "event_ts", start, end), split))
-    overall = _Totals(*cells.agg(*_sums()).first())
-    chosen, unclaimed = [], cells
-    while len(chosen) < count and (segment := _strongest(unclaimed, overall, min_share)):
-        chosen.append(segment)
-        unclaimed = unclaimed.where(~_lies_in(segment))
-
-    claims = (
-        F.when(_lies_in(segment), _description(place, segment))
-        for place, segment in enumerate([*chosen, {}], 1)
-    )
-    causes = cells.groupBy(F.coalesce(*claims).alias("cause")).agg(*_sums())
-    counts = causes.select("cause.*", *_Totals._fields)
+    unclaimed = _memberships(time_range(events, "event_ts", start, end), split)
+    overall = _Totals(*unclaimed.where(_lies_in({})).agg(*_sums()).first())
+    causes = []
+    while True:
+        segment = _strongest(unclaimed, overall, false_alarms) if len(causes) < count else {}
+        members = unclaimed.where(_lies_in(segment))
+        cause = _description(len(causes) + 1, segment).alias("cause")
+        causes.append(members.groupBy(cause).agg(*_sums()))
+        if not segment:
+            break
+        unclaimed = as_table(unclaimed.join(members, "session_id", "left_anti"))
+    counts = reduce(DataFrame.union, causes).select("cause.*", *_Totals._fields)
     return counts.withColumns(_effects(overall)).orderBy("place")
 
 
-def _cells(events: DataFrame, split: datetime) -> DataFrame:
+def _memberships(events: DataFrame, split: datetime) -> DataFrame:
+    """Each session's dimensions and counts: once without a `viewed_page`, and once with each."""
     labels = [*(E.labelled(name) for name in DIMENSIONS[:3]), F.col("page").alias("entry_page")]
-    sessions = events.groupBy("session_id").agg(
+    firsts = events.groupBy("session_id").agg(
         F.min(E.position(*labels)).alias("first"), F.bool_or(E.is_type(E.PURCHASE)).alias("bought")
     )
-    after, bought = F.col("event_ts") >= instant(split), F.col("bought")
+    after, bought = F.col("first.event_ts") >= instant(split), F.col("bought")
     tests = zip(_Totals._fields, (~after, ~after & bought, after, after & bought), strict=True)
-    counts = (F.count_if(test).alias(name) for name, test in tests)
-    return sessions.select("first.*", "bought").groupBy(*DIMENSIONS).agg(*counts)
+    counts = (test.cast("long").alias(name) for name, test in tests)
+    dimensions = (f"first.{name}" for name in DIMENSIONS[:-1])
+    sessions = as_table(firsts.select("session_id", *dimensions, *counts))
+    views = events.where(E.is_type(E.PAGE_VIEW)).withColumnRenamed("page", "viewed_page")
+    views = as_table(views.select("session_id", "viewed_page").distinct())
+    viewers = as_table(lookup(views, sessions, ["session_id"]))
+    return viewers.unionByName(sessions, allowMissingColumns=True)
 
 
 def _sums() -> list[Column]:
@@ -89,7 +97,9 @@ def _sums() -> list[Column]:
 
 
 def _lies_in(segment: Segment) -> Column:
-    return reduce(and_, (F.col(name) == value for name, value in segment.items()), F.lit(True))
+    """Picks one row of `_memberships` for each session of a segment."""
+    fixed = {"viewed_page": None, **segment}
+    return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in fixed.items()))
 
 
 def _description(place: int, segment: Segment) -> Column:
@@ -98,22 +108,42 @@ def _description(place: int, segment: Segment) -> Column:
     return F.struct(F.lit(place).alias("place"), F.lit(label).alias("segment"), *fixed)
 
 
-def _strongest(cells: DataFrame, overall: _Totals, min_share: float) -> Segment | None:
-    """The segment that pushes with the change by the most standard errors, if by more than one."""
+def _strongest(memberships: DataFrame, overall: _Totals, false_alarms: float) -> Segment:
+    """The segment that pushes with the change most clearly; empty if chance may explain all."""
     if not (overall.sessions_before and overall.sessions_after and overall.change):
-        return None
+        return {}
     shapes = [list(shape) for size in (1, 2) for shape in combinations(DIMENSIONS, size)]
-    sessions = F.col("sessions_before") + F.col("sessions_after")
-    push = _effects(overall)["z_score"] * (1 if overall.change > 0 else -1)
-    best = (
-        cells.groupingSets(shapes, *DIMENSIONS)
-        .agg(*_sums())
-        .where(sessions >= min_share * (overall.sessions_before + overall.sessions_after))
-        .where(push > 1)
-        .orderBy(push.desc(), *DIMENSIONS)
-        .first()
-    )
-    return best and {name: best[name] for name in DIMENSIONS if best[name] is not None}
+
+    def totals(by_page: bool) -> DataFrame:
+        own = [shape for shape in shapes if ("viewed_page" in shape) == by_page]
+        rows = memberships.where(F.isnotnull("viewed_page") == by_page)
+        return rows.groupingSets(own, *DIMENSIONS).agg(*_sums())
+
+    segments = totals(False).union(totals(True))
+    ranked = F.struct((-_surprise(overall)).alias("log_chance"), *DIMENSIONS)
+    best, tried = segments.agg(F.min(ranked), F.count("*")).first()
+    if not tried or best["log_chance"] > math.log(false_alarms / (2 * tried)):
+        return {}
+    return {name: best[name] for name in DIMENSIONS if best[name] is not None}
+
+
+def _surprise(overall: _Totals) -> Column:
+    """Minus the log of the chance of so strong a push, if sessions fell into periods at random.
+
+    This is Bernstein's bound, which unlike a z-score also holds for a handful of sessions.
+    """
+    contribution = _effects(overall)["contribution"]
+    push = F.greatest(contribution * math.copysign(1, overall.change), F.lit(0.0))
+    one_session = 1 / min(overall.sessions_before, overall.sessions_after)
+    return E.ratio_or_zero(push**2 / 2, _variance(overall) + one_session * push / 3)
+
+
+def _variance(overall: _Totals) -> Column:
+    """The variance of a segment's contribution, if its sessions fell into periods at random."""
+    buying = F.col("buying_before") + F.col("buying_after")
+    others = F.col("sessions_before") + F.col("sessions_after") - buying
+    spread = buying * (1 - overall.cvr_before) ** 2 + others * overall.cvr_before**2
+    return spread / max(float(overall.sessions_before * overall.sessions_after), 1.0)
 
 
 def _effects(overall: _Totals) -> dict[str, Column]:
@@ -126,8 +156,6 @@ def _effects(overall: _Totals) -> dict[str, Column]:
     earlier_rate = F.when(share_before > 0, cvr_before).otherwise(cvr_after)
     rate_effect = share_after * (cvr_after - earlier_rate)
     mix_effect = (share_after - share_before) * (earlier_rate - overall.cvr_before)
-    pooled = (overall.buying_before + overall.buying_after) / (all_before + all_after)
-    variance = pooled * (1 - pooled) * (share_before / all_before + share_after / all_after)
     return {
         "cvr_before": cvr_before,
         "cvr_after": cvr_after,
@@ -135,5 +163,5 @@ def _effects(overall: _Totals) -> dict[str, Column]:
         "mix_effect": mix_effect,
         "contribution": rate_effect + mix_effect,
         "total_change": F.lit(overall.change),
-        "z_score": F.try_divide(rate_effect + mix_effect, F.sqrt(variance)),
+        "z_score": F.try_divide(rate_effect + mix_effect, F.sqrt(_variance(overall))),
     }

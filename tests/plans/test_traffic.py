@@ -43,6 +43,50 @@ def test_a_handful_of_sessions_is_never_a_cause(spark):
     assert [row["segment"] for row in explain(spark, traffic)] == [REMAINDER]
 
 
+def random_sessions(spark, seed, count, buying_chance):
+    """Sessions of an entry, a second view and perhaps a purchase, spread over two days."""
+
+    def draw(purpose, choices):
+        return f"pmod(xxhash64('{seed} {purpose}', id), {choices})"
+
+    sessions = spark.range(count).selectExpr(
+        "string(id) AS session_id",
+        f"{draw('day', 2)} AS day",
+        f"string({draw('device', 3)}) AS device",
+        f"string({draw('country', 200)}) AS country",
+        f"string({draw('source', 6)}) AS utm_source",
+        f"concat('/entry/', {draw('entry', 50)}) AS entry",
+        f"concat('/next/', {draw('next', 10)}) AS next",
+        f"{draw('luck', 1000)} / 1000 AS luck",
+    )
+    steps = sessions.selectExpr("*", "posexplode(array(entry, next, '/paid')) AS (step, page)")
+    return steps.where(f"step < 2 OR luck < {buying_chance}").selectExpr(
+        "*",
+        "string(step) AS event_id",
+        "if(step = 2, 'purchase', 'page_view') AS event_type",
+        f"timestamp_seconds({at(0).timestamp():.0f} + day * 86400) AS event_ts",
+    )
+
+
+def named_causes(events):
+    return [row["segment"] for row in records(conversion_causes(events, at(0), at(days=2)))]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_pure_noise_has_no_cause(spark, seed):
+    assert named_causes(random_sessions(spark, seed, 50_000, "0.05")) == [REMAINDER]
+
+
+def test_a_break_is_found_on_a_page_that_nobody_enters_by(spark):
+    events = random_sessions(spark, 0, 20_000, "if(day = 1 AND next = '/next/7', 0.02, 0.2)")
+    assert named_causes(events) == ["viewed_page=/next/7", REMAINDER]
+
+
+def test_half_a_percent_of_the_sessions_can_be_the_cause(spark):
+    events = random_sessions(spark, 0, 60_000, "if(day = 1 AND country = '7', 0.9, 0.01)")
+    assert named_causes(events) == ["country=7", REMAINDER]
+
+
 def test_no_change_has_no_cause(spark):
     assert [row["segment"] for row in explain(spark, lambda *cell: (10, 3))] == [REMAINDER]
 
