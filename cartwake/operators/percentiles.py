@@ -25,16 +25,17 @@ def ranked_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _ranked(rows.groupBy(*keys, "value").agg(F.count("*").alias("tally")), keys)
 
 
-def ranked_near(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def ranked_near(
+    rows: DataFrame, keys: Sequence[str], percents: Sequence[int], limits: Sequence[int] = ()
+) -> DataFrame:
     """Like `ranked_values`, for values so varied that nearly every row would be shuffled.
 
-    A histogram finds the buckets in which `percents` lie, and only their values are told apart.
-    Any other bucket stays one row, under its greatest value. `rows` is read twice, and its keys
-    must not be null.
+    A histogram finds the buckets in which `percents` and the values `limits` lie, and only their
+    values are told apart. Any other bucket stays one row, under its greatest value. `rows` is read
+    twice, and its keys must not be null.
     """
-    value, tally = F.col("value").cast("double"), F.count("*").alias("tally")
-    bucket = F.signum(value).cast("int") * F.ceil(F.log1p(F.abs(value)) / _BUCKET_GROWTH)
-    bucketed, cell = rows.withColumn("bucket", bucket), [*keys, "bucket"]
+    tally = F.count("*").alias("tally")
+    bucketed, cell = rows.withColumn("bucket", _bucket(F.col("value"))), [*keys, "bucket"]
     group = Window.partitionBy(*keys)
     places = {
         "below": F.sum("tally").over(group.orderBy("bucket")) - F.col("tally"),
@@ -42,7 +43,8 @@ def ranked_near(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -
     }
     counts = bucketed.groupBy(*cell).agg(tally, F.max("value").alias("value"))
     histogram = as_table(counts.withColumns(places))
-    wanted = F.array_max(F.array(*map(_holds, percents)))
+    at_limits = (F.col("bucket") == _bucket(F.lit(limit)) for limit in limits)
+    wanted = F.array_max(F.array(*map(_holds, percents), *at_limits))
     fine = (
         narrowed_to(bucketed, histogram.where(wanted), cell)
         .groupBy(*cell, "value")
@@ -58,6 +60,11 @@ def percentile(percent: int) -> Column:
     return F.min(F.when(_holds(percent), F.col("value")))
 
 
+def _bucket(value: Column) -> Column:
+    value = value.cast("double")
+    return F.signum(value).cast("int") * F.ceil(F.log1p(F.abs(value)) / _BUCKET_GROWTH)
+
+
 def _holds(percent: int) -> Column:
     rank = F.col("total") * percent
     return rank.between(F.col("below") * 100, (F.col("below") + F.col("tally")) * 100)

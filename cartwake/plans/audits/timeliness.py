@@ -32,20 +32,18 @@ def ingest_delays(events: DataFrame, lateness: timedelta = LATENESS) -> DataFram
         floor_time("ingested_at", HOUR).alias("hour_start"),
         micros_between("event_ts", "ingested_at").alias("value"),
     )
-    spread = (
-        ranked_near(delays, ["hour_start"], _PERCENTS)
+    value, tally, limit = F.col("value"), F.col("tally"), micros(lateness)
+    return (
+        ranked_near(delays, ["hour_start"], _PERCENTS, limits=[0, limit])
         .groupBy("hour_start")
         .agg(
-            F.sum("tally").alias("events"),
+            F.sum(tally).alias("events"),
             *(percentile(percent).alias(f"p{percent}_us") for percent in _PERCENTS),
-            F.max("value").alias("max_us"),
+            F.max(value).alias("max_us"),
+            E.total(F.when(value > limit, tally)).alias("late_events"),
+            E.total(F.when(value < 0, tally)).alias("future_events"),
         )
     )
-    untimely = delays.groupBy("hour_start").agg(
-        F.count_if(F.col("value") > micros(lateness)).alias("late_events"),
-        F.count_if(F.col("value") < 0).alias("future_events"),
-    )
-    return spread.join(untimely, "hour_start")
 
 
 def lateness_losses(

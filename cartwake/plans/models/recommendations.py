@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions import events as E
@@ -15,6 +15,7 @@ from cartwake.scratch import materialize
 
 # A section that holds every product. Real sections never contain a "?".
 _WHOLE_SHOP = "?"
+_RANK_BLOCK = 1024
 
 
 def recommend_products(
@@ -40,8 +41,7 @@ def recommend_products(
     known = materialize(lookup(seen.drop("carted"), products.select("page"), ["page"]))
 
     interests = _shelved(known).groupBy("user_id", "section").agg(F.count("*").alias("known"))
-    depth = F.explode(F.sequence(F.lit(0), F.col("known") + count - 1))
-    wanted = materialize(interests).withColumn("rank", depth)
+    wanted = _ranks_up_to(materialize(interests), F.col("known") + count - 1)
     candidates = lookup(wanted, _shelves(products), ["section", "rank"])
 
     audience = products.agg(F.sum("fans")).first()[0]
@@ -56,6 +56,13 @@ def recommend_products(
     return best.select("user_id", "place", "page")
 
 
+def _ranks_up_to(rows: DataFrame, last: Column) -> DataFrame:
+    """Repeat rows for each `rank` from 0 to `last`, in blocks, since a crawler's are very many."""
+    blocks = rows.withColumn("rank", F.explode(F.sequence(F.lit(0), last, F.lit(_RANK_BLOCK))))
+    block_end = F.least(F.col("rank") + _RANK_BLOCK - 1, last)
+    return blocks.withColumn("rank", F.explode(F.sequence("rank", block_end)))
+
+
 def _shelved(products: DataFrame) -> DataFrame:
     return products.withColumn("section", F.explode(F.array(section("page"), F.lit(_WHOLE_SHOP))))
 

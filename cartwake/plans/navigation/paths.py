@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions import events as E
-from cartwake.functions.clock import seconds_between, shift, utc_date
+from cartwake.functions.clock import seconds_between, utc_date
 from cartwake.operators.ordered import previous, scan_groups, with_recent
 from cartwake.operators.percentiles import percentile, ranked_values
 from cartwake.operators.skew import lookup
@@ -79,21 +79,24 @@ def entries_and_exits(events: DataFrame) -> DataFrame:
     )
 
 
-def dwell_times(events: DataFrame, longest: timedelta = timedelta(minutes=30)) -> DataFrame:
+def dwell_times(events: DataFrame, long_stay: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Exact percentiles of the whole seconds from viewing a page to the session's next view.
 
-    A view is not timed if it is the session's last, or if the next is over `longest` away.
+    Every view but a session's last is timed. Those of more seconds than `long_stay`, after which
+    the visitor had probably left, are also counted as `long_stays`.
     """
     before = previous(F.struct("page", "event_ts"))
     steps = scan_groups(_views(events), ["session_id"], EVENT_ORDER, before=before)
-    stays = steps.where(F.col("event_ts") <= shift("before.event_ts", longest)).select(
+    stays = steps.where(F.isnotnull("before")).select(
         "before.page", seconds_between("before.event_ts", "event_ts").alias("value")
     )
+    is_long = F.col("value") > long_stay.total_seconds()
     return (
         ranked_values(stays, ["page"])
         .groupBy("page")
         .agg(
             F.sum("tally").alias("timed_views"),
+            E.total(F.when(is_long, F.col("tally"))).alias("long_stays"),
             percentile(50).alias("p50_seconds"),
             percentile(90).alias("p90_seconds"),
         )

@@ -9,8 +9,9 @@ WITH stays AS (
 SELECT
     page,
     count(*) AS timed_views,
+    count(*) FILTER (micros // 1000000 > 30 * 60) AS long_stays,
     list_sort(list(micros // 1000000))[(50 * count(*) + 99) // 100] AS p50_seconds,
     list_sort(list(micros // 1000000))[(90 * count(*) + 99) // 100] AS p90_seconds
 FROM stays
-WHERE micros <= 30 * 60 * 1000000
+WHERE micros IS NOT NULL
 GROUP BY page
