@@ -10,7 +10,6 @@ from cartwake.plans.audience import queries as audience
 from cartwake.plans.audits import consistency, messages, timeliness
 from cartwake.plans.audits import queries as audits
 from cartwake.plans.dashboard import queries as dashboard
-from cartwake.plans.loadtest import queries as loadtest
 from cartwake.plans.maintenance import queries as maintenance
 from cartwake.plans.marketing import acquisition, attribution
 from cartwake.plans.marketing import queries as marketing
@@ -49,7 +48,6 @@ _MODULES = (
     audience,
     traffic,
     models,
-    loadtest,
 )
 
 # Each takes a session and the folder of a capture.

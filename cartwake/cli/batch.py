@@ -1,19 +1,24 @@
-"""Commands that rebuild and repair a warehouse, and one that makes traffic to try it with."""
+"""Commands that rebuild, repair and tidy a warehouse."""
 
 from argparse import ArgumentParser, Namespace
+from datetime import UTC, datetime
 
+from cartwake.catalog import MONITORS
 from cartwake.cli import settings
 from cartwake.cli.settings import Command
-from cartwake.operators.codec import encode_raw
-from cartwake.operators.metrics import FUNNEL, METRICS, PAGES
+from cartwake.operators.metrics import METRICS, PAGES
+from cartwake.operators.selection import DATE_PARTITION, time_range
+from cartwake.plans.audience.history import update_history
 from cartwake.plans.audience.rollups import store_audience_hours
-from cartwake.plans.loadtest import traffic
-from cartwake.plans.maintenance import backfills, export, merges
+from cartwake.plans.maintenance import backfills, erasure, export, merges
+from cartwake.plans.maintenance.compaction import compact_warehouse
 from cartwake.plans.maintenance.replay import replay_dead_letters
+from cartwake.plans.maintenance.retention import RETENTION, archive_expired
 from cartwake.plans.sessions.summaries import store_sessions
 from cartwake.session import build_session
-from cartwake.sources.feeds import feed_at
-from cartwake.sources.warehouse import Warehouse
+from cartwake.sources import capture
+from cartwake.sources.database import Database
+from cartwake.sources.warehouse import CLEANED_FEED, DEAD_LETTER_FEED, Warehouse
 
 
 def store_bronze(arguments: Namespace) -> None:
@@ -23,9 +28,9 @@ def store_bronze(arguments: Namespace) -> None:
 
 
 def backfill_silver(arguments: Namespace) -> None:
-    """Clean an archive of raw messages again, replacing the dates that it touches."""
-    messages = arguments.source.read(build_session())
-    backfills.backfill_silver(messages, settings.warehouse_of(arguments))
+    """Clean an archive of raw messages again, replacing the chosen dates that it touches."""
+    messages, dates = arguments.source.read(build_session()), settings.dates_of(arguments)
+    backfills.backfill_silver(messages, settings.warehouse_of(arguments), dates)
 
 
 def backfill_metrics(arguments: Namespace) -> None:
@@ -35,14 +40,19 @@ def backfill_metrics(arguments: Namespace) -> None:
 
 
 def compact(arguments: Namespace) -> None:
-    """Copy the current rows of the metric tables into few files, and roll pages up to hours."""
+    """Merge the small files that streams have left in their tables. Run it about hourly."""
     spark, warehouse = build_session(), settings.warehouse_of(arguments)
     dates = settings.dates_of(arguments)
-    for metric in METRICS:
-        rows = warehouse.serving(metric.serving).read(spark, dates)
-        compacted = backfills.compact_snapshots(rows, metric, warehouse)
-        if metric is PAGES:
-            backfills.roll_up_page_hours(compacted.read(spark, dates), warehouse)
+    compact_warehouse(spark, warehouse, dates)
+    for monitor in MONITORS.values():
+        warehouse.gold(monitor.TABLE).compact(spark, dates)
+
+
+def roll_up_pages(arguments: Namespace) -> None:
+    """Rebuild days of hourly page metrics, for long-range charts."""
+    warehouse, dates = settings.warehouse_of(arguments), settings.dates_of(arguments)
+    minutes = warehouse.serving(PAGES.serving).read(build_session(), dates)
+    backfills.roll_up_page_hours(minutes, warehouse)
 
 
 def rebuild_sessions(arguments: Namespace) -> None:
@@ -64,9 +74,9 @@ def merge_events(arguments: Namespace) -> None:
 
 
 def catch_up_funnel(arguments: Namespace) -> None:
-    """Add a feed of cleaned messages that were never counted to the gold funnel."""
-    funnel = settings.warehouse_of(arguments).gold(FUNNEL.gold)
-    merges.catch_up_funnel(arguments.source.read(build_session()), funnel, arguments.batch)
+    """Add a feed of cleaned messages that were never counted to the served and gold funnel."""
+    messages = arguments.source.read(build_session())
+    merges.catch_up_funnel(messages, settings.warehouse_of(arguments), arguments.batch)
 
 
 def replay(arguments: Namespace) -> None:
@@ -78,48 +88,90 @@ def replay(arguments: Namespace) -> None:
 
 def load_database(arguments: Namespace) -> None:
     """Copy a warehouse's serving tables from the lake into --database."""
-    database = settings.warehouse_of(arguments).database
-    if database is None:
-        raise SystemExit("load-database needs --database")
-    spark, lake = build_session(), Warehouse(arguments.warehouse, arguments.format)
+    database, spark, lake = _database(arguments), build_session(), _lake(arguments)
     dates = settings.dates_of(arguments)
     metrics = {metric: lake.serving(metric.serving).read(spark, dates) for metric in METRICS}
     export.load_database(database, lake.events().read(spark, dates), metrics)
 
 
-def generate(arguments: Namespace) -> None:
-    """Publish invented raw events, 4.5 in 100 of them broken."""
-    events = traffic.generate_events(
-        build_session(), arguments.events, arguments.since, arguments.rate, arguments.seed
-    )
-    messages = encode_raw(traffic.inject_faults(events, arguments.seed))
-    arguments.target.publish(messages, f"generated-{arguments.seed}")
+def set_up_database(arguments: Namespace) -> None:
+    """Create the schema, tables, indexes and per-minute view of --database, unless they exist."""
+    export.set_up_database(build_session(), _database(arguments))
+
+
+def archive_events(arguments: Namespace) -> None:
+    """Move the lake's events that are older than --retention to the archive."""
+    lake, now = _lake(arguments), arguments.now or datetime.now(UTC)
+    archive_expired(build_session(), lake.events(), lake.archive(), now, arguments.retention)
+
+
+def erase_users(arguments: Namespace) -> None:
+    """Copy a raw feed and a warehouse's events and feeds to --target, without some users."""
+    spark, warehouse = build_session(), settings.warehouse_of(arguments)
+    tables = {
+        capture.RAW: arguments.source.read(spark),
+        capture.CLEANED: warehouse.feed(CLEANED_FEED).read(spark),
+        capture.DEAD_LETTERS: warehouse.feed(DEAD_LETTER_FEED).read(spark),
+        capture.STORED_EVENTS: warehouse.events().read(spark),
+    }
+    refusing = erasure.refusing_users(tables[capture.RAW])
+    users = spark.read.parquet(arguments.users) if arguments.users else refusing
+    copies = erasure.erase_users(tables, users, Warehouse(arguments.target, arguments.format))
+    erasure.erasure_report(tables, copies).groupBy("table_name").sum("erased_rows").show()
+
+
+def update_user_history(arguments: Namespace) -> None:
+    """Bring users' device and country history up to date with the events stored --since."""
+    warehouse = settings.warehouse_of(arguments)
+    events = warehouse.events().read(build_session()).drop(DATE_PARTITION)
+    load = time_range(events, "ingested_at", arguments.since)
+    update_history(events, load, warehouse, arguments.batch)
+
+
+def _lake(arguments: Namespace) -> Warehouse:
+    return Warehouse(arguments.warehouse, arguments.format)
+
+
+def _database(arguments: Namespace) -> Database:
+    if (database := settings.warehouse_of(arguments).database) is None:
+        raise SystemExit("this command needs --database")
+    return database
 
 
 def _add_batch(parser: ArgumentParser) -> None:
     parser.add_argument("--batch", required=True, help="names the work; each name is done once")
 
 
-def _add_traffic(parser: ArgumentParser) -> None:
-    parser.add_argument("--target", required=True, type=feed_at, help="the feed to publish to")
-    parser.add_argument("--events", required=True, type=int)
-    parser.add_argument("--since", required=True, type=settings.moment, help="first event's time")
-    parser.add_argument("--rate", default=traffic.PER_SECOND, type=float, help="events per second")
-    parser.add_argument("--seed", default=0, type=int, help="another seed gives other events")
+def _add_retention(parser: ArgumentParser) -> None:
+    parser.add_argument("--retention", default=RETENTION, type=settings.duration, help="(7d)")
+    parser.add_argument("--now", type=settings.moment, help="count back from here; by default now")
+
+
+def _add_erasure(parser: ArgumentParser) -> None:
+    parser.add_argument("--target", required=True, help="a new folder for the copies")
+    parser.add_argument("--users", help="Parquet with user_id; by default, who refused consent")
+
+
+def _add_since(parser: ArgumentParser) -> None:
+    parser.add_argument("--since", type=settings.moment, help="by default, ever")
 
 
 _FROM_FEED = (settings.add_source, settings.add_warehouse)
 _BY_DATE = (settings.add_warehouse, settings.add_dates)
 COMMANDS = (
     Command(store_bronze, _FROM_FEED),
-    Command(backfill_silver, _FROM_FEED),
+    Command(backfill_silver, (*_FROM_FEED, settings.add_dates)),
     Command(backfill_metrics, (*_BY_DATE, _add_batch)),
     Command(compact, _BY_DATE),
+    Command(roll_up_pages, _BY_DATE),
     Command(rebuild_sessions, (settings.add_warehouse,)),
     Command(rebuild_audiences, _BY_DATE),
     Command(merge_events, (*_FROM_FEED, _add_batch)),
     Command(catch_up_funnel, (*_FROM_FEED, _add_batch)),
     Command(replay, (*_FROM_FEED, _add_batch)),
     Command(load_database, _BY_DATE),
-    Command(generate, (_add_traffic,)),
+    Command(set_up_database, (settings.add_warehouse,)),
+    Command(archive_events, (settings.add_warehouse, _add_retention)),
+    Command(erase_users, (*_FROM_FEED, _add_erasure)),
+    Command(update_user_history, (settings.add_warehouse, _add_since, _add_batch)),
 )

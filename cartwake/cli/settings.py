@@ -73,6 +73,10 @@ def add_warehouse(parser: ArgumentParser) -> None:
         metavar="JDBC_URL",
         help=f"keep the serving tables here; see also {USER_VARIABLE} and {PASSWORD_VARIABLE}",
     )
+    parser.add_argument("--schema", default=Database.schema, help="of the database (%(default)s)")
+    parser.add_argument(
+        "--connections", default=Database.connections, type=int, help="per table (%(default)s)"
+    )
     parser.add_argument(
         "--feed",
         action="append",
@@ -86,7 +90,8 @@ def add_warehouse(parser: ArgumentParser) -> None:
 def warehouse_of(arguments: Namespace) -> Warehouse:
     """The warehouse that the settings of `add_warehouse` describe."""
     credentials = os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE)
-    database = Database(arguments.database, *credentials) if arguments.database else None
+    layout = {"schema": arguments.schema, "connections": arguments.connections}
+    database = Database(arguments.database, *credentials, **layout) if arguments.database else None
     return Warehouse(arguments.warehouse, arguments.format, database, dict(arguments.feed))
 
 
@@ -112,9 +117,6 @@ def add_run_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--max-lead", type=duration, help="leave events dated further ahead out of the metrics"
     )
-    parser.add_argument(
-        "--id-horizon", type=duration, help="look for a repeated id only this close to its time"
-    )
     parser.add_argument("--state-partitions", type=int, help="tasks that hold streaming state")
 
 

@@ -13,6 +13,7 @@ from importlib.resources import files
 _SHARED_RELATIONS = (
     "decoded_payloads",
     "silver_events",
+    "complete_events",
     "cleaned_events",
     "first_deliveries",
     "current_pages",
@@ -24,7 +25,8 @@ _SHARED_RELATIONS = (
 
 def equivalent_sql(query: Callable) -> str | None:
     """Return a self-contained statement for a query function, or None if it has none."""
-    return packaged_sql(query.__module__.rpartition(".")[0], query.__name__)
+    package = query.__module__.rpartition(".")[0]
+    return packaged_sql(package, query.__name__) if package else None
 
 
 def packaged_sql(package: str, name: str) -> str | None:

@@ -68,24 +68,6 @@ def parse_instant(text: Column) -> Column:
     return readable.try_cast("timestamp_ltz")
 
 
-def format_instant(time: Column) -> Column:
-    """Write an instant as ISO 8601 text in UTC, to the microsecond."""
-    since_midnight = F.pmod(F.unix_micros(time), F.lit(micros(DAY)))
-
-    def digits(mark: str, unit: int, cycle: int) -> Column:
-        value = (F.floor(since_midnight / unit) % cycle).cast("string")
-        return F.concat(F.lit(mark), F.lpad(value, len(str(cycle - 1)), "0"))
-
-    return F.concat(
-        utc_date(time).cast("string"),
-        digits("T", micros(HOUR), 24),
-        digits(":", micros(MINUTE), 60),
-        digits(":", micros(SECOND), 60),
-        digits(".", 1, micros(SECOND)),
-        F.lit("+00:00"),
-    )
-
-
 def floor_time(time: Column | str, width: timedelta) -> Column:
     """The start of the epoch-aligned window of `width` that holds `time`."""
     elapsed = F.unix_micros(time)
@@ -107,6 +89,11 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_seconds(F.timestamp_micros(micros_between(earlier, later)))
 
 
+def epoch_hour(time: Column | str) -> Column:
+    """The number of whole hours from the epoch to a time."""
+    return F.floor(F.unix_seconds(time) / HOUR.total_seconds())
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar date of a time."""
     days = F.floor(F.unix_seconds(time) / DAY.total_seconds())

@@ -4,10 +4,6 @@ A draw is a hash of a seed, a purpose and some columns. Unlike `rand`, it does n
 rows are partitioned, and a retried task draws the same again.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,19 +14,3 @@ def uniform(seed: int, purpose: str, *columns: Column | str) -> Column:
     """A number from 0 up to but excluding 1."""
     bits = F.xxhash64(F.lit(f"{seed}:{purpose}"), *columns)
     return F.shiftrightunsigned(bits, 64 - _DOUBLE_BITS) / float(2**_DOUBLE_BITS)
-
-
-def normal(first: Column, second: Column) -> Column:
-    """A standard normal number from two uniform draws (the Box-Muller transform)."""
-    return F.sqrt(-2 * F.log(1 - first)) * F.cos(2 * math.pi * second)
-
-
-def pick(draw: Column, values: Sequence[str]) -> Column:
-    """One of `values`, each equally likely."""
-    return F.lit(list(values))[(draw * len(values)).cast("int")]
-
-
-def pick_weighted(draw: Column, shares: Mapping[str, float]) -> Column:
-    """A key of `shares` with the chance given; null with the chance that they leave over."""
-    limits = zip(shares, accumulate(shares.values()), strict=True)
-    return F.coalesce(*(F.when(draw < limit, value) for value, limit in limits))

@@ -1,13 +1,8 @@
 """Turning the floating-point amounts of messages into the cents of serving tables."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from cartwake.schemas import EVENT_MONEY, WINDOW_MONEY
 
-_WINDOW_LIMIT = Decimal(10**WINDOW_MONEY.precision - 1).scaleb(-WINDOW_MONEY.scale)
+from cartwake.schemas import EVENT_MONEY, TOTAL_MONEY
 
 
 def event_cents(amount: Column) -> Column:
@@ -15,11 +10,6 @@ def event_cents(amount: Column) -> Column:
     return amount.try_cast(EVENT_MONEY)
 
 
-def window_cents(amount: Column) -> Column:
-    """A window's total in cents, held at the column's limit if it does not fit.
-
-    The serving column takes no nulls, and one absurd amount must not stop a stream for good.
-    The gold table keeps the true total.
-    """
-    limit = F.when(amount < 0, F.lit(-_WINDOW_LIMIT)).otherwise(F.lit(_WINDOW_LIMIT))
-    return F.coalesce(amount.try_cast(WINDOW_MONEY), limit)
+def total_cents(amount: Column) -> Column:
+    """A total in cents. One of more than 36 digits is null; the gold table still has it."""
+    return amount.try_cast(TOTAL_MONEY)

@@ -12,7 +12,6 @@ from cartwake.functions.payloads import payload_bytes, payload_fields
 # Message keys that do not come from the data.
 DEAD_LETTER_KEY = "dlq"
 FUNNEL_KEY = "funnel"
-NO_SESSION_KEY = "unknown"
 
 _FUNNEL_PAYLOAD = schemas.FUNNEL_METRICS.with_columns(revenue=schemas.DOUBLE).columns
 
@@ -59,11 +58,6 @@ def decode_funnel(messages: DataFrame) -> DataFrame:
     return _decode(messages, _FUNNEL_PAYLOAD)
 
 
-def encode_raw(events: DataFrame) -> DataFrame:
-    """Write events the way a browser sends them, keyed by session."""
-    return _encode(events, F.coalesce("session_id", F.lit(NO_SESSION_KEY)), schemas.RAW_PAYLOAD)
-
-
 def encode_cleaned(events: DataFrame) -> DataFrame:
     """Write cleaned events as messages keyed by session."""
     return _encode(events, F.col("session_id"), schemas.CLEANED_PAYLOAD)

@@ -1,7 +1,7 @@
 """The three windowed metrics: pages, funnel, and device by country."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwake import schemas
 from cartwake.functions import events as E
 from cartwake.functions.clock import EPOCH, MINUTE, floor_time, instant, micros, shift
-from cartwake.functions.money import window_cents
+from cartwake.functions.money import total_cents
 
 LATENESS = timedelta(minutes=2)
 AUDIENCE_ERROR = 0.05
@@ -23,11 +23,17 @@ _GROUPING = "_grouping"
 
 @dataclass(frozen=True)
 class Metric:
-    """A windowed metric, defined by its serving table and the name of its money column."""
+    """A windowed metric, defined by the shape of its snapshots and its money column."""
 
-    serving: schemas.TableSpec
+    snapshots: schemas.TableSpec
     money: str
 
+    @property
+    def serving(self) -> schemas.TableSpec:
+        """The table that dashboards read, with room for totals far beyond any one amount."""
+        wide = self.snapshots.with_columns(**{self.money: schemas.TOTAL_MONEY})
+        return replace(wide, optional=(*wide.optional, self.money))
+
     @property
     def gold(self) -> schemas.TableSpec:
         """The metric's lake table, in which money is not cut to cents."""
@@ -54,7 +60,7 @@ class Metric:
 
     def in_cents(self, rows: DataFrame) -> DataFrame:
         """Shape the metric's rows for its serving table."""
-        return rows.withColumn(self.money, window_cents(F.col(self.money)))
+        return rows.withColumn(self.money, total_cents(F.col(self.money)))
 
 
 PAGES = Metric(schemas.PAGE_METRICS, money="total_amount")
@@ -93,8 +99,8 @@ def combined_metrics(
 ) -> DataFrame:
     """Compute several metrics as grouping sets of one aggregate.
 
-    A stream then parses its input once and keeps one watermark, so the metrics always agree on
-    which events came too late. `Metric.rows_in` separates the result again.
+    A stream then parses its input once for all of them. Every group carries the measures of all,
+    so combine only metrics with small ones. `Metric.rows_in` separates the result again.
     """
     keys = sorted({name for metric in metrics for name in metric.dimensions})
     defined = _measures(audience_error)

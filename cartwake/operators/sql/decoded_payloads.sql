@@ -1,9 +1,11 @@
--- The payloads of all three feeds as typed columns. A dead letter stands for the payload it quotes.
+-- The payloads of all the feeds as typed columns. A dead letter stands for the payload it quotes.
 WITH texts AS (
     SELECT 'raw' AS topic, *, decode(msg_value) AS raw_json FROM raw_messages
     UNION ALL
     SELECT 'cleaned', *, decode(msg_value) FROM cleaned_messages
     UNION ALL
+    SELECT 'fast', *, decode(msg_value) FROM fast_clock_messages
+    UNION ALL
     SELECT 'dead', *, TRY_CAST(decode(msg_value) AS JSON) ->> 'raw_json' FROM dead_letters
 ),
 objects AS (
@@ -15,7 +17,7 @@ fields AS (
         topic, msg_partition, msg_offset, broker_ts, decode(msg_key) AS msg_key, raw_json, payload,
         payload ->> 'event_id' AS event_id,
         payload ->> 'event_type' AS event_type,
-        if(topic = 'cleaned', payload ->> 'event_ts', payload ->> 'ts') AS ts,
+        if(topic IN ('cleaned', 'fast'), payload ->> 'event_ts', payload ->> 'ts') AS ts,
         payload ->> 'user_id' AS user_id,
         payload ->> 'session_id' AS session_id,
         payload ->> 'page' AS page,

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.plans.audience import activity, buyers, identity, rollups
+from cartwake.functions.clock import MINUTE
+from cartwake.plans.audience import activity, buyers, history, identity, rollups
 from cartwake.sources import capture
 from cartwake.sources.warehouse import Warehouse
 
+SECOND_HISTORY_LOAD = capture.PERIOD_END - 10 * MINUTE
+
 
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Returning users and their spending, by days since their first visit."""
@@ -31,3 +34,12 @@ def audience_rollup_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Store hourly audience sketches, and estimate days, weeks and all time from them."""
     table = rollups.store_audience_hours(capture.events(spark, folder), Warehouse.scratch(spark))
     return rollups.audience_by_period(table.read(spark))
+
+
+def user_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every user's history of device and country in two loads, and return the table."""
+    warehouse = Warehouse.scratch(spark)
+    first, second = capture.event_loads(spark, folder, SECOND_HISTORY_LOAD)
+    history.update_history(first, first, warehouse, "first")
+    table = history.update_history(capture.events(spark, folder), second, warehouse, "second")
+    return table.read(spark).select(*history.USER_HISTORY.columns)

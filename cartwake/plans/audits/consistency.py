@@ -1,9 +1,12 @@
 """Audits of stored tables against the rules that reports rely on."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.clock import utc_date
+from cartwake.functions.clock import MINUTE, floor_time, utc_date
 from cartwake.functions.events import money_total
 from cartwake.operators.metrics import (
     AUDIENCE_ERROR,
@@ -13,7 +16,6 @@ from cartwake.operators.metrics import (
     PAGES,
     current_snapshots,
     funnel,
-    page_audience,
 )
 
 _FIXED_IN_SESSION = {
@@ -58,13 +60,17 @@ def session_conflicts(events: DataFrame) -> DataFrame:
     return sessions.where(F.greatest(*_FIXED_IN_SESSION.values()) > 1)
 
 
-def funnel_differences(events: DataFrame, funnel_log: DataFrame) -> DataFrame:
+def funnel_differences(
+    events: DataFrame, funnel_log: DataFrame, writer: Sequence[str] = ()
+) -> DataFrame:
     """List the minutes in which the funnel disagrees with the event table, and by how much.
 
     A positive figure is missing from the funnel, as late events are. A negative one was counted
-    too often, as redelivered events are. Such minutes are the ones to rebuild.
+    too often, as redelivered events are. Such minutes are the ones to rebuild. If several writers
+    each log their own share of the traffic, `writer` names the columns that tell them apart.
     """
-    counted = current_snapshots(funnel_log, FUNNEL)
+    share = replace(FUNNEL, snapshots=replace(FUNNEL.snapshots, key=("window_start", *writer)))
+    counted = current_snapshots(funnel_log, share).drop(*writer)
     ledger = funnel(events).unionByName(
         counted.withColumns({name: -F.col(name) for name in FUNNEL.measures})
     )
@@ -82,19 +88,15 @@ def audience_errors(events: DataFrame, audience_error: float = AUDIENCE_ERROR) -
     Groups are banded by their true size: from 1, from 10, from 100 and so on. Errors are relative
     to the true size, and `bias` is their mean with its sign.
     """
-    exact = page_audience(events, audience_error=0).alias("exact")
-    estimated = page_audience(events, audience_error=audience_error).alias("estimated")
-
-    def compared(name: str) -> Column:
-        size = F.col(f"exact.{name}")
-        return F.struct(
-            F.lit(name).alias("measure"),
-            F.pow(10, F.length(size.cast("string")) - 1).cast("long").alias("size_from"),
-            (F.col(f"estimated.{name}") / size - 1).alias("error"),
-        )
-
-    both = exact.join(estimated, list(PAGES.serving.key))
-    errors = both.select(F.inline(F.array(*map(compared, AUDIENCES))))
+    ids = F.map_from_arrays(F.lit(list(AUDIENCES)), F.array(*AUDIENCES.values()))
+    minute = floor_time("event_ts", MINUTE).alias("window_start")
+    members = events.select(minute, *PAGES.dimensions, F.explode(ids).alias("measure", "id"))
+    groups = members.distinct().groupBy(*PAGES.serving.key, "measure")
+    size = F.count("id")
+    errors = groups.agg(
+        F.pow(10, F.length(size.cast("string")) - 1).cast("long").alias("size_from"),
+        (F.approx_count_distinct("id", audience_error) / size - 1).alias("error"),
+    )
     return errors.groupBy("measure", "size_from").agg(
         F.count("*").alias("groups"),
         F.avg("error").alias("bias"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.operators.metrics import DEVICES, FUNNEL
+from cartwake.operators.metrics import DEVICES
 from cartwake.plans.audits import consistency, messages, timeliness
 from cartwake.sources import capture
 
@@ -44,7 +44,7 @@ def lateness_limit_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 def fast_clock_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions whose clocks are far enough ahead to close minutes early."""
-    return timeliness.fast_clocks(capture.messages(spark, folder, capture.CLEANED))
+    return timeliness.fast_clocks(capture.messages(spark, folder, capture.FAST_CLOCKS))
 
 
 def snapshot_overcount_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +59,8 @@ def session_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def funnel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes in which the stored funnel and the event table disagree."""
-    log = capture.snapshots(spark, folder, FUNNEL)
-    return consistency.funnel_differences(capture.events(spark, folder), log)
+    log = capture.shared_funnel(spark, folder)
+    return consistency.funnel_differences(capture.events(spark, folder), log, ["writer_id"])
 
 
 def audience_estimate_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from cartwake.functions.money import event_cents
 from cartwake.operators.cleaning import serving_events, unique_events
 from cartwake.operators.codec import decode_cleaned
-from cartwake.operators.metrics import funnel
+from cartwake.operators.metrics import FUNNEL, funnel
 from cartwake.schemas import EVENT_DETAILS
-from cartwake.sources.batches import BATCH_PARTITION
+from cartwake.scratch import materialize
 from cartwake.sources.database import DatabaseTable
-from cartwake.sources.tables import KeyedTable, LogTable
+from cartwake.sources.tables import BATCH, KeyedTable, LogTable
+from cartwake.sources.warehouse import Warehouse
 
 
 def merge_events(messages: DataFrame, events: LogTable | DatabaseTable, batch: str) -> None:
@@ -22,15 +23,29 @@ def merge_events(messages: DataFrame, events: LogTable | DatabaseTable, batch: s
     events.insert_new(serving_events(first), batch)
 
 
-def catch_up_funnel(messages: DataFrame, table: KeyedTable, batch: str) -> None:
-    """Add messages that were never counted to a funnel table, each amount in whole cents."""
+def catch_up_funnel(messages: DataFrame, warehouse: Warehouse, batch: str) -> None:
+    """Add messages that were never counted to the served and the gold funnel.
+
+    The additions are also kept apart, for the stream to put back whenever it updates their minutes.
+    Stop the stream meanwhile, or an update that it is just writing may hide them until its next.
+    """
+    missed = materialize(missed_funnel(messages))
+    gold = warehouse.gold(FUNNEL.gold)
+    warehouse.corrections(FUNNEL.gold).add(missed, batch)
+    gold.add(missed, batch)
+    changed = gold.near(missed).join(missed, "window_start", "left_semi")
+    warehouse.serving(FUNNEL.serving).upsert(FUNNEL.in_cents(changed), batch)
+
+
+def missed_funnel(messages: DataFrame) -> DataFrame:
+    """What cleaned messages add to each minute of the funnel, each amount in whole cents."""
     events = decode_cleaned(messages, ["amount"])
-    table.add(funnel(events.withColumn("amount", event_cents(F.col("amount")))), batch)
+    return funnel(events.withColumn("amount", event_cents(F.col("amount"))))
 
 
 def with_merge_action(rows: DataFrame, table: KeyedTable, batch: str) -> DataFrame:
     """Say of each row of a table whether its latest batch `inserted`, `updated` or `kept` it."""
-    own, key = F.col(BATCH_PARTITION) == batch, list(table.spec.key)
+    own, key = F.col(BATCH) == batch, list(table.spec.key)
     action = F.when(F.every(own), "inserted").when(F.some(own), "updated").otherwise("kept")
     actions = table.versions.read(rows.sparkSession).groupBy(*key).agg(action.alias("action"))
     return rows.join(actions, key)

@@ -1,20 +1,31 @@
 """The maintenance jobs, each run from a capture into an empty warehouse."""
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake import schemas
-from cartwake.functions.clock import MILLISECOND, floor_time
+from cartwake.functions.clock import MILLISECOND, floor_time, utc_date
+from cartwake.functions.events import money_total
 from cartwake.operators.codec import decode_funnel, encode_funnel
 from cartwake.operators.metrics import FUNNEL, METRICS, PAGES, current_snapshots
 from cartwake.operators.selection import DATE_PARTITION
-from cartwake.plans.maintenance import backfills, export, merges
+from cartwake.plans.maintenance import backfills, erasure, export, merges
 from cartwake.plans.maintenance.replay import replay_dead_letters
+from cartwake.plans.maintenance.retention import archive_expired
+from cartwake.scratch import materialize
 from cartwake.sources import capture
-from cartwake.sources.batches import BATCH_PARTITION
-from cartwake.sources.database import Database
+from cartwake.sources.database import Database, DatabaseTable
+from cartwake.sources.periods import ALL_TIME
+from cartwake.sources.tables import BATCH
 from cartwake.sources.warehouse import FUNNEL_FEED, Warehouse
 
+SECOND_DATABASE_LOAD = datetime(2025, 9, 8, tzinfo=UTC)
+FIRST_EXPIRY = datetime(2025, 9, 12, tzinfo=UTC)
+SECOND_EXPIRY = datetime(2025, 9, 15, 6, tzinfo=UTC)
+
 _CAPTURED = "captured"
 _MISSED = "missed"
 
@@ -41,8 +52,9 @@ def silver_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all three metrics from stored events and return the page metrics."""
-    tables = backfills.backfill_metrics(capture.events(spark, folder), Warehouse.scratch(spark))
-    return tables[PAGES].read(spark).drop(DATE_PARTITION)
+    warehouse = Warehouse.scratch(spark)
+    backfills.backfill_metrics(capture.events(spark, folder), warehouse, ALL_TIME, _CAPTURED)
+    return warehouse.serving(PAGES.serving).read(spark).drop(DATE_PARTITION)
 
 
 def page_snapshot_compaction(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,17 +74,19 @@ def page_metrics_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def event_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the cleaned messages into a copy of the event table, marking the new rows."""
     table = Warehouse.scratch(spark).events()
-    table.append(capture.events(spark, folder), _CAPTURED)
+    table.append(capture.events(spark, folder), _CAPTURED, regroup=True)
     merges.merge_events(capture.messages(spark, folder, capture.CLEANED), table, _MISSED)
-    is_new = F.col(BATCH_PARTITION) == _MISSED
+    is_new = F.col(BATCH) == _MISSED
     return table.read(spark).select(*schemas.EVENT, is_new.alias("is_new"))
 
 
 def funnel_catchup_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Add the cleaned messages to a copy of the funnel, saying what happened to each minute."""
-    table = Warehouse.scratch(spark).gold(FUNNEL.serving.with_columns(revenue=schemas.TOTAL_MONEY))
-    table.upsert(current_snapshots(capture.snapshots(spark, folder, FUNNEL), FUNNEL), _CAPTURED)
-    merges.catch_up_funnel(capture.messages(spark, folder, capture.CLEANED), table, _MISSED)
+    warehouse = Warehouse.scratch(spark)
+    table = warehouse.serving(FUNNEL.serving)
+    for copy in (table, warehouse.gold(FUNNEL.gold)):
+        copy.upsert(current_snapshots(capture.snapshots(spark, folder, FUNNEL), FUNNEL), _CAPTURED)
+    merges.catch_up_funnel(capture.messages(spark, folder, capture.CLEANED), warehouse, _MISSED)
     merged = merges.with_merge_action(table.read(spark), table, _MISSED)
     return merged.select("window_start", *FUNNEL.measures, "action")
 
@@ -89,7 +103,8 @@ def funnel_message_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every stored funnel snapshot as one batch and read the messages back."""
     feed = Warehouse.scratch(spark).feed(FUNNEL_FEED)
     feed.publish(encode_funnel(capture.snapshots(spark, folder, FUNNEL)), _CAPTURED)
-    published = FUNNEL.in_cents(decode_funnel(feed.read(spark)))
+    published = decode_funnel(feed.read(spark))
+    published = published.withColumn("revenue", F.col("revenue").cast(schemas.WINDOW_MONEY))
     bounds = {name: floor_time(name, MILLISECOND) for name in schemas.WINDOW}
     return published.withColumns(bounds).select("msg_key", *FUNNEL.serving.columns)
 
@@ -107,3 +122,42 @@ def serving_database_load(
     export.load_database(database, events, logs)
     export.load_database(database, events, logs)
     return export.database_totals(spark, database)
+
+
+def serving_database_setup(
+    spark: SparkSession, folder: str, database: Database | None = None
+) -> DataFrame:
+    """Set a database up and load events, twice; return what its per-minute view shows each time."""
+    database, shown = database or Database.of_session(spark), []
+    for run, events in enumerate(capture.event_loads(spark, folder, SECOND_DATABASE_LOAD), 1):
+        export.set_up_database(spark, database)
+        DatabaseTable(database, schemas.EVENTS).load(events)
+        view = database.scan(spark, export.EVENTS_PER_MINUTE)
+        shown.append(materialize(view.select(F.lit(run).alias("run"), "*")))
+    return reduce(DataFrame.union, shown)
+
+
+def user_erasure_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy events and messages without the users who refused consent, and account for it."""
+    feeds = (capture.RAW, capture.CLEANED, capture.DEAD_LETTERS)
+    tables = {name: capture.messages(spark, folder, name) for name in feeds}
+    tables[capture.STORED_EVENTS] = capture.events(spark, folder)
+    users = erasure.refusing_users(tables[capture.RAW])
+    copies = erasure.erase_users(tables, users, Warehouse.scratch(spark))
+    return erasure.erasure_report(tables, copies)
+
+
+def event_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive expired events after each of two loads and once more; return both stores' totals."""
+    warehouse, totals = Warehouse.scratch(spark), []
+    stores = {"live": warehouse.events(), "archive": warehouse.archive()}
+    loads = [*capture.event_loads(spark, folder, FIRST_EXPIRY)]
+    for run, now in enumerate((FIRST_EXPIRY, SECOND_EXPIRY, SECOND_EXPIRY), 1):
+        if loads:
+            stores["live"].append(loads.pop(0), f"load-{run}", regroup=True)
+        archive_expired(spark, now=now, **stores)
+        for name, table in stores.items():
+            days = table.read(spark).groupBy(utc_date("event_ts"))
+            sums = days.agg(F.count("*"), money_total("amount"))
+            totals.append(sums.select(F.lit(run), F.lit(name), "*"))
+    return reduce(DataFrame.union, totals).toDF("run", "store", "day", "events", "amount_sum")

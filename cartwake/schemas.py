@@ -38,7 +38,7 @@ class TableSpec:
     """What a table holds, wherever it is stored.
 
     `time_column` decides a row's date partition, `key` identifies a row, and `optional` lists
-    the columns in which a database should accept nulls.
+    the columns in which a database should accept nulls. It indexes the text columns in `lookups`.
     """
 
     name: str
@@ -46,6 +46,7 @@ class TableSpec:
     time_column: str
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    lookups: tuple[str, ...] = ()
 
     @property
     def values(self) -> list[str]:
@@ -121,6 +122,7 @@ EVENTS = TableSpec(
     time_column="event_ts",
     key=("event_id",),
     optional=tuple(EVENT_DETAILS),
+    lookups=("event_type", "page"),
 )
 
 WINDOW = {"window_start": INSTANT, "window_end": INSTANT}

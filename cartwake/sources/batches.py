@@ -1,5 +1,6 @@
 """Writing a named batch to a folder exactly once, however often it is attempted."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -11,6 +12,19 @@ from cartwake.sources import files
 
 BATCH_PARTITION = "batch"
 
+_STREAM_BATCH = re.compile(r"([0-9a-f-]{36})-\d{9}")
+
+
+def stream_batch(query_id: str, number: int) -> str:
+    """Name a micro-batch. Numbers restart with a new progress folder, which gets a new id."""
+    return f"{query_id}-{number:09d}"
+
+
+def writer_of(batch: str) -> str:
+    """The id of the stream that a batch belongs to. Any other batch stands for itself."""
+    match = _STREAM_BATCH.fullmatch(batch)
+    return match[1] if match else batch
+
 
 @dataclass(frozen=True)
 class BatchFolder:
@@ -27,12 +41,12 @@ class BatchFolder:
         """Tell whether the batch has been written in full."""
         return files.exists(spark, self._marker(batch))
 
-    def write(self, rows: DataFrame, batch: str, partitions: Sequence[str] = ()) -> None:
-        """Write a batch below the given partition columns, unless that is done already."""
+    def write(self, rows: DataFrame, batch: str) -> None:
+        """Write a batch, unless that is done already."""
         if self.holds(rows.sparkSession, batch):
             return
         named = rows.withColumn(BATCH_PARTITION, F.lit(batch))
-        replace_partitions(named, self.path, self.format, [*partitions, BATCH_PARTITION])
+        replace_partitions(named, self.path, self.format, [BATCH_PARTITION])
         files.touch(rows.sparkSession, self._marker(batch))
 
     def _marker(self, batch: str) -> str:

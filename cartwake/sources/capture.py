@@ -7,9 +7,11 @@ package runs its jobs over such a folder.
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartwake.functions.clock import instant
 from cartwake.operators.metrics import DEVICES, FUNNEL, PAGES, Metric
-from cartwake.schemas import EVENTS, struct_of
+from cartwake.schemas import EVENTS, LONG, struct_of
 from cartwake.sources import files
 from cartwake.sources.feeds import FileFeed
 
@@ -20,11 +22,14 @@ PERIOD_END = datetime(2025, 9, 15, tzinfo=UTC)
 RAW = "raw_messages"
 CLEANED = "cleaned_messages"
 DEAD_LETTERS = "dead_letters"
+# A second cleaned feed, in which some senders' clocks run ahead.
+FAST_CLOCKS = "fast_clock_messages"
+STORED_EVENTS = "stored_events"
 _SNAPSHOTS = {PAGES: "page_snapshots", FUNNEL: "funnel_snapshots", DEVICES: "device_snapshots"}
 
 
 def feed(folder: str, name: str) -> FileFeed:
-    """One of the captured feeds: `RAW`, `CLEANED` or `DEAD_LETTERS`."""
+    """One of the captured feeds: `RAW`, `CLEANED`, `DEAD_LETTERS` or `FAST_CLOCKS`."""
     return FileFeed(_path(folder, name))
 
 
@@ -35,18 +40,30 @@ def messages(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
     """The captured event table."""
-    return spark.read.schema(struct_of(EVENTS.columns)).parquet(_path(folder, "stored_events"))
+    return spark.read.schema(struct_of(EVENTS.columns)).parquet(_path(folder, STORED_EVENTS))
+
+
+def event_loads(spark: SparkSession, folder: str, cut: datetime) -> tuple[DataFrame, DataFrame]:
+    """The captured events that were stored before a moment, and the rest."""
+    stored, is_early = events(spark, folder), F.col("ingested_at") < instant(cut)
+    return stored.where(is_early), stored.where(~is_early)
 
 
 def snapshots(spark: SparkSession, folder: str, metric: Metric) -> DataFrame:
     """A metric's captured log of cumulative snapshots."""
-    reader = spark.read.schema(struct_of(metric.serving.columns))
+    reader = spark.read.schema(struct_of(metric.snapshots.columns))
     return reader.parquet(_path(folder, _SNAPSHOTS[metric]))
 
 
+def shared_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """The funnel log of the captured events, to which each `writer_id` added its own share."""
+    columns = {"writer_id": LONG, **FUNNEL.snapshots.columns}
+    return spark.read.schema(struct_of(columns)).parquet(_path(folder, "stored_funnel"))
+
+
 def snapshot_stream(spark: SparkSession, folder: str, metric: Metric) -> DataFrame:
-    """The same log, as a stream."""
-    reader = spark.readStream.schema(struct_of(metric.serving.columns))
+    """A metric's captured log, as a stream."""
+    reader = spark.readStream.schema(struct_of(metric.snapshots.columns))
     return reader.parquet(files.as_pattern(_path(folder, _SNAPSHOTS[metric])))
 
 

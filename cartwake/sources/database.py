@@ -1,14 +1,16 @@
 """Serving tables in a relational database, reached over JDBC.
 
 Spark's JDBC writer can only insert, and a retried task inserts twice. So executors fill a
-staging table in parallel, and one transaction then moves its distinct rows into the real table.
+staging table in parallel, and transactions then move its distinct rows into the real table.
 """
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
-from datetime import timedelta
+from dataclasses import dataclass, field, fields, replace
+from hashlib import sha256
 from itertools import pairwise
+from threading import Lock
 from typing import Self
 from uuid import uuid4
 
@@ -18,18 +20,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from cartwake.operators.selection import time_span
-from cartwake.schemas import DOUBLE, INSTANT, TEXT, TableSpec
+from cartwake.functions.clock import HOUR, epoch_hour, epoch_micros, micros
+from cartwake.schemas import DOUBLE, INSTANT, TEXT, TOTAL_MONEY, TableSpec
 from cartwake.session import runs_in_one_process
-from cartwake.sources.periods import ALL_TIME, Period
+from cartwake.sources.periods import ALL_TIME, HOURS_PER_DAY, Period
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """What sets a kind of database apart. `types` are those it spells differently from Spark."""
+    """What sets a kind of database apart.
+
+    `types` are those it spells differently from Spark, and `minute_of` cuts a time to its minute.
+    """
 
     jdbc_class: str
     types: Mapping[DataType, str]
+    minute_of: str
     compares_text: bool = True
     stores_nul: bool = True
 
@@ -38,45 +44,64 @@ _DIALECTS = {
     "postgresql": Dialect(
         "org.postgresql.Driver",
         {TEXT: "TEXT", INSTANT: "TIMESTAMPTZ", DOUBLE: "DOUBLE PRECISION"},
+        "date_trunc('minute', {})",
         stores_nul=False,
     ),
-    "derby": Dialect("org.apache.derby.jdbc.EmbeddedDriver", {TEXT: "CLOB"}, compares_text=False),
+    "derby": Dialect(
+        "org.apache.derby.jdbc.EmbeddedDriver",
+        {TEXT: "CLOB", TOTAL_MONEY: "DECIMAL(31, 2)"},
+        "TIMESTAMP(SUBSTR(CAST({} AS VARCHAR(29)), 1, 16) || ':00')",
+        compares_text=False,
+    ),
 }
 # SQL states for "that object exists already", in PostgreSQL and in Derby.
-_ALREADY_EXISTS = ("42P07", "X0Y32")
+_ALREADY_EXISTS = ("42P06", "42P07", "23505", "X0Y32", "X0Y68")
 
 # Rows are identified by a digest of their key. The key columns themselves can be longer than
 # an index entry may be, and some databases ignore trailing spaces when they compare text.
 _ROW_KEY = "row_key"
 _ROW_DIGEST = "row_digest"
+# Hours since the epoch, which mean the same whatever zone a connection has.
+_ROW_HOUR = "row_hour"
 _DIGEST_LENGTH = 32
 _DIGEST_TYPE = f"VARCHAR({_DIGEST_LENGTH}) NOT NULL"
 
+_ALWAYS, _NEVER = "1 = 1", "1 = 0"
+# Streams start side by side, and would otherwise race to create the same schema.
+_CREATING = Lock()
+
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address with credentials. `connections` caps the tasks that use a table at once."""
+    """A JDBC address with credentials, and the `schema` that holds the tables.
+
+    `connections` is the number of tasks that use a table at once.
+    """
 
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
+    schema: str = "curated"
     connections: int = 8
 
     def __post_init__(self) -> None:
         if not self.url.startswith(tuple(f"jdbc:{name}:" for name in _DIALECTS)):
             raise ValueError(f"expected a JDBC address for one of: {', '.join(_DIALECTS)}")
+        if not re.fullmatch(r"[A-Za-z]\w*", self.schema) or self.connections < 1:
+            raise ValueError("expected a plain name for the schema, and at least one connection")
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Self:
-        """The database that `spark.cartwake.database.url`, `.user` and `.password` name.
+        """The database that the settings `spark.cartwake.database.<field>` describe.
 
-        Without an address it is an embedded one.
+        Without a `url` it is an embedded one.
         """
-        url, user, password = (
-            spark.conf.get(f"spark.cartwake.database.{name}", None)
-            for name in ("url", "user", "password")
-        )
-        return cls(url, user, password) if url else cls.embedded(spark)
+        settings = {
+            option.name: int(value) if option.type is int else value
+            for option in fields(cls)
+            if (value := spark.conf.get(f"spark.cartwake.database.{option.name}", None))
+        }
+        return cls(**settings) if "url" in settings else replace(cls.embedded(spark), **settings)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Self:
@@ -106,6 +131,22 @@ class Database:
             for statement in statements:
                 call.executeUpdate(statement)
 
+    def ensure(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements that create objects, as one transaction, unless the first one exists."""
+        try:
+            self.execute(spark, *statements)
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() not in _ALREADY_EXISTS:
+                raise
+
+    def scan(self, spark: SparkSession, name: str, parts: list[str] | None = None) -> DataFrame:
+        """Read a table or view of the schema, with a connection for each condition in `parts`."""
+        pushdown = str(self.dialect.compares_text)
+        options = {**self.properties, "fetchsize": "10000", "pushDownPredicate": pushdown}
+        return spark.read.jdbc(
+            self.url, f"{self.schema}.{name}", predicates=parts, properties=options
+        )
+
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
         properties = spark._jvm.java.util.Properties()
@@ -131,72 +172,108 @@ class DatabaseTable:
     database: Database
     spec: TableSpec
 
+    @property
+    def name(self) -> str:
+        """The table's name with its schema."""
+        return f"{self.database.schema}.{self.spec.name}"
+
     def create(self, spark: SparkSession) -> None:
-        """Create the table, with an index for time ranges, unless it exists."""
-        name = self.spec.name
-        try:
-            self.database.execute(
+        """Create the schema and the table, with indexes for times and lookups, if absent."""
+        indexed = (self.spec.time_column, _ROW_HOUR, *map(_digest_of, self.spec.lookups))
+        with _CREATING:
+            self.database.ensure(spark, f"CREATE SCHEMA {self.database.schema}")
+            self.database.ensure(
                 spark,
-                f'CREATE TABLE {name} ({self._definitions()}, PRIMARY KEY ("{_ROW_KEY}"))',
-                f'CREATE INDEX {name}_by_time ON {name} ("{self.spec.time_column}")',
+                f'CREATE TABLE {self.name} ({self._definitions()}, PRIMARY KEY ("{_ROW_KEY}"))',
+                *(f'CREATE INDEX {self.spec.name}_by_{c} ON {self.name} ("{c}")' for c in indexed),
             )
-        except Py4JJavaError as error:
-            if error.java_exception.getSQLState() not in _ALREADY_EXISTS:
-                raise
+
+    def create_minute_view(self, spark: SparkSession, view: str, column: str, count: str) -> None:
+        """Create a view of the `count` of rows per `minute` and value of a lookup `column`."""
+        minute = self.database.dialect.minute_of.format(f'"{self.spec.time_column}"')
+        groups = (
+            "SELECT opening, MIN(sample) AS sample, COUNT(*) AS total FROM"
+            f' (SELECT {minute} AS opening, "{_digest_of(column)}" AS kind, "{_ROW_KEY}" AS sample'
+            f" FROM {self.name}) t GROUP BY opening, kind"
+        )
+        self.database.ensure(
+            spark,
+            f'CREATE VIEW {self.database.schema}.{view} ("minute", "{column}", "{count}") AS'
+            f' SELECT g.opening, s."{column}", CAST(g.total AS BIGINT) FROM ({groups}) g'
+            f' JOIN {self.name} s ON s."{_ROW_KEY}" = g.sample ORDER BY 1 DESC',
+        )
 
     def read(self, spark: SparkSession, period: Period = ALL_TIME) -> DataFrame:
         """The rows of a period, read over several connections."""
-        return period.select(self.spec.conform(self._scan(spark)), self.spec.time_column)
+        rows = self.spec.conform(self._scan(spark, _in_hours(period)))
+        return period.select(rows, self.spec.time_column)
 
-    def near(self, rows: DataFrame, batch: str) -> DataFrame:
-        """The stored rows that could share a key with `rows`."""
-        return self.read(rows.sparkSession, Period(*time_span(rows, self.spec.time_column)))
+    def find(self, spark: SparkSession, column: str, text: str) -> DataFrame:
+        """The rows that have exactly this text in one of the table's lookup columns."""
+        digest = sha256(text.encode()).hexdigest()[:_DIGEST_LENGTH]
+        return self.spec.conform(self._scan(spark, f"\"{_digest_of(column)}\" = '{digest}'"))
 
-    def insert_new(self, rows: DataFrame, batch: str, horizon: timedelta | None = None) -> None:
-        """Add those of `rows`, one per key, whose key the table lacks.
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could share a key with `rows`."""
+        return self.read(rows.sparkSession, Period.around(rows, self.spec.time_column))
 
-        The primary key finds a stored key of any age, so no `horizon` is needed.
-        """
-        self._merge(self._digested(rows), overwrite=False)
+    def insert_new(self, rows: DataFrame, batch: str) -> None:
+        """Add those of `rows`, one per key, whose key the table lacks."""
+        with self._staged(self._digested(rows)) as stage:
+            self.database.execute(rows.sparkSession, _evict(stage, self.name), self._move(stage))
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert `rows`, one per key, in place of any stored rows with the same keys."""
-        self._merge(self._digested(rows), overwrite=True)
+        with self._staged(self._digested(rows)) as stage:
+            self.database.execute(rows.sparkSession, _evict(self.name, stage), self._move(stage))
+
+    def replace_period(self, period: Period, rows: DataFrame, batch: str) -> None:
+        """Put `rows` in place of all those in a period of whole hours."""
+        with self._staged(self._digested(rows)) as stage:
+            clear = f"DELETE FROM {self.name} WHERE {_in_hours(period)}"
+            self.database.execute(rows.sparkSession, clear, self._move(stage))
 
     def load(self, rows: DataFrame) -> None:
-        """Upsert a whole table's worth of rows, sending only those that are new or different."""
-        stored = self._scan(rows.sparkSession).select(_ROW_DIGEST)
-        # Spark has no size for a JDBC table and so will not broadcast it unmeasured.
-        self._merge(self._digested(rows).join(stored, _ROW_DIGEST, "left_anti"), overwrite=True)
+        """Upsert many rows, sending only those that are new or different.
 
-    def _merge(self, rows: DataFrame, overwrite: bool) -> None:
-        spark, name, key = rows.sparkSession, self.spec.name, f'"{_ROW_KEY}"'
-        columns = ", ".join(f'"{column}"' for column in rows.columns)
-        self.create(spark)
-        with self._staged(rows) as stage:
-            loser, winner = (name, stage) if overwrite else (stage, name)
-            self.database.execute(
-                spark,
-                f"DELETE FROM {loser} WHERE {key} IN (SELECT {key} FROM {winner})",
-                f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {stage} s WHERE NOT EXISTS"
-                f" (SELECT 1 FROM {stage} o WHERE o.{key} = s.{key} AND o.arrival < s.arrival)",
-            )
+        Only their dates are compared, and each date is merged in a transaction of its own.
+        """
+        spark, dates = rows.sparkSession, Period.dates_in(rows, self.spec.time_column)
+        stored = self._scan(spark, _in_hours(dates)).select(_ROW_DIGEST)
+        # Spark has no size for a JDBC table and so will not broadcast it unmeasured.
+        with self._staged(self._digested(rows).join(stored, _ROW_DIGEST, "left_anti")) as stage:
+            for midnight in sorted(dates.hours)[::HOURS_PER_DAY]:
+                day = _between(midnight, midnight + HOURS_PER_DAY - 1)
+                self.database.execute(spark, _evict(self.name, stage, day), self._move(stage, day))
+
+    def _move(self, stage: str, condition: str = _ALWAYS) -> str:
+        """The statement that copies staged rows, each once however often a task sent it."""
+        columns, key = ", ".join(f'"{name}"' for name in self._columns()), f'"{_ROW_KEY}"'
+        return (
+            f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {stage} s"
+            f" WHERE {condition} AND NOT EXISTS"
+            f" (SELECT 1 FROM {stage} o WHERE o.{key} = s.{key} AND o.arrival < s.arrival)"
+        )
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """Write rows to a new staging table that lasts for the block."""
-        spark, database = rows.sparkSession, self.database
-        stage = f"stage_{uuid4().hex}"
-        database.execute(
-            spark,
-            f"CREATE TABLE {stage} ({self._definitions()},"
-            " arrival BIGINT GENERATED ALWAYS AS IDENTITY)",
-        )
+        spark, database, name = rows.sparkSession, self.database, f"stage_{uuid4().hex}"
+        stage = f"{database.schema}.{name}"
+        self.create(spark)
+        database.execute(spark, f"CREATE TABLE {stage} ({self._definitions()}, arrival CHAR(36))")
         try:
             # Without a shuffle here, the few writing tasks would also do all the work upstream.
-            writer = self._storable(rows).repartition(database.connections, _ROW_KEY).write
+            dealt = self._storable(rows).repartition(database.connections, _ROW_KEY)
+            # Unlike Spark's own uuid(), this differs when a task is retried.
+            arrival = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID"))
+            writer = dealt.withColumn("arrival", arrival).write
             writer.jdbc(database.url, stage, "append", database.properties)
-            database.execute(spark, f'CREATE INDEX {stage}_key ON {stage} ("{_ROW_KEY}", arrival)')
+            database.execute(
+                spark,
+                f'CREATE INDEX {name}_key ON {stage} ("{_ROW_KEY}", arrival)',
+                f'CREATE INDEX {name}_hour ON {stage} ("{_ROW_HOUR}", "{_ROW_KEY}")',
+            )
             yield stage
         finally:
             database.execute(spark, f"DROP TABLE {stage}")
@@ -208,38 +285,70 @@ class DatabaseTable:
         texts = (name for name, kind in self.spec.columns.items() if kind == TEXT)
         return rows.withColumns({name: F.translate(name, "\0", "\ufffd") for name in texts})
 
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        """Read the table in ranges of the key digest, which are even whatever the data."""
+    def _scan(self, spark: SparkSession, condition: str) -> DataFrame:
+        """Read in ranges of the key digest, which are even whatever the data."""
         self.create(spark)
         count = self.database.connections
         edges = [f"{part * 0x10000 // count:04x}" for part in range(count)] + ["g"]
         ranges = [
-            f"\"{_ROW_KEY}\" >= '{low}' AND \"{_ROW_KEY}\" < '{high}'"
+            f"{condition} AND \"{_ROW_KEY}\" >= '{low}' AND \"{_ROW_KEY}\" < '{high}'"
             for low, high in pairwise(edges)
         ]
-        pushdown = str(self.database.dialect.compares_text)
-        options = {**self.database.properties, "fetchsize": "10000", "pushDownPredicate": pushdown}
-        return spark.read.jdbc(
-            self.database.url, self.spec.name, predicates=ranges, properties=options
-        )
+        return self.database.scan(spark, self.spec.name, ranges)
 
     def _digested(self, rows: DataFrame) -> DataFrame:
-        def digest(names: list[str]) -> Column:
+        def digest(content: Column | str) -> Column:
+            return F.coalesce(F.substring(F.sha2(content, 256), 1, _DIGEST_LENGTH), F.lit(""))
+
+        def as_text(names: Sequence[str]) -> Column:
             exact = (
                 F.unix_micros(name).alias(name) if self.spec.columns[name] == INSTANT else name
                 for name in names
             )
-            content = F.to_json(F.struct(*exact), {"ignoreNullFields": "true"})
-            return F.substring(F.sha2(content, 256), 1, _DIGEST_LENGTH)
+            return F.to_json(F.struct(*exact), {"ignoreNullFields": "true"})
 
         return self.spec.conform(rows).withColumns(
-            {_ROW_KEY: digest(list(self.spec.key)), _ROW_DIGEST: digest(list(self.spec.columns))}
+            {
+                _ROW_KEY: digest(as_text(self.spec.key)),
+                _ROW_DIGEST: digest(as_text(list(self.spec.columns))),
+                _ROW_HOUR: epoch_hour(self.spec.time_column),
+                **{_digest_of(name): digest(name) for name in self.spec.lookups},
+            }
         )
 
-    def _definitions(self) -> str:
-        spelling = self.database.dialect.types
-        definitions = [f'"{_ROW_KEY}" {_DIGEST_TYPE}', f'"{_ROW_DIGEST}" {_DIGEST_TYPE}']
+    def _columns(self) -> dict[str, str]:
+        spelling, columns = self.database.dialect.types, {}
         for name, kind in self.spec.columns.items():
             constraint = "" if name in self.spec.optional else " NOT NULL"
-            definitions.append(f'"{name}" {spelling.get(kind, kind.simpleString())}{constraint}')
-        return ", ".join(definitions)
+            columns[name] = spelling.get(kind, kind.simpleString()) + constraint
+        digests = (_ROW_KEY, _ROW_DIGEST, *map(_digest_of, self.spec.lookups))
+        return columns | dict.fromkeys(digests, _DIGEST_TYPE) | {_ROW_HOUR: "BIGINT NOT NULL"}
+
+    def _definitions(self) -> str:
+        return ", ".join(f'"{name}" {kind}' for name, kind in self._columns().items())
+
+
+def _digest_of(column: str) -> str:
+    return f"{column}_digest"
+
+
+def _evict(loser: str, winner: str, condition: str = _ALWAYS) -> str:
+    """The statement that deletes from one table the keys that some rows of another have."""
+    key = f'"{_ROW_KEY}"'
+    return f"DELETE FROM {loser} WHERE {key} IN (SELECT {key} FROM {winner} WHERE {condition})"
+
+
+def _between(first: int, last: int) -> str:
+    return f'"{_ROW_HOUR}" BETWEEN {first} AND {last}'
+
+
+def _in_hours(period: Period) -> str:
+    """The condition that a row lies in one of the hours that a period touches."""
+    conditions = [_ALWAYS]
+    for bound, sign in ((period.start, ">="), (period.end, "<=")):
+        if bound is not None:
+            conditions.append(f'"{_ROW_HOUR}" {sign} {epoch_micros(bound) // micros(HOUR)}')
+    if (hours := period.hours) is not None:
+        firsts, lasts = (sorted(h for h in hours if h + side not in hours) for side in (-1, 1))
+        conditions.append(f"({' OR '.join(map(_between, firsts, lasts)) or _NEVER})")
+    return " AND ".join(conditions)

@@ -7,21 +7,23 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.clock import DAY, Moment, epoch_micros, micros, shift, utc_date
-from cartwake.operators.selection import DATE_PARTITION, time_range
+from cartwake.functions.clock import DAY, HOUR, Moment, epoch_hour, epoch_micros, micros, shift
+from cartwake.operators.selection import time_range
+
+HOURS_PER_DAY = DAY // HOUR
 
 
 @dataclass(frozen=True)
 class Period:
-    """Times from `start` to `end`, both included, on the given `days` since the epoch.
+    """Times from `start` to `end`, both included, in the given `hours` since the epoch.
 
-    Whatever is not given is unlimited. Lake tables list only the folders of a period's dates, so
-    the cost of a read does not grow with the age of the table.
+    Whatever is not given is unlimited. Lake tables list only the folders of a period, so the cost
+    of a read does not grow with the age of the table.
     """
 
     start: Moment | None = None
     end: Moment | None = None
-    days: frozenset[int] | None = None
+    hours: frozenset[int] | None = None
 
     @classmethod
     def of_dates(cls, first: date | None, last: date | None) -> Self:
@@ -32,29 +34,42 @@ class Period:
 
     @classmethod
     def around(cls, rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> Self:
-        """The dates within `margin` of a time in `rows`.
+        """The hours within `margin` of a time in `rows`.
 
-        Only distinct dates are collected, so the calendar bounds their number. Unlike a range,
+        Only distinct hours are collected, so the calendar bounds their number. Unlike a range,
         they stay few when one clock is wrong by years.
         """
-        ends = (F.unix_date(utc_date(shift(column, side * margin))) for side in (-1, 1))
-        days = rows.select(F.explode(F.sequence(*ends))).distinct()
-        return cls(days=frozenset(row[0] for row in days.collect()))
+        ends = (epoch_hour(shift(column, side * margin)) for side in (-1, 1))
+        hours = rows.select(F.explode(F.sequence(*ends))).distinct()
+        return cls(hours=frozenset(row[0] for row in hours.collect()))
 
-    def touches(self, day: int) -> bool:
-        """Tell whether any part of a day since the epoch lies in the period."""
+    @classmethod
+    def dates_in(cls, rows: DataFrame, column: str) -> Self:
+        """The whole UTC dates on which `rows` have a time."""
+        days = {hour // HOURS_PER_DAY for hour in cls.around(rows, column).hours}
+        return cls(hours=frozenset(hour for day in days for hour in _hours_of(day)))
+
+    def touches_hour(self, hour: int) -> bool:
+        """Tell whether any part of an hour since the epoch lies in the period."""
         return (
-            (self.start is None or day >= epoch_micros(self.start) // micros(DAY))
-            and (self.end is None or day <= epoch_micros(self.end) // micros(DAY))
-            and (self.days is None or day in self.days)
+            (self.hours is None or hour in self.hours)
+            and (self.start is None or hour >= epoch_micros(self.start) // micros(HOUR))
+            and (self.end is None or hour <= epoch_micros(self.end) // micros(HOUR))
         )
 
+    def touches_day(self, day: int) -> bool:
+        """Tell whether any part of a day since the epoch lies in the period."""
+        return any(map(self.touches_hour, _hours_of(day)))
+
     def select(self, rows: DataFrame, column: str) -> DataFrame:
         """Keep the rows of a table whose time `column` lies in the period."""
-        if self.days is not None:
-            day = DATE_PARTITION if DATE_PARTITION in rows.columns else utc_date(column)
-            rows = rows.where(F.unix_date(day).isin(sorted(self.days)))
+        if self.hours is not None:
+            rows = rows.where(epoch_hour(column).isin(sorted(self.hours)))
         return time_range(rows, column, self.start, self.end)
 
 
 ALL_TIME = Period()
+
+
+def _hours_of(day: int) -> range:
+    return range(day * HOURS_PER_DAY, (day + 1) * HOURS_PER_DAY)

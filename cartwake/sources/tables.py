@@ -1,25 +1,28 @@
-"""Lake tables, partitioned by the UTC date of their time column.
+"""Lake tables, partitioned by the UTC date, and live ones also by the hour, of their time column.
 
 All writes are safe to repeat. Reads take the period that is needed and include the partition
-column, `event_date`; a table that was never written reads as empty.
+column `event_date`; a table that was never written reads as empty.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.clock import utc_date
+from cartwake.functions.clock import epoch_hour, utc_date
 from cartwake.operators.selection import DATE_PARTITION, time_span
 from cartwake.operators.skew import narrowed_to
-from cartwake.schemas import DATE, FLAG, INSTANT, TEXT, Columns, TableSpec, no_rows, struct_of
+from cartwake.schemas import DATE, FLAG, INSTANT, LONG, TEXT, TableSpec, no_rows, struct_of
 from cartwake.session import cached
 from cartwake.sources import files
-from cartwake.sources.batches import BATCH_PARTITION, BatchFolder, replace_partitions
+from cartwake.sources.batches import replace_partitions
+from cartwake.sources.hours import HourFolders, Piece, date_folders
 from cartwake.sources.periods import ALL_TIME, Period
 
+BATCH, VERSION = "batch", "batch_version"
+ROWS_PER_FILE = 1_000_000
+
 
 @dataclass(frozen=True)
 class _LakeTable:
@@ -31,9 +34,14 @@ class _LakeTable:
         """Tell whether the table was ever written."""
         return files.exists(spark, self.path)
 
-    def _scan(self, spark: SparkSession, partitions: Columns, period: Period) -> DataFrame:
-        schema = struct_of({**self.spec.columns, **partitions})
-        folders = [folder for day, folder in self._folders(spark).items() if period.touches(day)]
+
+class DatedTable(_LakeTable):
+    """A table that batch jobs rewrite a whole date at a time."""
+
+    def read(self, spark: SparkSession, period: Period = ALL_TIME) -> DataFrame:
+        """The rows of a period."""
+        schema = struct_of({**self.spec.columns, DATE_PARTITION: DATE})
+        folders = list(date_folders(spark, self.path, period).values())
         if not folders:
             return no_rows(spark, schema)
         if self.format == "delta":
@@ -43,32 +51,13 @@ class _LakeTable:
             rows = spark.read.load(folders, self.format, schema, basePath=self.path)
         return period.select(rows, self.spec.time_column)
 
-    def _folders(self, spark: SparkSession) -> dict[int, str]:
-        """Each date's folder by its day since the epoch. A wrong clock can name any year."""
-        prefix = f"{DATE_PARTITION}="
-        return {
-            int(np.datetime64(name.removeprefix(prefix), "D").astype(int)): f"{self.path}/{name}"
-            for name in files.names(spark, f"{self.path}/{prefix}*")
-        }
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return self.spec.conform(rows).withColumn(DATE_PARTITION, utc_date(self.spec.time_column))
-
-
-class DatedTable(_LakeTable):
-    """A table that batch jobs rewrite a whole date at a time."""
-
-    def read(self, spark: SparkSession, period: Period = ALL_TIME) -> DataFrame:
-        """The rows of a period."""
-        return self._scan(spark, {DATE_PARTITION: DATE}, period)
-
     def replace_dates(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the dates that `rows` touch and keep all others.
 
         `regroup` shuffles the rows into few, evenly sized files per date. Rows that are already
         roughly in time order, as an archive is, can do without it.
         """
-        dated = self._dated(rows)
+        dated = self.spec.conform(rows).withColumn(DATE_PARTITION, utc_date(self.spec.time_column))
         if regroup:
             dated = dated.hint("rebalance", DATE_PARTITION)
         ordered = dated.sortWithinPartitions(DATE_PARTITION, self.spec.time_column)
@@ -76,52 +65,104 @@ class DatedTable(_LakeTable):
 
 
 class LogTable(_LakeTable):
-    """An append-only table that takes each named batch exactly once."""
+    """A live table that takes each named batch exactly once."""
 
-    def read(self, spark: SparkSession, period: Period = ALL_TIME) -> DataFrame:
-        """The rows of a period, with the name of the `batch` that brought them."""
-        return self._scan(spark, {DATE_PARTITION: DATE, BATCH_PARTITION: TEXT}, period)
+    @property
+    def folders(self) -> HourFolders:
+        """Where the rows lie."""
+        return HourFolders(self.path, self.format)
 
-    def before(self, spark: SparkSession, batch: str, period: Period = ALL_TIME) -> DataFrame:
-        """The rows that a batch starts from: all but those of its own interrupted attempts."""
-        return self.read(spark, period).where(F.col(BATCH_PARTITION) != batch)
+    def read(self, spark: SparkSession, period: Period = ALL_TIME) -> DataFrame:
+        """The rows of a period, with the name and the rising number of the batch they came in."""
+        rows = self._rows(spark, self.folders.pieces(spark, period))
+        return period.select(rows, self.spec.time_column)
 
     def holds(self, spark: SparkSession, batch: str) -> bool:
         """Tell whether the batch has been written in full."""
-        return BatchFolder(self.path).holds(spark, batch)
+        return self.folders.holds(spark, batch)
 
-    def newest_time(self, spark: SparkSession, batch: str, default: int) -> int:
-        """The greatest time `before` a batch, in epoch microseconds. Reads newest dates first."""
-        for day in sorted(self._folders(spark), reverse=True):
-            stored = self.before(spark, batch, Period(days=frozenset([day])))
+    def newest_time(self, spark: SparkSession, default: int) -> int:
+        """The greatest time, in epoch microseconds. Reads the newest hour that has rows."""
+        for hour, _ in self.folders.hours(spark):
+            stored = self.read(spark, Period(hours=frozenset([hour])))
             _, newest = time_span(stored, self.spec.time_column)
             if newest is not None:
                 return newest
         return default
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add a batch of rows."""
-        BatchFolder(self.path, self.format).write(self._dated(rows), batch, [DATE_PARTITION])
-
-    def insert_new(self, rows: DataFrame, batch: str, horizon: timedelta | None = None) -> None:
-        """Add those of `rows`, one per key, whose key the table lacks.
+    def append(self, rows: DataFrame, batch: str, regroup: bool = False) -> None:
+        """Add a batch of rows. `regroup` those that span many hours, to get few files."""
+        if self.holds(rows.sparkSession, batch):
+            return
+        if regroup:
+            rows = rows.withColumn("_hour", self._hour()).hint("rebalance", "_hour")
+        write = self.folders.begin(rows.sparkSession, batch)
+        self.folders.finish(write, self._stamped(rows, batch, write), self.spec.time_column)
 
-        Keys are looked for under every date, or only under those within `horizon` of the rows.
-        """
+    def insert_new(self, rows: DataFrame, batch: str) -> None:
+        """Add those of `rows`, one per key, whose key the table lacks. Scans every stored key."""
         spark, key = rows.sparkSession, list(self.spec.key)
-        if not self.exists(spark):
-            self.append(rows, batch)
-        elif not self.holds(spark, batch):
+        if not self.holds(spark, batch):
             with cached(rows) as offered:
-                period = ALL_TIME
-                if horizon is not None:
-                    period = Period.around(offered, self.spec.time_column, horizon)
-                known = narrowed_to(self.before(spark, batch, period).select(*key), offered, key)
-                self.append(offered.join(known, key, "left_anti"), batch)
+                known = narrowed_to(self.read(spark).select(*key), offered, key)
+                self.append(offered.join(known, key, "left_anti"), batch, regroup=True)
+
+    def replace_period(self, period: Period, rows: DataFrame, batch: str) -> None:
+        """Put `rows`, which are read twice, in place of all those in a period of whole hours."""
+        spark = rows.sparkSession
+        if not self.holds(spark, batch):
+            old, write = self.folders.pieces(spark, period), self.folders.begin(spark, batch)
+            self._swap(old, self._stamped(rows, batch, write), write)
+
+    def rewrite(
+        self, spark: SparkSession, period: Period, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the rows of the hours that a period touches by what `change` makes of them.
+
+        Batches that arrive meanwhile are neither seen nor lost.
+        """
+        self._rewrite(spark, self.folders.pieces(spark, period), change)
+
+    def compact(
+        self,
+        spark: SparkSession,
+        period: Period = ALL_TIME,
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Merge the small files of each hour of a period that has had a batch since last time."""
+        pieces = self.folders.pieces(spark, period)
+        untidy = {piece.hour for piece in pieces if not piece.replaces_others}
+        self._rewrite(spark, [piece for piece in pieces if piece.hour in untidy], reduce)
+
+    def _rows(self, spark: SparkSession, pieces: list[Piece]) -> DataFrame:
+        return self.folders.read(spark, pieces, {**self.spec.columns, BATCH: TEXT, VERSION: LONG})
+
+    def _hour(self) -> Column:
+        return epoch_hour(self.spec.time_column)
+
+    def _stamped(self, rows: DataFrame, batch: str, write: int) -> DataFrame:
+        stamps = {BATCH: F.lit(batch), VERSION: F.lit(write).cast("long")}
+        return self.spec.conform(rows).withColumns(stamps)
+
+    def _rewrite(self, spark: SparkSession, pieces: list[Piece], change: Callable) -> None:
+        if pieces:
+            self._swap(pieces, change(self._rows(spark, pieces)), self.folders.begin(spark))
+
+    def _swap(self, old: list[Piece], rows: DataFrame, write: int) -> None:
+        """Write each hour as the fewest files of about `ROWS_PER_FILE` rows, sorted by time."""
+        hourly = rows.withColumn("_hour", self._hour())
+        sizes = hourly.groupBy("_hour").agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files"))
+        # One row per hour, so the calendar bounds what is broadcast.
+        packed = (
+            hourly.join(F.broadcast(sizes), "_hour")
+            .repartition("_hour", F.pmod(F.xxhash64(*self.spec.columns), "_files"))
+            .select(*rows.columns)
+        )
+        self.folders.finish(write, packed, self.spec.time_column, old, in_order=True)
 
 
 class KeyedTable(_LakeTable):
-    """A table with one current row per key, whose key includes its time column.
+    """A live table with one current row per key, whose key includes its time column.
 
     A batch writes only the rows it changes and reading picks each key's newest version. An
     update therefore costs as much as its batch, not its table, and a crash can lose nothing.
@@ -129,27 +170,43 @@ class KeyedTable(_LakeTable):
 
     @property
     def versions(self) -> LogTable:
-        """Every version of every row, with `written_at` and whether it is a `removed` mark."""
-        spec = self.spec.with_columns(written_at=INSTANT, removed=FLAG)
-        return LogTable(self.path, spec, self.format)
+        """Every version of every row since compaction, and whether it is a `removed` mark."""
+        return LogTable(self.path, self.spec.with_columns(removed=FLAG), self.format)
 
     def read(self, spark: SparkSession, period: Period = ALL_TIME) -> DataFrame:
         """The current rows of a period."""
-        return self._current(self.versions.read(spark, period))
-
-    def before(self, spark: SparkSession, batch: str, period: Period = ALL_TIME) -> DataFrame:
-        """The rows that a batch starts from, unaffected by its own interrupted attempts."""
-        return self._current(self.versions.before(spark, batch, period))
+        newest = self._newest(self.versions.read(spark, period))
+        return newest.where(~F.col("removed")).select(*self.spec.columns, DATE_PARTITION)
 
-    def near(self, rows: DataFrame, batch: str) -> DataFrame:
-        """The part of `before` that could share a key with `rows`."""
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could share a key with `rows`."""
         spark = rows.sparkSession
         period = Period.around(rows, self.spec.time_column) if self.exists(spark) else ALL_TIME
-        return self.before(spark, batch, period).drop(DATE_PARTITION)
+        return self.read(spark, period).drop(DATE_PARTITION)
+
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        """Add to the counts and sums of `rows` those of the stored rows with the same keys."""
+        rows = self.spec.conform(rows)
+        if not self.exists(rows.sparkSession):
+            return rows
+        touched = self.near(rows).join(rows, list(self.spec.key), "left_semi")
+        totals = (
+            (F.max if self.spec.columns[name] == INSTANT else F.sum)(name).alias(name)
+            for name in self.spec.values
+        )
+        return rows.unionByName(touched).groupBy(*self.spec.key).agg(*totals)
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert `rows`, one per key, in place of any stored rows with the same keys."""
-        self._record(rows.withColumn("removed", F.lit(False)), batch)
+        self.versions.append(rows.withColumn("removed", F.lit(False)), batch)
+
+    def add(self, increments: DataFrame, batch: str) -> None:
+        """Add counts and sums to the stored rows with the same keys, inserting new keys.
+
+        The increments are read several times, so they should be cached.
+        """
+        if not self.versions.holds(increments.sparkSession, batch):
+            self.upsert(self.added_to(increments), batch)
 
     def replace(self, old: DataFrame, new: DataFrame, batch: str) -> None:
         """Swap a set of stored rows for their successors, writing only what differs.
@@ -163,30 +220,18 @@ class KeyedTable(_LakeTable):
         marked = changed.select(
             *key, F.coalesce("new", "old").alias("kept"), F.isnull("new").alias("removed")
         )
-        self._record(marked.select(*key, "kept.*", "removed"), batch)
+        self.versions.append(marked.select(*key, "kept.*", "removed"), batch, regroup=True)
 
-    def add(self, increments: DataFrame, batch: str) -> None:
-        """Add counts and sums to the stored rows with the same keys, inserting new keys."""
-        if self.versions.holds(increments.sparkSession, batch):
-            return
-        additive = [name for name in self.spec.values if self.spec.columns[name] != INSTANT]
-        bounds = [name for name in self.spec.values if name not in additive]
-        with cached(self.spec.conform(increments)) as added:
-            touched = self.near(added, batch).join(added, list(self.spec.key), "left_semi")
-            totals = added.unionByName(touched).groupBy(*self.spec.key)
-            self.upsert(
-                totals.agg(
-                    *(F.sum(name).alias(name) for name in additive),
-                    *(F.max(name).alias(name) for name in bounds),
-                ),
-                batch,
-            )
-
-    def _record(self, changes: DataFrame, batch: str) -> None:
-        self.versions.append(changes.withColumn("written_at", F.current_timestamp()), batch)
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        newest = versions.groupBy(DATE_PARTITION, *self.spec.key).agg(
-            *(F.max_by(name, "written_at").alias(name) for name in (*self.spec.values, "removed"))
-        )
-        return newest.where(~F.col("removed")).select(*self.spec.columns, DATE_PARTITION)
+    def replace_period(self, period: Period, rows: DataFrame, batch: str) -> None:
+        """Put `rows`, which are read twice, in place of all those in a period of whole hours."""
+        self.versions.replace_period(period, rows.withColumn("removed", F.lit(False)), batch)
+
+    def compact(self, spark: SparkSession, period: Period = ALL_TIME) -> None:
+        """Merge the small files of a period's hours, keeping only each key's newest version."""
+        self.versions.compact(spark, period, self._newest)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        key = [DATE_PARTITION, *self.spec.key]
+        rest = F.struct(*(name for name in versions.columns if name not in key))
+        newest = versions.groupBy(*key).agg(F.max_by(rest, VERSION).alias("newest"))
+        return newest.select(*key, "newest.*")

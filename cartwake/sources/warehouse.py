@@ -51,6 +51,10 @@ class Warehouse:
             return DatabaseTable(self.database, EVENTS)
         return self.log("serving", EVENTS)
 
+    def archive(self) -> LogTable:
+        """The events that have outlived the event table's retention period."""
+        return self.log("archive", EVENTS)
+
     def serving(self, spec: TableSpec) -> KeyedTable | DatabaseTable:
         """A keyed table that dashboards read."""
         return DatabaseTable(self.database, spec) if self.database else self.keyed("serving", spec)
@@ -59,6 +63,10 @@ class Warehouse:
         """A keyed lake table that a stream keeps up to date."""
         return self.keyed("gold", spec)
 
+    def corrections(self, spec: TableSpec) -> KeyedTable:
+        """What catch-ups have added to a gold table, and its stream therefore does not know."""
+        return self.keyed("corrections", spec)
+
     def dated(self, layer: str, spec: TableSpec) -> DatedTable:
         """A table that batch jobs rewrite by date, in the folder of `layer`."""
         return DatedTable(f"{self.root}/{layer}/{spec.name}", spec, self.format)

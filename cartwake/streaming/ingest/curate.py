@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.operators.cleaning import serving_events, unique_events
 from cartwake.operators.codec import decode_cleaned, encode_funnel
-from cartwake.operators.metrics import FUNNEL, METRICS, Metric, combined_metrics
+from cartwake.operators.metrics import DEVICES, FUNNEL, PAGES, Metric, combined_metrics
 from cartwake.schemas import EVENT_DETAILS
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import CLEANED_FEED, FUNNEL_FEED, Warehouse
+from cartwake.streaming.arrivals import Handover, first_arrivals
 from cartwake.streaming.ingest.clean import start_clean
 from cartwake.streaming.runner import RunOptions, read_messages, start_query, wait_for
 from cartwake.streaming.sinks import Sink, fan_out, in_order, shaped, side_by_side
@@ -21,25 +22,39 @@ _METRIC_DETAILS = ("device", "country", "latency_ms", "amount")
 def start_landing(
     spark: SparkSession, source: Feed, warehouse: Warehouse, options: RunOptions
 ) -> StreamingQuery:
-    """Start storing each event id's first message in the event table, however late it is."""
+    """Start storing each event id's first message in the event table, however late it is.
 
-    def land(events: DataFrame, batch: str) -> None:
-        rows = serving_events(unique_events(events))
-        warehouse.events().insert_new(rows, batch, options.id_horizon)
+    A database finds stored ids by its key. For a lake table they are kept in the stream's state,
+    so only one stream at a time may land events in it.
+    """
+    table = warehouse.events()
+    events = decode_cleaned(read_messages(spark, source, options), EVENT_DETAILS).drop("msg_key")
+    if warehouse.database:
+        insert = shaped(unique_events, shaped(serving_events, table.insert_new))
+        return start_query("landing", events, insert, options)
+
+    handover = Handover(table, f"{options.progress}/landing_handover")
 
-    events = decode_cleaned(read_messages(spark, source, options), EVENT_DETAILS)
-    return start_query("landing", events, land, options)
+    def land(tallied: DataFrame, batch: str) -> None:
+        table.append(serving_events(handover.unstored(first_arrivals(tallied), batch)), batch)
+
+    sink = fan_out(land, handover.acknowledge)
+    return start_query("landing", handover.tally(events), sink, options)
 
 
 def metric_sinks(warehouse: Warehouse, metric: Metric) -> list[Sink]:
-    """Where a metric's changed rows go, in order: serving, gold and, for the funnel, its feed."""
+    """Where a metric's changed rows go, in order: serving, gold and, for the funnel, its feed.
+
+    The funnel's rows first get back whatever catch-ups have added to their minutes.
+    """
     sinks = [
         shaped(metric.in_cents, warehouse.serving(metric.serving).upsert),
         warehouse.gold(metric.gold).upsert,
     ]
-    if metric is FUNNEL:
-        sinks.append(shaped(encode_funnel, warehouse.feed(FUNNEL_FEED).publish))
-    return sinks
+    if metric is not FUNNEL:
+        return sinks
+    sinks.append(shaped(encode_funnel, warehouse.feed(FUNNEL_FEED).publish))
+    return [shaped(warehouse.corrections(metric.gold).added_to, sink) for sink in sinks]
 
 
 def start_metrics(
@@ -52,16 +67,21 @@ def start_metrics(
     events = decode_cleaned(read_messages(spark, source, options), _METRIC_DETAILS)
     updates = combined_metrics(options.watermarked(events), list(sinks))
     routes = [shaped(metric.rows_in, in_order(*outputs)) for metric, outputs in sinks.items()]
-    return start_query("metrics", updates, fan_out(side_by_side(*routes)), options)
+    name = "_".join(sorted(metric.serving.name for metric in sinks))
+    return start_query(name, updates, fan_out(side_by_side(*routes)), options)
 
 
 def start_curate(
     spark: SparkSession, source: Feed, warehouse: Warehouse, options: RunOptions
 ) -> Iterator[StreamingQuery]:
-    """Start the job's two queries. They are apart because only the metrics drop late events."""
+    """Start the job's three queries.
+
+    Landing drops no late event, and only the page metrics need room for sketches in their state.
+    """
     yield start_landing(spark, source, warehouse, options)
-    sinks = {metric: metric_sinks(warehouse, metric) for metric in METRICS}
-    yield start_metrics(spark, source, sinks, options)
+    for metrics in ([PAGES], [FUNNEL, DEVICES]):
+        sinks = {metric: metric_sinks(warehouse, metric) for metric in metrics}
+        yield start_metrics(spark, source, sinks, options)
 
 
 def run_curate(

@@ -18,6 +18,7 @@ from cartwake.streaming.runner import scratch_run, wait_for
 
 RESTART_AT = capture.PERIOD_END
 DELIVERY_CUTS = tuple(RESTART_AT + timedelta(minutes=offset) for offset in (-30, 0, 30))
+SMALL_DELIVERY_CUTS = tuple(RESTART_AT + timedelta(minutes=offset) for offset in range(-50, 60, 10))
 
 
 def clean_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +87,7 @@ def device_metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, options = scratch_run(spark)
     snapshots = capture.snapshot_stream(spark, folder, DEVICES)
     wait_for([start_snapshot_upsert(snapshots, DEVICES, warehouse, options)])
-    return warehouse.serving(DEVICES.serving).read(spark).select(*DEVICES.serving.columns)
+    return DEVICES.snapshots.conform(warehouse.serving(DEVICES.serving).read(spark))
 
 
 def clean_job_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +102,12 @@ def curate_job_restart(spark: SparkSession, folder: str) -> DataFrame:
     return drills.rehearse_curate_restarts(messages, [RESTART_AT])
 
 
+def live_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream twelve deliveries, compacting twice; return what readers then see, hour by hour."""
+    messages = capture.messages(spark, folder, capture.RAW)
+    return drills.rehearse_compaction(messages, SMALL_DELIVERY_CUTS, every=6)
+
+
 def funnel_update_log(spark: SparkSession, folder: str) -> DataFrame:
     """Feed the funnel in four deliveries and return the snapshots that each one logs."""
     messages = capture.messages(spark, folder, capture.CLEANED)
@@ -111,7 +118,7 @@ def guarded_funnel_update_log(
     spark: SparkSession, folder: str, max_lead: timedelta = LATENESS
 ) -> DataFrame:
     """The funnel's update log when events dated ahead of their arrival cannot close minutes."""
-    messages = capture.messages(spark, folder, capture.CLEANED)
+    messages = capture.messages(spark, folder, capture.FAST_CLOCKS)
     return drills.trace_funnel_updates(messages, DELIVERY_CUTS, max_lead)
 
 

@@ -21,8 +21,8 @@ def start_snapshot_upsert(
     table, key = warehouse.serving(metric.serving), list(metric.serving.key)
 
     def upsert(rows: DataFrame, batch: str) -> None:
-        stored = table.near(rows, batch).select(*key, metric.standing().alias("stored"))
-        offered = current_snapshots(rows, metric).join(stored, key, "left")
+        stored = table.near(rows).select(*key, metric.standing().alias("stored"))
+        offered = current_snapshots(metric.serving.conform(rows), metric).join(stored, key, "left")
         newer = F.isnull("stored") | (metric.standing() > F.col("stored"))
         table.upsert(offered.where(newer), batch)
 

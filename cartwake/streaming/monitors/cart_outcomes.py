@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,21 +59,28 @@ def start(
     def settle(events: DataFrame, batch: str) -> None:
         session, bought = events.sparkSession, events.where(E.is_type(E.PURCHASE))
         _, last = time_span(events, "event_ts")
-        clock = clock_log.newest_time(session, batch, default=last)
-        clock_log.append(session.range(1).select(instant(last).alias("event_ts")), batch)
+        clock = clock_log.newest_time(session, default=last)
         purchase_log.append(bought, batch)
 
         open_since = clock - micros(patience)
         near_purchases = replace(Period.around(bought, "event_ts", patience), end=open_since - 1)
-        settled = narrowed_to(table.before(session, batch, near_purchases), bought, ["session_id"])
-        old = table.before(session, batch, Period(open_since)).unionByName(settled)
+        settled = narrowed_to(table.read(session, near_purchases), bought, ["session_id"])
+        old = table.read(session, Period(open_since)).unionByName(settled)
         added = events.where(E.is_type(E.ADD_TO_CART)).withColumnRenamed("event_ts", "cart_ts")
-        with cached(added.select(*_CART).unionByName(old.select(*_CART))) as carts:
-            purchases = purchase_log.read(session, Period.around(carts, "cart_ts", patience))
+        carts = added.select(*_CART).unionByName(old.select(*_CART))
+
+        # A stored cart knows its best earlier purchase, so only new carts need the log.
+        logged = purchase_log.read(session, Period.around(added, "cart_ts", patience))
+        earlier = narrowed_to(logged, added, ["session_id"])
+        matched = old.select("session_id", F.col("purchase_ts").alias("event_ts")).dropna()
+        parts = (rows.select(*_PURCHASES.columns) for rows in (bought, earlier, matched))
+        with cached(carts) as carts, cached(reduce(DataFrame.union, parts)) as purchases:
             table.replace(old, cart_outcomes(carts, purchases, max(clock, last), patience), batch)
+        clock_log.append(session.range(1).select(instant(last).alias("event_ts")), batch)
 
-    events = decode_cleaned(read_messages(spark, source, options), [])
-    activity = options.plausible(events).drop("msg_key", "broker_ts", "user_id")
+    messages = read_messages(spark, source.paced(spark.sparkContext.defaultParallelism), options)
+    events = options.plausible(decode_cleaned(messages, []))
+    activity = events.drop("msg_key", "broker_ts", "user_id")
     return start_query(TABLE.name, activity, fan_out(settle), options)
 
 

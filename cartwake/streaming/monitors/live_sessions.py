@@ -1,24 +1,26 @@
 """Stretches of session activity, open and closed."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.functions import events as E
-from cartwake.functions.clock import instant, micros
+from cartwake.functions.clock import HOUR, epoch_hour, instant, micros
 from cartwake.operators.codec import decode_cleaned
 from cartwake.operators.intervals import number_stretches
 from cartwake.operators.metrics import tumbling
 from cartwake.operators.selection import time_span
 from cartwake.operators.skew import narrowed_to
 from cartwake.schemas import DOUBLE, FLAG, INSTANT, LONG, TEXT, TableSpec
+from cartwake.session import cached
 from cartwake.sources.feeds import Feed
 from cartwake.sources.periods import Period
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
-from cartwake.streaming.sinks import fan_out
+from cartwake.streaming.sinks import fan_out, shaped
 
 _ADDITIVE = {"events": LONG, "purchases": LONG, "revenue": DOUBLE}
 _STRETCH = {"session_id": TEXT, "started_at": INSTANT, "last_event_at": INSTANT, **_ADDITIVE}
@@ -29,6 +31,10 @@ TABLE = TableSpec(
     time_column="last_event_at",
     key=("session_id", "last_event_at"),
 )
+# For each earlier hour of a closed stretch, where a late event of that hour can find it.
+_SIGNPOSTS = TableSpec(
+    "stretch_signposts", {"hour": INSTANT, "session_id": TEXT, "last_event_at": INSTANT}, "hour"
+)
 
 
 def start(
@@ -42,24 +48,33 @@ def start(
 
     The table itself is the state, because Spark's session windows show a stretch only once it
     has closed. No event is too late: one that falls between two stored stretches joins them.
+    A batch reads the open stretches and those near its own events, whatever lies in between.
     """
     table, gap = warehouse.gold(TABLE), micros(silence)
+    signposts = warehouse.log("state", _SIGNPOSTS)
+
+    def closed_near(slots: DataFrame, open_since: int) -> DataFrame:
+        session, near = slots.sparkSession, Period.around(slots, "window_start", 2 * silence)
+        posts = narrowed_to(signposts.read(session, near), slots, ["session_id"])
+        hours = near.hours | Period.around(posts, "last_event_at").hours
+        closed = table.read(session, Period(end=open_since - 1, hours=hours))
+        return narrowed_to(closed, slots, ["session_id"])
 
-    def merge(events: DataFrame, batch: str) -> None:
-        session = events.sparkSession
-        first, last = time_span(events, "event_ts")
-        clock = table.versions.newest_time(session, batch, default=first)
-        still_open = table.before(session, batch, Period(clock - gap))
-        closed = table.before(session, batch, Period(first - gap, clock - gap - 1))
-        old = still_open.unionByName(narrowed_to(closed, events, ["session_id"]))
+    def merge(slots: DataFrame, batch: str) -> None:
+        session = slots.sparkSession
+        _, last = time_span(slots, "last_event_at")
+        clock = table.versions.newest_time(session, default=last)
+        old = table.read(session, Period(clock - gap)).unionByName(closed_near(slots, clock - gap))
 
-        parts = _slots(events, silence).select(*_STRETCH).unionByName(old.select(*_STRETCH))
+        parts = slots.select(*_STRETCH).unionByName(old.select(*_STRETCH))
         is_open = F.col("last_event_at") >= instant(max(clock, last) - gap)
-        table.replace(old, _stretches(parts, silence).withColumn("is_open", is_open), batch)
+        with cached(_stretches(parts, silence).withColumn("is_open", is_open)) as new:
+            signposts.append(_signposts(new.where(~F.col("is_open"))), batch, regroup=True)
+            table.replace(old, new, batch)
 
-    events = decode_cleaned(read_messages(spark, source, options), ["amount"])
-    activity = options.plausible(events).select("session_id", "event_ts", "event_type", "amount")
-    return start_query(TABLE.name, activity, fan_out(merge), options)
+    events = options.plausible(decode_cleaned(read_messages(spark, source, options), ["amount"]))
+    sink = shaped(partial(_slots, silence=silence), fan_out(merge))
+    return start_query(TABLE.name, events, sink, options)
 
 
 def _slots(events: DataFrame, silence: timedelta) -> DataFrame:
@@ -80,3 +95,9 @@ def _stretches(parts: DataFrame, silence: timedelta) -> DataFrame:
         F.max("last_event_at").alias("last_event_at"),
         *(F.sum(name).alias(name) for name in _ADDITIVE),
     )
+
+
+def _signposts(stretches: DataFrame) -> DataFrame:
+    first, last = epoch_hour("started_at"), epoch_hour("last_event_at")
+    hours = stretches.where(first < last).withColumn("hour", F.explode(F.sequence(first, last - 1)))
+    return hours.withColumn("hour", F.timestamp_micros(F.col("hour") * micros(HOUR)))

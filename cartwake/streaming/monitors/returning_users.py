@@ -10,6 +10,7 @@ from cartwake.operators.metrics import tumbling
 from cartwake.operators.skew import lookup, narrowed_to
 from cartwake.schemas import DOUBLE, INSTANT, LONG, TEXT, TableSpec
 from cartwake.scratch import as_table
+from cartwake.session import cached
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
@@ -62,8 +63,10 @@ def start(
     def count(events: DataFrame, batch: str) -> None:
         known = lookup(events, narrowed_to(firsts, events, ["user_id"]), ["user_id"], "left")
         counts = tumbling(known.withColumn("segment", segment), ["segment"], measures)
-        warehouse.gold(TABLE).add(counts, batch)
+        with cached(counts) as increments:
+            warehouse.gold(TABLE).add(increments, batch)
 
-    events = decode_cleaned(read_messages(spark, source, options), ["amount"])
+    messages = read_messages(spark, source.paced(spark.sparkContext.defaultParallelism), options)
+    events = decode_cleaned(messages, ["amount"])
     activity = events.select("msg_offset", "user_id", "event_ts", "event_type", "amount")
     return start_query(TABLE.name, activity, fan_out(count), options)

@@ -1,5 +1,7 @@
 """The dashboard's headline figures over a window that slides by the minute."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,13 +10,12 @@ from cartwake.functions import events as E
 from cartwake.functions.clock import MINUTE, micros, micros_between, shift
 from cartwake.operators.codec import decode_cleaned
 from cartwake.operators.metrics import tumbling
-from cartwake.operators.selection import time_range, time_span
 from cartwake.schemas import DOUBLE, INSTANT, LONG, TEXT, WINDOW, TableSpec
 from cartwake.sources.feeds import Feed
 from cartwake.sources.periods import Period
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
-from cartwake.streaming.sinks import fan_out
+from cartwake.streaming.sinks import fan_out, shaped
 
 _ADDITIVE = {"events": LONG, "page_views": LONG, "purchases": LONG, "revenue": DOUBLE}
 TABLE = TableSpec(
@@ -36,17 +37,16 @@ def start(
 ) -> StreamingQuery:
     """Start keeping traffic, revenue, exact sessions and conversion for every sliding window.
 
-    Streams cannot count distinct values exactly. So the stream keeps totals per session and
-    minute, and each batch recomputes the windows around the minutes it changed.
+    Streams cannot count distinct values exactly. So each batch is added to a table of totals per
+    session and minute, and the windows that hold its minutes are recomputed. No event is too late.
     """
     session_minutes = warehouse.keyed("state", _SESSION_MINUTES)
-    reach = micros((minutes - 1) * MINUTE)
 
     def refresh(changed: DataFrame, batch: str) -> None:
-        first, last = time_span(changed, "window_start")
-        nearby = session_minutes.read(changed.sparkSession, Period(first - reach, last + reach))
-        windows = time_range(sliding_windows(nearby, minutes), "window_start", first - reach, last)
-        warehouse.gold(TABLE).upsert(windows, batch)
+        period = Period.around(changed, "window_start", (minutes - 1) * MINUTE)
+        windows = sliding_windows(session_minutes.read(changed.sparkSession, period), minutes)
+        touched = _in_windows(changed.select("window_start").distinct(), minutes)
+        warehouse.gold(TABLE).upsert(windows.join(touched, "window_start", "left_semi"), batch)
 
     events = decode_cleaned(read_messages(spark, source, options), ["amount"])
     measures = {
@@ -55,8 +55,9 @@ def start(
         "purchases": E.count_type(E.PURCHASE),
         "revenue": E.revenue(),
     }
-    totals = tumbling(options.watermarked(events), ["session_id"], measures)
-    return start_query(TABLE.name, totals, fan_out(session_minutes.upsert, refresh), options)
+    totals = partial(tumbling, keys=["session_id"], measures=measures)
+    sink = shaped(totals, fan_out(session_minutes.add, refresh))
+    return start_query(TABLE.name, events, sink, options)
 
 
 def sliding_windows(session_minutes: DataFrame, minutes: int) -> DataFrame:
@@ -74,10 +75,8 @@ def sliding_windows(session_minutes: DataFrame, minutes: int) -> DataFrame:
         .groupBy("window_start", "pause")
         .agg(F.count("*").alias("sessions"), *sums)
     )
-    copies = by_pause.withColumn("lead", F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))))
-    opening = F.unix_micros("window_start") - F.col("lead").cast("long") * micros(MINUTE)
     first_in_window = F.col("lead") < F.col("pause")
-    windows = copies.groupBy(F.timestamp_micros(opening).alias("window_start")).agg(
+    windows = _in_windows(by_pause, minutes).groupBy("window_start").agg(
         F.sum(F.when(first_in_window, F.col("sessions"))).alias("sessions"), *sums
     )
     return windows.withColumns(
@@ -86,3 +85,10 @@ def sliding_windows(session_minutes: DataFrame, minutes: int) -> DataFrame:
             "cvr": E.ratio_or_zero("purchases", "page_views"),
         }
     )
+
+
+def _in_windows(rows: DataFrame, minutes: int) -> DataFrame:
+    """Copy each minute's rows into the windows that hold it, which open `lead` minutes earlier."""
+    copies = rows.withColumn("lead", F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))))
+    opening = F.unix_micros("window_start") - F.col("lead").cast("long") * micros(MINUTE)
+    return copies.withColumn("window_start", F.timestamp_micros(opening))

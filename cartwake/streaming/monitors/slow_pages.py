@@ -1,21 +1,22 @@
 """Alerts for pages that load slowly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.functions import events as E
-from cartwake.functions.clock import instant
+from cartwake.functions.clock import HOUR, MINUTE
 from cartwake.operators.codec import decode_cleaned
 from cartwake.operators.intervals import number_stretches
 from cartwake.operators.metrics import tumbling
-from cartwake.operators.selection import time_span
 from cartwake.schemas import DOUBLE, INSTANT, LONG, TEXT, WINDOW, TableSpec
 from cartwake.sources.feeds import Feed
 from cartwake.sources.periods import Period
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
-from cartwake.streaming.sinks import fan_out
+from cartwake.streaming.sinks import fan_out, shaped
 
 SLOW_MS = 300
 
@@ -34,7 +35,7 @@ TABLE = TableSpec(
 )
 _PAGE_LATENCY = TableSpec(
     "page_latency",
-    {**WINDOW, "page": TEXT, "views": LONG, "latency_ms": DOUBLE},
+    {**WINDOW, "page": TEXT, "views": LONG, "latency_sum": LONG},
     time_column="window_start",
     key=("window_start", "page"),
 )
@@ -49,29 +50,30 @@ def start(
 ) -> StreamingQuery:
     """Start keeping one alert per page and unbroken run of minutes with a mean above `slow_ms`.
 
-    A new view can extend, join, split or withdraw an alert. So each batch rebuilds the alerts
-    that reach its earliest changed minute, and writes only those that turn out different.
+    A view, however late, can extend, join, split or withdraw an alert. So each batch rebuilds the
+    alerts that touch its minutes, and writes only those that turn out different.
     """
     latencies, alerts = warehouse.keyed("state", _PAGE_LATENCY), warehouse.gold(TABLE)
+    is_slow = _mean_latency() > slow_ms
 
     def refresh(changed: DataFrame, batch: str) -> None:
-        session = changed.sparkSession
-        first, _ = time_span(changed, "window_start")
-        old = alerts.before(session, batch, Period(first))
-        oldest, _ = time_span(old, "started_at")
-        since = first if oldest is None else min(first, oldest)
-
-        reopened = old.groupBy("page").agg(F.min("started_at").alias("reopened_at"))
-        minutes = latencies.read(session, Period(since))
-        slow = minutes.where(F.col("latency_ms") > slow_ms).join(reopened, "page", "left")
-        affected = slow.where(F.col("window_start") >= F.least("reopened_at", instant(first)))
-        alerts.replace(old, slow_runs(affected), batch)
+        session, margin = changed.sparkSession, HOUR
+        period = Period.around(changed, "window_start", MINUTE)
+        while True:
+            affected = _joined_to(changed, latencies.read(session, period), is_slow)
+            if Period.around(affected, "window_start", MINUTE).hours <= period.hours:
+                break
+            # A run of slow minutes leaves the hours that were read, so follow it further.
+            period, margin = Period.around(affected, "window_start", margin), 4 * margin
+        ends = affected.select("page", F.col("window_end").alias("ended_at"))
+        old = alerts.read(session, period).join(ends, ends.columns, "left_semi")
+        alerts.replace(old, slow_runs(affected.where(is_slow)), batch)
 
     events = decode_cleaned(read_messages(spark, source, options), ["latency_ms"])
     views = events.where(E.is_type(E.PAGE_VIEW) & F.isnotnull("latency_ms"))
-    measures = {"views": F.count("*"), "latency_ms": F.avg("latency_ms")}
-    means = tumbling(options.watermarked(views), ["page"], measures)
-    return start_query(TABLE.name, means, fan_out(latencies.upsert, refresh), options)
+    measures = {"views": F.count("*"), "latency_sum": F.sum("latency_ms")}
+    totals = partial(tumbling, keys=["page"], measures=measures)
+    return start_query(TABLE.name, views, shaped(totals, fan_out(latencies.add, refresh)), options)
 
 
 def slow_runs(slow_minutes: DataFrame) -> DataFrame:
@@ -81,5 +83,18 @@ def slow_runs(slow_minutes: DataFrame) -> DataFrame:
         F.min("window_start").alias("started_at"),
         F.max("window_end").alias("ended_at"),
         F.sum("views").alias("views"),
-        F.max("latency_ms").alias("worst_latency_ms"),
+        F.max(_mean_latency()).alias("worst_latency_ms"),
     )
+
+
+def _mean_latency() -> Column:
+    return F.col("latency_sum") / F.col("views")
+
+
+def _joined_to(changed: DataFrame, minutes: DataFrame, is_slow: Column) -> DataFrame:
+    """The changed minutes of each page, and the unbroken runs of slow ones that adjoin them."""
+    key = list(_PAGE_LATENCY.key)
+    marked = minutes.join(changed.select(*key, F.lit(True).alias("changed")), key, "left")
+    runs = number_stretches(marked.where(is_slow | F.col("changed")), "page", *WINDOW)
+    touched = F.bool_or("changed").over(Window.partitionBy("page", "stretch"))
+    return runs.withColumn("changed", touched).where("changed")

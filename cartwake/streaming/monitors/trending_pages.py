@@ -1,21 +1,22 @@
 """A leaderboard of the busiest pages."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwake.functions.clock import micros, shift
+from cartwake.functions.clock import shift
 from cartwake.operators.codec import decode_cleaned
 from cartwake.operators.metrics import tumbling
-from cartwake.operators.selection import time_range, time_span, top_per_group
+from cartwake.operators.selection import top_per_group
 from cartwake.schemas import INSTANT, INT, LONG, TEXT, TableSpec
 from cartwake.sources.feeds import Feed
 from cartwake.sources.periods import Period
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
-from cartwake.streaming.sinks import fan_out
+from cartwake.streaming.sinks import fan_out, shaped
 
 TABLE = TableSpec(
     "trending_pages",
@@ -42,19 +43,21 @@ def start(
     """Start keeping each window's busiest pages, with their traffic in the window before.
 
     The table is keyed by place, so a page that is overtaken gives up its row to its successor.
+    Each batch is added to a table of counts, so no event is too late.
     """
     page_counts = warehouse.keyed("state", _PAGE_COUNTS)
-    step = micros(width)
 
     def refresh(changed: DataFrame, batch: str) -> None:
-        first, last = time_span(changed, "window_start")
-        nearby = page_counts.read(changed.sparkSession, Period(first - step, last + step))
-        board = leaderboard(nearby, places, width)
-        warehouse.gold(TABLE).upsert(time_range(board, "window_start", first), batch)
+        period = Period.around(changed, "window_start", width)
+        board = leaderboard(page_counts.read(changed.sparkSession, period), places, width)
+        this_and_next = F.array("window_start", shift("window_start", width))
+        touched = changed.select(F.explode(this_and_next).alias("window_start")).distinct()
+        warehouse.gold(TABLE).upsert(board.join(touched, "window_start", "left_semi"), batch)
 
     events = decode_cleaned(read_messages(spark, source, options), [])
-    counts = tumbling(options.watermarked(events), ["page"], {"events": F.count("*")}, width)
-    return start_query(TABLE.name, counts, fan_out(page_counts.upsert, refresh), options)
+    counts = partial(tumbling, keys=["page"], measures={"events": F.count("*")}, width=width)
+    sink = shaped(counts, fan_out(page_counts.add, refresh))
+    return start_query(TABLE.name, events, sink, options)
 
 
 def leaderboard(page_counts: DataFrame, places: int, width: timedelta) -> DataFrame:

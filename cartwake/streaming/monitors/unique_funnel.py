@@ -2,28 +2,19 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwake.operators.cleaning import unique_events
 from cartwake.operators.codec import decode_cleaned
 from cartwake.operators.metrics import FUNNEL, funnel
-from cartwake.schemas import EVENT, POSITION, TableSpec
-from cartwake.sources.batches import BATCH_PARTITION
+from cartwake.schemas import POSITION
 from cartwake.sources.feeds import Feed
-from cartwake.sources.periods import Period
 from cartwake.sources.warehouse import Warehouse
+from cartwake.streaming.arrivals import first_arrivals, tally_deliveries
 from cartwake.streaming.runner import RunOptions, read_messages, start_query
-from cartwake.streaming.sinks import fan_out
+from cartwake.streaming.sinks import fan_out, shaped
 
 TABLE = replace(FUNNEL.gold, name="unique_funnel_1m")
-_COUNTED = TableSpec(
-    "counted_events",
-    {name: EVENT[name] for name in ("event_id", "event_type", "event_ts", "amount")},
-    time_column="event_ts",
-    key=("event_id",),
-)
 
 
 def start(
@@ -31,16 +22,9 @@ def start(
 ) -> StreamingQuery:
     """Start keeping a per-minute funnel of each event id's first message.
 
-    Seen ids are kept in a table. Spark's own de-duplication would pick any message of a batch
-    rather than the first, and would forget an id once the watermark had passed it.
+    Seen ids stay in the stream's state for good, so a repeat is known however late it comes.
     """
-    counted = warehouse.log("state", _COUNTED)
-
-    def count_new(events: DataFrame, batch: str) -> None:
-        counted.insert_new(unique_events(events), batch, options.id_horizon)
-        stored = counted.read(events.sparkSession, Period.around(events, "event_ts"))
-        warehouse.gold(TABLE).add(funnel(stored.where(F.col(BATCH_PARTITION) == batch)), batch)
-
     events = decode_cleaned(read_messages(spark, source, options), ["amount"])
-    arrivals = events.select(*POSITION, *_COUNTED.columns)
-    return start_query(TABLE.name, arrivals, fan_out(count_new), options)
+    arrivals = events.select(*POSITION, "event_id", "event_type", "event_ts", "amount")
+    count_new = shaped(first_arrivals, shaped(funnel, fan_out(warehouse.gold(TABLE).add)))
+    return start_query(TABLE.name, tally_deliveries(arrivals), count_new, options)

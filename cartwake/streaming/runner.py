@@ -13,8 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.functions.clock import epoch_micros, micros, shift
 from cartwake.operators.metrics import LATENESS, with_lateness
+from cartwake.scratch import require_shared
 from cartwake.session import overriding, runs_on_one_machine, shuffle_width
 from cartwake.sources import files
+from cartwake.sources.batches import stream_batch
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.sinks import Sink
@@ -25,10 +27,10 @@ _QUERY_SETTINGS = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     # In update mode a batch without input has no output either.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # A batch touches few dates. Keeping a file open for each saves sorting all its rows by date.
+    # A batch touches few hours. Keeping a file open for each saves sorting all its rows by hour.
     "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
-# A mounted file system renames atomically, and Hadoop keeps checksums there already. The default
+# A machine's own disk renames atomically, and Hadoop keeps checksums there already. The default
 # way of saving progress would start a dozen processes for every file.
 _LOCAL_PROGRESS_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -53,10 +55,8 @@ class RunOptions:
         lateness: How far behind the newest event a window may end and still be updated.
         max_lead: How far ahead of its arrival an event may be dated and still count in windows,
             live sessions and carts. Without a limit, one clock that is set years ahead closes all
-            of them until then. The event table takes such events either way.
-        id_horizon: How far from an event's time to look for a stored one with its id. Without a
-            limit, every batch scans all stored ids. Any limit still catches redeliveries, however
-            late, since they carry the same time.
+            of them until then. The event table takes such events either way. Each batch's
+            progress report counts those left out, as `dated_ahead` in its observed metrics.
         state_partitions: Tasks that hold state and that a batch is shuffled over, fixed at the
             first run. By default the session's shuffle width.
     """
@@ -66,14 +66,14 @@ class RunOptions:
     interval: timedelta | None = None
     lateness: timedelta = LATENESS
     max_lead: timedelta | None = None
-    id_horizon: timedelta | None = None
     state_partitions: int | None = None
 
     def plausible(self, events: DataFrame) -> DataFrame:
         """Apply the limit on lead, for a job that tells the time by its newest event."""
         if self.max_lead is None:
             return events
-        return events.where(F.col("event_ts") <= shift("broker_ts", self.max_lead))
+        ahead = F.col("event_ts") > shift("broker_ts", self.max_lead)
+        return events.observe("lead", F.count_if(ahead).alias("dated_ahead")).where(~ahead)
 
     def watermarked(self, events: DataFrame) -> DataFrame:
         """Apply the limits on lateness and lead, ahead of a windowed aggregate."""
@@ -106,6 +106,7 @@ def start_query(name: str, stream: DataFrame, sink: Sink, options: RunOptions) -
     stream that aggregates needs a sink that reads every batch in full, as `fan_out` does.
     """
     spark, progress = stream.sparkSession, f"{options.progress}/{name}"
+    require_shared(spark, options.progress)
     writer = (
         stream.writeStream.queryName(f"{name}_{zlib.crc32(progress.encode()):08x}")
         .option("checkpointLocation", progress)
@@ -118,7 +119,7 @@ def start_query(name: str, stream: DataFrame, sink: Sink, options: RunOptions) -
         writer = writer.trigger(processingTime=f"{micros(options.interval)} microseconds")
     width = options.state_partitions or _default_state_partitions(spark)
     settings = {**_QUERY_SETTINGS, "spark.sql.shuffle.partitions": str(width)}
-    if files.is_local(spark, progress):
+    if runs_on_one_machine(spark) and files.is_local(spark, progress):
         settings |= _LOCAL_PROGRESS_SETTINGS
     with overriding(spark, settings):
         return writer.start()
@@ -141,9 +142,8 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
 
 
 def _deliver(sink: Sink, rows: DataFrame, number: int) -> None:
-    # Batch numbers restart with a new progress folder; the query's id tells such runs apart.
     query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    sink(rows, f"{query_id}-{number:09d}")
+    sink(rows, stream_batch(query_id, number))
 
 
 def _default_state_partitions(spark: SparkSession) -> int:

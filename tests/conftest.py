@@ -5,11 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from cartwake.functions.clock import HOUR, epoch_micros, micros
 from cartwake.operators.skew import MIN_HOT_ROWS_SETTING
 from cartwake.session import build_session, overriding
+from cartwake.sources.hours import HourFolders
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions
 from tests.support import captures
+from tests.support.rows import START
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +73,16 @@ def split_small_groups(spark):
     """Treat a large share of even a few rows as a hot group."""
     with overriding(spark, {MIN_HOT_ROWS_SETTING: "0"}):
         yield
+
+
+@pytest.fixture
+def hours_read(monkeypatch):
+    """The hours, counted from the tests' first moment, that live tables are read for."""
+    hours, read, first = set(), HourFolders.read, epoch_micros(START) // micros(HOUR)
+
+    def noting(folders, spark, pieces, columns):
+        hours.update(piece.hour - first for piece in pieces)
+        return read(folders, spark, pieces, columns)
+
+    monkeypatch.setattr(HourFolders, "read", noting)
+    return hours

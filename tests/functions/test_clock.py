@@ -37,12 +37,6 @@ def test_only_iso_times_are_read_and_no_zone_means_utc(spark):
     assert parsed == {**READABLE, **dict.fromkeys([*UNREADABLE, None])}
 
 
-def test_formatted_times_read_back_unchanged(spark):
-    times = [datetime(1969, 12, 31, 23, 59, 59, 1, UTC), START, at(hours=13, microseconds=999_999)]
-    rows = frame(spark, [(time,) for time in times], {"time": INSTANT})
-    assert values(rows, clock.parse_instant(clock.format_instant(F.col("time")))) == times
-
-
 def test_times_before_the_epoch_round_down(spark):
     rows = frame(spark, [(clock.EPOCH - timedelta(microseconds=1),)], {"time": INSTANT})
     since_epoch = clock.seconds_between(clock.instant(0), "time")

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cartwake.functions.money import event_cents, window_cents
+from cartwake.functions.money import event_cents, total_cents
 from tests.support.rows import values
 
 
@@ -25,7 +25,7 @@ def test_event_amounts_round_away_from_zero_or_become_null(spark, amount, cents)
 
 @pytest.mark.parametrize(
     ("total", "cents"),
-    [(0.1 + 0.2, "0.30"), (1e30, "999999999999.99"), (-1e30, "-999999999999.99")],
+    [(0.1 + 0.2, Decimal("0.30")), (5e12, 5 * 10**12), (-1e30, -(10**30)), (1e40, None)],
 )
-def test_window_totals_are_held_at_the_limit_of_their_column(spark, total, cents):
-    assert values(spark.range(1), window_cents(F.lit(total))) == [Decimal(cents)]
+def test_totals_are_never_replaced_by_a_limit(spark, total, cents):
+    assert values(spark.range(1), total_cents(F.lit(total))) == [cents]

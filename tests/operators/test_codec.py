@@ -56,6 +56,14 @@ def test_a_funnel_message_holds_the_seven_columns(spark):
     assert published(codec.encode_funnel(metrics.funnel(events))) == [(b"funnel", body)]
 
 
-def test_a_raw_message_without_a_session_gets_a_stand_in_key(spark):
-    events = frame(spark, [{"session_id": "s1"}, {}], schemas.RAW_PAYLOAD)
-    assert values(codec.encode_raw(events), "msg_key") == [b"s1", b"unknown"]
+def test_a_fraction_in_a_text_field_reads_as_the_text_of_its_double(spark):
+    payloads = [f'{{"page": {number}}}' for number in ("7", "1.5", "1.50", "12345678.5")]
+    pages = [row["page"] for row in records(codec.decode_raw(messages_frame(spark, payloads)))]
+    assert pages == ["7", "1.5", "1.5", "1.23456785E7"]
+
+
+def test_what_follows_a_whole_object_is_ignored_but_stays_in_the_original_text(spark):
+    # The doubled payload is made up for the test.
+    doubled = '{"page": "/first"}{"page": "/second"}'
+    decoded = codec.decode_raw(messages_frame(spark, [doubled]))
+    assert values(decoded, "page", "raw_json") == [("/first", doubled)]

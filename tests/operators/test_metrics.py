@@ -25,6 +25,10 @@ def test_page_metrics_average_zeros_and_add_amounts_of_any_type(events):
     ]
 
 
+def test_the_page_audience_is_the_distinct_counts_alone(events):
+    assert values(metrics.page_audience(events))[1] == (at(0), at(1), "/", "page_view", 2, 2)
+
+
 def test_funnel_counts_only_purchases_as_revenue_and_keeps_a_minute_of_searches(events):
     assert values(metrics.funnel(events)) == [
         (at(0), at(1), 2, 1, 1, 1, Decimal("19.99")),

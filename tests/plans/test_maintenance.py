@@ -1,14 +1,24 @@
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from cartwake.operators import codec, metrics
+from cartwake.operators.cleaning import clean_events
 from cartwake.operators.metrics import FUNNEL, METRICS
+from cartwake.plans.dashboard.refresh import ServingTables, refresh
 from cartwake.plans.maintenance import backfills, merges
+from cartwake.plans.maintenance.compaction import compact_warehouse
 from cartwake.plans.maintenance.replay import replay_dead_letters
+from cartwake.plans.maintenance.retention import archive_expired
+from cartwake.sources.database import Database
 from cartwake.sources.periods import Period
 from cartwake.sources.warehouse import CLEANED_FEED, QUARANTINE_FEED
+from cartwake.streaming.ingest.curate import run_curate
 from tests.support import shop
 from tests.support.rows import as_sent, at, event, events_frame, message, messages_frame, values
+from tests.support.streams import Inbox, interrupt, run_with_crashes
 
 
 def test_bronze_keeps_the_text_of_a_payload_it_cannot_read(spark, warehouse):
@@ -29,18 +39,81 @@ def test_a_silver_backfill_replaces_its_own_dates_and_quarantines_rejects(spark,
     assert values(rejects.read(spark), "event_id", "violations") == [("invalid", "page")]
 
 
-def test_restating_puts_late_events_on_the_dashboard_for_the_chosen_dates(spark, warehouse):
-    punctual, complete = events_frame(spark, shop.EVENTS[:1]), events_frame(spark, shop.EVENTS)
-    warehouse.serving(FUNNEL.serving).upsert(metrics.funnel(punctual), "streamed")
-    next_day = events_frame(spark, [event("next day", time=at(days=1))])
-    warehouse.events().append(complete.union(next_day), "landed")
-    backfills.restate_metrics(spark, warehouse, Period.of_dates(None, date(2024, 1, 1)), "nightly")
+def dashboard_funnel(spark, warehouse, measure):
+    """A measure of the funnel panel for each of the first ten minutes."""
+    panels = refresh(ServingTables.of(spark, warehouse), at(10))
+    return values(panels.where(f"panel = 'funnel' AND measure = '{measure}'"), "time", "value")
+
+
+def test_a_silver_backfill_repairs_the_streamed_table_on_the_chosen_dates(spark, warehouse):
+    def messages(*events):
+        return messages_frame(spark, map(as_sent, events))
+
+    streamed = messages(event("monday"), event("wrong", time=at(days=1, hours=9)))
+    warehouse.silver().append(clean_events(streamed), "streamed")
+    archive = messages(event("tuesday", time=at(days=1)), event("slow clock"))
+    backfills.backfill_silver(archive, warehouse, Period.of_dates(date(2024, 1, 2), None))
+    assert values(warehouse.silver().read(spark), "event_id") == ["monday", "tuesday"]
+
+
+@pytest.mark.parametrize("place", ["lake", "database"])
+def test_restating_replaces_the_chosen_dates_in_serving_and_gold(spark, warehouse, place):
+    if place == "database":
+        warehouse = replace(warehouse, database=Database.embedded(spark))
+    reused, next_day = event("e1", "purchase", at(7), amount=99), event("next", time=at(days=1))
+    streamed = metrics.funnel(events_frame(spark, [shop.EVENTS[0], reused, next_day, next_day]))
+    warehouse.serving(FUNNEL.serving).upsert(streamed, "streamed")
+    warehouse.gold(FUNNEL.gold).upsert(streamed, "streamed")
+    warehouse.events().insert_new(events_frame(spark, [*shop.EVENTS, next_day]), "landed")
+    assert dashboard_funnel(spark, warehouse, "revenue") == [(at(0), 0), (at(7), 99)]
+
+    chosen = Period.of_dates(None, date(2024, 1, 1))
+    backfills.restate_metrics(spark, warehouse, chosen, "nightly")
+    revenues = [(at(0), 19.99), (at(1), 100.01), (at(2), 0)]
+    assert dashboard_funnel(spark, warehouse, "revenue") == revenues
+    gold = warehouse.gold(FUNNEL.gold)
+    assert values(gold.read(spark, chosen), "window_start", "revenue") == revenues
+    assert values(gold.read(spark, Period(at(days=1))), "page_views") == [2]
     for metric in METRICS:
-        served = warehouse.serving(metric.serving).read(spark)
-        rebuilt = metrics.metric_rows(complete, metric)
+        served = warehouse.serving(metric.serving).read(spark, chosen)
+        rebuilt = metrics.metric_rows(events_frame(spark, shop.EVENTS), metric)
         assert values(served, *rebuilt.columns) == values(rebuilt)
 
 
+def test_a_catch_up_is_still_counted_once_after_the_streams_next_update(
+    spark, warehouse, options, tmp_path
+):
+    inbox = Inbox(spark, str(tmp_path / "inbox"))
+
+    def stream_one_view():
+        inbox.deliver([event("streamed")])
+        run_curate(spark, inbox.feed, warehouse, options)
+
+    stream_one_view()
+    missed = messages_frame(spark, [event("missed")] * 10)
+    interrupt(merges.catch_up_funnel, missed, warehouse, "missed")
+    merges.catch_up_funnel(missed, warehouse, "missed")
+    assert dashboard_funnel(spark, warehouse, "page_views") == [(at(0), 11)]
+    stream_one_view()
+    merges.catch_up_funnel(missed, warehouse, "missed")
+    compact_warehouse(spark, warehouse)
+    assert dashboard_funnel(spark, warehouse, "page_views") == [(at(0), 12)]
+    assert values(warehouse.gold(FUNNEL.gold).read(spark), "page_views") == [12]
+
+
+def test_expired_events_move_once_however_often_the_move_is_interrupted(spark, warehouse):
+    live, archive = warehouse.events(), warehouse.archive()
+    times = {"old": at(days=-1), "just expired": at(5, microseconds=-1), "on the limit": at(5)}
+    events = events_frame(spark, [event(name, time=time) for name, time in times.items()])
+    live.append(events, "first")
+    assert run_with_crashes(lambda: archive_expired(spark, live, archive, at(5, days=7))) == 2
+    live.append(events_frame(spark, [event("late", time=at(days=-1))]), "second")
+    archive_expired(spark, live, archive, at(5, days=7))
+    assert values(live.read(spark), "event_id") == ["on the limit"]
+    assert values(archive.read(spark), "event_id") == ["just expired", "late", "old"]
+    assert values(archive.read(spark), *events.columns)[0] == values(events)[0]
+
+
 def test_merging_stamps_new_events_and_leaves_stored_ones_alone(spark, warehouse):
     table = warehouse.events()
     table.append(events_frame(spark, [event("old", page="/stored")]), "stored")
@@ -56,10 +129,11 @@ def test_merging_stamps_new_events_and_leaves_stored_ones_alone(spark, warehouse
 
 def test_catching_up_twice_adds_once(spark, warehouse):
     table = warehouse.serving(FUNNEL.serving)
-    table.upsert(metrics.funnel(events_frame(spark, shop.EVENTS[:6])), "streamed")
+    for copy in (table, warehouse.gold(FUNNEL.gold)):
+        copy.upsert(metrics.funnel(events_frame(spark, shop.EVENTS[:6])), "streamed")
     missed = [event("e", "purchase", at(minute), amount=0.005) for minute in (1, 1, 5)]
     for _ in range(2):
-        merges.catch_up_funnel(messages_frame(spark, missed), table, "missed")
+        merges.catch_up_funnel(messages_frame(spark, missed), warehouse, "missed")
     merged = merges.with_merge_action(table.read(spark), table, "missed")
     assert values(merged, "window_start", "revenue", "action") == [
         (at(0), Decimal("19.99"), "kept"),

@@ -7,11 +7,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from cartwake import schemas
+from cartwake.plans.maintenance.export import set_up_database
 from cartwake.session import overriding
 from cartwake.sources import database as database_module
 from cartwake.sources.database import Database, DatabaseTable
 from cartwake.sources.periods import Period
 from tests.support.rows import at, event, events_frame, frame, values
+from tests.support.streams import Crash
 
 
 @pytest.fixture
@@ -78,6 +80,52 @@ def test_a_failed_write_leaves_no_rows_and_no_staging_table(spark, database, eve
     assert values(spark.read.jdbc(database.url, tables)) == ["EVENTS_CLEANED"]
 
 
+def test_panel_sql_finds_the_schema_the_view_and_the_indexes(spark, database):
+    database = replace(database, schema="shop", connections=3)
+    events, long_page = DatabaseTable(database, schemas.EVENTS), "/" + "é" * 9_000
+    clicks = [event("a", "click", page=long_page), event("b", "click", at(0, 59))]
+    set_up_database(spark, database)
+    events.load(events_frame(spark, [*clicks, event("c", "click ")]))
+    set_up_database(spark, database)
+
+    view = spark.read.jdbc(database.url, "shop.v_events_per_minute")
+    assert values(view) == [(at(0), "click", 2), (at(0), "click ", 1)]
+    assert values(events.find(spark, "page", long_page), "event_id") == ["a"]
+    assert values(events.find(spark, "event_type", "click "), "event_id") == ["c"]
+    listed = spark.read.jdbc(database.url, "(SELECT conglomeratename FROM sys.sysconglomerates) i")
+    indexed = ("EVENT_TS", "EVENT_TYPE_DIGEST", "PAGE_DIGEST")
+    wanted = {"FUNNEL_1M_BY_WINDOW_START", *(f"EVENTS_CLEANED_BY_{name}" for name in indexed)}
+    assert wanted <= set(values(listed))
+    assert events.read(spark).rdd.getNumPartitions() == 3
+
+
+def test_a_load_merges_each_date_in_a_transaction_of_its_own(spark, events, monkeypatch):
+    execute, merges = Database.execute, []
+
+    def fail_on_second_date(database, session, *statements):
+        merges.extend(statement for statement in statements if statement.startswith("INSERT"))
+        if len(merges) == 2 and statements[-1] is merges[-1]:
+            raise Crash
+        execute(database, session, *statements)
+
+    rows = events_frame(spark, [event("monday"), event("tuesday", time=at(days=1))])
+    monkeypatch.setattr(Database, "execute", fail_on_second_date)
+    with pytest.raises(Crash):
+        events.load(rows)
+    assert values(events.read(spark), "event_id") == ["monday"]
+    events.load(rows)
+    assert values(events.read(spark)) == values(rows)
+
+
+def test_schema_and_connections_are_settings_of_the_session(spark):
+    given = {"schema": "shop", "connections": "2"}
+    with overriding(spark, {f"spark.cartwake.database.{key}": given[key] for key in given}):
+        database = Database.of_session(spark)
+    assert (database.schema, database.connections) == ("shop", 2)
+    with pytest.raises(ValueError, match="plain name"):
+        replace(database, schema="shop; DROP")
+
+
 def test_the_session_names_the_database_and_the_password_is_never_shown(spark):
     # The address and credentials are made up for the test.
     given = {"url": "jdbc:postgresql://db.test/shop", "user": "tester", "password": "not-real"}

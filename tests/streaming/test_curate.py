@@ -46,6 +46,32 @@ def test_a_limit_on_lead_keeps_a_fast_clock_from_closing_minutes(spark, inbox, o
     assert deliver(at(0)) == [(at(0), 2)]
 
 
+def test_events_beyond_the_limit_on_lead_are_counted(spark, inbox, options):
+    inbox.deliver(event("e", time=at(minute)) for minute in (2, 3, 4))
+    options = replace(options, max_lead=timedelta(minutes=2))
+    query = curate.start_metrics(spark, inbox.feed, {FUNNEL: []}, options)
+    wait_for([query])
+    assert query.lastProgress.observedMetrics["lead"]["dated_ahead"] == 2
+
+
+def test_a_total_beyond_any_single_amount_is_served_in_full(spark, inbox, warehouse, options):
+    inbox.deliver([event("e", "purchase", amount=5e12)])
+    curate.run_curate(spark, inbox.feed, warehouse, options)
+    for metric in METRICS:
+        assert values(warehouse.serving(metric.serving).read(spark), metric.money) == [5 * 10**12]
+
+
+def test_only_the_page_metrics_keep_sketches(spark, inbox, warehouse, options, capsys):
+    inbox.deliver(shop.EVENTS)
+    queries, sketching = list(curate.start_curate(spark, inbox.feed, warehouse, options)), []
+    wait_for(queries)
+    for query in queries:
+        query.explain()
+        if "approx_count_distinct" in capsys.readouterr().out:
+            sketching.append(query.name.rpartition("_")[0])
+    assert sketching == [PAGES.serving.name]
+
+
 def test_closed_minutes_leave_the_state(spark, inbox, options):
     funnel_updates(spark, inbox, options, *map(at, range(30)))
     inbox.deliver([event("e", time=at(29))])

@@ -20,10 +20,12 @@ COLUMNS = {
     "raw_messages": schemas.MESSAGE,
     "cleaned_messages": schemas.MESSAGE,
     "dead_letters": schemas.MESSAGE,
+    "fast_clock_messages": schemas.MESSAGE,
     "stored_events": schemas.EVENTS.columns,
     "page_snapshots": schemas.PAGE_METRICS.columns,
     "funnel_snapshots": schemas.FUNNEL_METRICS.columns,
     "device_snapshots": schemas.DEVICE_METRICS.columns,
+    "stored_funnel": {"writer_id": schemas.LONG, **schemas.FUNNEL_METRICS.columns},
 }
 
 _TYPES = ["page_view"] * 6 + ["click", "search"] + ["add_to_cart", "purchase"] * 2
@@ -46,7 +48,7 @@ _FAULTS = [
     *({"latency_ms": value} for value in ("12", 1.5, 3_000_000_000)),
     *({"amount": value} for value in ("2.5", 7, 1.005, -0.125, 1e11)),
     {"user_id": 7},
-    {"extra": {"page": "/nested"}, "flags": [1], "beta": True, "Page": "/"},
+    {"extra": {"page": "/nested"}, "flags": [1], "consent": False, "Page": "/"},
 ]
 
 
@@ -63,7 +65,7 @@ def read_table(folder: str, name: str = "stored_events") -> list[dict]:
 
 
 def odd_tables() -> dict[str, list[dict]]:
-    """All seven tables."""
+    """All the tables."""
     rng = Random(7)
     fortnight = [PERIOD_END - timedelta(hours=hours) for hours in range(0, 340, 17)]
     two_hours = [PERIOD_END + timedelta(minutes=minutes) for minutes in range(-60, 60, 15)]
@@ -86,6 +88,10 @@ def odd_tables() -> dict[str, list[dict]]:
         "page_snapshots": _snapshots(rng, schemas.PAGE_METRICS),
         "funnel_snapshots": _snapshots(rng, schemas.FUNNEL_METRICS),
         "device_snapshots": _snapshots(rng, schemas.DEVICE_METRICS),
+        "fast_clock_messages": _feed(rng, payloads(dict, 0.2)),
+        "stored_funnel": [
+            row | {"writer_id": rng.randrange(2)} for row in _snapshots(rng, schemas.FUNNEL_METRICS)
+        ],
     }
 
 

@@ -1,10 +1,13 @@
 """Looking at how Spark runs a query."""
 
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic import dataframe as classic
 
 # Makes a few rows take the paths that many would: nothing is coalesced or broadcast unasked.
 AS_IF_LARGE = {
@@ -25,3 +28,25 @@ def largest_task_share(rows: DataFrame) -> float:
     """The greatest share of a result's rows that comes out of a single task."""
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+@contextmanager
+def watching_plans(watch: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show `watch` every frame that is written, checkpointed, cached or collected in a block."""
+
+    def watched(action: Callable) -> Callable:
+        def run(target: DataFrame | DataFrameWriter, *arguments, **options):
+            watch(target._df if isinstance(target, DataFrameWriter) else target)
+            return action(target, *arguments, **options)
+
+        return run
+
+    actions = {
+        DataFrameWriter: ("save", "parquet", "jdbc"),
+        classic.DataFrame: ("checkpoint", "persist", "collect"),
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        for kind, names in actions.items():
+            for name in names:
+                patch.setattr(kind, name, watched(getattr(kind, name)))
+        yield

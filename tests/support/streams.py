@@ -34,16 +34,28 @@ class Crash(RuntimeError):
     """A failure made up for a test."""
 
 
+def interrupt(write: Callable, *arguments) -> None:
+    """Let a write store its rows and then crash before it is marked done."""
+
+    def crash(spark: SparkSession, marker: str) -> int:
+        raise Crash(marker)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(files, "touch", crash)
+        write(*arguments)
+
+
 def run_with_crashes(run: Callable[[], None]) -> int:
-    """Restart a job until it ends, crashing once after each write, before that is marked done.
+    """Restart a job until it ends, crashing once per output: after a write, before its mark.
 
     Returns the number of crashes.
     """
     mark_done, crashed = files.touch, set()
 
     def crash_once(spark: SparkSession, marker: str) -> int:
-        if marker not in crashed:
-            crashed.add(marker)
+        output = marker.rpartition("/")[0]
+        if output not in crashed:
+            crashed.add(output)
             raise Crash(marker)
         return mark_done(spark, marker)
 
@@ -52,6 +64,8 @@ def run_with_crashes(run: Callable[[], None]) -> int:
         while True:
             try:
                 run()
+            except Crash:
+                continue
             except StreamingQueryException as error:
                 if Crash.__name__ not in str(error):
                     raise

@@ -5,22 +5,24 @@ import pytest
 from cartwake.catalog import QUERIES
 from cartwake.cli import build_parser, main, settings
 from cartwake.operators.metrics import FUNNEL
+from cartwake.plans.audience.history import USER_HISTORY
 from cartwake.plans.maintenance import backfills
+from cartwake.sources import capture
 from cartwake.sources.database import Database
-from cartwake.sources.feeds import KafkaFeed
+from cartwake.sources.feeds import FileFeed, KafkaFeed
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.runner import RunOptions
 from tests.support.rows import START, values
 
 STREAM = "clean --source raw --warehouse lake --progress saved"
-MESSAGES = 2_000
 
 
 @pytest.fixture(scope="module")
-def root(spark, tmp_path_factory):
-    """A folder with a generated raw feed and the warehouse that ingesting it has filled."""
+def root(spark, data_dir, tmp_path_factory):
+    """A folder with a captured raw feed and the warehouse that ingesting it has filled."""
     root = tmp_path_factory.mktemp("deployment")
-    main(f"generate --target {root}/raw --events {MESSAGES} --since 2024-01-01".split())
+    messages = capture.messages(spark, str(data_dir / "sf0.001"), capture.RAW)
+    FileFeed(f"{root}/raw").publish(messages, "all")
     run(root, f"ingest --source {root}/raw --progress {root}/progress --state-partitions 2")
     return root
 
@@ -34,34 +36,37 @@ def total(rows, column):
 
 
 def test_the_dashboard_an_analysis_and_a_monitor_agree(spark, root, tmp_path):
-    run(root, f"dashboard --now 2024-01-01T00:10 --output {tmp_path}/panels")
-    run(root, f"analyse sources --last-day 2024-01-01 --output {tmp_path}/sources")
+    up_to_midnight = "--now 2025-09-14T23:59:59.999999 --range 99999d"
+    run(root, f"dashboard {up_to_midnight} --output {tmp_path}/panels")
+    run(root, f"analyse cube --last-day 2025-09-14 --output {tmp_path}/cube")
     run(root, f"monitor rejects --source {root}/raw --progress {root}/progress")
     run(root, f"read-monitor rejects --output {tmp_path}/rejects")
-    panels, sources, rejects = (
-        spark.read.parquet(f"{tmp_path}/{name}") for name in ("panels", "sources", "rejects")
+    panels, cube, rejects = (
+        spark.read.parquet(f"{tmp_path}/{name}") for name in ("panels", "cube", "rejects")
     )
-    valid = MESSAGES - total(rejects, "rejected")
-    assert valid == pytest.approx(0.955 * MESSAGES, abs=30)
-    assert total(panels.where("panel = 'volume'"), "value") == total(sources, "events") == valid
+    valid = total(rejects, "messages") - total(rejects, "rejected")
+    assert valid == Warehouse(f"{root}/lake").silver().read(spark).count()
+    volume = total(panels.where("panel = 'volume'"), "value")
+    assert 0 < volume == total(cube.where("level = 15"), "events") < valid
 
 
 def test_the_serving_tables_can_be_queried_in_sql(spark, root, tmp_path):
     statement = """
         SELECT
-            (SELECT sum(purchases) FROM funnel_1m) AS counted,
-            (SELECT sum(events) FROM events_per_minute WHERE event_type = 'purchase') AS stored
+            (SELECT count(*) FROM events_cleaned WHERE event_type = 'purchase') AS counted,
+            (SELECT sum(events) FROM events_per_minute WHERE event_type = 'purchase') AS stored,
+            (SELECT sum(purchases) FROM funnel_1m) AS delivered
     """
     main(["sql", statement, "--warehouse", f"{root}/lake", "--output", f"{tmp_path}/answer"])
-    [(counted, stored)] = values(spark.read.parquet(f"{tmp_path}/answer"))
-    assert counted == stored > 0
+    [(counted, stored, delivered)] = values(spark.read.parquet(f"{tmp_path}/answer"))
+    assert delivered >= counted == stored > 0
 
 
 @pytest.mark.parametrize(
     ("command", "column", "expected"),
     [
-        ("changes traffic --since 2023-12-31T23:00 --until 2024-01-01T00:01", "direction", "spike"),
-        ("predict traffic --cutoff 2024-01-02", "actual", 0),
+        ("changes traffic --since 2025-09-14T22:00 --until 2025-09-14T23:02", "direction", "spike"),
+        ("predict traffic --cutoff 2025-09-16 --last-day 2025-09-15", "actual", 0),
     ],
 )
 def test_reports_take_their_times_as_settings(spark, root, tmp_path, command, column, expected):
@@ -73,21 +78,25 @@ def test_a_feed_can_be_audited_where_it_lies(spark, root, tmp_path):
     letters = f"{root}/lake/feeds/dead_letters"
     main(f"audit dead-letters --source {letters} --output {tmp_path}/answer".split())
     violations = values(spark.read.parquet(f"{tmp_path}/answer"), "violations")
-    assert violations == ["event_type", "ts", "user_id"]
+    assert {"event_type", "ts", "user_id"} <= set(violations) and "" not in violations
 
 
 def test_nightly_jobs_rebuild_compact_and_export_what_was_streamed(spark, root):
     lake, database = Warehouse(f"{root}/lake"), Database.embedded(spark)
+    raw, streamed = FileFeed(f"{root}/raw").read(spark), lake.silver().read(spark)
     run(root, f"store-bronze --source {root}/raw")
     run(root, f"backfill-silver --source {root}/raw")
-    run(root, "backfill-metrics --first-day 2024-01-01 --batch nightly")
-    for command in ("compact", "rebuild-sessions", "rebuild-audiences"):
+    run(root, "backfill-metrics --batch nightly")
+    for command in ("compact", "roll-up-pages", "rebuild-sessions", "rebuild-audiences"):
         run(root, command)
-    run(root, f"load-database --database {database.url}")
+    run(root, "update-user-history --batch nightly")
+    for command in ("set-up-database", "load-database"):
+        run(root, f"{command} --database {database.url} --connections 2")
     stored = lake.events().read(spark).count()
     hours = lake.dated(backfills.HISTORY, backfills.PAGE_HOURS)
-    assert spark.read.parquet(f"{root}/lake/bronze/messages").count() == MESSAGES
-    assert lake.dated(backfills.HISTORY, backfills.SILVER_HISTORY).read(spark).count() == stored
+    assert spark.read.parquet(f"{root}/lake/bronze/messages").count() == raw.count()
+    assert values(lake.silver().read(spark), "raw_json") == values(streamed, "raw_json")
+    assert total(lake.keyed("marts", USER_HISTORY).read(spark), "events") == stored
     assert total(hours.read(spark), "event_count") == stored
     for mart in ("sessions", "audience_1h"):
         assert total(spark.read.parquet(f"{root}/lake/marts/{mart}"), "events") == stored
@@ -105,6 +114,16 @@ def test_recovered_dead_letters_can_be_merged_into_another_warehouse(spark, root
     assert total(other.gold(FUNNEL.gold).read(spark), "page_views") == views > 0
 
 
+def test_users_are_erased_into_a_copy_whose_old_events_can_be_archived(spark, root, tmp_path):
+    events = Warehouse(f"{root}/lake").events().read(spark)
+    events.where("hash(user_id) < 0").select("user_id").write.parquet(f"{tmp_path}/users")
+    run(root, f"erase-users --source {root}/raw --users {tmp_path}/users --target {tmp_path}/lake")
+    run(tmp_path, "archive-events --now 2025-09-16T00:00 --retention 1d")
+    copy = Warehouse(f"{tmp_path}/lake")
+    live, archived = copy.events().read(spark).count(), copy.archive().read(spark).count()
+    assert live and archived and live + archived == events.where("hash(user_id) >= 0").count()
+
+
 def test_ready_made_queries_are_listed_and_run_by_name(spark, sample_capture, capsys):
     main(["list-queries"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -1,5 +1,6 @@
 """Every ready-made query against its plain SQL, on ordinary, awkward and empty input."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,15 +9,30 @@ from cartwake.catalog import QUERIES
 from cartwake.equivalents import equivalent_sql
 from cartwake.operators.skew import MIN_HOT_ROWS_SETTING
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, watching_plans
 
 CAPTURES = ("sample_capture", "odd_capture", "empty_capture")
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
+WATCHED_QUERY = "spark.cartwake.tests.query"
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def unscalable_steps():
+    """By query, the unscalable steps of every plan that a watched session has run for it."""
+    found = defaultdict(set)
+
+    def watch(rows):
+        if name := rows.sparkSession.conf.get(WATCHED_QUERY, None):
+            plan = plan_of(rows)
+            found[name].update(step for step in UNSCALABLE_STEPS if step in plan)
+
+    with watching_plans(watch):
+        yield found
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, unscalable_steps):
     """The frame and rows of each selected case. Small queries mostly plan, so several run at once.
 
     Each has a session of its own, with Spark's defaults rather than the recommended settings.
@@ -26,6 +42,7 @@ def outcomes(request, spark):
         session = spark.newSession()
         if capture == "odd_capture":
             session.conf.set(MIN_HOT_ROWS_SETTING, "0")
+            session.conf.set(WATCHED_QUERY, name)
         result = QUERIES[name](session, folder)
         return result, result.toArrow()
 
@@ -55,7 +72,8 @@ def test_query_without_sql_finds_nothing_in_nothing(outcomes, name, capture):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_result_needs_no_cross_join_and_no_python_workers(outcomes, name):
+def test_no_step_needs_a_cross_join_or_a_python_function(outcomes, unscalable_steps, name):
     result, _ = outcomes[name, "odd_capture"].result()
     plan = plan_of(result)
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    assert not unscalable_steps[name]
