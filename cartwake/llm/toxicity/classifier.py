@@ -6,6 +6,7 @@ any change of score between the two. No weight is negative, so harmless text aro
 never lowers the score, however long the document is.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,13 +32,14 @@ class Training:
     """How to train.
 
     The model is fitted in one process, on at most `max_examples` labelled documents, chosen by a
-    hash of their ids. Spark first reduces them to the `max_terms` most telling terms. `pairing`
-    weighs the penalty on swapping `identity_terms`; `sparsity` and `shrinkage` weigh those on
-    the weights' sizes and squares.
+    hash of their ids. Spark first reduces them to the `max_terms` most telling terms, and their
+    swaps of `identity_terms` to the `max_swaps` most common changes. `pairing` weighs the penalty
+    on those; `sparsity` and `shrinkage` weigh the ones on the weights' sizes and squares.
     """
 
     max_examples: int = 20_000
     max_terms: int = 4096
+    max_swaps: int = 100_000
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     pairing: float = 1.0
     sparsity: float = 4.0
@@ -78,7 +80,8 @@ def train_toxicity(
     find = slice_function(docs.sparkSession, lambda texts: _term_lists(texts, terms), "array<long>")
     found = examples.select("doc_id", "toxic", find("text").alias("terms"))
     rows = found.toArrow().sort_by("doc_id")
-    swaps = _swaps(examples, terms, Swapper(training.identity_terms)).toArrow()
+    swapper = Swapper(training.identity_terms)
+    swaps = _swaps(examples, terms, swapper).limit(training.max_swaps).toArrow()
 
     # A term that leans far towards toxic texts is cheap to use, which lets rare insults count.
     bias, weights = Objective(
@@ -130,7 +133,7 @@ def _telling_terms(examples: DataFrame, toxic_share: float) -> DataFrame:
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         terms = Terms(batch["text"])
         distinct = terms.distinct()
-        rows, found = terms.find(distinct)
+        rows, found = terms.find(distinct, repeats=1)
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
         toxic = np.bincount(found[is_toxic], minlength=len(distinct))
         clean = np.bincount(found[~is_toxic], minlength=len(distinct))
@@ -158,15 +161,17 @@ def _term_lists(texts: pa.Array, terms: pa.Array) -> pa.Array:
 
 
 def _swaps(examples: DataFrame, terms: pa.Array, swapper: Swapper) -> DataFrame:
-    """Count the rewrites of labelled sentences by the terms that they lose and gain."""
+    """Count the rewrites of labelled sentences by the terms they lose and gain, commonest first."""
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         sentences = [sentence for pair in swapper.pairs(batch["text"]) for sentence in pair]
-        found = list(map(set, _term_lists(pa.array(sentences, pa.string()), terms).to_pylist()))
+        lists = _term_lists(pa.array(sentences, pa.string()), terms)
+        found = list(map(Counter, lists.to_pylist()))
         pairs = list(zip(found[::2], found[1::2], strict=True))
-        lost = pa.array([sorted(old - new) for old, new in pairs], pa.list_(pa.int64()))
-        gained = pa.array([sorted(new - old) for old, new in pairs], pa.list_(pa.int64()))
-        return pa.record_batch({"lost": lost, "gained": gained})
+        lost = [sorted((old - new).elements()) for old, new in pairs]
+        gained = [sorted((new - old).elements()) for old, new in pairs]
+        columns = [pa.array(column, pa.list_(pa.int64())) for column in (lost, gained)]
+        return pa.record_batch(columns, ["lost", "gained"])
 
     changes = map_slices(examples, compare, "lost array<long>, gained array<long>")
-    return changes.groupBy("lost", "gained").count().orderBy("lost", "gained")
+    return changes.groupBy("lost", "gained").count().orderBy(F.desc("count"), "lost", "gained")

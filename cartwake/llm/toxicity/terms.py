@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 from cartwake.llm.words import split_words
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+# A term counts up to this often in a text, so that a chance word cannot add up in a long one.
+REPEATS = 3
+
 _PUNCTUATION = r"[^\pL\pM\pN ]+"
 
 
@@ -20,20 +23,26 @@ class Terms:
     def __init__(self, texts: pa.Array) -> None:
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), _PUNCTUATION, " ")
         self._words = split_words(plain)
-        whole = pc.binary_join_element_wise(self._words.vocabulary, " ", "")
-        self._forms = [whole, *(pc.utf8_slice_codeunits(whole, 0, n) for n in STEM_LENGTHS)]
+        words = self._words.vocabulary
+        lengths = pc.utf8_length(words)
+        stems = (
+            pc.if_else(pc.less(lengths, length), None, pc.utf8_slice_codeunits(words, 0, length))
+            for length in STEM_LENGTHS
+        )
+        self._forms = pa.concat_arrays([pc.binary_join_element_wise(words, " ", ""), *stems])
 
     def distinct(self) -> pa.Array:
         """Every term that occurs."""
-        return pa.concat_arrays(self._forms).unique()
+        return self._forms.drop_null().unique()
 
-    def find(self, wanted: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Pair the number of each text with those of the `wanted` terms in it, once, in order."""
-        found = pc.index_in(pa.concat_arrays(self._forms), wanted).fill_null(-1).to_numpy()
+    def find(self, wanted: pa.Array, repeats: int = REPEATS) -> tuple[np.ndarray, np.ndarray]:
+        """Pair each text's number with those of its `wanted` terms, up to `repeats` times each."""
+        found = pc.index_in(self._forms, wanted).fill_null(-1).to_numpy()
         pairs = []
-        for term_of_word in found.reshape(len(self._forms), -1):
+        for term_of_word in found.reshape(1 + len(STEM_LENGTHS), -1):
             terms = term_of_word[self._words.codes]
             hits = np.flatnonzero(terms >= 0)
             pairs.append(self._words.rows[hits] << 32 | terms[hits])
         ordered = np.sort(np.concatenate(pairs))
-        return np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], 1 << 32)
+        earlier = np.append(np.full(repeats, -1), ordered)[: len(ordered)]
+        return np.divmod(ordered[ordered != earlier], 1 << 32)
