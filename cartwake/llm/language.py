@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 _NOT_LETTERS = r" ?[^\pL\pM ][^\pL\pM]*|  [^\pL\pM]*"
 _PASSAGE_LETTERS = 1 << 20
 _GRAMS_AT_ONCE = 512
+# About the length at which a text starts to repeat its language's common n-grams.
+_SHORT_TEXT = 1000.0
 
 
 @dataclass(frozen=True)
@@ -141,19 +143,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.05
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.3
 ) -> DataFrame:
     """Keep, unchanged, the rows whose `text` resembles a learned language.
 
-    Unrelated profiles have a cosine of about 0.02 in the default space, so the default
-    `min_score` rejects little more than what cannot be told from noise. Texts without a letter
+    A long text must reach `min_score`. A short one holds too few of its language's n-grams for
+    that, so its bar falls with the root of its length, as its cosine does. Texts without a letter
     always go. A model that has learned nothing has no ground to reject any other text.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    prediction = _prediction(docs, model)
-    determined = prediction["lang_pred"] != UNDETERMINED
-    return docs.where(determined & (prediction["score"] >= min_score))
+    prediction, length = _prediction(docs, model), F.length("text")
+    bar = min_score * F.sqrt(length / (length + _SHORT_TEXT))
+    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= bar))
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:

@@ -1,3 +1,5 @@
+import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwake.llm import language, queries
 from cartwake.llm.corpus import table
 from cartwake.llm.language import Space, identify_languages, keep_known_languages, learn_languages
-from tests.llm.rows import documents, with_clashing_columns
+from tests.llm.rows import documents, random_words, with_clashing_columns
 from tests.support.plans import plan_of
 
 # Made up for the tests.
@@ -79,7 +81,8 @@ def test_equally_near_languages_go_to_the_first_by_name(spark):
 
 
 def test_texts_of_no_learned_language_are_rejected(spark, model):
-    texts = ["the garden", "καλημέρα σε όλους τους φίλους", "404", None]
+    gibberish = " ".join(random_words(random.Random(0), 500, string.ascii_lowercase))
+    texts = ["the garden", "καλημέρα σε όλους τους φίλους", gibberish, "404", None]
     docs = with_clashing_columns(documents(spark, list(enumerate(texts))))
     assert keep_known_languages(docs, model).collect() == docs.take(1)
 
@@ -100,3 +103,9 @@ def test_held_out_documents_are_identified_well(spark, large_capture):
     identified = queries.document_languages(spark, large_capture).where("held_out")
     judged = identified.join(table(spark, large_capture, "documents"), "doc_id")
     assert judged.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.97
+
+
+def test_no_document_of_good_quality_is_rejected(spark, large_capture):
+    docs = table(spark, large_capture, "documents")
+    good = docs.join(table(spark, large_capture, "labels").where("quality = 1"), "doc_id")
+    assert keep_known_languages(good, learn_languages(docs)).count() == good.count()

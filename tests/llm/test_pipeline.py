@@ -14,12 +14,15 @@ from tests.llm.rows import documents, with_clashing_columns, words_of
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_capture):
     corpus = table(spark, sample_capture, "documents").drop("n_chars")
     clean = corpus.join(table(spark, sample_capture, "labels").where("toxic = 0"), "doc_id")
-    words = words_of(clean.where("lang = 'en' AND length(text) > 2000").orderBy("doc_id").first().text)
+    english = clean.where("lang = 'en' AND length(text) > 2000")
+    words = words_of(english.orderBy("doc_id").first().text)
     text, long_text = (" ".join(random.Random(n).choices(words, k=n)) for n in (300, 400_000))
     # Made up: a clean text, an insult, a copy, a near copy, and texts of no known language.
-    planted = [text, f"{text} stupid idiot", text, f"{text} the end", "12 34", "", None, "καλημέρα"]
+    greek = "καλημέρα σε όλους τους φίλους που ήρθαν σήμερα στον κήπο μας"
+    planted = [text, f"{text} stupid idiot", text, f"{text} the end", "12 34", "", None, greek]
     rows = [(-100 + place, text) for place, text in enumerate(planted)]
-    docs = with_clashing_columns(corpus.union(documents(spark, [*rows, rows[0], (None, long_text)])))
+    rows += [rows[0], (None, long_text)]
+    docs = with_clashing_columns(corpus.union(documents(spark, rows)))
     columns, survivors = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = as_table(stage(spark, docs, sample_capture))
@@ -50,6 +53,7 @@ def test_the_result_decodes_to_texts_of_the_corpus(spark, data_dir):
 @pytest.mark.parametrize("condition", ["false", "doc_id = 0"])
 def test_a_corpus_of_no_or_one_document_runs_through(spark, sample_capture, tmp_path, condition):
     for name in ("documents", "labels"):
-        table(spark, sample_capture, name).where(condition).write.parquet(f"{tmp_path}/{name}.parquet")
+        rows = table(spark, sample_capture, name).where(condition)
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
     expected = table(spark, str(tmp_path), "documents").count()
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == expected
