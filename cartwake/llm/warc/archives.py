@@ -22,7 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartwake.llm.warc.records import CONCURRENT_TO, CONTENT_LENGTH, FIELDS, READ_COLUMNS, RESPONSE
-from cartwake.llm.workers import SLICE_BYTES, SLICE_ROWS, ship_library
+from cartwake.llm.workers import SLICE_BYTES, SLICE_ROWS
+from cartwake.shipping import ship_library
 from cartwake.sources import files
 
 _NEWLINE = "\r\n"

@@ -32,7 +32,7 @@ def rows():
     draws = random.Random(2)
     sources = ["hot"] * 5 + ["Z", "a", "é", "", None]
     usual = [(n, "w " * draws.randint(1, 30), None, draws.choice(sources)) for n in range(900)]
-    odd = [(900, None), (901, ""), (902, " \t\n"), (None, "a\u00a0b\vc"), (903, "x y"), (903, "x y")]
+    odd = [(900, None), (901, ""), (902, " \t\n"), (None, "a\u00a0b\vc"), *[(903, "x y")] * 2]
     return [*usual, *((*row, None, "a") for row in odd), (904, "", None, "wordless")]
 
 
@@ -108,5 +108,5 @@ def test_named_weights_leave_other_sources_out_and_a_huge_text_is_taken_whole(sp
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     docs = documents(spark, rows)
-    assert [(row.target, row.taken) for row in plan_mix(docs, RECIPE).collect()] == [(0, 0)] * len(rows)
+    assert plan_mix(docs, RECIPE).select("target", "taken").collect() == [(0, 0)] * len(rows)
     assert mix_sources(docs, RECIPE).isEmpty()

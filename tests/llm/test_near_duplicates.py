@@ -63,7 +63,8 @@ def test_families_chains_and_shared_passages_are_grouped_as_by_brute_force(spark
     base, passage, chain = (random_words(draws, 30 * width) for _ in range(3))
     texts = [edited(draws, base, draws.randint(1, 6)) for _ in range(150)]
     texts += [edited(draws, text, 2) for text in texts[:80]]
-    texts += [passage + random_words(draws, draws.randint(2 * width, 20 * width)) for _ in range(150)]
+    endings = (random_words(draws, draws.randint(2 * width, 20 * width)) for _ in range(150))
+    texts += [passage + ending for ending in endings]
     texts += [chain := edited(draws, chain, 3) for _ in range(60)]
     rows = numbered(draws, texts + texts[:20])
     found = near_duplicate_groups(documents(spark, rows), MinHash(shingle_words=width))
@@ -72,9 +73,9 @@ def test_families_chains_and_shared_passages_are_grouped_as_by_brute_force(spark
 
 def test_links_that_bypass_the_hub_of_a_bucket_are_found(spark):
     sets = [range(100, 110), range(9), range(1, 10), range(2, 11), range(5, 14), range(50, 59)]
-    table_of_sets = spark.createDataFrame(enumerate(map(list, sets)), "node long, shingles array<long>")
+    nodes = spark.createDataFrame(enumerate(map(list, sets)), "node long, shingles array<long>")
     members = spark.range(len(sets)).selectExpr("0 AS band", "id AS node", "-id AS centrality")
-    labels = dict(linking.link_components(members, table_of_sets, Fraction(4, 5)).collect())
+    labels = dict(linking.link_components(members, nodes, Fraction(4, 5)).collect())
     assert labels[1] == labels[2] == labels[3]
     assert len(set(labels.values())) == 4
 
@@ -112,9 +113,10 @@ def test_very_long_texts_are_compared_whole(spark):
 
 
 def test_repeated_rows_and_null_ids_leave_exactly_one_row_per_group(spark):
-    rows = [(2, "x"), (2, "x"), (2, "x", "en"), (None, "x"), (None, "y"), (2, "z"), (3, None), (4, "")]
+    copies = [(2, "x"), (2, "x"), (2, "x", "en"), (None, "x")]
+    rows = [*copies, (None, "y"), (2, "z"), (3, None), (4, "")]
     docs = with_clashing_columns(documents(spark, rows))
-    found = Counter((r.doc_id, r.component_id, r.kept) for r in near_duplicate_groups(docs).collect())
+    found = Counter(near_duplicate_groups(docs).drop("n_shingles").collect())
     alone = dict.fromkeys([(None, 2, False), (None, None, True), (3, 3, True), (4, 4, True)], 1)
     assert found == {(2, 2, True): 4, **alone}
     kept = drop_near_duplicates(docs)

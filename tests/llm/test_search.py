@@ -31,7 +31,8 @@ def embeddings(spark, large_capture):
 
 def test_neighbours_have_high_recall_and_exact_distances(spark, large_capture, embeddings):
     ids, vectors = embeddings
-    distances = {q: np.linalg.norm(vectors - vectors[ids == q], axis=1) for q in ids[ids % 100 == 0]}
+    asked = ids[ids % 100 == 0]
+    distances = {q: np.linalg.norm(vectors - vectors[ids == q], axis=1) for q in asked}
     true = {(q, row[2]) for q, costs in distances.items() for row in ranked(q, ids, costs, 10)}
     found = queries.embedding_neighbours(spark, large_capture).collect()
     assert len(found) == len(true)
@@ -119,7 +120,8 @@ def test_odd_maps_have_defined_scores(spark):
     found = top_scores(rows, rows.where("id = 1"))
     assert sorted(found.collect()) == [(1, 1, 2, 0), (1, 2, 3, 0), (1, 3, 5, -2)]
     assert top_scores(rows.where("id = 2"), rows.where("id = 3")).collect() == [(3, 1, 2, 0)]
-    assert top_scores(rows.limit(0), rows).collect() == top_scores(rows, rows.limit(0)).collect() == []
+    assert top_scores(rows.limit(0), rows).collect() == []
+    assert top_scores(rows, rows.limit(0)).collect() == []
 
 
 def test_scores_never_wrap_around(spark):

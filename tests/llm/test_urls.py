@@ -67,7 +67,8 @@ def test_one_bad_page_or_none_at_all_rejects_nothing(spark):
     pages = [(f"http://spam.test/{number}", True) for number in range(50)]
     pages += [(f"http://fine.test/{number}", False) for number in range(50)]
     pages += [("http://one.test/a", True), *[("http://spam.test/about", None)] * 5]
-    blocked = {row.host + row.template for row in judged(spark, pages).values() if row.verdict == BLOCK}
+    rows = judged(spark, pages).values()
+    blocked = {row.host + row.template for row in rows if row.verdict == BLOCK}
     assert blocked == {"spam.test/{n}"}
 
 
