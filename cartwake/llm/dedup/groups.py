@@ -14,7 +14,7 @@ from cartwake.llm.dedup.linking import link_components, shared_buckets
 from cartwake.llm.dedup.minhash import MinHash
 from cartwake.llm.workers import slice_function
 from cartwake.operators.skew import narrowed_to
-from cartwake.scratch import as_table
+from cartwake.scratch import as_table, materialize, temporary_steps
 
 _SKETCH = "size long, fingerprint binary, bands array<long>"
 
@@ -55,7 +55,15 @@ def _key() -> Column:
 
 
 def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each row's `key` and `size`, and the key of the `keeper` of its group."""
+    """Each row's `key` and `size`, and the key of the `keeper` of its group.
+
+    Signatures and shingle sets are about as large as the corpus, so they are not left behind.
+    """
+    with temporary_steps():
+        return materialize(_find_keepers(docs, minhash))
+
+
+def _find_keepers(docs: DataFrame, minhash: MinHash) -> DataFrame:
     spark = docs.sparkSession
     sketch = slice_function(spark, minhash.sketch, _SKETCH)("text").alias("sketch")
     sketches = as_table(docs.select(_key(), sketch).select("key", "sketch.*"))
