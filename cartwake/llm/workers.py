@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwake.shipping import ship_library
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
 
 
