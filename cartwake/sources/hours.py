@@ -7,9 +7,8 @@ left where they are, so a query that is running meanwhile loses no file.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -124,17 +123,30 @@ class HourFolders:
 
     def pieces(self, spark: SparkSession, period: Period) -> list[Piece]:
         """The pieces that hold a period's rows now."""
-        folders = (folder for _, folder in self.hours(spark, period))
-        seen = {write for folder in folders for write in chain(*_writes(spark, folder))}
-        finished = {write for write in seen if self._is_finished(spark, write)}
-        # A write that finished during that listing may be in it only in part, so list again.
-        pieces = []
-        for hour, folder in self.hours(spark, period):
-            stored, replacing = (writes & finished for writes in _writes(spark, folder))
-            for write in replacing:
-                stored -= set(map(int, files.read_bytes(spark, f"{folder}/{_NOTE}{write}").split()))
-            pieces += [Piece(hour, folder, write, write in replacing) for write in sorted(stored)]
-        return pieces
+        finished = {}
+
+        def check(write: int) -> bool:
+            if write not in finished:
+                finished[write] = self._is_finished(spark, write)
+            return finished[write]
+
+        def listing(is_finished: Callable[[int], bool | None]) -> list[Piece]:
+            pieces = []
+            for hour, folder in self.hours(spark, period):
+                stored, noted = _writes(spark, folder)
+                for write in filter(is_finished, noted):
+                    note = files.read_bytes(spark, f"{folder}/{_NOTE}{write}")
+                    replaced = dict.fromkeys(map(int, note.split()), True)
+                    finished.update(replaced)
+                    stored -= replaced.keys()
+                current = sorted(filter(is_finished, stored))
+                pieces += [Piece(hour, folder, write, write in noted) for write in current]
+            return pieces
+
+        # A write that finishes during a listing may be in it only in part. So the first listing
+        # settles which writes count, and the second finds all of their pieces.
+        listing(check)
+        return listing(finished.get)
 
     def read(self, spark: SparkSession, pieces: list[Piece], columns: Columns) -> DataFrame:
         """The rows of some pieces, with their date."""
