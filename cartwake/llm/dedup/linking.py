@@ -2,27 +2,23 @@
 
 Every member of a bucket is first compared with the bucket's hub, which joins a family of near
 copies at linear cost. That settles most buckets: their other members are now in one component, so
-no further link could change anything. The members of all other buckets go through an exact prefix
-filter, which yields the pairs across components that can still reach the threshold. So the
-components are those that verifying every pair of every bucket would give, or larger.
+no further link could change anything. The members of all other buckets go through exact filters,
+which leave the pairs across components that can still reach the threshold. So the components are
+those that verifying every pair of every bucket would give, or larger.
 
 The joins here are between stored tables, so adaptive execution splits their hot keys.
 """
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.llm.workers import as_lists, slice_function
+from cartwake.llm.dedup.filters import possible_links, reach, spans_components, with_parity
 from cartwake.operators.graphs import connected_components
+from cartwake.operators.skew import narrowed_to
 from cartwake.scratch import as_table
 
-_PARITY_BITS = 2048
-
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
     """From rows of `node` and `bands`, the `band` and `node` of every bucket of two or more.
@@ -45,12 +41,10 @@ def link_components(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
     labels = _merged(sets.select("node", F.col("node").alias("component")), links, "node", "other")
 
     placed = spokes.join(labels, "node")
-    mixed = as_table(placed.groupBy("band").agg(_spans_components()).where("spans"))
-    unsettled = labels.join(spokes.join(mixed, "band", "left_semi"), "node", "left_semi")
-    parity = slice_function(sets.sparkSession, _parities, "array<long>")("shingles")
-    rest = as_table(sets.join(unsettled, "node").withColumn("parity", parity))
-    pairs = _close_in_parity(_pairs_in_reach(_prefixes(rest, threshold)), rest, threshold)
-    links = _verified(pairs, rest.select("node", "shingles"), threshold)
+    mixed = as_table(placed.groupBy("band").agg(spans_components()).where("spans"))
+    unsettled = as_table(labels.join(spokes.join(mixed, "band", "left_semi"), "node", "left_semi"))
+    rest = as_table(with_parity(narrowed_to(sets, unsettled, ["node"]).join(unsettled, "node")))
+    links = _verified(possible_links(rest, threshold), rest.select("node", "shingles"), threshold)
     return _merged(labels, links, "component", "other_component")
 
 
@@ -59,7 +53,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     others = sets.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles"))
     both = as_table(pairs.distinct()).join(sets, "node").join(others, "other")
     shared = F.size(F.array_intersect("shingles", "other_shingles"))
-    similar = _reach(shared, F.size("shingles"), threshold) >= F.size("other_shingles")
+    similar = reach(shared, F.size("shingles"), threshold) >= F.size("other_shingles")
     return as_table(both.where(similar).select(*pairs.columns))
 
 
@@ -71,77 +65,3 @@ def _merged(labels: DataFrame, links: DataFrame, *ends: str) -> DataFrame:
     renamed = merges.select(F.col("node").alias("component"), F.col("component").alias("merged"))
     joined = labels.join(renamed, "component", "left")
     return as_table(joined.select("node", F.coalesce("merged", "component").alias("component")))
-
-
-def _prefixes(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The shingles of each node that could be the rarest which it shares with a near duplicate.
-
-    A pair shares no more than that shingle and the more common ones, which limits the partner's
-    size to `reach` (Xiao, Wang, Lin and Yu, 2008). Shingles of a single component don't count. A
-    text that only has a common passage in common with others thus keeps no shingle at all.
-    """
-    sized = nodes.withColumn("size", F.size("shingles").cast("long"))
-    entries = sized.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    counted = entries.groupBy("shingle").agg(F.count("*").alias("count"), _spans_components())
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    reach = _reach(F.row_number().over(commonest_first), F.col("size"), threshold)
-    ranked = entries.join(as_table(counted.where("spans")), "shingle").withColumn("reach", reach)
-    useful = F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator
-    return as_table(ranked.where(useful).drop("count", "spans"))
-
-
-def _pairs_in_reach(prefixes: DataFrame) -> DataFrame:
-    """Pair each node with the no larger ones, of other components, that its prefix can reach.
-
-    A node meets a component once per shingle, and its members only if one of them is in reach.
-    The members of one large component therefore never meet each other.
-    """
-    others = prefixes.where(F.col("reach") >= F.col("size")).select(
-        "shingle",
-        F.col("node").alias("other"),
-        *(F.col(name).alias(f"other_{name}") for name in ("component", "size", "reach")),
-    )
-    group = ["shingle", "other_component"]
-    extremes = others.groupBy(*group).agg(
-        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
-    )
-    in_reach = F.col("size").between(F.col("other_size"), F.col("other_reach")) & (
-        F.col("other_size") <= F.col("reach")
-    )
-    near = (
-        prefixes.join(as_table(extremes), "shingle")
-        .where(in_reach & (F.col("component") != F.col("other_component")))
-        .drop("other_size", "other_reach")
-    )
-    pairs = near.join(others, group).where(in_reach)
-    return pairs.select("node", "other", "component", "other_component")
-
-
-def _parities(sets: pa.Array) -> pa.Array:
-    """For each set, which of `_PARITY_BITS` bins hold an odd number of its shingles."""
-    rows, bins = pc.list_parent_indices(sets).to_numpy(), sets.flatten().to_numpy() % _PARITY_BITS
-    odd = np.bincount(rows * _PARITY_BITS + bins, minlength=len(sets) * _PARITY_BITS) % 2 == 1
-    return as_lists(np.packbits(odd).view(np.int64), np.full(len(sets), _PARITY_BITS // 64))
-
-
-def _close_in_parity(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Rule pairs out before their sets are moved: each differing bin proves a shingle unshared."""
-    columns, summary = pairs.columns, F.struct(F.size("shingles").alias("size"), "parity")
-    pairs = pairs.distinct()
-    for end, name in (("node", "one"), ("other", "two")):
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), summary.alias(name)), end)
-    words = F.zip_with("one.parity", "two.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    unshared = F.aggregate(words, F.lit(0), lambda total, bits: total + bits)
-    shared = F.floor((F.col("one.size") + F.col("two.size") - unshared) / 2)
-    in_reach = _reach(shared, F.col("one.size"), threshold) >= F.col("two.size")
-    return pairs.where(in_reach).select(*columns)
-
-
-def _reach(shared: Column, size: Column, threshold: Fraction) -> Column:
-    """The size of the largest set that is similar enough to one of `size`, given their overlap."""
-    scaled = shared.cast("long") * (threshold.numerator + threshold.denominator)
-    return F.floor(scaled / threshold.numerator) - size
-
-
-def _spans_components() -> Column:
-    return (F.min("component") != F.max("component")).alias("spans")

@@ -8,7 +8,7 @@ import pytest
 
 from cartwake.llm import queries
 from cartwake.llm.corpus import table
-from cartwake.llm.dedup import linking
+from cartwake.llm.dedup import filters, linking
 from cartwake.llm.dedup.groups import drop_near_duplicates, near_duplicate_groups
 from cartwake.llm.dedup.minhash import MinHash
 from tests.llm.rows import documents, random_words, with_clashing_columns, words_of
@@ -58,7 +58,8 @@ def test_a_corpus_is_grouped_as_by_brute_force(spark, sample_capture):
 
 
 @pytest.mark.parametrize("width", [2, 5])
-def test_families_chains_and_shared_passages_are_grouped_as_by_brute_force(spark, width):
+def test_families_chains_and_shared_passages_equal_brute_force(spark, monkeypatch, width):
+    monkeypatch.setattr(filters, "BLOCK_NODES", 16)
     draws = random.Random(width)
     base, passage, chain = (random_words(draws, 30 * width) for _ in range(3))
     texts = [edited(draws, base, draws.randint(1, 6)) for _ in range(150)]
@@ -85,6 +86,9 @@ def test_huge_groups_cost_a_few_comparisons_per_document(spark, monkeypatch):
     base, passage, copy = (random_words(draws, 100) for _ in range(3))
     texts = [base, *(edited(draws, base, 4) for _ in range(999)), *[copy] * 1000]
     texts += [passage + random_words(draws, 30) for _ in range(1000)]
+    # A family whose original is missing, and whose members are all just too far apart.
+    for places in (draws.sample(range(1, 399, 2), 16) for _ in range(1000)):
+        texts.append([f"{draws.random()}" if n in places else f"w{n}" for n in range(400)])
     compared, verify = [], linking._verified
 
     def counting(pairs, *others):
@@ -93,8 +97,8 @@ def test_huge_groups_cost_a_few_comparisons_per_document(spark, monkeypatch):
 
     monkeypatch.setattr(linking, "_verified", counting)
     found = near_duplicate_groups(documents(spark, numbered(draws, texts)), MinHash(2)).collect()
-    assert Counter(Counter(row.component_id for row in found).values()) == {1000: 2, 1: 1000}
-    assert sum(compared) < 5 * len(texts)
+    assert Counter(Counter(row.component_id for row in found).values()) == {1000: 2, 1: 2000}
+    assert sum(compared) < 10 * len(texts)
 
 
 def test_the_threshold_is_inclusive_and_only_a_to_z_is_folded(spark):
