@@ -9,6 +9,7 @@ A shard is searched in segments of growing size, each with bounds of its own, so
 beat is already high when most rows are reached. The best rows of all shards are then merged.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
@@ -24,7 +25,6 @@ from cartwake.llm.search.tiles import Tiling, merge_shards, search_tiles
 from cartwake.scratch import as_table
 
 _FIRST_SEGMENT, _GROWTH = 512, 8
-_LOWEST_SCORE = -(2**63)
 
 
 class Postings(NamedTuple):
@@ -63,36 +63,38 @@ class Segment:
             for term, entries in zip(terms.dictionary.to_pylist(), by_term, strict=True)
         }
 
-    def beating(self, query: dict, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    def beating(self, query: dict, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of all rows that score more than `threshold`."""
-        clauses = self._clauses(query)
+        clauses, kind = self._clauses(query)
         ceilings = [0, *accumulate(bound for bound, _, _ in clauses)]
         optional = sum(ceiling <= threshold for ceiling in ceilings[1:])
 
-        scores = np.zeros(len(self.ids), np.int64)
+        scores = np.zeros(len(self.ids), kind)
         for _, weight, postings in clauses[optional:]:
-            scores[postings.places] += weight * postings.weights
+            scores[postings.places] += weight * postings.weights.astype(kind, copy=False)
         places = np.flatnonzero(scores > threshold - ceilings[optional])
         scores = scores[places]
         while optional and len(places):
             optional -= 1
             _, weight, postings = clauses[optional]
-            scores += weight * postings.probe(places)
+            scores += weight * postings.probe(places).astype(kind, copy=False)
             competitive = np.flatnonzero(scores > threshold - ceilings[optional])
             places, scores = places[competitive], scores[competitive]
         return self.ids[places], scores
 
-    def _clauses(self, query: dict) -> list[tuple[int, int, Postings]]:
-        """The bound, weight and postings of each query term that occurs, least bound first."""
+    def _clauses(self, query: dict) -> tuple[list[tuple[int, int, Postings]], type]:
+        """The bound, weight and postings of each query term that occurs, least bound first.
+
+        With them comes a type of integer in which no score can overflow.
+        """
         clauses, magnitude = [], 0
         for term, weight in query.items():
             if postings := self._postings.get(term):
                 low, high = sorted((weight * postings.least, weight * postings.greatest))
                 clauses.append((high, weight, postings))
                 magnitude += max(high, -low)
-        if magnitude >= 2**63:
-            raise OverflowError("the weights are so large that a score may not fit in 64 bits")
-        return sorted(clauses, key=lambda clause: clause[0])
+        clauses.sort(key=lambda clause: clause[0])
+        return clauses, np.int64 if magnitude < 2**63 else object
 
     def _pack(self, places: np.ndarray, weights: np.ndarray) -> Postings:
         extremes = int(weights.min(initial=0)), int(weights.max(initial=0))
@@ -114,7 +116,7 @@ def top_scores(
 
     A row that shares no term with a query scores 0, and a null weight counts as 0. Rows and
     queries whose id or map is null take no part. Of several maps with one id, that with the
-    greatest entries counts. Weights that could overflow a 64-bit score are an error.
+    greatest entries counts. A result whose score does not fit in 64 bits is an error.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -147,10 +149,10 @@ def _search_shard(
         query = dict(zip(row["terms"], row["weights"], strict=True))
         ids = scores = np.zeros(0, np.int64)
         for segment in segments:
-            threshold = int(scores[-1]) if len(scores) == k else _LOWEST_SCORE
+            threshold = int(scores[-1]) if len(scores) == k else -math.inf
             new_ids, new_scores = segment.beating(query, threshold)
             others = new_ids != row["id"]
             ids, scores = np.append(ids, new_ids[others]), np.append(scores, new_scores[others])
             best = np.argsort(-scores, kind="stable")[:k]
             ids, scores = ids[best], scores[best]
-        yield ids, scores
+        yield ids, scores.astype(np.int64)

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
 from cartwake.llm import queries
 from cartwake.llm.corpus import table
@@ -124,7 +125,8 @@ def test_odd_maps_have_defined_scores(spark):
     assert top_scores(rows, rows.limit(0)).collect() == []
 
 
-def test_scores_never_wrap_around(spark):
-    rows = spark.createDataFrame([(1, {"a": 2**40}), (2, {"a": 2**40})], TERMS)
-    with pytest.raises(Exception, match="may not fit in 64 bits"):
-        top_scores(rows, rows).collect()
+def test_huge_weights_are_exact_and_scores_never_wrap_around(spark):
+    rows = spark.createDataFrame([(1, {"a": 2**40 + 1}), (2, {"a": 2**20 + 1})], TERMS)
+    assert top_scores(rows, rows).select("score").collect() == [((2**40 + 1) * (2**20 + 1),)] * 2
+    with pytest.raises(PythonException, match="OverflowError"):
+        top_scores(rows, rows.withColumn("id", -rows.id)).collect()
