@@ -30,12 +30,14 @@ from cartwake.sources.periods import ALL_TIME, HOURS_PER_DAY, Period
 class Dialect:
     """What sets a kind of database apart.
 
-    `types` are those it spells differently from Spark, and `minute_of` cuts a time to its minute.
+    `types` are those it spells differently from Spark. `minute_of` cuts a time to its minute, and
+    `sortable` turns text into a type that can be sorted.
     """
 
     jdbc_class: str
     types: Mapping[DataType, str]
     minute_of: str
+    sortable: str = "{}"
     compares_text: bool = True
     stores_nul: bool = True
 
@@ -51,6 +53,7 @@ _DIALECTS = {
         "org.apache.derby.jdbc.EmbeddedDriver",
         {TEXT: "CLOB", TOTAL_MONEY: "DECIMAL(31, 2)"},
         "TIMESTAMP(SUBSTR(CAST({} AS VARCHAR(29)), 1, 16) || ':00')",
+        sortable="CAST({} AS VARCHAR(32672))",
         compares_text=False,
     ),
 }
@@ -190,17 +193,15 @@ class DatabaseTable:
 
     def create_minute_view(self, spark: SparkSession, view: str, column: str, count: str) -> None:
         """Create a view of the `count` of rows per `minute` and value of a lookup `column`."""
-        minute = self.database.dialect.minute_of.format(f'"{self.spec.time_column}"')
-        groups = (
-            "SELECT opening, MIN(sample) AS sample, COUNT(*) AS total FROM"
-            f' (SELECT {minute} AS opening, "{_digest_of(column)}" AS kind, "{_ROW_KEY}" AS sample'
-            f" FROM {self.name}) t GROUP BY opening, kind"
-        )
+        dialect = self.database.dialect
+        minute = dialect.minute_of.format(f'"{self.spec.time_column}"')
+        text = dialect.sortable.format(f'"{column}"')
         self.database.ensure(
             spark,
             f'CREATE VIEW {self.database.schema}.{view} ("minute", "{column}", "{count}") AS'
-            f' SELECT g.opening, s."{column}", CAST(g.total AS BIGINT) FROM ({groups}) g'
-            f' JOIN {self.name} s ON s."{_ROW_KEY}" = g.sample ORDER BY 1 DESC',
+            " SELECT opening, MIN(label), CAST(COUNT(*) AS BIGINT) FROM"
+            f' (SELECT {minute} AS opening, {text} AS label, "{_digest_of(column)}" AS digest'
+            f" FROM {self.name}) t GROUP BY opening, digest ORDER BY opening DESC",
         )
 
     def read(self, spark: SparkSession, period: Period = ALL_TIME) -> DataFrame:

@@ -14,7 +14,7 @@ from cartwake.functions.clock import epoch_hour, utc_date
 from cartwake.operators.selection import DATE_PARTITION, time_span
 from cartwake.operators.skew import narrowed_to
 from cartwake.schemas import DATE, FLAG, INSTANT, LONG, TEXT, TableSpec, no_rows, struct_of
-from cartwake.session import cached
+from cartwake.session import cached, shuffle_width
 from cartwake.sources import files
 from cartwake.sources.batches import replace_partitions
 from cartwake.sources.hours import HourFolders, Piece, date_folders
@@ -152,10 +152,11 @@ class LogTable(_LakeTable):
         """Write each hour as the fewest files of about `ROWS_PER_FILE` rows, sorted by time."""
         hourly = rows.withColumn("_hour", self._hour())
         sizes = hourly.groupBy("_hour").agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files"))
+        file_number = F.pmod(F.xxhash64(*self.spec.columns), "_files")
         # One row per hour, so the calendar bounds what is broadcast.
         packed = (
             hourly.join(F.broadcast(sizes), "_hour")
-            .repartition("_hour", F.pmod(F.xxhash64(*self.spec.columns), "_files"))
+            .repartition(shuffle_width(rows.sparkSession), "_hour", file_number)
             .select(*rows.columns)
         )
         self.folders.finish(write, packed, self.spec.time_column, old, in_order=True)

@@ -8,7 +8,9 @@ from py4j.protocol import Py4JJavaError
 
 from cartwake import schemas
 from cartwake.plans.maintenance.export import set_up_database
+from cartwake.plans.maintenance.queries import serving_database_setup
 from cartwake.session import overriding
+from cartwake.sources import capture
 from cartwake.sources import database as database_module
 from cartwake.sources.database import Database, DatabaseTable
 from cartwake.sources.periods import Period
@@ -99,6 +101,11 @@ def test_panel_sql_finds_the_schema_the_view_and_the_indexes(spark, database):
     assert events.read(spark).rdd.getNumPartitions() == 3
 
 
+def test_the_view_holds_more_minutes_than_the_database_sorts_in_memory(spark, large_capture):
+    shown = serving_database_setup(spark, large_capture).where("run = 2")
+    assert sum(values(shown, "events")) == capture.events(spark, large_capture).count()
+
+
 def test_a_load_merges_each_date_in_a_transaction_of_its_own(spark, events, monkeypatch):
     execute, merges = Database.execute, []
 
