@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartwake.operators.selection import top_per_group
@@ -40,7 +40,7 @@ def search_tiles(
         "shard": max(math.ceil(rows.count() / tiling.shard_rows), 1),
     }
 
-    def dealt(table: DataFrame, own: str, other: str):
+    def dealt(table: DataFrame, own: str, other: str) -> GroupedData:
         tiled = table.select(
             F.pmod(F.xxhash64("id"), F.lit(counts[own])).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))).alias(other),

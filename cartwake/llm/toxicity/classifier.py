@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.functions.draws import uniform
 from cartwake.llm.toxicity.counterfactuals import IDENTITY_TERMS, Swapper
-from cartwake.llm.toxicity.regression import Indicators, Objective, sigmoid
+from cartwake.llm.toxicity.regression import Counts, Objective, sigmoid
 from cartwake.llm.toxicity.terms import Terms
 from cartwake.llm.workers import as_lists, map_slices, slice_function
 from cartwake.scratch import as_table
@@ -85,10 +86,10 @@ def train_toxicity(
 
     # A term that leans far towards toxic texts is cheap to use, which lets rare insults count.
     bias, weights = Objective(
-        examples=Indicators(rows["terms"], len(terms)),
+        examples=Counts(rows["terms"], len(terms)),
         labels=rows["toxic"].to_numpy(),
-        lost=Indicators(swaps["lost"], len(terms)),
-        gained=Indicators(swaps["gained"], len(terms)),
+        lost=Counts(swaps["lost"], len(terms)),
+        gained=Counts(swaps["gained"], len(terms)),
         swap_costs=training.pairing * swaps["count"].to_numpy(),
         linear_costs=training.sparsity / leaning**2,
         square_costs=training.shrinkage / leaning**2,
@@ -121,8 +122,10 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     """One text and label per sampled id. The sample's bound makes it safe to broadcast."""
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    draw = F.xxhash64(F.lit(training.seed), "doc_id")
-    sample = verdicts.orderBy(draw, "doc_id").limit(training.max_examples)
+    draw = uniform(training.seed, "example", "doc_id")
+    # Without this wide margin, every task would offer a whole sample to the one that picks it.
+    likely = verdicts.where(draw * verdicts.count() < 2 * training.max_examples + 100)
+    sample = likely.orderBy(draw, "doc_id").limit(training.max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     return texts.groupBy("doc_id", "toxic").agg(F.make_valid_utf8(F.max("text")).alias("text"))
 

@@ -11,8 +11,8 @@ _FIRST_STEP, _LARGEST_STEP = 0.05, 0.5
 _SPEED_UP, _SLOW_DOWN = 1.2, 0.5
 
 
-class Indicators:
-    """A sparse matrix of ones, made from the list of set columns of each row."""
+class Counts:
+    """A sparse matrix of counts, made from lists that name each row's columns that often."""
 
     def __init__(self, lists: pa.ChunkedArray, width: int) -> None:
         lists = lists.combine_chunks()
@@ -38,10 +38,10 @@ class Objective:
     a `linear_costs` and a `square_costs` factor for each weight.
     """
 
-    examples: Indicators
+    examples: Counts
     labels: np.ndarray
-    lost: Indicators
-    gained: Indicators
+    lost: Counts
+    gained: Counts
     swap_costs: np.ndarray
     linear_costs: np.ndarray
     square_costs: np.ndarray

@@ -8,6 +8,7 @@ from cartwake.llm import queries
 from cartwake.llm.corpus import held_out, table
 from cartwake.llm.toxicity.classifier import Training, drop_toxic, score_toxicity, train_toxicity
 from cartwake.llm.toxicity.counterfactuals import Swapper
+from cartwake.llm.toxicity.regression import Objective
 from tests.llm.rows import documents, with_clashing_columns
 from tests.support.plans import plan_of
 
@@ -87,6 +88,13 @@ def test_repeated_null_and_contradicting_rows_do_not_change_the_model(spark, bia
     assert again.weights.tolist() == model.weights.tolist()
 
 
+def test_no_more_examples_are_fitted_than_the_bound_allows(biased, monkeypatch):
+    sizes, minimise = [], Objective.minimise
+    monkeypatch.setattr(Objective, "minimise", lambda o: sizes.append(len(o.labels)) or minimise(o))
+    train_toxicity(*biased, Training(max_examples=60))
+    assert sizes == [60]
+
+
 @pytest.mark.parametrize("condition", ["false", "toxic = 0", "toxic = 1"])
 def test_nothing_is_toxic_without_examples_of_both_kinds(biased, condition):
     docs, labels = biased
