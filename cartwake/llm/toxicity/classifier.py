@@ -6,6 +6,7 @@ any change of score between the two. No weight is negative, so harmless text aro
 never lowers the score, however long the document is.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -24,7 +25,9 @@ from cartwake.scratch import as_table
 
 THRESHOLD = 0.3
 
-# The log-likelihood ratio that a term needs to be considered; about 99% confidence.
+# To be considered, a term must be twice as common in toxic texts as in others, and its
+# log-likelihood ratio must give about 99% confidence.
+_MIN_LEANING = math.log(2)
 _MIN_EVIDENCE = 3.0
 
 
@@ -153,7 +156,7 @@ def _telling_terms(examples: DataFrame, toxic_share: float) -> DataFrame:
     leaning = F.log((1 + toxic / toxic_share) / (1 + clean / (1 - toxic_share)))
     return (
         counts.select("term", evidence.alias("evidence"), leaning.alias("leaning"))
-        .where((F.col("leaning") > 0) & (F.col("evidence") >= _MIN_EVIDENCE))
+        .where((F.col("leaning") >= _MIN_LEANING) & (F.col("evidence") >= _MIN_EVIDENCE))
         .orderBy(F.desc("evidence"), "term")
     )
 
