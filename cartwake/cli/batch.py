@@ -7,7 +7,7 @@ from cartwake.catalog import MONITORS
 from cartwake.cli import settings
 from cartwake.cli.settings import Command
 from cartwake.operators.metrics import METRICS, PAGES
-from cartwake.operators.selection import DATE_PARTITION, time_range
+from cartwake.operators.selection import time_range
 from cartwake.plans.audience.history import update_history
 from cartwake.plans.audience.rollups import store_audience_hours
 from cartwake.plans.maintenance import backfills, erasure, export, merges
@@ -58,13 +58,13 @@ def roll_up_pages(arguments: Namespace) -> None:
 def rebuild_sessions(arguments: Namespace) -> None:
     """Rebuild the session table. It takes all events, since a session can span any dates."""
     warehouse = settings.warehouse_of(arguments)
-    store_sessions(warehouse.events().read(build_session()), warehouse)
+    store_sessions(warehouse.all_events(build_session()), warehouse)
 
 
 def rebuild_audiences(arguments: Namespace) -> None:
     """Rebuild days of hourly audience sketches, from which any longer period can be estimated."""
     warehouse, dates = settings.warehouse_of(arguments), settings.dates_of(arguments)
-    store_audience_hours(warehouse.events().read(build_session(), dates), warehouse)
+    store_audience_hours(warehouse.all_events(build_session(), dates), warehouse)
 
 
 def merge_events(arguments: Namespace) -> None:
@@ -112,7 +112,7 @@ def erase_users(arguments: Namespace) -> None:
         capture.RAW: arguments.source.read(spark),
         capture.CLEANED: warehouse.feed(CLEANED_FEED).read(spark),
         capture.DEAD_LETTERS: warehouse.feed(DEAD_LETTER_FEED).read(spark),
-        capture.STORED_EVENTS: warehouse.events().read(spark),
+        capture.STORED_EVENTS: warehouse.all_events(spark),
     }
     refusing = erasure.refusing_users(tables[capture.RAW])
     users = spark.read.parquet(arguments.users) if arguments.users else refusing
@@ -123,7 +123,7 @@ def erase_users(arguments: Namespace) -> None:
 def update_user_history(arguments: Namespace) -> None:
     """Bring users' device and country history up to date with the events stored --since."""
     warehouse = settings.warehouse_of(arguments)
-    events = warehouse.events().read(build_session()).drop(DATE_PARTITION)
+    events = warehouse.all_events(build_session())
     load = time_range(events, "ingested_at", arguments.since)
     update_history(events, load, warehouse, arguments.batch)
 

@@ -4,12 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.schemas import EVENTS, SILVER, TableSpec
 from cartwake.scratch import scratch_folder
 from cartwake.sources.database import Database, DatabaseTable
 from cartwake.sources.feeds import Feed, FileFeed
+from cartwake.sources.periods import ALL_TIME, Period
 from cartwake.sources.tables import DatedTable, KeyedTable, LogTable
 
 CLEANED_FEED = "cleaned"
@@ -55,6 +56,12 @@ class Warehouse:
         """The events that have outlived the event table's retention period."""
         return self.log("archive", EVENTS)
 
+    def all_events(self, spark: SparkSession, period: Period = ALL_TIME) -> DataFrame:
+        """A period's events, live or archived, each once even while it is being moved."""
+        live = EVENTS.conform(self.events().read(spark, period))
+        archived = EVENTS.conform(self.archive().read(spark, period))
+        return live.unionByName(archived.join(live, ["event_id", "event_ts"], "left_anti"))
+
     def serving(self, spec: TableSpec) -> KeyedTable | DatabaseTable:
         """A keyed table that dashboards read."""
         return DatabaseTable(self.database, spec) if self.database else self.keyed("serving", spec)

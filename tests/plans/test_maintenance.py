@@ -114,6 +114,14 @@ def test_expired_events_move_once_however_often_the_move_is_interrupted(spark, w
     assert values(archive.read(spark), *events.columns)[0] == values(events)[0]
 
 
+def test_restating_counts_archived_events_once(spark, warehouse):
+    archived, moving, live = (events_frame(spark, [event(name)]) for name in "abc")
+    warehouse.archive().append(archived.union(moving), "expired")
+    warehouse.events().append(moving.union(live), "landed")
+    backfills.restate_metrics(spark, warehouse, Period(), "nightly")
+    assert dashboard_funnel(spark, warehouse, "page_views") == [(at(0), 3)]
+
+
 def test_merging_stamps_new_events_and_leaves_stored_ones_alone(spark, warehouse):
     table = warehouse.events()
     table.append(events_frame(spark, [event("old", page="/stored")]), "stored")
