@@ -6,13 +6,14 @@ the postings of those essential terms are traversed. The rest are probed, greate
 the rows that are still competitive. Weights may be negative, so bounds are taken for both signs.
 
 A shard is searched in segments of growing size, each with bounds of its own, so that the score to
-beat is already high when most rows are reached. The best rows of all shards are then merged.
+beat is already high when most rows are reached. The best rows of all shards are merged wave by
+wave, and later shards start from the score that the earlier ones have set.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.llm.search.tiles import Tiling, merge_shards, search_tiles
+from cartwake.llm.search.tiles import Search, Tiling, search_in_waves
 from cartwake.scratch import as_table
 
 _FIRST_SEGMENT, _GROWTH = 512, 8
+_QUERIES_AT_ONCE = 256
 
 
 class Postings(NamedTuple):
@@ -120,8 +122,8 @@ def top_scores(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    hits = search_tiles(_listed(queries), _listed(rows), partial(_search_shard, k), "long", tiling)
-    return merge_shards(hits, F.desc("score"), k)
+    search = Search(partial(_search_shard, k), k, "terms", "long", greatest_first=True)
+    return search_in_waves(_listed(queries), _listed(rows), search, tiling)
 
 
 def _listed(rows: DataFrame) -> DataFrame:
@@ -140,16 +142,21 @@ def _listed(rows: DataFrame) -> DataFrame:
 def _search_shard(
     k: int, block: pa.Table, shard: pa.Table
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows come in the order of their ids, so a later one must beat the k-th best outright."""
+    """Rows come in the order of their ids, so a later one must beat the k-th best outright.
+
+    A row that only equals the bar of earlier waves may still have the smaller id.
+    """
     segments, start, end = [], 0, _FIRST_SEGMENT
     while start < shard.num_rows:
         segments.append(Segment(shard[start:end]))
         start, end = end, end * _GROWTH
-    for row in block.to_pylist():
+    batches = block.to_batches(_QUERIES_AT_ONCE)
+    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
         query = dict(zip(row["terms"], row["weights"], strict=True))
+        floor = row["bar"]["score"] - 1 if row["bar"] else -math.inf
         ids = scores = np.zeros(0, np.int64)
         for segment in segments:
-            threshold = int(scores[-1]) if len(scores) == k else -math.inf
+            threshold = int(scores[-1]) if len(scores) == k else floor
             new_ids, new_scores = segment.beating(query, threshold)
             others = new_ids != row["id"]
             ids, scores = np.append(ids, new_ids[others]), np.append(scores, new_scores[others])

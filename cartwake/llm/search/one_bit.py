@@ -6,7 +6,7 @@ error. A query measures exact distances only to the vectors that the bound canno
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.llm.search.tiles import Tiling, merge_shards, search_tiles
+from cartwake.llm.search.tiles import Search, Tiling, search_in_waves
 from cartwake.llm.search.vectors import as_matrix, finite_vectors
 from cartwake.llm.workers import as_lists, slice_function
 from cartwake.scratch import as_table
@@ -105,7 +105,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     confidence: float = 3.0,
-    tiling: Tiling = Tiling(shard_rows=8192),
+    tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """Find the `k` indexed rows nearest to each query, given as rows of `id` and `vector`.
 
@@ -116,30 +116,71 @@ def nearest_neighbours(
     A true neighbour is missed only if its estimate is off by more than `confidence` standard
     errors, which at the default happens to about one in a thousand at most.
     """
+    return _search(index, queries, partial(_rerank, index.quantizer, k, confidence), k, tiling)
+
+
+def measure_recall(
+    index: OneBitIndex,
+    queries: DataFrame,
+    k: int = 10,
+    confidence: float = 3.0,
+    tiling: Tiling = Tiling(),
+) -> float:
+    """The share of the true neighbours that `nearest_neighbours` finds; 1 if there are none.
+
+    Those come from measuring every distance, so give it a sample of the queries that matter.
+    """
+    found = nearest_neighbours(index, queries, k, confidence, tiling).select("query_id", "id")
+    true = as_table(_search(index, queries, partial(_measure_all, k), k, tiling))
+    missed = true.join(found, ["query_id", "id"], "left_anti")
+    return 1 - missed.count() / max(true.count(), 1)
+
+
+def _search(
+    index: OneBitIndex, queries: DataFrame, in_tile: Callable, k: int, tiling: Tiling
+) -> DataFrame:
     if k < 1:
         raise ValueError("k must be positive")
     asked = as_table(_nonzero(queries).where(F.size("vector") == len(index.quantizer.centre)))
-    search = partial(_search_shard, index.quantizer, k, confidence)
-    hits = search_tiles(asked, index.rows, search, "double", tiling)
-    return merge_shards(hits, F.asc("score"), k)
+    search = Search(in_tile, k, "vector", "double", greatest_first=False)
+    return search_in_waves(asked, index.rows, search, tiling)
 
 
 def _nonzero(vectors: DataFrame) -> DataFrame:
     return finite_vectors(vectors.where(F.exists("vector", lambda component: component != 0)))
 
 
-def _search_shard(
+def _rerank(
     quantizer: Quantizer, k: int, confidence: float, block: pa.Table, shard: pa.Table
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Measure only the vectors whose bounds beat both the query's bar and the shard's scouts."""
     ids, vectors = shard["id"].to_numpy(), as_matrix(shard["vector"])
     queries = as_matrix(block["vector"]).astype(np.float64)
     all_bounds = quantizer.lower_bounds(queries, shard, confidence)
-    for query_id, query, bounds in zip(block["id"].to_pylist(), queries, all_bounds, strict=True):
-        chosen = np.flatnonzero(ids != query_id)
+    asking = block.select(["id", "bar"]).to_pylist()
+    for row, query, bounds in zip(asking, queries, all_bounds, strict=True):
+        reach = row["bar"]["score"] if row["bar"] else math.inf
+        chosen = np.flatnonzero(~(bounds > reach * reach) & (ids != row["id"]))
         if len(chosen) > _SCOUTS * k:
             scouts = chosen[np.argpartition(bounds[chosen], _SCOUTS * k)[: _SCOUTS * k]]
             limit = np.sort(np.linalg.norm(vectors[scouts] - query, axis=1))[k - 1] ** 2
             chosen = chosen[bounds[chosen] <= max(limit, bounds[scouts].max())]
-        distances = np.linalg.norm(vectors[chosen] - query, axis=1)
-        best = np.argsort(distances, kind="stable")[:k]
-        yield ids[chosen[best]], distances[best]
+        yield _nearest(query, ids[chosen], vectors[chosen], k)
+
+
+def _measure_all(
+    k: int, block: pa.Table, shard: pa.Table
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    ids, vectors = shard["id"].to_numpy(), as_matrix(shard["vector"])
+    queries = as_matrix(block["vector"]).astype(np.float64)
+    for query_id, query in zip(block["id"].to_pylist(), queries, strict=True):
+        others = ids != query_id
+        yield _nearest(query, ids[others], vectors[others], k)
+
+
+def _nearest(
+    query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    distances = np.linalg.norm(vectors - query, axis=1)
+    best = np.argsort(distances, kind="stable")[:k]
+    return ids[best], distances[best]

@@ -1,7 +1,13 @@
-"""Running many queries against all rows, one block of queries and one shard of rows at a time."""
+"""Running many queries against all rows, one block of queries and one shard of rows at a time.
+
+Rows are searched in waves, each several times as large as all before it. After a wave its shards
+are merged, and each query's k-th best hit becomes the bar for the next. A search can prune by that
+bar from its first row on, and hands over only the hits that beat it. So a query's hits grow with
+the number of waves, the logarithm of the rows, and not with the number of shards.
+"""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,60 +15,145 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from cartwake.functions.draws import uniform
 from cartwake.operators.selection import top_per_group
+from cartwake.scratch import as_table
 from cartwake.session import shuffle_width
 from cartwake.shipping import ship_library
 
-# Given a block and a shard, yields the ids and scores of each query's best rows.
-TileSearch = Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
+_WAVE_GROWTH = 8
+# Shards are made smaller to keep all tasks busy, but by no more than this factor.
+_MAX_SHRINKING = 16
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how many queries and rows a task holds at once. It has no effect on exact results."""
+    """About how much a task holds at once. It has no effect on exact results.
+
+    A block has up to `block_queries` queries and a shard up to `shard_rows` rows; fewer if they
+    are so wide that it would hold more than `values` components or terms.
+    """
 
-    block_queries: int = 2048
-    shard_rows: int = 32_768
+    block_queries: int = 65_536
+    shard_rows: int = 65_536
+    values: int = 1 << 22
 
+    def waves(self, rows: int) -> Iterator[tuple[float, float]]:
+        """The share of the rows that has been searched before and after each wave."""
+        start, end = 0.0, self.shard_rows / 4 / max(rows, 1)
+        while start < 1:
+            yield start, min(end, 1.0)
+            start, end = end, end * _WAVE_GROWTH
 
-def search_tiles(
-    queries: DataFrame, rows: DataFrame, search: TileSearch, score_type: str, tiling: Tiling
-) -> DataFrame:
-    """Search every shard with every block; both are stored tables with a unique `id`.
+    def blocks(self, queries: int, values: int) -> int:
+        """The number of blocks for some queries."""
+        return math.ceil(max(queries / self.block_queries, values / self.values, 1))
+
+    def shards(self, rows: float, values: float, wanted: float) -> int:
+        """The number of shards for some rows: `wanted`, if they are then of a sensible size."""
+        needed = max(rows / self.shard_rows, values / self.values)
+        return math.ceil(max(needed, min(wanted, needed * _MAX_SHRINKING), 1))
+
+
+@dataclass(frozen=True)
+class Search:
+    """A search for the `k` best rows, by the array in the column `content`.
 
-    Returns `query_id`, `id` and `score`. Ids are dealt out by hash, so tiles are even however
-    alike the rows are. Nothing is broadcast, so the queries may be as many as the rows.
+    Given a block and a shard in the order of its ids, `in_tile` yields the ids and scores of each
+    query's best rows. It may leave out those that are worse than the query's `bar`, a struct of
+    `score` and `id` that is null until `k` rows have been found.
     """
-    spark = rows.sparkSession
-    ship_library(spark)
-    counts = {
-        "block": max(math.ceil(queries.count() / tiling.block_queries), 1),
-        "shard": max(math.ceil(rows.count() / tiling.shard_rows), 1),
-    }
-
-    def dealt(table: DataFrame, own: str, other: str) -> GroupedData:
-        tiled = table.select(
-            F.pmod(F.xxhash64("id"), F.lit(counts[own])).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))).alias(other),
-            *(F.col(name).alias(name) for name in table.columns),
-        )
-        # A tile is few bytes but much work, so Spark must not merge partitions by their size.
-        return tiled.repartition(shuffle_width(spark), *counts).groupBy(*counts)
 
-    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
+    in_tile: Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
+    k: int
+    content: str
+    score_type: str
+    greatest_first: bool
+
+    def hits(self, block: pa.Table, shard: pa.Table) -> pa.Table:
+        """The rows of a shard that enter the top `k` of a block's queries."""
         if not block.num_rows or not shard.num_rows:
             return pa.table({})
-        ids, scores = zip(*search(block, shard.sort_by("id")), strict=True)
+        found = zip(self.in_tile(block, shard.sort_by("id")), block["bar"].to_pylist(), strict=True)
+        ids, scores = zip(*(self._beating(*best, bar) for best, bar in found), strict=True)
         asking = np.repeat(block["id"].to_numpy(), list(map(len, ids)))
         return pa.table(
             {"query_id": asking, "id": np.concatenate(ids), "score": np.concatenate(scores)}
         )
 
-    tiles = dealt(queries, "block", "shard").cogroup(dealt(rows, "shard", "block"))
-    return tiles.applyInArrow(search_tile, f"query_id long, id long, score {score_type}")
+    def merge(self, hits: DataFrame) -> DataFrame:
+        """Keep each query's `k` best hits, with a `rank` from 1. Ties go to the smaller id."""
+        by_score = F.desc("score") if self.greatest_first else F.asc("score")
+        best = top_per_group(hits, ["query_id"], [by_score, "id"], self.k)
+        return best.select("query_id", F.col("place").alias("rank"), "id", "score")
+
+    def _beating(
+        self, ids: np.ndarray, scores: np.ndarray, bar: dict | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        if bar is None:
+            return ids, scores
+        ahead = scores > bar["score"] if self.greatest_first else scores < bar["score"]
+        ahead |= (scores == bar["score"]) & (ids < bar["id"])
+        return ids[ahead], scores[ahead]
+
+
+def search_in_waves(
+    queries: DataFrame, rows: DataFrame, search: Search, tiling: Tiling
+) -> DataFrame:
+    """Search all rows with all queries; both are stored tables with a unique `id`.
+
+    Returns `query_id`, `rank`, `id` and `score`. Ids are dealt out by hash, so waves and tiles are
+    even however alike the rows are. Nothing is broadcast, so queries may be as many as the rows.
+    """
+    ship_library(rows.sparkSession)
+    blocks = tiling.blocks(*_extent(queries, search.content))
+    wanted = shuffle_width(rows.sparkSession) / blocks
+    count, values = _extent(rows, search.content)
+
+    turn, best = uniform(0, "wave", "id"), None
+    for start, end in tiling.waves(count):
+        wave = rows.where((turn >= start) & ((turn < end) | F.lit(end == 1)))
+        shards = tiling.shards(count * (end - start), values * (end - start), wanted)
+        if best is None:
+            no_bar = F.lit(None).cast(f"struct<score: {search.score_type}, id: long>")
+            hits = _search_tiles(queries.withColumn("bar", no_bar), blocks, wave, shards, search)
+        else:
+            best = as_table(best)
+            hits = _search_tiles(_with_bars(queries, best, search.k), blocks, wave, shards, search)
+            hits = hits.union(best.drop("rank"))
+        best = search.merge(hits)
+    return best
+
+
+def _extent(rows: DataFrame, content: str) -> tuple[int, int]:
+    count, values = rows.agg(F.count("*"), F.sum(F.size(content))).first()
+    return count, values or 0
+
+
+def _with_bars(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    last = best.where(F.col("rank") == k).select("query_id", F.struct("score", "id"))
+    return as_table(queries.join(last.toDF("id", "bar"), "id", "left"))
 
 
-def merge_shards(hits: DataFrame, best_first: Column, k: int) -> DataFrame:
-    """Keep each query's `k` best hits, with a `rank` from 1. Ties go to the smaller id."""
-    best = top_per_group(hits, ["query_id"], [best_first, "id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "id", "score")
+def _search_tiles(
+    queries: DataFrame, blocks: int, rows: DataFrame, shards: int, search: Search
+) -> DataFrame:
+    def one_of(count: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def dealt(table: DataFrame, block: Column, shard: Column) -> GroupedData:
+        own = (F.col(name).alias(name) for name in table.columns)
+        tiled = table.select(block.alias("block"), shard.alias("shard"), *own)
+        # A tile is few bytes but much work, so Spark must not merge partitions by their size.
+        spread = tiled.repartition(shuffle_width(table.sparkSession), "block", "shard")
+        return spread.groupBy("block", "shard")
+
+    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return search.hits(block, shard)
+
+    asking = dealt(queries, one_of(blocks), each_of(shards))
+    tiles = asking.cogroup(dealt(rows, each_of(blocks), one_of(shards)))
+    return tiles.applyInArrow(search_tile, f"query_id long, id long, score {search.score_type}")

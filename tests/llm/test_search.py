@@ -8,8 +8,8 @@ from pyspark.errors import PythonException
 from cartwake.llm import queries
 from cartwake.llm.corpus import table
 from cartwake.llm.search.maxscore import Postings, Segment, top_scores
-from cartwake.llm.search.one_bit import build_index, nearest_neighbours
-from cartwake.llm.search.tiles import Tiling
+from cartwake.llm.search.one_bit import build_index, measure_recall, nearest_neighbours
+from cartwake.llm.search.tiles import Search, Tiling
 from tests.llm.rows import with_clashing_columns
 from tests.support.plans import plan_of
 
@@ -65,6 +65,37 @@ def test_many_equal_vectors_tie_by_id_across_tiles(spark):
     assert "Broadcast" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
+def test_recall_stays_high_over_many_waves_and_falls_without_error_bounds(spark):
+    vectors = np.random.default_rng(9).normal(size=(3000, 64)).astype(np.float32)
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), VECTORS)
+    index, asked = build_index(rows, min_bits=64), rows.where("id % 100 = 0")
+    assert measure_recall(index, asked, tiling=Tiling(shard_rows=800)) >= 0.99
+    assert measure_recall(index, asked, confidence=0.0) < 0.9
+
+
+def test_waves_cover_all_rows_and_grow_geometrically():
+    waves = list(Tiling().waves(10**11))
+    assert len(waves) == 9
+    assert [0, *(end for _, end in waves)] == [*(start for start, _ in waves), 1]
+    assert list(Tiling().waves(0)) == [(0, 1)]
+
+
+def test_tiles_hold_fewer_rows_if_those_are_wide():
+    tiling = Tiling(1000, 1000, values=10_000)
+    assert (tiling.blocks(2000, 2000), tiling.blocks(2000, 2000 * 100)) == (2, 20)
+    assert [tiling.shards(2000, 2000 * 100, wanted) for wanted in (1, 50, 10**6)] == [20, 50, 320]
+
+
+def test_a_tile_hands_over_only_hits_that_beat_the_bar():
+    def in_tile(block, shard):
+        return [(shard["id"].to_numpy(), np.array([7, 5, 5, 4]))] * block.num_rows
+
+    block = pa.table({"id": [10, 11], "bar": [{"score": 5, "id": 3}, None]})
+    hits = Search(in_tile, 4, "terms", "long", True).hits(block, pa.table({"id": [1, 2, 4, 5]}))
+    assert hits["query_id"].to_pylist() == [10, 10, 11, 11, 11, 11]
+    assert hits["id"].to_pylist() == [1, 2, 1, 2, 4, 5]
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [NAN, 1.0], [-INFINITY, 1.0], [None, 1.0], [1.0, 2.0, 3.0]]
     usable = [(10, [0.0, 1.0]), (10, [0.0, 0.5]), (11, [3.0, 5.0]), (11, [3.0, 5.0])]
