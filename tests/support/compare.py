@@ -6,17 +6,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from tests.support.captures import COLUMNS
-
 
 def run_sql(folder: str, sql: str) -> pa.Table:
-    """Run a statement in DuckDB over a capture's tables."""
+    """Run a statement in DuckDB over a folder's tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in COLUMNS:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{source}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
         return connection.sql(sql).to_arrow_table()
 
 
