@@ -7,14 +7,13 @@ the rows that are still competitive. Weights may be negative, so bounds are take
 
 A shard is searched in segments of growing size, each with bounds of its own, so that the score to
 beat is already high when most rows are reached. The best rows of all shards are merged wave by
-wave, and later shards start from the score that the earlier ones have set.
+wave, and later shards start from the score that the earlier ones have set. Queries take each step
+a few dozen at a time, as array operations, but every one has its own terms and threshold.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,86 +24,110 @@ from pyspark.sql import functions as F
 from cartwake.llm.search.tiles import Search, Tiling, search_in_waves
 from cartwake.scratch import as_table
 
-_FIRST_SEGMENT, _GROWTH = 512, 8
-_QUERIES_AT_ONCE = 256
+_FIRST_SEGMENT, _LARGEST_SEGMENT = 128, 4096
+_QUERIES_AT_ONCE, _CLAUSES_AT_ONCE = 64, 1 << 18
+# Doubles add and multiply whole numbers exactly up to twice this size.
+_EXACT_DOUBLES = 2**52
 
 
-class Postings(NamedTuple):
-    """The `places` of the rows that hold a term, in order, and its `weights` there.
+class Segment:
+    """An inverted index of rows of `id`, `terms` and `weights`.
 
-    A term that most rows hold has a weight for every row, and a full slice for its places.
-    `least` and `greatest` include the 0 of rows without the term.
+    Terms are numbered, and one more number stands for all that no row holds. The postings of a
+    common term, which most rows hold, are a weight for every row. Those of the rare terms lie end
+    to end, in the order of term and row. A term's extremes include the 0 of rows without it.
     """
 
-    places: np.ndarray | slice
-    weights: np.ndarray
-    least: int
-    greatest: int
-
-    def probe(self, wanted: np.ndarray) -> np.ndarray:
-        """The term's weight in some rows."""
-        if isinstance(self.places, slice):
-            return self.weights[wanted]
-        found = np.searchsorted(self.places, wanted).clip(max=len(self.places) - 1)
-        return np.where(self.places[found] == wanted, self.weights[found], 0)
-
-
-class Segment:
-    """An inverted index of rows of `id`, `terms` and `weights`."""
-
     def __init__(self, rows: pa.Table) -> None:
         self.ids = rows["id"].to_numpy()
         lists = rows["terms"].combine_chunks()
-        terms = lists.flatten().dictionary_encode()
+        encoded = lists.flatten().dictionary_encode()
+        self._names, terms = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
         places = pc.list_parent_indices(lists).to_numpy()
         weights = pc.list_flatten(rows["weights"]).to_numpy()
-        codes = terms.indices.to_numpy()
-        by_term = np.split(pc.sort_indices(codes).to_numpy(), np.cumsum(np.bincount(codes)))[:-1]
-        self._postings = {
-            term: self._pack(places[entries], weights[entries])
-            for term, entries in zip(terms.dictionary.to_pylist(), by_term, strict=True)
-        }
-
-    def beating(self, query: dict, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of all rows that score more than `threshold`."""
-        clauses, kind = self._clauses(query)
-        ceilings = [0, *accumulate(bound for bound, _, _ in clauses)]
-        optional = sum(ceiling <= threshold for ceiling in ceilings[1:])
-
-        scores = np.zeros(len(self.ids), kind)
-        for _, weight, postings in clauses[optional:]:
-            scores[postings.places] += weight * postings.weights.astype(kind, copy=False)
-        places = np.flatnonzero(scores > threshold - ceilings[optional])
-        scores = scores[places]
-        while optional and len(places):
-            optional -= 1
-            _, weight, postings = clauses[optional]
-            scores += weight * postings.probe(places).astype(kind, copy=False)
-            competitive = np.flatnonzero(scores > threshold - ceilings[optional])
-            places, scores = places[competitive], scores[competitive]
-        return self.ids[places], scores
-
-    def _clauses(self, query: dict) -> tuple[list[tuple[int, int, Postings]], type]:
-        """The bound, weight and postings of each query term that occurs, least bound first.
-
-        With them comes a type of integer in which no score can overflow.
+
+        self._least, self._greatest = np.zeros((2, len(self._names) + 1), np.int64)
+        np.minimum.at(self._least, terms, weights)
+        np.maximum.at(self._greatest, terms, weights)
+
+        is_common = np.append(2 * np.bincount(terms) >= len(self.ids), True)
+        self._slots = np.where(is_common, np.cumsum(is_common) - 1, -1)
+        self._common = np.zeros((is_common.sum(), len(self.ids)), np.int64)
+        rare = ~is_common[terms]
+        self._common[self._slots[terms[~rare]], places[~rare]] = weights[~rare]
+        keys = terms[rare] * len(self.ids) + places[rare]
+        order = np.argsort(keys)
+        self._rare_keys, self._rare_weights = keys[order], weights[rare][order]
+
+    def beating(
+        self, queries: pa.RecordBatch, thresholds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All rows that score more than a query's threshold: the query's number, id and score."""
+        terms, weights, bounds = self._clauses(queries)
+        thresholds, each = thresholds.astype(weights.dtype), np.arange(len(queries))
+        ceilings = bounds.cumsum(axis=1)
+        is_optional = ceilings <= thresholds[:, None]
+
+        scores = self.traverse(terms, np.where(is_optional, 0, weights))
+        needed = thresholds - np.where(is_optional, bounds, 0).sum(axis=1)
+        asking, places = np.nonzero(scores > needed[:, None])
+        scores, unprobed = scores[asking, places], is_optional.sum(axis=1)
+        while unprobed.any() and len(places):
+            clause = each, (unprobed - 1).clip(min=0)
+            weight = np.where(unprobed > 0, weights[clause], 0)
+            scores += weight[asking] * self.probe(terms[clause][asking], places)
+            needed = thresholds - (ceilings[clause] - bounds[clause])
+            competitive = np.flatnonzero(scores > needed[asking])
+            asking, places, scores = asking[competitive], places[competitive], scores[competitive]
+            unprobed = clause[1]
+        whole = scores if scores.dtype == object else scores.astype(np.int64)
+        return asking, self.ids[places], whole
+
+    def traverse(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Add up, for each query and row, the whole postings of the terms that have a weight."""
+        slots, size = self._slots[terms], len(self.ids)
+        common = np.nonzero((weights != 0) & (slots >= 0))
+        used, columns = np.unique(slots[common], return_inverse=True)
+        factors = np.zeros((len(terms), len(used)), weights.dtype)
+        factors[common[0], columns] = weights[common]
+        scores = factors @ self._common[used].astype(weights.dtype)
+
+        rare = np.nonzero((weights != 0) & (slots < 0))
+        starts, ends = np.searchsorted(self._rare_keys, np.add.outer([0, 1], terms[rare]) * size)
+        for query, weight, start, end in zip(rare[0], weights[rare], starts, ends, strict=True):
+            postings = self._rare_weights[start:end].astype(weights.dtype)
+            scores[query, self._rare_keys[start:end] % size] += weight * postings
+        return scores
+
+    def probe(self, terms: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Look up the weight of each term in the row at its place."""
+        slots = self._slots[terms]
+        found = self._common.ravel()[slots * len(self.ids) + places]
+        rare = np.flatnonzero(slots < 0)
+        wanted = terms[rare] * len(self.ids) + places[rare]
+        nearest = np.searchsorted(self._rare_keys, wanted).clip(max=len(self._rare_keys) - 1)
+        found[rare] = np.where(self._rare_keys[nearest] == wanted, self._rare_weights[nearest], 0)
+        return found
+
+    def _clauses(self, queries: pa.RecordBatch) -> list[np.ndarray]:
+        """A row per query of its terms, their weights and their bounds, least bound first.
+
+        Short queries are padded with weights of 0. If a score could be too large for a double to
+        hold exactly, weights and bounds are Python's integers.
         """
-        clauses, magnitude = [], 0
-        for term, weight in query.items():
-            if postings := self._postings.get(term):
-                low, high = sorted((weight * postings.least, weight * postings.greatest))
-                clauses.append((high, weight, postings))
-                magnitude += max(high, -low)
-        clauses.sort(key=lambda clause: clause[0])
-        return clauses, np.int64 if magnitude < 2**63 else object
-
-    def _pack(self, places: np.ndarray, weights: np.ndarray) -> Postings:
-        extremes = int(weights.min(initial=0)), int(weights.max(initial=0))
-        if 2 * len(places) < len(self.ids):
-            return Postings(places, weights, *extremes)
-        for_all = np.zeros(len(self.ids), np.int64)
-        for_all[places] = weights
-        return Postings(slice(None), for_all, *extremes)
+        lengths = pc.list_value_length(queries["terms"]).to_numpy()
+        given = np.arange(lengths.max()) < lengths[:, None]
+        terms, weights = np.full(given.shape, len(self._names)), np.zeros(given.shape, np.int64)
+        numbers = pc.index_in(queries["terms"].flatten(), self._names)
+        terms[given] = numbers.fill_null(len(self._names)).to_numpy()
+        weights[given] = queries["weights"].flatten().to_numpy()
+
+        least, greatest = self._least[terms], self._greatest[terms]
+        magnitudes = np.abs(weights * (greatest.astype(float) - least)).sum(axis=1)
+        weights = weights.astype(float if magnitudes.max() < _EXACT_DOUBLES else object)
+        bounds = np.maximum(weights * least, weights * greatest)
+        order = np.argsort(bounds, axis=1)
+        return [np.take_along_axis(part, order, axis=1) for part in (terms, weights, bounds)]
 
 
 def top_scores(
@@ -141,25 +164,36 @@ def _listed(rows: DataFrame) -> DataFrame:
 
 def _search_shard(
     k: int, block: pa.Table, shard: pa.Table
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    segments, start = [], 0
+    while start < shard.num_rows:
+        size = min(max(2 * start, _FIRST_SEGMENT), _LARGEST_SEGMENT)
+        segments.append(Segment(shard.slice(start, size)))
+        start += size
+    longest = max(pc.max(pc.list_value_length(block["terms"])).as_py(), 1)
+    for queries in block.to_batches(min(_QUERIES_AT_ONCE, math.ceil(_CLAUSES_AT_ONCE / longest))):
+        yield from _best_rows(queries, segments, k)
+
+
+def _best_rows(
+    queries: pa.RecordBatch, segments: list[Segment], k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows come in the order of their ids, so a later one must beat the k-th best outright.
 
     A row that only equals the bar of earlier waves may still have the smaller id.
     """
-    segments, start, end = [], 0, _FIRST_SEGMENT
-    while start < shard.num_rows:
-        segments.append(Segment(shard[start:end]))
-        start, end = end, end * _GROWTH
-    batches = block.to_batches(_QUERIES_AT_ONCE)
-    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-        query = dict(zip(row["terms"], row["weights"], strict=True))
-        floor = row["bar"]["score"] - 1 if row["bar"] else -math.inf
-        ids = scores = np.zeros(0, np.int64)
-        for segment in segments:
-            threshold = int(scores[-1]) if len(scores) == k else floor
-            new_ids, new_scores = segment.beating(query, threshold)
-            others = new_ids != row["id"]
-            ids, scores = np.append(ids, new_ids[others]), np.append(scores, new_scores[others])
-            best = np.argsort(-scores, kind="stable")[:k]
-            ids, scores = ids[best], scores[best]
-        yield ids, scores.astype(np.int64)
+    floors = (bar["score"] - 1 if bar else -math.inf for bar in queries["bar"].to_pylist())
+    thresholds, own_ids = np.fromiter(floors, object), queries["id"].to_numpy()
+    asking = ids = scores = np.zeros(0, np.int64)
+    for segment in segments:
+        found = zip((asking, ids, scores), segment.beating(queries, thresholds), strict=True)
+        asking, ids, scores = map(np.concatenate, found)
+        order = np.flatnonzero(ids != own_ids[asking])
+        for key in (-scores, asking):
+            order = order[np.argsort(key[order], kind="stable")]
+        ranks = np.arange(1, len(order) + 1) - np.searchsorted(asking[order], asking[order])
+        last, best = order[ranks == k], order[ranks <= k]
+        thresholds[asking[last]] = scores[last]
+        asking, ids, scores = asking[best], ids[best], scores[best]
+    cuts = np.searchsorted(asking, range(1, len(queries)))
+    return zip(np.split(ids, cuts), np.split(scores.astype(np.int64), cuts), strict=True)

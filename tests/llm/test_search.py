@@ -3,11 +3,13 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from cartwake.llm import queries
 from cartwake.llm.corpus import table
-from cartwake.llm.search.maxscore import Postings, Segment, top_scores
+from cartwake.llm.search.maxscore import Segment, top_scores
 from cartwake.llm.search.one_bit import build_index, measure_recall, nearest_neighbours
 from cartwake.llm.search.tiles import Search, Tiling
 from tests.llm.rows import with_clashing_columns
@@ -16,6 +18,10 @@ from tests.support.plans import plan_of
 VECTORS = "id long, vector array<float>"
 TERMS = "id long, terms map<string, long>"
 NAN, INFINITY = float("nan"), float("inf")
+WEIGHTS = st.integers(-9, 9) | st.integers(-40, 40) | st.integers(-(2**63), 2**63 - 1)
+WEIGHTED_TERMS = st.one_of(
+    st.dictionaries(st.integers(0, 7), weights) for weights in (st.integers(-4, 4), WEIGHTS)
+)
 
 
 def ranked(query_id, ids, costs, k):
@@ -140,12 +146,41 @@ def test_non_essential_terms_are_probed_only_for_competitive_rows(monkeypatch):
     rows = [{"id": number, "terms": ["common"], "weights": [1]} for number in range(100)]
     rows[7] |= {"terms": ["common", "rare"], "weights": [1, 10]}
     rows[9] |= {"terms": ["common", "rare"], "weights": [1, 2]}
-    probed, probe = [], Postings.probe
-    monkeypatch.setattr(Postings, "probe", lambda self, at: probed.extend(at) or probe(self, at))
-    ids, scores = Segment(pa.Table.from_pylist(rows)).beating({"common": 1, "rare": 1}, threshold=5)
+    probed, probe = [], Segment.probe
+
+    def noting(segment, terms, places):
+        probed.extend(places)
+        return probe(segment, terms, places)
+
+    monkeypatch.setattr(Segment, "probe", noting)
+    asked = pa.record_batch({"terms": [["common", "rare"]], "weights": [[1, 1]]})
+    _, ids, scores = Segment(pa.Table.from_pylist(rows)).beating(asked, np.array([5]))
     assert (ids.tolist(), scores.tolist(), probed) == ([7], [11], [7])
 
 
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(WEIGHTED_TERMS, min_size=1, max_size=12),
+    st.lists(st.tuples(WEIGHTED_TERMS, WEIGHTS | st.just(-INFINITY)), min_size=1, max_size=4),
+)
+def test_a_segment_finds_exactly_the_rows_above_each_threshold(maps, asked):
+    def listed(maps):
+        terms = pa.array([list(terms) for terms in maps], pa.list_(pa.int64()))
+        weights = pa.array([list(terms.values()) for terms in maps], terms.type)
+        return {"id": range(len(maps)), "terms": terms, "weights": weights}
+
+    wanted, thresholds = zip(*asked, strict=True)
+    segment = Segment(pa.table(listed(maps)))
+    found = segment.beating(pa.record_batch(listed(wanted)), np.array(thresholds, object))
+    scored = (
+        (number, place, sum(weight * terms.get(term, 0) for term, weight in query.items()))
+        for number, query in enumerate(wanted)
+        for place, terms in enumerate(maps)
+    )
+    expected = [hit for hit in scored if hit[2] > thresholds[hit[0]]]
+    assert list(zip(*(column.tolist() for column in found), strict=True)) == expected
+
+
 def test_odd_maps_have_defined_scores(spark):
     maps = [(1, {"a": 2}), (1, {"a": 1}), (2, {}), (3, {"a": None}), (4, None), (None, {"a": 9})]
     rows = with_clashing_columns(spark.createDataFrame([*maps, (5, {"a": -1})], TERMS))
