@@ -2,8 +2,15 @@
 
 Each stage takes the documents that the one before it kept. All but the last return rows of the
 same columns, so any stage's output is a corpus that can be stored, inspected or resumed from.
+
+Every stage reads texts whole, however long, and turns an empty table into an empty one. Further
+columns pass through under any name, but for the three that the last stage writes.
 """
 
+import argparse
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.llm.corpus import table
@@ -14,31 +21,58 @@ from cartwake.llm.pieces.codec import encode_texts
 from cartwake.llm.pieces.vocabulary import load_vocabulary
 from cartwake.llm.queries import RECIPE, toxicity_model
 from cartwake.llm.toxicity.classifier import drop_toxic
-from cartwake.scratch import as_table
+from cartwake.scratch import require_shared, scratch_folder, temporary_steps
+from cartwake.session import build_session
+from cartwake.sources import files
+
+_ATTEMPT, _FINISHED = "attempt-", "_SUCCESS"
+
+
+class StageResult(NamedTuple):
+    """The `rows` that a stage returned, as stored in `folder`."""
+
+    name: str
+    folder: str
+    rows: DataFrame
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier of the corpus's labels finds toxic. Null and empty texts stay."""
+    """Drop what the classifier of the corpus's labels finds toxic.
+
+    Only the text decides. Null and empty texts stay, and so do repeats of a clean row.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letter, or resemble none of the languages that `lang` names."""
+    """Drop texts that are null, have no letter, or resemble no language that `lang` names.
+
+    A row whose `lang` is null teaches nothing, but is judged like any other. Repeated rows stay.
+    """
     return keep_known_languages(docs, learn_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep one row of each group whose five-word shingles have a similarity of 0.8 or more.
+
+    The least id stays, null last, and a repeated row once. Texts without words are in no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by `RECIPE`. A document comes up to twice; one without words never."""
+    """Interleave the sources by `RECIPE`. A document comes up to twice; one without words never.
+
+    Null is a source of its own, and each repeat of a row is a document of its own.
+    """
     return mix_sources(docs, RECIPE)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its piece ids, with merge dropout. A null text has null ids."""
+    """Replace each text by `token_ids`, `n_tokens` and `lossless`, with merge dropout.
+
+    A null text has null ids and an empty one none. Repeated rows get equal ids.
+    """
     return encode_texts(docs, load_vocabulary()).drop("text")
 
 
@@ -53,7 +87,52 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a corpus's `documents`, storing each result in the shared folder."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = as_table(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, sf_dir, scratch_folder(spark, "corpus"))[-1].rows
+
+
+def run_stages(spark: SparkSession, sf_dir: str, output: str) -> list[StageResult]:
+    """Apply the stages that `output` does not hold yet, so that a stopped run can be resumed.
+
+    Every attempt at a stage writes to a new folder below `output/<stage>`, and only a finished one
+    counts. Once a stage has run, so do all after it. Use a new `output` if the corpus has changed.
+    """
+    docs, results, resuming = table(spark, sf_dir, "documents"), [], True
+    for name, stage in STAGES:
+        folder = _finished_attempt(spark, f"{output}/{name}") if resuming else None
+        if folder is None:
+            resuming, folder = False, _new_attempt(spark, f"{output}/{name}")
+            with temporary_steps():
+                stage(spark, docs, sf_dir).write.parquet(folder)
+            files.touch(spark, f"{folder}/{_FINISHED}")
+        docs = spark.read.parquet(folder)
+        results.append(StageResult(name, folder, docs))
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's rows and folder."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the results of the stages")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    require_shared(spark, options.output)
+    for result in run_stages(spark, options.corpus, options.output):
+        print(result.name, result.rows.count(), result.folder, sep="\t")
+
+
+def _finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    latest = f"{folder}/{_ATTEMPT}{_attempts(spark, folder)}"
+    return latest if files.exists(spark, f"{latest}/{_FINISHED}") else None
+
+
+def _new_attempt(spark: SparkSession, folder: str) -> str:
+    return f"{folder}/{_ATTEMPT}{_attempts(spark, folder) + 1}"
+
+
+def _attempts(spark: SparkSession, folder: str) -> int:
+    return max(map(int, files.names(spark, folder, _ATTEMPT)), default=0)
+
+
+if __name__ == "__main__":
+    main()
