@@ -57,3 +57,27 @@ def test_a_corpus_of_no_or_one_document_runs_through(spark, sample_capture, tmp_
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
     expected = table(spark, str(tmp_path), "documents").count()
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == expected
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    documents(spark, [(1, "one"), (2, "two")]).write.parquet(f"{tmp_path}/documents.parquet")
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id = 2")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("assert_true(doc_id = 0) IS NULL") if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    arguments = [str(tmp_path), f"{tmp_path}/output"]
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    report = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [line[:2] for line in report] == [["first", "1"], ["second", "1"]]
+    assert spark.read.parquet(report[1][2]).select("text").collect() == [("two",)]
+    corpus_pipeline.main(arguments)
+    assert calls == ["first", "second", "second"]
