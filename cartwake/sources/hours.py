@@ -3,7 +3,8 @@
 Every attempt to write has a number and folders of its own, and counts once its marker exists. So
 readers never see half a batch, and a crash leaves nothing to clean up. A write that takes the place
 of earlier ones, as compaction does, says so in a note in each hour concerned. Replaced folders are
-left where they are, so a query that is running meanwhile loses no file.
+left where they are, so a query that is running meanwhile loses no file. If two writes set out to
+replace the same one, the notes show it and one of them gives up.
 """
 
 from collections import defaultdict
@@ -28,6 +29,10 @@ HOUR_PARTITION, WRITE_PARTITION = "event_hour", "write"
 _NOTE = "_replaced_by-"
 
 
+class ConflictingRewrite(RuntimeError):
+    """Another job has replaced the same rows. Nothing was changed, so this one can run again."""
+
+
 class Piece(NamedTuple):
     """What one `write` put into the `folder` of one `hour` since the epoch."""
 
@@ -85,11 +90,14 @@ class HourFolders:
         if in_order:
             rows = rows.sortWithinPartitions(*partitions, time_column)
         replace_partitions(rows, self.path, self.format, list(partitions))
-        notes = defaultdict(bytes)
+        by_hour = defaultdict(set)
         for piece in replaced:
-            notes[f"{piece.folder}/{_NOTE}{write}"] += b"%d\n" % piece.write
-        for path, content in notes.items():
-            files.write_bytes(spark, path, content)
+            by_hour[piece.folder].add(piece.write)
+        for folder, earlier in by_hour.items():
+            note = b"".join(b"%d\n" % number for number in sorted(earlier))
+            files.write_bytes(spark, f"{folder}/{_NOTE}{write}", note)
+        for folder, earlier in by_hour.items():
+            self._give_way(spark, write, folder, earlier)
         files.touch(spark, self.marker(write))
 
     def marker(self, write: int | str) -> str:
@@ -135,8 +143,7 @@ class HourFolders:
             for hour, folder in self.hours(spark, period):
                 stored, noted = _writes(spark, folder)
                 for write in filter(is_finished, noted):
-                    note = files.read_bytes(spark, f"{folder}/{_NOTE}{write}")
-                    replaced = dict.fromkeys(map(int, note.split()), True)
+                    replaced = dict.fromkeys(_replaced_by(spark, folder, write), True)
                     finished.update(replaced)
                     stored -= replaced.keys()
                 current = sorted(filter(is_finished, stored))
@@ -164,6 +171,18 @@ class HourFolders:
             rows = spark.read.load(folders, self.format, schema, basePath=self.path)
         return rows.select(*schema.names)
 
+    def _give_way(self, spark: SparkSession, write: int, folder: str, earlier: set[int]) -> None:
+        """Stop if a finished or a younger write replaces any of an hour's `earlier` ones too.
+
+        With both finished, rows would show twice and erased ones come back. An older write that
+        is unfinished has crashed, or will find this one's note.
+        """
+        _, noted = _writes(spark, folder)
+        for rival in noted - earlier - {write}:
+            goes_first = rival > write or self._is_finished(spark, rival)
+            if goes_first and earlier & _replaced_by(spark, folder, rival):
+                raise ConflictingRewrite(f"another job has rewritten {folder}; run this one again")
+
     def _is_finished(self, spark: SparkSession, write: int | str) -> bool:
         return files.exists(spark, self.marker(write))
 
@@ -177,6 +196,10 @@ class HourFolders:
         return f"{self._batches(writer_of(batch))}/batch-{quote(batch, safe='')}"
 
 
+def _replaced_by(spark: SparkSession, folder: str, write: int) -> set[int]:
+    return set(map(int, files.read_bytes(spark, f"{folder}/{_NOTE}{write}").split()))
+
+
 def _writes(spark: SparkSession, folder: str) -> tuple[set[int], ...]:
     """The writes that have rows in an hour's folder, and those that have a note there."""
     names = files.names(spark, folder)
