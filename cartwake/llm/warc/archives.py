@@ -4,7 +4,6 @@ Files are opened with Arrow's file systems, so they may be on a shared mount, HD
 Azure.
 """
 
-import gzip
 import hashlib
 import zlib
 from collections.abc import Iterator
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartwake.llm.warc.members import GZIP_FORMAT, Members
 from cartwake.llm.warc.records import CONCURRENT_TO, CONTENT_LENGTH, FIELDS, READ_COLUMNS, RESPONSE
 from cartwake.llm.workers import SLICE_BYTES, SLICE_ROWS
 from cartwake.shipping import ship_library
@@ -28,7 +28,6 @@ from cartwake.sources import files
 
 _NEWLINE = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
-_GZIP_FORMAT = 31
 _COLUMN_OF_FIELD = {field.lower(): column for column, field in FIELDS.items()}
 
 
@@ -54,7 +53,7 @@ def write_archives(records: DataFrame, folder: str, level: int = 4) -> int:
         unfinished, count = f"{path}/.{uuid4().hex}", 0
         with system.open_output_stream(unfinished, None, SLICE_BYTES) as stream:
             for content in chain([first], contents):
-                stream.write(zlib.compress(content, level, _GZIP_FORMAT))
+                stream.write(zlib.compress(content, level, GZIP_FORMAT))
                 count += 1
         system.move(unfinished, f"{path}/part-{TaskContext.get().partitionId():05d}.warc.gz")
         yield pa.record_batch({"records": [count]})
@@ -69,7 +68,8 @@ def read_archives(spark: SparkSession, folder: str, response_payloads: bool = Tr
     """Read every record of a folder's `.warc` and `.warc.gz` files, as `READ_COLUMNS`.
 
     Without `response_payloads`, those are measured but come back as null, as an index needs them.
-    A damaged file gives its records up to the damage, and then one row with only the `error`.
+    Each damaged stretch of a file gives one row with only the `error`, and reading goes on with
+    the next record. A folder without archives gives no rows.
     """
     ship_library(spark)
     columns = ", ".join(f"{name} {kind}" for name, kind in READ_COLUMNS.items())
@@ -114,15 +114,29 @@ def _serialised() -> Column:
 
 def _read_file(address: str) -> Iterator[dict]:
     system, path = FileSystem.from_uri(address)
-    with system.open_input_stream(path, None) as raw:
-        stream = gzip.open(raw) if path.endswith(".gz") else BufferedReader(raw)
+    with BufferedReader(system.open_input_file(path), SLICE_BYTES) as file:
+        stream = BufferedReader(Members(file), SLICE_BYTES) if path.endswith(".gz") else file
+        for row in _read_records(stream):
+            yield row | {"archive": address}
+
+
+def _read_records(stream: BinaryIO) -> Iterator[dict]:
+    """After damage, report it once and pass over everything up to the next record's first line."""
+    in_damage = False
+    while True:
         try:
-            for line in filter(bytes.strip, stream):
-                if not line.startswith(b"WARC/"):
-                    raise ValueError(f"a record starts with {line[:20]!r}")
-                yield _read_record(stream) | {"archive": address}
-        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-            yield {"archive": address, "error": str(damage)}
+            line = stream.readline(SLICE_BYTES)
+            if not line:
+                return
+            if line.startswith(b"WARC/"):
+                in_damage = False
+                yield _read_record(stream)
+            elif line.strip() and not in_damage:
+                raise ValueError(f"a record starts with {line[:20]!r}")
+        except (ValueError, EOFError, zlib.error) as damage:
+            if not in_damage:
+                yield {"error": str(damage)}
+            in_damage = True
 
 
 def _read_record(stream: BinaryIO) -> dict:

@@ -19,7 +19,8 @@ def assemble_captures(records: DataFrame, max_records: int = 1000) -> DataFrame:
     The first is the response's identifier, the second its record, and the rest arrays of records.
     A record tied to several responses joins that with the least identifier. Records tied to none
     form captures without a response. Records with equal identifiers count once; one without any
-    is named by a hash of its content. Rows that only report an error are no records.
+    is named by a hash of its content. Rows that only report an error are no records. Payloads stay
+    whole, columns beyond `READ_COLUMNS` are ignored, and no records give no captures.
 
     A capture of more than `max_records` continues in further rows, numbered by `part` from 0, so
     nothing is lost and no row or task grows without bound. The response is in part 0.
