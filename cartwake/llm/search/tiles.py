@@ -147,9 +147,11 @@ def _search_tiles(
     def dealt(table: DataFrame, block: Column, shard: Column) -> GroupedData:
         own = (F.col(name).alias(name) for name in table.columns)
         tiled = table.select(block.alias("block"), shard.alias("shard"), *own)
-        # A tile is few bytes but much work, so Spark must not merge partitions by their size.
-        spread = tiled.repartition(shuffle_width(table.sparkSession), "block", "shard")
-        return spread.groupBy("block", "shard")
+        # A tile is few bytes but much work, so tasks take them in turn, not by hash or by size.
+        tasks = shuffle_width(table.sparkSession)
+        task = ((F.col("block").cast("long") * shards + F.col("shard")) % tasks).cast("int")
+        spread = tiled.withColumn("task", task).repartitionById(tasks, "task")
+        return spread.groupBy("task", "block", "shard")
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         return search.hits(block, shard)

@@ -5,13 +5,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from cartwake.llm import queries
 from cartwake.llm.corpus import table
 from cartwake.llm.search.maxscore import Segment, top_scores
 from cartwake.llm.search.one_bit import build_index, measure_recall, nearest_neighbours
-from cartwake.llm.search.tiles import Search, Tiling
+from cartwake.llm.search.tiles import Search, Tiling, search_in_waves
 from tests.llm.rows import with_clashing_columns
 from tests.support.plans import plan_of
 
@@ -92,6 +94,16 @@ def test_tiles_hold_fewer_rows_if_those_are_wide():
     assert [tiling.shards(2000, 2000 * 100, wanted) for wanted in (1, 50, 10**6)] == [20, 50, 320]
 
 
+def test_tasks_take_tiles_in_turn_after_one_shuffle(spark):
+    def in_tile(block, shard):
+        return [(shard["id"].to_numpy()[:1], np.array([TaskContext.get().partitionId()]))]
+
+    rows = spark.range(1000).withColumn("terms", F.array("id"))
+    search = Search(in_tile, 100, "terms", "long", True)
+    found = search_in_waves(rows.where("id = 0"), rows, search, Tiling(values=64))
+    assert sorted(row.score for row in found.collect()) == sorted([*range(8)] * 2)
+
+
 def test_a_tile_hands_over_only_hits_that_beat_the_bar():
     def in_tile(block, shard):
         return [(shard["id"].to_numpy(), np.array([7, 5, 5, 4]))] * block.num_rows
