@@ -28,6 +28,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     A text that is null or has no word has no shingles and is linked with nothing. Every row is
     judged by its own text, so repeated rows get equal results. A null id counts as the greatest.
+    Very long texts are compared whole, other columns are ignored, and no rows give no rows.
     """
     return _groups(docs, minhash).select(
         F.col("key.doc_id"),

@@ -136,7 +136,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model has
     learned no language. Equally near languages go to the first by name. Rows are judged one by
-    one, so repeated rows stay, and nothing is shuffled.
+    one, so repeated rows stay, an empty table stays empty, and nothing is shuffled. A very long
+    text is read to its end, passage by passage. Input columns of the two names are replaced.
     """
     prediction = _prediction(docs, model)
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})

@@ -51,7 +51,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Null is a source like any other. A null or empty text has size 0 and is never taken. Repeated
     rows and rows with equal or null ids are documents of their own. The result depends on the
-    rows and the seed alone, not on how the rows are partitioned.
+    rows and the seed alone, not on how the rows are partitioned. Of equal finish times the first
+    source by name goes first. A very long text is taken whole or not at all, so its source may
+    miss the target by that much. Other columns are ignored, and an empty table has an empty plan.
     """
     return _plan(docs, recipe, F.xxhash64("text")).drop("content")
 

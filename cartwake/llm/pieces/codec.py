@@ -26,7 +26,8 @@ def encode_texts(
     except that a literal U+2581 is written as bytes, because it would come back as a space.
 
     A null text has null ids and an empty text none. A null id is a key like any other, and
-    repeated rows get equal ids. Nothing is shuffled.
+    repeated rows get equal ids. No text is too long, an empty table stays empty, and input columns
+    of the three names are replaced. Nothing is shuffled.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")

@@ -70,7 +70,8 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
 
     A null conversation has no turns, a null text is empty and a null role is `unknown`. Equal
     conversations are all prompt, and ones that differ from the start have an empty prompt. Rows
-    are formatted one by one, so repeated rows stay, and nothing is shuffled.
+    are formatted one by one, so repeated rows stay, an empty table stays empty, and nothing is
+    shuffled. No text is cut, however long. Input columns with the added names are replaced.
     """
     sides = ("chosen", "rejected")
     filled = pairs.withColumns({side: _without_nulls(F.col(side)) for side in sides})

@@ -141,7 +141,8 @@ def top_scores(
 
     A row that shares no term with a query scores 0, and a null weight counts as 0. Rows and
     queries whose id or map is null take no part. Of several maps with one id, that with the
-    greatest entries counts. A result whose score does not fit in 64 bits is an error.
+    greatest entries counts. A result whose score does not fit in 64 bits is an error. Other
+    columns are ignored, and if either table is empty so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -111,7 +111,8 @@ def nearest_neighbours(
 
     Returns `query_id`, `rank`, `id` and `score`: the exact Euclidean distance. Ties go to the
     smaller id. A row is never the neighbour of the query with its id, and with fewer than `k`
-    others all are returned. Queries that could not have been indexed find nothing.
+    others all are returned. Queries that could not have been indexed find nothing, and neither
+    does any in an empty index. Other columns are ignored.
 
     A true neighbour is missed only if its estimate is off by more than `confidence` standard
     errors, which at the default happens to about one in a thousand at most.

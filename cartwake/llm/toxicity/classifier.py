@@ -105,8 +105,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add the `score` of every whole `text`, and `predicted`: 1 from `threshold` up, else 0.
 
-    A null or empty text gets the model's lowest score. Rows are scored one by one, so repeated
-    rows stay, and nothing is shuffled.
+    A null or empty text gets the model's lowest score, and the end of a very long one counts as
+    much as its start. Rows are scored one by one, so repeated rows stay, an empty table stays
+    empty, and nothing is shuffled. Input columns of the two names are replaced.
     """
     score = _score(docs, model)
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})

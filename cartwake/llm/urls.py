@@ -72,7 +72,8 @@ def filter_urls(
     `verdict`: that rule's, or else the template's. Of equally long rules, one that blocks wins.
 
     A URL that is null or has no `://` has an empty host and path. A template without a labelled
-    page is never rejected. Repeated rows stay and count each time.
+    page is never rejected. Repeated rows stay and count each time. Rules see a very long path
+    whole. An empty table stays empty, and input columns with the added names are replaced.
     """
     host, path = host_and_path(F.col("url"))
     located = pages.withColumns({"host": host, "path": path})
