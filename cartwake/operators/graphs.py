@@ -18,6 +18,7 @@ from cartwake.session import moved_to, shuffle_width, side_session
 
 _LINKS_PER_TASK = 50_000
 _STEPS_PER_PLAN = 12
+_RELABELLED = "_relabelled"
 
 
 def page_rank(
@@ -72,17 +73,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     fresh hash shrinks any graph, a long chain included, by a constant factor (randomised
     contraction: Bögeholz, Brand and Todor, 2020). Using each hash twice collapses any star.
     """
-    merges = []
+    passes = []
     for attempt in count():
         links = as_table(_both_ways(links))
-        if merges and links.isEmpty():
+        if passes and links.isEmpty():
             break
-        merges.append(materialize(_least_neighbours(links, seed=attempt // 2)))
-        links = _relabel(_relabel(links, "source", merges[-1]), "target", merges[-1])
-
-    labels = merges.pop()
-    while merges:
-        labels = _relabel(merges.pop(), "component", labels)
+        merges = materialize(_least_neighbours(links, seed=attempt // 2))
+        hubs = Salting(links.select(F.col("source").alias(_RELABELLED)), [_RELABELLED])
+        links = _relabel(links, ["source", "target"], merges, hubs)
+        passes.append((merges, hubs))
+
+    labels, _ = passes.pop()
+    for merges, hubs in reversed(passes):
+        labels = _relabel(merges, ["component"], labels, hubs)
     return labels
 
 
@@ -145,7 +148,14 @@ def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return links.groupBy(F.col("source").alias("node")).agg(least.alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Both sides are shuffled for this join alone, so adaptive execution splits a hub's rows."""
-    joined = rows.join(labels.toDF(column, "_label"), column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, columns: list[str], labels: DataFrame, hubs: Salting) -> DataFrame:
+    """Replace the nodes in some columns by their labels, where they have one.
+
+    The old nodes stay until all joins are done: they tell a hub's rows apart for salting.
+    """
+    joined, new = rows, {}
+    for column in columns:
+        named = labels.toDF(_RELABELLED, f"_{column}")
+        joined = hubs.join(joined.withColumn(_RELABELLED, F.col(column)), named, "left")
+        new[column] = F.coalesce(f"_{column}", column)
+    return joined.withColumns(new).select(*rows.columns)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.scratch import as_table
 from cartwake.session import shuffle_width
 
 # Groups of up to this many rows are never split, since that would cost more than it saves.
@@ -19,17 +20,20 @@ HOT_SAMPLES = SAMPLES_PER_TASK // 4
 MAX_BROADCAST_HASHES = 4_000_000
 
 SAMPLED = "_sampled"
-_SALT = "_salt"
+_SALT, _HOT_KEY = "_salt", "_hot_key"
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], *summaries: Column) -> DataFrame | None:
+def hot_groups(
+    rows: DataFrame, keys: Sequence[str], *summaries: Column, stored: bool = False
+) -> DataFrame | None:
     """List the hot groups of a random sample, or return None if no group is hot.
 
     Each comes with its number of `SAMPLED` rows and with `summaries`, aggregates over those rows.
 
     The sample grows with the shuffle's width, never with the data, and has `MAX_SAMPLE` rows at
     most, so the list is safe to broadcast. It is fixed before it is returned: every branch of a
-    plan and every retried task sees the same one. It only steers how work is divided.
+    plan and every retried task sees the same one. It only steers how work is divided. It is kept
+    in memory, or if `stored` in the shared folder.
     """
     spark = rows.sparkSession
     total, least = rows.count(), int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
@@ -40,6 +44,9 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], *summaries: Column) -> Data
     sample = rows.sample(fraction, seed=0).limit(MAX_SAMPLE)
     groups = sample.groupBy(*keys).agg(F.count("*").alias(SAMPLED), *summaries)
     hot = groups.where(F.col(SAMPLED) >= max(HOT_SAMPLES, least * fraction))
+    if stored:
+        hot = as_table(hot)
+        return None if hot.isEmpty() else hot
     found = hot.toArrow()
     return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
@@ -51,21 +58,24 @@ class Salting:
     on the key. So rows of a hot key are salted over many tasks by a hash of their content, and
     only the table rows of those keys are copied. Without a hot key it is a plain join.
 
-    Finding the hot keys reads `rows` twice, so they should be a scan or materialized.
+    Finding the hot keys reads `rows` twice, so they should be a scan or materialized. A null key
+    matches nothing, but is spread like any other. If `stored`, the hot keys and the table go to
+    the shared folder first. Spark then knows the table's size, and may spare the rows a shuffle.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._hot = hot_groups(rows, keys)
-        self._unsalted = list(keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], stored: bool = False) -> None:
+        self._hot = hot_groups(rows, keys, stored=stored)
+        self._unsalted, self._stored = list(keys), stored
         self.keys = self._unsalted if self._hot is None else [*keys, _SALT]
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of that key's salts."""
-        return self._salted(rows, lambda salts: F.pmod(F.xxhash64(*rows.columns), salts))
+        return self._salted(rows, lambda salts: F.pmod(_content_hash(rows), salts))
 
     def copied(self, table: DataFrame) -> DataFrame:
         """Repeat the table's row of each hot key for all of that key's salts."""
-        return self._salted(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+        copies = self._salted(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+        return as_table(copies) if self._stored else copies
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the two. `how` is inner, left, left_semi or left_anti."""
@@ -74,7 +84,9 @@ class Salting:
     def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         if self._hot is None:
             return rows
-        marked = rows.join(F.broadcast(self._hot), self._unsalted, "left")
+        key = F.struct(*self._unsalted)
+        hot = self._hot.select(key.alias(_HOT_KEY), SAMPLED)
+        marked = rows.join(F.broadcast(hot), key == F.col(_HOT_KEY), "left")
         return marked.select(*rows.columns, salt(F.coalesce(SAMPLED, F.lit(1))).alias(_SALT))
 
 
@@ -83,6 +95,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return Salting(rows, keys).join(rows, table, how)
 
 
+def stored_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `lookup`, but the table is computed once and stored, so the join is planned by size."""
+    return Salting(rows, keys, stored=True).join(rows, table, how)
+
+
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shed rows of a large table whose keys are not in a batch, ahead of a join between them.
 
@@ -93,3 +112,12 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
         return table
     hashes = batch.select(F.xxhash64(*keys).alias("_key_hash"))
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+
+
+def _content_hash(rows: DataFrame) -> Column:
+    """Spark cannot hash maps or variants, so a column that holds one is hashed as JSON."""
+
+    def hashable(name: str, kind: str) -> Column:
+        return F.to_json(name) if "map<" in kind or "variant" in kind else F.col(name)
+
+    return F.xxhash64(*(hashable(name, kind) for name, kind in rows.dtypes))

@@ -5,6 +5,7 @@ import pytest
 
 from cartwake.operators import graphs
 from cartwake.schemas import LONG, TEXT
+from tests.support.plans import even_shuffles
 from tests.support.rows import frame, values
 from tests.support.walks import stationary_scores
 
@@ -65,3 +66,10 @@ def test_components_join_a_long_chain_and_a_star(spark):
         components[label].append(node)
     assert sorted(components.values()) == [sorted(chain), sorted(star), ["x", "y"]]
     assert all(label in members for label, members in components.items())
+
+
+def test_the_links_of_a_hub_are_contracted_by_all_tasks(spark):
+    links = spark.range(1, 3001).selectExpr("id AS source", "if(id % 3 = 0, -id, 0) AS target")
+    with even_shuffles(spark):
+        sizes = graphs.connected_components(links).groupBy("component").count().collect()
+    assert sorted(size for _, size in sizes) == [2] * 1000 + [2001]

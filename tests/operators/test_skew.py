@@ -24,9 +24,10 @@ def test_only_groups_too_large_for_a_task_are_hot(spark, rows):
     assert skew.hot_groups(rows.where("id < 9000"), ["key"]) is None
 
 
+@pytest.mark.parametrize("lookup", [skew.lookup, skew.stored_lookup])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_the_plain_join(rows, table, how):
-    assert values(skew.lookup(rows, table, ["key"], how)) == values(rows.join(table, "key", how))
+def test_a_salted_lookup_equals_the_plain_join(rows, table, lookup, how):
+    assert values(lookup(rows, table, ["key"], how)) == values(rows.join(table, "key", how))
 
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, rows, table):
@@ -35,6 +36,19 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, rows, table):
         assert largest_task_share(skew.lookup(rows, table, ["key"], "left")) < 0.12
 
 
+def test_null_keys_are_spread_too_and_rows_may_hold_what_cannot_be_hashed(spark, rows, table):
+    odd = rows.selectExpr("nullif(key, 0) AS key", "map(1, id) AS tags", "parse_json('1') AS extra")
+    with overriding(spark, AS_IF_LARGE):
+        joined = skew.lookup(odd, table, ["key"], "left").select("key", "found")
+        assert largest_task_share(joined) < 0.12
+        assert values(joined) == values(odd.join(table, "key", "left"), "key", "found")
+
+
+def test_a_small_stored_table_spares_the_rows_their_shuffle(rows):
+    joined = skew.stored_lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert "hashpartitioning" not in plan_of(joined)
+
+
 def test_a_small_batch_narrows_a_table_as_it_is_scanned(spark, table):
     batch = spark.range(8_998, 9_005).toDF("key")
     assert values(skew.narrowed_to(table, batch, ["key"]), "key") == [8_998, 8_999]

@@ -5,10 +5,13 @@ from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.classic import dataframe as classic
 
+from cartwake.operators.skew import MIN_HOT_ROWS_SETTING
+from cartwake.session import overriding
+
 # Makes a few rows take the paths that many would: nothing is coalesced or broadcast unasked.
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "16",
@@ -50,3 +53,30 @@ def watching_plans(watch: Callable[[DataFrame], None]) -> Iterator[None]:
             for name in names:
                 patch.setattr(kind, name, watched(getattr(kind, name)))
         yield
+
+
+@contextmanager
+def even_shuffles(spark: SparkSession, slack: int = 100) -> Iterator[None]:
+    """Fail if a shuffle in a block sends one task three times its share of rows and `slack` more.
+
+    Adaptive execution is off, so only what the code itself does can spread a hot key.
+    """
+
+    def check(rows: DataFrame) -> None:
+        for shuffle, loads in _shuffle_loads(rows):
+            assert max(loads) <= 3 * sum(loads) / len(loads) + slack, f"{shuffle}: {loads}"
+
+    unaided = {"spark.sql.adaptive.enabled": "false", MIN_HOT_ROWS_SETTING: str(slack)}
+    with overriding(spark, AS_IF_LARGE | unaided), watching_plans(check):
+        yield
+
+
+def _shuffle_loads(rows: DataFrame) -> Iterator[tuple[str, list[int]]]:
+    """Each shuffle of a fixed plan, with the number of rows that it sends to each task."""
+    steps = [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            yield step.simpleString(10), list(map(len, step.execute().glom().collect()))
+        children = step.children()
+        steps.extend(map(children.apply, range(children.size())))
