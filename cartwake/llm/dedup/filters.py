@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.llm.workers import as_lists, slice_function
+from cartwake.operators.skew import stored_lookup
 from cartwake.scratch import as_table
 
 BLOCK_NODES = 2048
@@ -47,7 +48,7 @@ def possible_links(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """
     size, prefixes = F.col("size"), _prefixes(nodes, threshold)
     can_be_smaller = F.col("reach") >= size
-    entries = prefixes.join(as_table(_blocks(prefixes.where(can_be_smaller))), "shingle")
+    entries = stored_lookup(prefixes, _blocks(prefixes.where(can_be_smaller)), ["shingle"])
     is_major, minor_blocks = F.col("component") == F.col("major"), F.col("minor_blocks")
 
     wanted = minor_blocks + F.when(is_major, 0).otherwise(F.col("major_blocks"))
@@ -87,7 +88,7 @@ def _prefixes(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     counted = entries.groupBy("shingle").agg(F.count("*").alias("count"), spans_components())
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     limit = reach(F.row_number().over(commonest_first), F.col("size"), threshold)
-    ranked = entries.join(as_table(counted.where("spans")), "shingle").withColumn("reach", limit)
+    ranked = stored_lookup(entries, counted.where("spans"), ["shingle"]).withColumn("reach", limit)
     useful = F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator
     return as_table(ranked.where(useful).drop("count", "spans"))
 

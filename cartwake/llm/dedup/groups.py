@@ -13,7 +13,7 @@ from cartwake.llm.corpus import row_digest
 from cartwake.llm.dedup.linking import link_components, shared_buckets
 from cartwake.llm.dedup.minhash import MinHash
 from cartwake.llm.workers import slice_function
-from cartwake.operators.skew import narrowed_to
+from cartwake.operators.skew import lookup, narrowed_to
 from cartwake.scratch import as_table, materialize, temporary_steps
 
 _SKETCH = "size long, fingerprint binary, bands array<long>"
@@ -82,8 +82,8 @@ def _find_keepers(docs: DataFrame, minhash: MinHash) -> DataFrame:
     labels = link_components(members, sets, Fraction(minhash.threshold).limit_denominator())
 
     labelled = as_table(nodes.select("fingerprint", "key", "node").join(labels, "node"))
-    firsts = as_table(labelled.groupBy("component").agg(F.min("key").alias("keeper")))
-    linked = labelled.join(firsts, "component").select("fingerprint", "keeper")
+    firsts = labelled.groupBy("component").agg(F.min("key").alias("keeper"))
+    linked = lookup(labelled, firsts, ["component"]).select("fingerprint", "keeper")
     alone = nodes.join(labels, "node", "left_anti").select("fingerprint", "key")
-    grouped = sketches.join(linked.union(alone), "fingerprint", "left")
+    grouped = lookup(sketches.drop("bands"), linked.union(alone), ["fingerprint"], "left")
     return grouped.select("key", "size", F.coalesce("keeper", "key").alias("keeper"))

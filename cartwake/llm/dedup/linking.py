@@ -6,7 +6,7 @@ no further link could change anything. The members of all other buckets go throu
 which leave the pairs across components that can still reach the threshold. So the components are
 those that verifying every pair of every bucket would give, or larger.
 
-The joins here are between stored tables, so adaptive execution splits their hot keys.
+Joins on a bucket, a hub or a component are salted, so a family of any size is spread over tasks.
 """
 
 from fractions import Fraction
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwake.llm.dedup.filters import possible_links, reach, spans_components, with_parity
 from cartwake.operators.graphs import connected_components
-from cartwake.operators.skew import narrowed_to
+from cartwake.operators.skew import Salting, lookup, narrowed_to, stored_lookup
 from cartwake.scratch import as_table
 
 
@@ -27,22 +27,22 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
     the others differ least.
     """
     entries = nodes.select("node", F.explode("bands").alias("band"))
-    shared = as_table(entries.groupBy("band").count().where(F.col("count") > 1))
+    shared = entries.groupBy("band").count().where(F.col("count") > 1)
     centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
-    return as_table(entries.join(shared, "band").select("band", "node", centrality))
+    return as_table(stored_lookup(entries, shared, ["band"]).select("band", "node", centrality))
 
 
 def link_components(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Label each `node` of `sets`, which holds its `shingles`, with a `component`."""
     hub = F.max(F.struct("centrality", "node"))["node"].alias("other")
-    hubs = as_table(members.groupBy("band").agg(hub))
-    spokes = as_table(members.join(hubs, "band").where(F.col("node") != F.col("other")))
+    hubs, buckets = members.groupBy("band").agg(hub), Salting(members, ["band"], stored=True)
+    spokes = as_table(buckets.join(members, hubs).where(F.col("node") != F.col("other")))
     links = _verified(spokes.select("node", "other"), sets, threshold)
     labels = _merged(sets.select("node", F.col("node").alias("component")), links, "node", "other")
 
     placed = spokes.join(labels, "node")
-    mixed = as_table(placed.groupBy("band").agg(spans_components()).where("spans"))
-    unsettled = as_table(labels.join(spokes.join(mixed, "band", "left_semi"), "node", "left_semi"))
+    mixed = placed.groupBy("band").agg(spans_components()).where("spans")
+    unsettled = as_table(labels.join(buckets.join(spokes, mixed, "left_semi"), "node", "left_semi"))
     rest = as_table(with_parity(narrowed_to(sets, unsettled, ["node"]).join(unsettled, "node")))
     links = _verified(possible_links(rest, threshold), rest.select("node", "shingles"), threshold)
     return _merged(labels, links, "component", "other_component")
@@ -51,7 +51,8 @@ def link_components(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of `node` and `other` whose full sets are similar enough."""
     others = sets.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles"))
-    both = as_table(pairs.distinct()).join(sets, "node").join(others, "other")
+    pairs = as_table(pairs.distinct())
+    both = Salting(pairs, ["other"]).join(lookup(pairs, sets, ["node"]), others)
     shared = F.size(F.array_intersect("shingles", "other_shingles"))
     similar = reach(shared, F.size("shingles"), threshold) >= F.size("other_shingles")
     return as_table(both.where(similar).select(*pairs.columns))
@@ -63,5 +64,5 @@ def _merged(labels: DataFrame, links: DataFrame, *ends: str) -> DataFrame:
         return labels
     merges = connected_components(links.select(*ends).toDF("source", "target"))
     renamed = merges.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    joined = labels.join(renamed, "component", "left")
+    joined = lookup(labels, renamed, ["component"], "left")
     return as_table(joined.select("node", F.coalesce("merged", "component").alias("component")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartwake.llm.corpus import row_digest
 from cartwake.llm.words import word_count
 from cartwake.operators.ordered import group_total, scan_groups, sum_so_far
-from cartwake.operators.skew import lookup
+from cartwake.operators.skew import lookup, stored_lookup
 from cartwake.scratch import as_table
 from cartwake.session import shuffle_width
 
@@ -133,7 +133,7 @@ def _plan(docs: DataFrame, recipe: Recipe, content: Column) -> DataFrame:
     targets = as_table(source_targets(sizes, recipe).withColumn("queue", F.struct("source")))
     words, supply = targets.agg(F.sum("source_size"), F.sum("target")).first()
     budget = recipe.budget * words if supply else 0
-    queued = as_table(sized.join(targets, "queue"))
+    queued = as_table(stored_lookup(sized, targets, ["queue"]))
 
     sent = _send(_finish_times(queued, recipe.max_epochs), budget)
     copies = sent.groupBy("row").agg(F.sort_array(F.collect_list("before")).alias("positions"))

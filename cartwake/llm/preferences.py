@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.operators.ordered import scan_groups, sum_so_far
+from cartwake.operators.skew import stored_lookup
 from cartwake.scratch import as_table
 
 UNKNOWN_ROLE = "unknown"
@@ -101,9 +102,11 @@ def gather_conversations(turns: DataFrame, max_turns: int = 1024) -> DataFrame:
     order = ["turn", "role", "text"]
     rows = turns.select(F.struct("conv_id").alias("key"), *order)
     long = as_table(rows.groupBy("key").count().where(F.col("count") > max_turns))
-    parts = rows.join(long, "key", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    parts = rows.withColumn("part", F.lit(0).cast("long"))
     if not long.isEmpty():
-        overflowing = rows.join(long, "key", "left_semi")
+        counted = stored_lookup(parts, long, ["key"], "left")
+        parts = counted.where(F.isnull("count")).drop("count")
+        overflowing = counted.where(F.isnotnull("count")).select(*rows.columns)
         distinct = as_table(overflowing.withColumn("row", F.monotonically_increasing_id()))
         numbered = scan_groups(distinct, ["key"], [*order, "row"], place=sum_so_far(F.lit(1)))
         part = F.floor(F.col("place") / max_turns).alias("part")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.operators.skew import stored_lookup
 from cartwake.scratch import as_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -77,10 +78,8 @@ def filter_urls(
     """
     host, path = host_and_path(F.col("url"))
     located = pages.withColumns({"host": host, "path": path})
-    # Both sides are shuffled for this join alone, so adaptive execution splits a common shape.
-    judged = located.select(_shape(settings.depth), F.struct("*").alias("page")).join(
-        learn_templates(pages, settings), "shape"
-    )
+    shaped = located.select(_shape(settings.depth), F.struct("*").alias("page"))
+    judged = stored_lookup(shaped, learn_templates(pages, settings), ["shape"])
     rule = _longest_rule(rules, F.col("page.host"), F.col("page.path"))
     learned = F.when(F.col("rejected"), BLOCK).otherwise(ALLOW)
     page = (
@@ -97,8 +96,9 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
     """Grow the tree from `url` and `bad`, and give one row per `shape`: a host and its segments.
 
     Each has its `template`, the template's `pages`, `labelled` and `bad` pages, its `purity` and
-    whether it is `rejected`. Pages are counted by shape before anything is shuffled, and no step
-    gathers a host or a node's children, so one host may hold most pages.
+    whether it is `rejected`. Pages are counted by shape before anything is shuffled, no step
+    gathers a node's children and joins on a crowded node are salted, so one host may hold most
+    pages.
     """
     host, path = host_and_path(F.col("url"))
     shapes = as_table(
@@ -118,8 +118,8 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
     )
     rejected = (F.col("labelled") > 0) & (purity >= settings.max_purity)
     totals = _totals(shapes, "host", "template")
-    templates = as_table(totals.withColumns({"purity": purity, "rejected": rejected}))
-    return shapes.drop(*_COUNTS).join(templates, ["host", "template"]).drop("host")
+    templates = totals.withColumns({"purity": purity, "rejected": rejected})
+    return stored_lookup(shapes.drop(*_COUNTS), templates, ["host", "template"]).drop("host")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -151,10 +151,11 @@ def _grow(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     branches = as_table(common)
     families = _totals(branches, *node).select(*node, F.struct(*_COUNTS).alias("family"))
     name = F.when(_like_siblings(settings.significance), MERGED).otherwise(F.col("segment"))
-    named = branches.join(as_table(families), node).select(*node, "segment", name.alias("name"))
+    named = stored_lookup(branches, families, node).select(*node, "segment", name.alias("name"))
 
     longer = F.concat_ws("/", "template", F.coalesce("name", F.lit(VARIABLE)))
-    extended = going_on.join(named, [*node, "segment"], "left").withColumn("template", longer)
+    extended = stored_lookup(going_on, named, [*node, "segment"], "left")
+    extended = extended.withColumn("template", longer)
     ended = stepped.where(F.isnull("segment"))
     return extended.select(*shapes.columns).union(ended.select(*shapes.columns))
 

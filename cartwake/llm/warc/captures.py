@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartwake.llm.warc.records import METADATA, READ_COLUMNS, REQUEST, RESPONSE, REVISIT, record_id
 from cartwake.operators.graphs import connected_components
+from cartwake.operators.skew import lookup, stored_lookup
 from cartwake.scratch import as_table
 
 
@@ -59,8 +60,8 @@ def assemble_captures(records: DataFrame, max_records: int = 1000) -> DataFrame:
 def with_originals(captures: DataFrame) -> DataFrame:
     """Add `original`: the `response` and `metadata` of the capture that a revisit refers to.
 
-    It is null for other captures, and if that capture is missing. `captures` is read three times,
-    so it should be stored; adaptive execution then splits the revisits of a common payload.
+    It is null for other captures, and if that capture is missing. The revisits of a common payload
+    are spread over many tasks. `captures` is read several times, so it should be stored.
     """
     originals = captures.where(F.col("response.record_type") == RESPONSE).select(
         F.col("capture_id").alias("refers_to"), F.struct("response", "metadata").alias("original")
@@ -68,7 +69,7 @@ def with_originals(captures: DataFrame) -> DataFrame:
     captures = captures.drop("original")
     is_revisit = F.col("response.record_type").eqNullSafe(REVISIT)
     revisits = captures.where(is_revisit).select("response.refers_to", F.struct("*").alias("row"))
-    resolved = revisits.join(originals, "refers_to", "left").select("row.*", "original")
+    resolved = lookup(revisits, originals, ["refers_to"], "left").select("row.*", "original")
     return resolved.unionByName(captures.where(~is_revisit), allowMissingColumns=True)
 
 
@@ -76,7 +77,7 @@ def _owners(named: DataFrame) -> DataFrame:
     """The `owner`, a capture's identifier, of each `id` that is tied to another record."""
     ties = named.select("id", "leads", F.explode("record.concurrent_to").alias("other"))
     responses = named.where("leads").select(F.col("id").alias("other"), F.col("id").alias("owner"))
-    outgoing = as_table(ties.where(~F.col("leads")).join(responses, "other", "left"))
+    outgoing = as_table(lookup(ties.where(~F.col("leads")), responses, ["other"], "left"))
     claims = outgoing.where(F.isnotnull("owner")).select("id", "owner")
     direct = claims.union(ties.where("leads").select("other", "id"))
     direct = direct.groupBy("id").agg(F.min("owner").alias("owner"))
@@ -87,7 +88,7 @@ def _owners(named: DataFrame) -> DataFrame:
     linked = connected_components(indirect).withColumnRenamed("node", "id")
     linked = as_table(linked.join(direct, "id", "left"))
     names = linked.groupBy("component").agg(F.coalesce(F.min("owner"), F.min("id")).alias("name"))
-    unclaimed = linked.where(F.isnull("owner")).join(as_table(names), "component")
+    unclaimed = stored_lookup(linked.where(F.isnull("owner")), names, ["component"])
     return direct.union(unclaimed.select("id", "name"))
 
 
@@ -95,5 +96,5 @@ def _in_parts(companions: DataFrame, max_records: int) -> DataFrame:
     crowded = companions.groupBy("capture_id").count().where(F.col("count") > max_records)
     parts = F.ceil(F.col("count") / max_records)
     part = F.when(F.isnotnull("count"), F.pmod(F.xxhash64("companion"), parts)).otherwise(0)
-    counted = companions.join(as_table(crowded), "capture_id", "left")
+    counted = stored_lookup(companions, crowded, ["capture_id"], "left")
     return counted.select("capture_id", part.cast("int").alias("part"), "companion")

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.scratch import as_table
+from cartwake.operators.skew import stored_lookup
 
 REQUEST, RESPONSE, REVISIT, METADATA = "request", "response", "revisit", "metadata"
 
@@ -95,6 +95,5 @@ def page_records(pages: DataFrame, fetched_at: datetime, min_bytes: int = 0) ->
         http_headers=F.format_string(_HTML_HEADERS, F.length("payload")),
         payload=F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")),
     )
-    # Both sides are shuffled for this join alone, so adaptive execution splits a common payload.
-    joined = named.join(as_table(repeated), "sha1", "left")
+    joined = stored_lookup(named, repeated, ["sha1"], "left")
     return joined.select("page_id", made.alias("record")).select("page_id", "record.*")
