@@ -44,7 +44,9 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     It is the one with the least `doc_id`. Of rows that tie, a hash of their content picks one.
     """
     keepers = _groups(docs, minhash).select(F.col("keeper").alias("key")).distinct()
-    rows = docs.select(_key(), F.struct("*").alias("row"), row_digest().alias("digest"))
+    # If the keys' types differed, even in nullability, the join would shuffle all texts again.
+    key = _key().cast(keepers.schema["key"].dataType).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row"), row_digest().alias("digest"))
     once = rows.groupBy("key").agg(F.min_by("row", "digest").alias("row"))
     return once.join(keepers, "key", "left_semi").select("row.*")
 
