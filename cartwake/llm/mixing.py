@@ -66,15 +66,13 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     content = row_digest()
     plan = _plan(docs, recipe, content)
-    places = plan.select(
-        F.struct("doc_id", "content").alias("key"), F.explode("positions").alias("position")
-    )
-    keyed = docs.select(
-        F.struct("doc_id", content.alias("content")).alias("key"), F.struct("*").alias("row")
-    )
+    position = F.explode("positions").alias("position")
+    places = as_table(plan.select(F.struct("doc_id", "content").alias("key"), position))
+    # If the keys' types differed, even in nullability, the join would shuffle all texts again.
+    key = F.struct("doc_id", content).cast(places.schema["key"].dataType).alias("key")
     # Repeated rows shrink to one before the shuffle; `places` still holds every one of them.
-    rows = keyed.dropDuplicates(["key"])
-    return lookup(as_table(places), rows, ["key"]).orderBy("position").select("row.*")
+    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
+    return lookup(places, rows, ["key"]).orderBy("position").select("row.*")
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
