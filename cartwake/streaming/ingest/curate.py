@@ -9,12 +9,13 @@ from cartwake.operators.cleaning import serving_events, unique_events
 from cartwake.operators.codec import decode_cleaned, encode_funnel
 from cartwake.operators.metrics import DEVICES, FUNNEL, PAGES, Metric, combined_metrics
 from cartwake.schemas import EVENT_DETAILS
+from cartwake.session import cached
 from cartwake.sources.feeds import Feed
 from cartwake.sources.warehouse import CLEANED_FEED, FUNNEL_FEED, Warehouse
 from cartwake.streaming.arrivals import Handover, first_arrivals
 from cartwake.streaming.ingest.clean import start_clean
 from cartwake.streaming.runner import RunOptions, read_messages, start_query, wait_for
-from cartwake.streaming.sinks import Sink, fan_out, in_order, shaped, side_by_side
+from cartwake.streaming.sinks import Sink, by_hour, fan_out, in_order, shaped, side_by_side
 
 _METRIC_DETAILS = ("device", "country", "latency_ms", "amount")
 
@@ -34,12 +35,14 @@ def start_landing(
         return start_query("landing", events, insert, options)
 
     handover = Handover(table, f"{options.progress}/landing_handover")
+    append = by_hour("event_ts", table.append)
 
     def land(tallied: DataFrame, batch: str) -> None:
-        table.append(serving_events(handover.unstored(first_arrivals(tallied), batch)), batch)
+        with cached(serving_events(handover.unstored(first_arrivals(tallied), batch))) as new:
+            append(new, batch)
 
     sink = fan_out(land, handover.acknowledge)
-    return start_query("landing", handover.tally(events), sink, options)
+    return start_query("landing", handover.tally(events), sink, options, lasting_state=True)
 
 
 def metric_sinks(warehouse: Warehouse, metric: Metric) -> list[Sink]:

@@ -27,4 +27,5 @@ def start(
     events = decode_cleaned(read_messages(spark, source, options), ["amount"])
     arrivals = events.select(*POSITION, "event_id", "event_type", "event_ts", "amount")
     count_new = shaped(first_arrivals, shaped(funnel, fan_out(warehouse.gold(TABLE).add)))
-    return start_query(TABLE.name, tally_deliveries(arrivals), count_new, options)
+    tallied = tally_deliveries(arrivals)
+    return start_query(TABLE.name, tallied, count_new, options, lasting_state=True)

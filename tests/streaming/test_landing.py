@@ -3,6 +3,7 @@ from dataclasses import replace
 import pytest
 
 from cartwake.plans.maintenance.merges import merge_events
+from cartwake.session import STATE_STORE_SETTING
 from cartwake.streaming.ingest.curate import start_landing
 from cartwake.streaming.runner import wait_for
 from tests.support.rows import at, event, messages_frame, values
@@ -51,3 +52,15 @@ def test_a_new_progress_folder_does_not_store_the_feed_again(spark, warehouse, o
     fresh = replace(options, progress=f"{options.progress}-fresh")
     for delivery in (event("c"), reused("a"), reused("b")):
         assert land(delivery, options=fresh) == [("a", "/"), ("b", "/"), ("c", "/")]
+
+
+def test_ids_are_kept_off_the_heap_in_a_session_with_default_settings(
+    spark, inbox, warehouse, options
+):
+    plain = spark.newSession()
+    inbox.deliver([event("a")])
+    landing = start_landing(plain, inbox.feed, warehouse, options)
+    wait_for([landing])
+    [state] = landing.lastProgress.stateOperators
+    assert state.customMetrics["rocksdbPutCount"] == 1
+    assert plain.conf.get(STATE_STORE_SETTING, None) is None
