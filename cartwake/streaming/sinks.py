@@ -16,6 +16,7 @@ from cartwake.session import cached, overriding, run_together, shuffle_width
 Sink = Callable[[DataFrame, str], None]
 
 _MIN_ROWS_PER_TASK = 10_000
+_MAX_SHUFFLED_ROWS_PER_TASK = 250_000
 
 
 def shaped(shape: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
@@ -65,16 +66,20 @@ def fan_out(*sinks: Sink) -> Sink:
     """Compute each batch once and, unless it is empty, write it to the sinks in order.
 
     A small batch is gathered into few tasks, or every state partition would leave a tiny file.
+    A large one is shuffled over more tasks than hold the state, whose number cannot grow.
     """
 
     def write(rows: DataFrame, batch: str) -> None:
         with cached(rows) as computed:
             # Unlike isEmpty(), counting visits every partition, as committing state requires.
-            tasks = math.ceil(computed.count() / _MIN_ROWS_PER_TASK)
-            if tasks == 0:
+            count = computed.count()
+            if count == 0:
                 return
+            spark, tasks = rows.sparkSession, math.ceil(count / _MIN_ROWS_PER_TASK)
+            width = max(shuffle_width(spark), math.ceil(count / _MAX_SHUFFLED_ROWS_PER_TASK))
             # Stateful queries turn adaptive execution off, but sinks do plain batch work.
-            with overriding(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            adaptive = {"spark.sql.adaptive.enabled": "true"}
+            with overriding(spark, {**adaptive, "spark.sql.shuffle.partitions": str(width)}):
                 in_order(*sinks)(computed.coalesce(tasks), batch)
 
     return write

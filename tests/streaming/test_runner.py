@@ -4,6 +4,8 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartwake.session import shuffle_width
+from cartwake.streaming import sinks
 from cartwake.streaming.runner import read_messages, start_query, wait_for
 from cartwake.streaming.sinks import fan_out
 from tests.support.rows import at, values
@@ -77,3 +79,19 @@ def test_sinks_are_written_in_order_until_one_fails_and_skip_empty_batches(spark
     with pytest.raises(Crash):
         write(spark.range(2), "full")
     assert written == [("first", "full", 2), ("second", "full", 2)]
+
+
+def test_a_large_batch_is_shuffled_over_more_tasks_than_hold_the_state(
+    spark, inbox, options, monkeypatch
+):
+    monkeypatch.setattr(sinks, "_MAX_SHUFFLED_ROWS_PER_TASK", 2, raising=False)
+    seen = []
+
+    def remember(rows, batch):
+        seen.append((shuffle_width(rows.sparkSession), values(rows, "count")))
+
+    for payloads in ("abcdefghij", "a"):
+        inbox.deliver(payloads)
+        counts = read_messages(spark, inbox.feed, options).groupBy("msg_value").count()
+        wait_for([start_query("counts", counts, fan_out(remember), options)])
+    assert seen == [(5, [1] * 10), (options.state_partitions, [2])]
