@@ -1,5 +1,7 @@
 """The database tables, on a Derby database inside the test process."""
 
+import re
+from contextlib import closing
 from dataclasses import replace
 from decimal import Decimal
 
@@ -28,6 +30,25 @@ def events(database):
     return DatabaseTable(database, schemas.EVENTS)
 
 
+@pytest.fixture
+def rows_visited(monkeypatch):
+    """The rows that each scan of an insert or a delete went through, as Derby counts them."""
+    counts = []
+
+    def counting(database, spark, *statements):
+        with database._transaction(spark) as link, closing(link.createStatement()) as call:
+            call.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+            for statement in statements:
+                call.executeUpdate(statement)
+                if statement.startswith(("INSERT", "DELETE")):
+                    report = call.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+                    report.next()
+                    counts.extend(map(int, re.findall(r"rows visited=(\d+)", report.getString(1))))
+
+    monkeypatch.setattr(Database, "execute", counting)
+    return counts
+
+
 def test_awkward_values_are_stored_unchanged(spark, events):
     nulls = dict.fromkeys(schemas.EVENT_DETAILS)
     rows = events_frame(
@@ -124,6 +145,26 @@ def test_a_load_merges_each_date_in_a_transaction_of_its_own(spark, events, monk
     assert values(events.read(spark)) == values(rows)
 
 
+def test_merging_a_date_does_not_go_through_the_rows_of_other_dates(spark, events, rows_visited):
+    count = 4_000
+    for page in ("/new", "/changed"):
+        rows = [event(f"e{n}", time=at(days=n % 40), page=page) for n in range(count)]
+        rows_visited.clear()
+        events.load(events_frame(spark, rows))
+        assert values(events.read(spark), "page") == [page] * count
+        assert count <= sum(rows_visited) <= 10 * count
+
+
+def test_a_load_replaces_rows_whose_date_has_changed(spark, events):
+    def dated(**days):
+        return events_frame(spark, [event(name, time=at(days=n)) for name, n in days.items()])
+
+    events.load(dated(later=0, earlier=3, before_1970=-30_000, untouched=3))
+    moved = dated(later=1, earlier=1, before_1970=1, new=1)
+    events.load(moved.union(moved))
+    assert values(events.read(spark)) == values(moved.union(dated(untouched=3)))
+
+
 def test_schema_and_connections_are_settings_of_the_session(spark):
     given = {"schema": "shop", "connections": "2"}
     with overriding(spark, {f"spark.cartwake.database.{key}": given[key] for key in given}):
