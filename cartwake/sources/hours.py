@@ -7,19 +7,20 @@ left where they are, so a query that is running meanwhile loses no file. If two
 replace the same one, the notes show it and one of them gives up.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions.clock import epoch_hour, utc_date
 from cartwake.operators.selection import DATE_PARTITION
-from cartwake.schemas import DATE, Columns, no_rows, struct_of
+from cartwake.schemas import DATE, LONG, Columns, no_rows, struct_of
+from cartwake.session import moved_to, side_session
 from cartwake.sources import files
 from cartwake.sources.batches import replace_partitions, writer_of
 from cartwake.sources.periods import ALL_TIME, HOURS_PER_DAY, Period
@@ -27,6 +28,12 @@ from cartwake.sources.periods import ALL_TIME, HOURS_PER_DAY, Period
 HOUR_PARTITION, WRITE_PARTITION = "event_hour", "write"
 
 _NOTE = "_replaced_by-"
+# Only Spark's newer file readers can answer a count from the footers of the files.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.orc.aggregatePushdown": "true",
+}
 
 
 class ConflictingRewrite(RuntimeError):
@@ -154,15 +161,27 @@ class HourFolders:
             return no_rows(spark, schema)
         if self.format == "delta":
             # Delta finds the schema and the files in its own log, and prunes by this filter.
-            hour = F.unix_date(DATE_PARTITION) * HOURS_PER_DAY + F.col(HOUR_PARTITION)
             wanted = [f"{piece.hour}/{piece.write}" for piece in pieces]
             rows = spark.read.load(self.path, self.format)
-            rows = rows.where(F.concat_ws("/", hour, WRITE_PARTITION).isin(wanted))
+            rows = rows.where(F.concat_ws("/", _folder_hour(), WRITE_PARTITION).isin(wanted))
         else:
             folders = [f"{piece.folder}/{WRITE_PARTITION}={piece.write}" for piece in pieces]
             rows = spark.read.load(folders, self.format, schema, basePath=self.path)
         return rows.select(*schema.names)
 
+    def read_counted(
+        self, spark: SparkSession, pieces: list[Piece], columns: Columns
+    ) -> tuple[DataFrame, dict[int, int]]:
+        """Like `read`, with the number of rows in each hour, for which no row is read."""
+        levels = {DATE_PARTITION: DATE, HOUR_PARTITION: LONG, WRITE_PARTITION: LONG}
+        rows = self.read(side_session(spark, _FOOTER_COUNTS), pieces, {**columns, **levels})
+        # Footers serve only a count by all levels of folders, which gives one row per piece.
+        counts = rows.groupBy(*levels).count().select(_folder_hour(), "count")
+        sizes = Counter()
+        for hour, count in counts.collect():
+            sizes[hour] += count
+        return moved_to(spark, rows.drop(HOUR_PARTITION, WRITE_PARTITION)), sizes
+
     def _give_way(self, spark: SparkSession, write: int, folder: str, earlier: set[int]) -> None:
         """Stop if a finished or a younger write replaces any of an hour's `earlier` ones too.
 
@@ -188,6 +207,10 @@ class HourFolders:
         return f"{self._batches(writer_of(batch))}/batch-{quote(batch, safe='')}"
 
 
+def _folder_hour() -> Column:
+    return F.unix_date(DATE_PARTITION).cast("long") * HOURS_PER_DAY + F.col(HOUR_PARTITION)
+
+
 def _replaced_by(spark: SparkSession, folder: str, write: int) -> set[int]:
     return set(map(int, files.read_bytes(spark, f"{folder}/{_NOTE}{write}").split()))
 

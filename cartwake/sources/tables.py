@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartwake.functions.clock import epoch_hour, utc_date
 from cartwake.operators.selection import DATE_PARTITION, time_span
 from cartwake.operators.skew import narrowed_to
-from cartwake.schemas import DATE, FLAG, INSTANT, LONG, TEXT, TableSpec, no_rows, struct_of
+from cartwake.schemas import DATE, FLAG, INSTANT, LONG, TEXT, Columns, TableSpec, no_rows, struct_of
 from cartwake.session import cached, moved_to, shuffle_width, side_session
 from cartwake.sources import files
 from cartwake.sources.batches import replace_partitions
@@ -134,15 +134,21 @@ class LogTable(_LakeTable):
         self,
         spark: SparkSession,
         period: Period = ALL_TIME,
-        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Merge the small files of each hour of a period that has had a batch since last time."""
+        """Merge the small files of each hour of a period that has had a batch since last time.
+
+        The rows are read once, or twice if what `reduce` leaves of them has to be counted.
+        """
         pieces = self.folders.pieces(spark, period)
         untidy = {piece.hour for piece in pieces if not piece.replaces_others}
         self._rewrite(spark, [piece for piece in pieces if piece.hour in untidy], reduce)
 
+    def _columns(self) -> Columns:
+        return {**self.spec.columns, BATCH: TEXT, VERSION: LONG}
+
     def _rows(self, spark: SparkSession, pieces: list[Piece]) -> DataFrame:
-        return self.folders.read(spark, pieces, {**self.spec.columns, BATCH: TEXT, VERSION: LONG})
+        return self.folders.read(spark, pieces, self._columns())
 
     def _hour(self) -> Column:
         return epoch_hour(self.spec.time_column)
@@ -151,21 +157,29 @@ class LogTable(_LakeTable):
         stamps = {BATCH: F.lit(batch), VERSION: F.lit(write).cast("long")}
         return self.spec.conform(rows).withColumns(stamps)
 
-    def _rewrite(self, spark: SparkSession, pieces: list[Piece], change: Callable) -> None:
-        if pieces:
-            self._swap(pieces, change(self._rows(spark, pieces)), self.folders.begin(spark))
+    def _rewrite(self, spark: SparkSession, pieces: list[Piece], change: Callable | None) -> None:
+        if not pieces:
+            return
+        if change is None:
+            rows, sizes = self.folders.read_counted(spark, pieces, self._columns())
+        else:
+            rows, sizes = change(self._rows(spark, pieces)), None
+        self._swap(pieces, rows, self.folders.begin(spark), sizes)
 
-    def _swap(self, old: list[Piece], rows: DataFrame, write: int) -> None:
+    def _swap(
+        self, old: list[Piece], rows: DataFrame, write: int, sizes: dict[int, int] | None = None
+    ) -> None:
         """Write each hour as the fewest files of about `ROWS_PER_FILE` rows, sorted by time."""
-        packed = self._dealt_by_file(rows).sortWithinPartitions(self.spec.time_column)
+        packed = self._dealt_by_file(rows, sizes).sortWithinPartitions(self.spec.time_column)
         session = side_session(rows.sparkSession, _OPEN_FILES)
         self.folders.finish(write, moved_to(session, packed), self.spec.time_column, old)
 
-    def _dealt_by_file(self, rows: DataFrame) -> DataFrame:
+    def _dealt_by_file(self, rows: DataFrame, sizes: dict[int, int] | None) -> DataFrame:
         """Deal each hour's files to tasks in turn, so that no two large ones collide on a hash."""
         spark, hourly = rows.sparkSession, rows.withColumn("_hour", self._hour())
         # One row per hour, so the calendar bounds what is collected and broadcast.
-        sizes = dict(hourly.groupBy("_hour").count().collect())
+        if sizes is None:
+            sizes = dict(hourly.groupBy("_hour").count().collect())
         hours = sorted(sizes, key=sizes.get, reverse=True)
         counts = [math.ceil(sizes[hour] / ROWS_PER_FILE) for hour in hours]
         *firsts, total = accumulate(counts, initial=0)
@@ -175,9 +189,10 @@ class LogTable(_LakeTable):
         # The files of an hour that needs several are more than half full.
         large_files = 2 * sum(sizes.values()) // ROWS_PER_FILE
         tasks = max(shuffle_width(spark), large_files, math.ceil(total / _FILES_PER_TASK))
+        # Sizes may go by folder, and a row that lies in another hour's folder must not be lost.
         return (
-            hourly.join(F.broadcast(layout), "_hour")
-            .repartitionById(tasks, file_number.cast("int"))
+            hourly.join(F.broadcast(layout), "_hour", "left")
+            .repartitionById(tasks, F.coalesce(file_number, F.lit(0)).cast("int"))
             .select(*rows.columns)
         )
 
