@@ -15,7 +15,15 @@ from cartwake.sources.warehouse import CLEANED_FEED, FUNNEL_FEED, Warehouse
 from cartwake.streaming.arrivals import Handover, first_arrivals
 from cartwake.streaming.ingest.clean import start_clean
 from cartwake.streaming.runner import RunOptions, read_messages, start_query, wait_for
-from cartwake.streaming.sinks import Sink, by_hour, fan_out, in_order, shaped, side_by_side
+from cartwake.streaming.sinks import (
+    HourSizes,
+    Sink,
+    by_hour,
+    fan_out,
+    in_order,
+    shaped,
+    side_by_side,
+)
 
 _METRIC_DETAILS = ("device", "country", "latency_ms", "amount")
 
@@ -35,10 +43,12 @@ def start_landing(
         return start_query("landing", events, insert, options)
 
     handover = Handover(table, f"{options.progress}/landing_handover")
-    append = by_hour("event_ts", table.append)
+    sizes = HourSizes("event_ts")
+    append = by_hour("event_ts", table.append, sizes)
 
     def land(tallied: DataFrame, batch: str) -> None:
         with cached(serving_events(handover.unstored(first_arrivals(tallied), batch))) as new:
+            sizes.count(new)
             append(new, batch)
 
     sink = fan_out(land, handover.acknowledge)
