@@ -36,7 +36,7 @@ class HourSizes:
         hours = rows.groupBy(F.coalesce(epoch_hour(self.time), F.lit(_NO_HOUR))).count()
         # An adaptive plan would first fill the cache and then read it again to count.
         with overriding(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-            sizes = dict(hours.coalesce(1).collect())
+            sizes = dict(hours.collect())
         timeless = sizes.pop(_NO_HOUR, 0)
         self.busy = {hour: size for hour, size in sizes.items() if size >= _MIN_ROWS_PER_TASK}
         return timeless + sum(sizes.values())

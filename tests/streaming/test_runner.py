@@ -4,11 +4,14 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartwake.functions.clock import EPOCH, HOUR
+from cartwake.schemas import INSTANT
 from cartwake.session import shuffle_width
 from cartwake.streaming import sinks
 from cartwake.streaming.runner import read_messages, start_query, wait_for
-from cartwake.streaming.sinks import fan_out
-from tests.support.rows import at, values
+from cartwake.streaming.sinks import HourSizes, fan_out
+from tests.support.plans import watching_plans
+from tests.support.rows import at, frame, values
 from tests.support.streams import Crash
 
 
@@ -95,3 +98,15 @@ def test_a_large_batch_is_shuffled_over_more_tasks_than_hold_the_state(
         counts = read_messages(spark, inbox.feed, options).groupBy("msg_value").count()
         wait_for([start_query("counts", counts, fan_out(remember), options)])
     assert seen == [(5, [1] * 10), (options.state_partitions, [2])]
+
+
+def test_hours_are_counted_over_all_tasks_and_rows_without_a_time_make_none_busy(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(sinks, "_MIN_ROWS_PER_TASK", 2)
+    rows = frame(spark, [(EPOCH,), (EPOCH,), (EPOCH - HOUR,), (None,), (None,)], {"time": INSTANT})
+    sizes, tasks = HourSizes("time"), []
+    with watching_plans(lambda counts: tasks.append(counts.rdd.getNumPartitions())):
+        assert (sizes.count(rows), sizes.busy) == (5, {0: 2})
+    assert tasks == [shuffle_width(spark)]
+    assert (sizes.count(rows.limit(0)), sizes.busy) == (0, {})
