curate_job_restart: shuffle an id's count again only if it is repeated

Symptom: Landing shuffled every event id to count it, then sorted and shuffled that count again beside the id's message.
Evidence: On 400,000 messages, picking first arrivals shuffled 781,723 rows, about two for each event.
Fix: Counts of 1 are dropped before that shuffle, and a message without a count stands for one delivery. Saved progress keeps its format.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1589 -> 1568 s, shuffle 1.04 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 6.20 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 5252 -> 3843 s, shuffle 6.13 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 42.58 -> 36.11 GB, longest task 54 -> 36 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1549 -> 1988 s, shuffle 1.04 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 6.35 GB, longest task 22 -> 36 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -34,8 +34,10 @@ def tally_deliveries(events: DataFrame, known_ids: DataFrame | None = None) -> D
 
 def first_arrivals(tallied: DataFrame) -> DataFrame:
     """From a batch of `tally_deliveries`, the first message of each id never seen before."""
-    is_new = F.count("message") == F.max("deliveries")
-    ids = tallied.groupBy("event_id").agg(F.min("message").alias("first"), is_new.alias("is_new"))
+    # A count of 1 says no more than the id's only message does, so it need not be shuffled again.
+    needed = tallied.where(~F.col("deliveries").eqNullSafe(1))
+    is_new = F.count("message") == F.coalesce(F.max("deliveries"), F.lit(1))
+    ids = needed.groupBy("event_id").agg(F.min("message").alias("first"), is_new.alias("is_new"))
     return ids.where("is_new").select("first.*")
 
 

@@ -33,6 +33,12 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """The number of rows that all shuffles of a result move together."""
+    with overriding(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return sum(sum(loads) for _, loads in _shuffle_loads(rows))
+
+
 @contextmanager
 def watching_plans(watch: Callable[[DataFrame], None]) -> Iterator[None]:
     """Show `watch` every frame that is written, checkpointed, cached or collected in a block."""
